@@ -1,0 +1,74 @@
+"""Topic models that MLlib has no estimator for: one per group, and one that grows batch by batch.
+
+Both use streaming variational Bayes (Broderick et al. 2013). A model is a table of the weight
+that each topic has drawn from each term. A bounded block of documents is fitted against that
+table, and what it draws is added to it. A model's first block runs ahead of the others, so that
+all agree on what each topic means; the others then run side by side.
+
+An entry is a row ``(model, document, slot, weight)``. A model's table has rows ``(model, slot, counts)``.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from candor.models.topics import ITERATIONS, SEED, TOPICS
+from candor.models.variational import fit_blocks
+from candor.operators.joins import lookup
+from candor.session import task_count
+from candor.storage.scratch import materialize
+
+ENTRIES_PER_BLOCK = 100_000
+TABLE_SCHEMA = "model bigint, slot bigint, counts array<double>"
+
+
+@dataclass(frozen=True)
+class BlockwiseLDA:
+    topics: int = TOPICS
+    iterations: int = ITERATIONS
+    entries_per_block: int = ENTRIES_PER_BLOCK
+
+    @property
+    def prior(self) -> float:
+        """The Dirichlet concentration of both the documents' mixes and the topics' terms."""
+        return 1 / self.topics
+
+    def fit(self, entries: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """The models' tables after ``entries``, starting from the ``known`` tables or from nothing."""
+        sizes = entries.groupBy("model").agg(F.ceil(F.count("*") / self.entries_per_block).alias("blocks"))
+        block = F.pmod(F.xxhash64("document"), "blocks")
+        blocked = materialize(lookup(entries, sizes, ["model"]).withColumn("block", block).drop("blocks"))
+        if known is None:
+            known = materialize(self._draw(blocked.where(F.col("block") == 0)))
+            blocked = blocked.where(F.col("block") > 0)
+        if blocked.isEmpty():
+            return known
+        drawn = self._draw(blocked, known)
+        return known.unionByName(drawn).groupBy("model", "slot").agg(self._sums().alias("counts"))
+
+    def probabilities(self, table: DataFrame) -> DataFrame:
+        """Spell out each row's ``counts`` as rows of ``topic`` and ``probability``."""
+        shares = F.zip_with("counts", "totals", lambda count, total: (count + self.prior) / total)
+        spelled = lookup(table, self._totals(table), ["model"]).select("*", F.posexplode(shares).alias("topic", "probability"))
+        return spelled.drop("counts", "totals")
+
+    def _sums(self, plus: float = 0.0) -> Column:
+        return F.array(*(F.sum(F.col("counts")[topic] + plus) for topic in range(self.topics)))
+
+    def _totals(self, table: DataFrame) -> DataFrame:
+        return table.groupBy("model").agg(self._sums(plus=self.prior).alias("totals"))
+
+    def _draw(self, blocked: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """What each block draws. Small blocks share a bin, so that NumPy gets long arrays to work on."""
+        tasks = task_count(blocked.sparkSession)
+        bins = max(4 * tasks, math.ceil(4 * blocked.count() / self.entries_per_block))
+        if known is not None:
+            blocked = lookup(lookup(blocked, known, ["model", "slot"]), self._totals(known), ["model"])
+        binned = blocked.withColumn("bin", F.pmod(F.xxhash64("model") % bins + F.col("block"), F.lit(bins)))
+        settings = self.topics, self.prior, self.iterations, SEED
+        by_bin = binned.repartition(tasks, "bin").groupBy("bin")
+        return by_bin.applyInArrow(lambda entries: fit_blocks(entries, *settings), TABLE_SCHEMA)

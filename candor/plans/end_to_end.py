@@ -1,0 +1,240 @@
+"""The whole journey: landed pages and training files to features and topics, and features to ranked reviews.
+
+The ``run_*`` functions take their inputs as ``Tables`` or DataFrames, so these can come from
+anywhere. The others run the same jobs on a data folder.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from candor.functions import text
+from candor.functions.scores import band
+from candor.models.expansion import VECTOR, kernel_sums
+from candor.models.kernels import SIGMOID, Kernel
+from candor.models.one_class import NU, OneClassSVM, as_points, boundary_offsets, with_scores
+from candor.models.topics import TopicModel, topic_vectors, write_words
+from candor.models.trust_model import Scorer, TrustModel
+from candor.operators import features, harvest, scores, terms
+from candor.operators.corpus import DOCUMENT_KEY, request_corpus
+from candor.operators.features import FeatureSpace
+from candor.operators.joins import lookup
+from candor.schemas import NUMERIC_FEATURES
+from candor.sources import feature_files, training_files
+from candor.sources.tables import Tables
+from candor.storage import folders, reports
+from candor.storage.review_texts import review_line
+from candor.storage.scratch import materialize, output_folder, write_table
+from candor.storage.stages import Stages
+
+DEFAULT_RUN = "batch"
+
+
+def _corpus(tables: Tables, parsed_lines: DataFrame) -> DataFrame:
+    """What the features need of every request's reviews and every valid training line."""
+    stacked = request_corpus(harvest.request_reviews(tables), training_files.accepted(parsed_lines))
+    return stacked.select(*DOCUMENT_KEY, "id", "review", *NUMERIC_FEATURES)
+
+
+def run_feature_job(tables: Tables, run: str, output: str, dense: bool = False) -> DataFrame:
+    """Weight all requests' reviews and the training lines as one corpus, and find its topics.
+
+    Writes ``<run>-training`` and ``<run>-test`` as tables of sparse vectors or, with ``dense``, as
+    the feature files that the scoring job reads. Also writes ``<run>-reviews``, ``<run>-lda``,
+    ``<run>-vocabulary`` and, for bad training lines, ``<run>-rejected``. Nothing is overwritten.
+    Returns one row per document and non-zero feature.
+    """
+    spark = tables.spark
+    path = {name: f"{output}/{run}-{name}" for name in ("training", "test", "reviews", "lda", "vocabulary", "rejected")}
+    folders.refuse_existing(spark, *path.values())
+
+    parsed_lines = training_files.parse(tables["training_lines"])
+    training_files.rejected(parsed_lines).write.parquet(path["rejected"])
+    corpus = materialize(_corpus(tables, parsed_lines))
+    corpus.where(~F.col("is_training")).select(review_line()).write.text(path["reviews"])
+
+    vocabulary = write_table(terms.vocabulary(corpus, tables["stop_words"]), path["vocabulary"])
+    space = FeatureSpace.of(vocabulary)
+
+    def write_side(is_training: bool, folder: str) -> DataFrame:
+        vectors = space.vectors(corpus.where(F.col("is_training") == is_training), *DOCUMENT_KEY, "id")
+        if not dense:
+            return write_table(vectors, folder)
+        feature_files.write(vectors, space.width, folder)
+        return vectors
+
+    written = write_side(True, path["training"]).union(write_side(False, path["test"]))
+    write_words(TopicModel.fit(topic_vectors(corpus, vocabulary), vocabulary).top_words(), path["lda"])
+
+    entries = written.select(*DOCUMENT_KEY, "id", F.inline(F.arrays_zip(*VECTOR)).alias("slot", "weight"))
+    return space.attach(entries, on="slot").select(*DOCUMENT_KEY, "id", "slot", "feature", "weight")
+
+
+def build_review_features(
+    spark: SparkSession, data_dir: str, output: str | None = None, run: str = DEFAULT_RUN, dense: bool = False
+) -> DataFrame:
+    """The feature job: landed pages and training files in; features, review texts and topic words out."""
+    return run_feature_job(Tables(spark, data_dir), run, output_folder(spark, output), dense)
+
+
+def discover_topic_words(
+    spark: SparkSession, data_dir: str, output: str | None = None, run: str = DEFAULT_RUN
+) -> DataFrame:
+    """The topic branch alone: landed pages and training files in, twenty words for each topic in ``<run>-lda``."""
+    tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output)}/{run}-lda"
+    folders.refuse_existing(spark, folder)
+    requested = harvest.request_texts(harvest.valid_requests(tables["trust_requests"]), tables)
+    vetted = training_files.accepted(training_files.parse(tables["training_lines"]))
+    corpus = materialize(requested.select("review").union(vetted.select("review")))
+    vocabulary = materialize(terms.vocabulary(corpus, tables["stop_words"]))
+    words = TopicModel.fit(topic_vectors(corpus, vocabulary), vocabulary).top_words()
+    write_words(words, folder)
+    return words
+
+
+def run_request_feature_job(tables: Tables, output: str) -> DataFrame:
+    """Weight each request's reviews against a corpus of its own: themselves plus all training lines.
+
+    The training lines are counted once and never copied per request, and a hotel is weighted once
+    however often it was requested. Writes ``test_features``, clustered by request. The rest is what
+    ``training_features`` needs to weight the training documents for any one request.
+    """
+    requests = harvest.valid_requests(tables["trust_requests"])
+    blocks = harvest.announced_blocks(requests.select("business_id").distinct(), tables["list_pages"])
+    place = ["page_offset", "block_no", "id"]
+    reviews = materialize(harvest.completed(blocks, tables).select("business_id", *place, "review", *NUMERIC_FEATURES))
+    vetted = training_files.accepted(training_files.parse(tables["training_lines"]))
+
+    def with_amounts(documents: DataFrame) -> DataFrame:
+        return terms.with_tokens(documents, tables["stop_words"]).withColumn("amounts", features.amounts(F.col("tokens")))
+
+    training = write_table(with_amounts(vetted).select("line_id", "id", "amounts"), f"{output}/training_documents")
+    used = training.select(F.inline("amounts")).groupBy("feature").agg(F.count("*").alias("training_count"))
+    training_counts = write_table(used, f"{output}/training_doc_counts")
+
+    sizes = reviews.groupBy("business_id").count()
+    documents = (F.coalesce("count", F.lit(0)) + training.count()).alias("documents")
+    corpora = lookup(requests, sizes, ["business_id"]).select("request_id", "business_id", documents)
+    corpora = write_table(corpora, f"{output}/requests")
+
+    amounts = with_amounts(reviews).select("business_id", *place, F.inline_outer("amounts"))
+    own = amounts.groupBy("business_id", "feature").agg(F.count("*").alias("hotel_count"))
+    doc_counts = write_table(lookup(own, training_counts, ["feature"]), f"{output}/hotel_doc_counts")
+
+    counted = lookup(amounts, doc_counts, ["business_id", "feature"], "inner")
+    weighted = _weighted(lookup(counted, corpora, ["business_id"], "inner"), "request_id", *place)
+    by_request = weighted.hint("rebalance", "request_id").sortWithinPartitions("request_id")
+    return write_table(by_request, f"{output}/test_features")
+
+
+def _weighted(amounts: DataFrame, *columns: str) -> DataFrame:
+    """The non-zero weights, from amounts that carry their corpus's size and both of its document counts."""
+    doc_count = F.coalesce("training_count", F.lit(0)) + F.coalesce("hotel_count", F.lit(0))
+    factor = F.when(F.col("feature").isin(features.NUMERIC_NAMES), 1.0).otherwise(text.idf(F.col("documents"), doc_count))
+    return amounts.select(*columns, "feature", (F.col("amount") * factor).alias("weight")).where(F.col("weight") != 0)
+
+
+def training_features(spark: SparkSession, output: str, request_id: int) -> DataFrame:
+    """``(line_id, id, feature, weight)`` of the training documents in one request's corpus, from that job's output."""
+    request = spark.read.parquet(f"{output}/requests").where(F.col("request_id") == request_id).first()
+    if request is None:
+        raise ValueError(f"{output} holds no features for request {request_id}")
+    own = spark.read.parquet(f"{output}/hotel_doc_counts").where(F.col("business_id") == request.business_id)
+    doc_counts = spark.read.parquet(f"{output}/training_doc_counts").join(own.drop("training_count"), "feature", "left")
+    amounts = spark.read.parquet(f"{output}/training_documents").select("line_id", "id", F.inline("amounts"))
+    counted = lookup(amounts, doc_counts, ["feature"]).withColumn("documents", F.lit(request.documents).cast("bigint"))
+    return _weighted(counted, "line_id", "id")
+
+
+def build_request_features(
+    spark: SparkSession, data_dir: str, output: str | None = None, request: tuple[int, int, int] | None = None
+) -> DataFrame:
+    """The feature job as if run once per request; with ``request``, for that location, business and request alone."""
+    tables = Tables(spark, data_dir)
+    return run_request_feature_job(tables.for_request(*request) if request else tables, output_folder(spark, output))
+
+
+def run_scoring_job(
+    training_lines: DataFrame, test_lines: DataFrame, output: str, nu: float = NU, svm: OneClassSVM = OneClassSVM()
+) -> DataFrame:
+    """Fit a one-class SVM on each request's training lines, then score, band, rank and report its test lines.
+
+    Both inputs hold ``line_id``, ``request_id`` and ``line_text``. Besides the three reports, writes
+    ``invalid_lines``, and ``unscored_requests`` for those that lack training or test lines.
+    Returns every scored line.
+    """
+    spark = training_lines.sparkSession
+    folders.refuse_existing(spark, *reports.paths(output), f"{output}/invalid_lines", f"{output}/unscored_requests")
+    columns = ["line_id", "request_id", "line_text"]
+    lines = training_lines.select(*columns, F.lit(True).alias("is_training")).union(test_lines.select(*columns, F.lit(False)))
+    parsed = feature_files.parse(lines)
+    feature_files.rejected(parsed).write.parquet(f"{output}/invalid_lines")
+    requests = materialize(feature_files.line_counts(parsed))
+    requests.where(~F.col("has_both")).drop("has_both").write.parquet(f"{output}/unscored_requests")
+
+    identity = ["line_id", "request_id", "is_training", "id"]
+    valid = feature_files.scorable(parsed, requests)
+    points = as_points(feature_files.as_vectors(valid), "line_id", "request_id", nu)
+    solution = svm.fit(points.where("is_training"))
+    offsets = boundary_offsets(solution)
+    sums = kernel_sums(points.where(~F.col("is_training")).select("model", *identity, *VECTOR), solution, svm.kernel)
+    scored = materialize(with_scores(sums, offsets).select(*identity, "ranking_score"))
+
+    ranking = scores.ranked(scored, ["request_id"], ["line_id"])
+    reports.write(ranking, requests.where("has_both"), output)
+    return _with_training(ranking, with_scores(solution, offsets), identity)
+
+
+def _with_training(ranking: DataFrame, scored_training: DataFrame, identity: list[str]) -> DataFrame:
+    """Training rows with their alphas, and test rows with their bands and ranks, in one table."""
+    tests = ranking.select(*identity, "ranking_score", band(F.col("ranking_score")).alias("band"), "rank_no")
+    return scored_training.select(*identity, "alpha", "ranking_score").unionByName(tests, allowMissingColumns=True)
+
+
+def score_feature_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, nu: float = NU, kernel: Kernel = SIGMOID
+) -> DataFrame:
+    """The scoring job: each request's feature files in; its reviews scored, banded, ranked and reported out."""
+    lines = Tables(spark, data_dir)["feature_lines"]
+    sides = lines.where("is_training"), lines.where(~F.col("is_training"))
+    return run_scoring_job(*sides, output_folder(spark, output), nu, OneClassSVM(kernel))
+
+
+def run_ranking_job(tables: Tables, output: str, nu: float = NU, svm: OneClassSVM = OneClassSVM()) -> DataFrame:
+    """Harvest every request's reviews, fit one model on the training lines, and rank the reviews by it.
+
+    Writes ``invalid_requests``, ``invalid_training_lines``, ``review_texts``, ``model``, ``ranking``
+    and ``reports``, beside the tables that lead to them. Each appears whole or not at all, and
+    running the job again on the same folder does only what is missing. Returns every document.
+    """
+    stages, identity = Stages(tables.spark, output), [*DOCUMENT_KEY, "id"]
+    parsed_lines = training_files.parse(tables["training_lines"])
+    stages.table("invalid_requests", lambda: harvest.invalid_requests(tables["trust_requests"]))
+    stages.table("invalid_training_lines", lambda: training_files.rejected(parsed_lines))
+
+    corpus = stages.table("corpus", lambda: _corpus(tables, parsed_lines))
+    unvetted = corpus.where(~F.col("is_training"))
+    stages.files("review_texts", unvetted.select(review_line()).write.text)
+
+    vocabulary = stages.table("vocabulary", lambda: terms.vocabulary(corpus, tables["stop_words"]))
+    vetted = FeatureSpace.of(vocabulary).vectors(corpus.where("is_training"), *identity)
+    solution = svm.fit(as_points(vetted, "source_id", nu=nu), stages.path("fit"))
+    stored = stages.files("model", lambda path: TrustModel.from_solution(vocabulary, solution, svm.kernel).write(path))
+
+    def score() -> DataFrame:
+        scorable = unvetted.where(F.lit(not solution.isEmpty()))
+        return Scorer(TrustModel.read(tables.spark, stored)).score(scorable, *identity)
+
+    scored = stages.table("scores", score)
+    ranking = stages.table("ranking", lambda: scores.ranked(scored, ["source_id"], ["page_offset", "block_no"]))
+    by_request, requests = ranking.withColumnRenamed("source_id", "request_id"), harvest.valid_requests(tables["trust_requests"])
+    stages.files("reports", lambda path: reports.write(by_request, requests, path))
+    return _with_training(ranking, with_scores(solution, boundary_offsets(solution)), identity)
+
+
+def rank_review_trust(
+    spark: SparkSession, data_dir: str, output: str | None = None, nu: float = NU, kernel: Kernel = SIGMOID
+) -> DataFrame:
+    """Both jobs in one restartable run: every requested hotel's reviews, ranked by how trustworthy they look."""
+    return run_ranking_job(Tables(spark, data_dir), output_folder(spark, output), nu, OneClassSVM(kernel))
