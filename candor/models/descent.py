@@ -1,7 +1,7 @@
 """What one task does for the one-class SVM: move weight between the rows of its block.
 
 It lowers ``gradient . d + d'Kd / 2`` over changes ``d`` that sum to 0 and keep every alpha in
-[0, 1], by the pairwise steps of Fan, Chen and Lin (2005).
+[0, 1], by the pairwise steps of Fan, Chen and Lin (2005) and an occasional Newton step.
 """
 
 from __future__ import annotations
@@ -17,10 +17,13 @@ WORKING_SET = 1536
 MAX_WORKING_SETS = 200
 STEPS_PER_ROW = 20
 PROBE_ROWS = 64
+NEWTON_EVERY = 50
+NEWTON_ROWS = 128
 
 # Descent ends when the violation is below this share of the support vectors' mean gradient.
 SOLUTION_PRECISION = 1e-5
 PROPOSAL_PRECISION = 1e-4
+FLOAT_NOISE = 1e-14
 
 
 def solve(kernel: Kernel, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +60,7 @@ def _descend(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The alphas and the gradient at the optimum, reached by solving one working set after another."""
     alpha, gradient = alpha.copy(), gradient.copy()
-    noise = np.finfo(float).eps * np.abs(gradient[alpha > 0]).max(initial=0)
+    noise = FLOAT_NOISE * np.abs(gradient[alpha > 0]).max(initial=0)
     for _ in range(MAX_WORKING_SETS):
         level = np.abs(gradient[alpha > 0])
         tolerance = max(precision * level.sum() / max(len(level), 1), noise)
@@ -81,7 +84,9 @@ def _working_set(alpha: np.ndarray, gradient: np.ndarray) -> np.ndarray:
 def _pairwise_steps(matrix: np.ndarray, alpha: np.ndarray, gradient: np.ndarray, tolerance: float) -> np.ndarray:
     """Let the lowest row take weight from the partner that lowers the objective most, again and again."""
     diagonal = matrix.diagonal().copy()
-    for _ in range(STEPS_PER_ROW * len(alpha)):
+    for step in range(1, STEPS_PER_ROW * len(alpha) + NEWTON_EVERY):
+        if step % NEWTON_EVERY == 0:
+            _newton_step(matrix, alpha, gradient)
         taker = np.where(alpha < 1, gradient, np.inf).argmin()
         slope = np.where(alpha > 0, gradient - gradient[taker], 0).clip(0)
         if not slope.max() > tolerance:
@@ -94,3 +99,21 @@ def _pairwise_steps(matrix: np.ndarray, alpha: np.ndarray, gradient: np.ndarray,
         alpha[giver] -= amount
         gradient += amount * (matrix[taker] - matrix[giver])
     return alpha
+
+
+def _newton_step(matrix: np.ndarray, alpha: np.ndarray, gradient: np.ndarray) -> None:
+    """Move all rows that are between their bounds at once, in place, if they are few.
+
+    Pairs alone zigzag for ever where features differ in scale by orders of magnitude.
+    """
+    free = np.flatnonzero((alpha > 0) & (alpha < 1))
+    if not 2 < len(free) <= NEWTON_ROWS or not np.isfinite(matrix[free]).all():
+        return
+    centring = np.eye(len(free)) - 1 / len(free)
+    curvatures, axes = np.linalg.eigh(centring @ matrix[np.ix_(free, free)] @ centring)
+    upward = curvatures > FLOAT_NOISE * np.abs(matrix[free, free]).sum()
+    direction = -centring @ axes[:, upward] @ (gradient[free] @ centring @ axes[:, upward] / curvatures[upward])
+    room = np.where(direction > 0, 1 - alpha[free], alpha[free])
+    moved = np.clip(alpha[free] + direction / max(1.0, (np.abs(direction) / room).max()), 0, 1)
+    gradient += (moved - alpha[free]) @ matrix[free]
+    alpha[free] = moved

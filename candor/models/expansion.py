@@ -89,7 +89,9 @@ def map_tiles(points: DataFrame, support: DataFrame, evaluate: Evaluate, schema:
             .withColumn(own, F.pmod(identity, f"{own}s"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
         )
-        return placed.drop("_lines", "_columns").repartition(task_count(rows.sparkSession), *tile).groupBy(*tile)
+        # New aliases let both sides of the cogroup stem from one table.
+        aliased = placed.select(*(F.col(name).alias(name) for name in [*rows.columns, own, other]))
+        return aliased.repartition(task_count(rows.sparkSession), *tile).groupBy(*tile)
 
     lines = tiled(points, F.xxhash64(*points.drop(*VECTOR).columns), "_line", "_column")
     columns = tiled(support, F.hash("point"), "_column", "_line")

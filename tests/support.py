@@ -45,7 +45,7 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def _run(data_dir: str, statement: str) -> pa.Table:
+def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
@@ -54,7 +54,7 @@ def _run(data_dir: str, statement: str) -> pa.Table:
 
 def query(data_dir: str, statement: str) -> list[dict]:
     """The rows of a query over the input tables and the common views."""
-    return _run(data_dir, definitions.with_views(statement)).to_pylist()
+    return run_sql(data_dir, definitions.with_views(statement)).to_pylist()
 
 
 def rows_of(frame: DataFrame) -> list[dict]:
@@ -91,7 +91,7 @@ def assert_as_defined(result: DataFrame, job: str, data_dir: str) -> None:
     def types(table: pa.Table) -> dict:
         return {field.name: getattr(field.type, "value_type", field.type).id for field in table.schema}
 
-    actual, expected = result.toArrow(), _run(data_dir, definitions.sql(job))
+    actual, expected = result.toArrow(), run_sql(data_dir, definitions.sql(job))
     assert types(actual) == types(expected)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
