@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from candor.functions.binding import let
-from candor.functions.numbers import is_finite
+from candor.functions.numbers import finite_or_null, is_finite
 
 # List pages: the parts of a review card, its two date styles, the pager and the mark of a truncated text.
 CARD_START = r"<div id=review_(\d+)"
@@ -49,6 +49,11 @@ HISTOGRAM_LABELS = {
 }
 HISTOGRAM_COUNT = r".+?\((\d+)\)"
 
+# The same values for strict reading, in a page's text once its tags are gone.
+TAG = "<[^>]*>"
+SHOWN_LEVEL = r"(?:^|\W)level\s*(\d+)\s*contributor"
+SHOWN_COUNT = r"(?:^|\W)%s\s*\((\d[\d,]*)\)"
+
 # Years of membership are counted up to this year.
 MEMBERSHIP_YEAR = 2016
 
@@ -93,7 +98,7 @@ def is_announced(page_offset: Column, last: Column) -> Column:
 
 
 def card_id(card: Column) -> Column:
-    """The review id that a card or block starts with."""
+    """The number that a card starts with."""
     return F.regexp_extract(card, CARD_START, 1).try_cast("bigint")
 
 
@@ -101,9 +106,14 @@ def card_count(page: Column) -> Column:
     return F.regexp_count(page, F.lit(CARD_START))
 
 
+def block_id(block: Column) -> Column:
+    """The block's review id: its card's number, or a prefix of it where the gap to the author needs a digit."""
+    return F.regexp_extract(block, REVIEW_BLOCK, 1).try_cast("bigint")
+
+
 def review_blocks(page: Column) -> Column:
     """The page's review blocks. A card that lacks a part takes it from the next card, which disappears."""
-    return F.filter(_matches(page, REVIEW_BLOCK), lambda block: card_id(block).isNotNull())
+    return F.filter(_matches(page, REVIEW_BLOCK), lambda block: F.coalesce(card_id(block), block_id(block)).isNotNull())
 
 
 def is_cut(block: Column) -> Column:
@@ -126,17 +136,24 @@ def block_date(block: Column) -> Column:
     return F.coalesce(last_date(RELATIVE_DATE), last_date(PLAIN_DATE))
 
 
-def block_fields(block: Column) -> dict[str, Column]:
-    """A block's review columns and ``is_cut``. A cut text is emptied, to be filled from the detail page."""
-    parts, date = _groups(block, REVIEW_BLOCK, 2, 3, 4), block_date(block)
+def block_parts(block: Column) -> Column:
+    """The block's id, author, rating and text, as an array."""
+    return _groups(block, REVIEW_BLOCK, 1, 2, 3, 4)
+
+
+def block_fields(block: Column, parts: Column, date: Column) -> dict[str, Column]:
+    """The review columns and ``is_cut``, from a block, its ``block_parts`` and its ``block_date``.
+
+    A cut text is emptied, to be filled from the detail page.
+    """
     return {
-        "id": card_id(block),
-        "uid": parts[0],
-        "rating": parts[1].cast("double"),
+        "id": parts[0].cast("bigint"),
+        "uid": parts[1],
+        "rating": parts[2].cast("double"),
         "review_month": F.coalesce(date["month"], F.lit("")),
         "review_day": F.coalesce(date["day"], F.lit(0)),
         "review_year": F.coalesce(date["year"], F.lit(0)),
-        "review": F.when(is_cut(block), "").otherwise(parts[2]),
+        "review": F.when(is_cut(block), "").otherwise(parts[3]),
         "is_cut": is_cut(block),
     }
 
@@ -180,3 +197,17 @@ def profile_fields(page: Column, as_of_year: int = MEMBERSHIP_YEAR) -> dict[str,
         "user_id": F.regexp_extract(page, MEMBER_NAME, 1),
         **{name: F.coalesce(number, F.lit(0.0)) for name, number in numbers.items()},
     }
+
+
+def shown_profile_numbers(page: Column) -> Column:
+    """A struct of the level and the five counters as a reader sees them; null where the page shows none.
+
+    A number counts only if it stands right after its label, and may have thousands separators.
+    """
+    patterns = {"user_level": SHOWN_LEVEL, **{name: SHOWN_COUNT % label for name, label in HISTOGRAM_LABELS.items()}}
+
+    def numbers(text: Column) -> Column:
+        digits = {name: F.replace(_first_group(text, pattern), F.lit(",")) for name, pattern in patterns.items()}
+        return F.struct(*(finite_or_null(number.cast("double")).alias(name) for name, number in digits.items()))
+
+    return let(F.regexp_replace(page, TAG, " "), numbers)

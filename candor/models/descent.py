@@ -20,24 +20,29 @@ PROBE_ROWS = 64
 NEWTON_EVERY = 50
 NEWTON_ROWS = 128
 
-# Descent ends when the violation is below this share of the support vectors' mean gradient.
+# Descent ends when the violation is below a share of the support vectors' mean gradient. A block that is
+# only part of a model needs less, since the other blocks move as well and later sweeps refine the whole.
 SOLUTION_PRECISION = 1e-5
-PROPOSAL_PRECISION = 1e-4
+PART_PRECISION = {"sigmoid": 1e-4, "linear": 1e-4, "rbf": 1e-2}
 FLOAT_NOISE = 1e-14
 
 
 def solve(kernel: Kernel, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The alphas and kernel sums of the block as a model of its own."""
     rows = SparseRows.from_arrow(block)
+    is_part = "_blocks" in block.column_names and block["_blocks"][0].as_py() > 1
+    precision = PART_PRECISION[kernel.name] if is_part else SOLUTION_PRECISION
     alpha = _starting_alpha(rows, kernel, round(np.asarray(block["nu"]).sum(), 9))
-    alpha, _ = _descend(rows, kernel, alpha, kernel.sums(rows, rows, alpha), SOLUTION_PRECISION)
+    alpha, _ = _descend(rows, kernel, alpha, kernel.sums(rows, rows, alpha), precision)
     return alpha, kernel.sums(rows, rows, alpha)
 
 
 def propose(kernel: Kernel, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The block's change of alphas as part of a larger model, and what that alone does to its kernel sums."""
-    alpha, gradient = np.asarray(block["alpha"]), np.asarray(block["kernel_sum"]) / np.asarray(block["_stiffness"])
-    new_alpha, new_gradient = _descend(SparseRows.from_arrow(block), kernel, alpha, gradient, PROPOSAL_PRECISION)
+    stiffness = np.minimum(np.asarray(block["_stiffness"]), np.asarray(block["_blocks"]))
+    alpha, gradient = np.asarray(block["alpha"]), np.asarray(block["kernel_sum"]) / stiffness
+    rows = SparseRows.from_arrow(block)
+    new_alpha, new_gradient = _descend(rows, kernel, alpha, gradient, PART_PRECISION[kernel.name])
     return new_alpha - alpha, new_gradient - gradient
 
 

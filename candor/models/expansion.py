@@ -1,7 +1,7 @@
 """Kernel sums on Spark: f(x) = sum of alpha * K(s, x) over the support vectors s of x's model.
 
-Vectors are rows with ``slots`` and ``weights``. Support vectors also have an ``alpha`` and a
-``point`` number that is unique within their ``model``.
+Vectors are rows with ``slots`` and ``weights``, and belong to a ``model``. Support vectors also
+have an ``alpha`` and a ``point`` number that is unique within their model.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -21,136 +22,148 @@ from candor.operators.joins import lookup
 from candor.session import task_count
 from candor.storage.scratch import materialize
 
+# What a task does with some points of one model and some of that model's support vectors.
 Evaluate = Callable[[pa.Table, pa.Table], pa.Table]
 
 VECTOR = ["slots", "weights"]
+
+# Support is broadcast up to these sizes.
+BROADCAST_ENTRIES = 4_000_000
+BROADCAST_MODELS = 32
+
+# Tiles start small so that a middling model occupies every core. They grow, up to a factor, once it
+# does, because each tile needs its own copy of the support.
 POINTS_PER_TILE = 4_096
+TILE_GROWTH = 16
 SUPPORT_PER_TILE = 131_072
-BROADCAST_ENTRIES = 4_000_000
 
-# The error allowed in a sigmoid kernel sum, as a share of the sum of the alphas.
+# The error allowed in the kernel sums of a very large sigmoid model, as a share of the sum of the alphas.
 SIGMOID_ERROR = 0.007
 NORMAL_99_PERCENT = 2.576
 
 
-def draws_needed(error: float) -> float:
-    """How many draws estimate a mean of values in [0, 1] to within ``error`` 99 times in 100, at the worst variance."""
-    return math.ceil((NORMAL_99_PERCENT * 0.5 / error) ** 2) if error else math.inf
+def as_one_model(vectors: DataFrame) -> DataFrame:
+    """The vectors, all belonging to the same ``model``."""
+    return vectors.withColumn("model", F.lit(0))
 
 
-def condense(support: DataFrame, kernel: Kernel, error: float = SIGMOID_ERROR) -> DataFrame:
-    """Fewer support vectors with the same kernel sums, so that scoring a row does not get dearer as training grows.
+class Expansion:
+    """The kernel sums of any number of models.
 
-    A linear model adds up to one vector exactly. A sigmoid model stays exact up to
-    ``draws_needed(error)`` vectors, and always with an error of 0. Radial sums hinge on a
-    few near neighbours each, so those models are always kept whole.
+    Support that measures small enough is broadcast, and no point is shuffled. Otherwise points and
+    support meet in bounded tiles. Either way, a pair of vectors never becomes a row.
+    ``error`` is that of ``condense``; with 0, all sums are exact.
     """
-    if kernel.name == "linear":
-        entries = F.sort_array(F.collect_list(F.struct("slot", "weight")))
-        vector = [entries["slot"].alias("slots"), entries["weight"].alias("weights")]
-        return linear_weights(support).groupBy("model").agg(F.lit(0).alias("point"), F.lit(1.0).alias("alpha"), *vector)
-    support = support.where(F.col("alpha") != 0).select("model", "point", "alpha", *VECTOR)
-    return _pooled(support, draws_needed(error)) if kernel.name == "sigmoid" and error else support
 
+    def __init__(
+        self, support: DataFrame, kernel: Kernel, error: float = 0.0, broadcast_entries: int = BROADCAST_ENTRIES
+    ):
+        self.kernel = kernel
+        self.support = support.select("model", "point", "alpha", *VECTOR)
+        if kernel.name == "linear" or (error and self.support.count() > draws_needed(error)):
+            self.support = materialize(condense(self.support, kernel, error))
+        models, entries = self.support.agg(F.approx_count_distinct("model"), F.sum(F.size("slots") + 1)).first()
+        is_small = models <= BROADCAST_MODELS and (entries or 0) <= broadcast_entries
+        self._shared = support.sparkSession.sparkContext.broadcast(self.support.toArrow()) if is_small else None
 
-def linear_weights(support: DataFrame) -> DataFrame:
-    """``(model, slot, weight)``: the sum of alpha times vector."""
-    entries = support.select("model", "alpha", F.inline(F.arrays_zip(*VECTOR)).alias("slot", "value"))
-    return entries.groupBy("model", "slot").agg(F.sum(F.col("alpha") * F.col("value")).alias("weight"))
+    def sums(self, points: DataFrame) -> DataFrame:
+        """Replace each point's vector by its ``kernel_sum``. The other columns must identify it."""
+        kept = points.drop(*VECTOR)
+        sums = self.meet(points, *self._summing(kept.schema, "kernel_sum"))
+        return sums if self._shared else sums.groupBy(*kept.columns).agg(F.sum("kernel_sum").alias("kernel_sum"))
 
+    def with_sums(self, points: DataFrame, name: str) -> DataFrame:
+        """Add each point's kernel sum as the column ``name``. Its ``model`` and ``point`` must identify it."""
+        if self._shared:
+            return self.meet(points, *self._summing(points.schema, name))
+        sums = self.sums(points.select("model", "point", *VECTOR)).withColumnRenamed("kernel_sum", name)
+        return points.join(sums, ["model", "point"])
 
-def _pooled(support: DataFrame, pools: int) -> DataFrame:
-    """Deal a large model's vectors into pools. One of each, drawn in proportion to alpha, carries the pool's weight."""
-    sized = lookup(support, support.groupBy("model").count(), ["model"])
-    pool = F.when(F.col("count") <= pools, F.col("point")).otherwise(F.pmod(F.xxhash64("point"), F.lit(pools)))
-    uniform = (F.hash("point").cast("double") + 2**31 + 0.5) / 2**32
-    drawn = F.max_by(F.struct("point", *VECTOR), F.struct(F.ln(uniform) / F.abs("alpha"), "point"))
-    pooled = sized.groupBy("model", F.signum("alpha"), pool).agg(F.sum("alpha").alias("alpha"), drawn.alias("drawn"))
-    return pooled.select("model", "alpha", "drawn.*")
+    def meet(self, points: DataFrame, evaluate: Evaluate, schema: StructType | str) -> DataFrame:
+        """Call ``evaluate`` so that each point meets each support vector of its model once, and stack the results."""
+        if not self._shared:
+            return self._meet_in_tiles(points, evaluate, schema)
+        shared = self._shared
 
+        def evaluate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sides = pa.Table.from_batches([batch]), shared.value
+                for model in pc.unique(batch["model"]):
+                    yield from evaluate(*(side.filter(pc.equal(side["model"], model)) for side in sides)).to_batches()
 
-def map_tiles(points: DataFrame, support: DataFrame, evaluate: Evaluate, schema: StructType | str) -> DataFrame:
-    """Call ``evaluate`` on bounded tiles of each model's points and support, and collect the tables it returns.
+        return points.mapInArrow(evaluate_batches, schema)
 
-    A large model is spread over many tiles, a small one takes one. Each point meets each of its
-    model's support vectors in exactly one call; the pairs themselves never become rows.
-    """
-    sides = points.select("model", F.lit(True).alias("is_point")).union(support.select("model", F.lit(False)))
-    grids = sides.groupBy("model").agg(
-        F.ceil(F.count_if("is_point") / POINTS_PER_TILE).alias("_lines"),
-        F.ceil(F.count_if(~F.col("is_point")) / SUPPORT_PER_TILE).alias("_columns"),
-    )
-    grids = materialize(grids.where(F.least("_lines", "_columns") > 0))
-    tile = ["model", "_line", "_column"]
-
-    def tiled(rows: DataFrame, identity: Column, own: str, other: str):
-        placed = (
-            lookup(rows, grids, ["model"], "inner")
-            .withColumn(own, F.pmod(identity, f"{own}s"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+    def _meet_in_tiles(self, points: DataFrame, evaluate: Evaluate, schema: StructType | str) -> DataFrame:
+        """Cut each model's points into lines and its support into columns, and evaluate every crossing."""
+        sides = points.select("model", F.lit(True).alias("is_point")).union(self.support.select("model", F.lit(False)))
+        small_tiles = F.count_if("is_point") / POINTS_PER_TILE
+        tasks = task_count(points.sparkSession)
+        grids = sides.groupBy("model").agg(
+            F.ceil(F.least(small_tiles, F.greatest(small_tiles / TILE_GROWTH, F.lit(4 * tasks)))).alias("_lines"),
+            F.ceil(F.greatest(F.count_if(~F.col("is_point")), F.lit(1)) / SUPPORT_PER_TILE).alias("_columns"),
         )
-        # New aliases let both sides of the cogroup stem from one table.
-        aliased = placed.select(*(F.col(name).alias(name) for name in [*rows.columns, own, other]))
-        return aliased.repartition(task_count(rows.sparkSession), *tile).groupBy(*tile)
-
-    lines = tiled(points, F.xxhash64(*points.drop(*VECTOR).columns), "_line", "_column")
-    columns = tiled(support, F.hash("point"), "_column", "_line")
-    return lines.cogroup(columns).applyInArrow(evaluate, schema)
-
+        grids = materialize(grids.where(F.col("_lines") > 0))
+        tile = ["model", "_line", "_column"]
 
-def _summing(points: DataFrame, kernel: Kernel) -> tuple[Evaluate, StructType]:
-    """The tile function that replaces the points' vectors by a ``kernel_sum``, and its schema."""
-    kept = points.drop(*VECTOR).schema
-    names = kept.names
+        def tiled(rows: DataFrame, identity: Column, own: str, other: str) -> GroupedData:
+            placed = (
+                lookup(rows, grids, ["model"], "inner")
+                .withColumn(own, F.pmod(identity, f"{own}s"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            )
+            # New aliases let both sides of the cogroup stem from one table.
+            aliased = placed.select(*(F.col(name).alias(name) for name in [*rows.columns, own, other]))
+            return aliased.repartition(tasks, *tile).groupBy(*tile)
 
-    def evaluate(rows: pa.Table, support: pa.Table) -> pa.Table:
-        sums = kernel.sums(SparseRows.from_arrow(rows), SparseRows.from_arrow(support), np.asarray(support["alpha"]))
-        return rows.select(names).append_column("kernel_sum", pa.array(sums))
+        lines = tiled(points, F.xxhash64(*points.drop(*VECTOR).columns), "_line", "_column")
+        columns = tiled(self.support, F.hash("point"), "_column", "_line")
+        return lines.cogroup(columns).applyInArrow(evaluate, schema)
 
-    return evaluate, kept.toNullable().add("kernel_sum", DoubleType())
+    def _summing(self, kept: StructType, name: str) -> tuple[Evaluate, StructType]:
+        """The function that returns the ``kept`` columns of its points and their sums, and its schema."""
+        kernel, columns = self.kernel, kept.names
 
+        def evaluate(points: pa.Table, support: pa.Table) -> pa.Table:
+            vectors = SparseRows.from_arrow(points), SparseRows.from_arrow(support)
+            sums = kernel.sums(*vectors, np.asarray(support["alpha"]))
+            return points.select(columns).append_column(name, pa.array(sums))
 
-def _added_up(partial_sums: DataFrame) -> DataFrame:
-    return partial_sums.groupBy(*partial_sums.columns[:-1]).agg(F.sum("kernel_sum").alias("kernel_sum"))
+        return evaluate, kept.toNullable().add(name, DoubleType())
 
 
-def kernel_sums(points: DataFrame, support: DataFrame, kernel: Kernel) -> DataFrame:
-    """Replace each point's vector by its ``kernel_sum`` under its own model. The other columns must identify it."""
-    condensed = materialize(condense(support, kernel))
-    return _added_up(map_tiles(points, condensed, *_summing(points, kernel)))
+def condense(support: DataFrame, kernel: Kernel, error: float) -> DataFrame:
+    """Fewer support vectors with the same kernel sums, so that scoring a row does not get dearer as training grows.
 
+    A linear model adds up to one vector exactly. A sigmoid model stays exact up to
+    ``draws_needed(error)`` vectors, and always with an error of 0; beyond that, its sums are off by
+    at most ``error`` times the sum of the alphas. Radial sums hinge on a few near neighbours
+    each, so those models are always kept whole.
+    """
+    if kernel.name == "linear":
+        entries = F.sort_array(F.collect_list(F.struct("slot", "weight")))
+        vector = [entries["slot"].alias("slots"), entries["weight"].alias("weights")]
+        by_model = linear_weights(support).groupBy("model")
+        return by_model.agg(F.lit(0).cast("bigint").alias("point"), F.lit(1.0).alias("alpha"), *vector)
+    support = support.where(F.col("alpha") != 0).select("model", "point", "alpha", *VECTOR)
+    return _pooled(support, draws_needed(error)) if kernel.name == "sigmoid" and error else support
 
-class Expansion:
-    """The kernel sum of one model. Its support is broadcast if it measures small enough, and tiled if not."""
 
-    def __init__(
-        self,
-        support: DataFrame,
-        kernel: Kernel,
-        error: float = SIGMOID_ERROR,
-        broadcast_entries: int = BROADCAST_ENTRIES,
-    ):
-        self.kernel = kernel
-        self.support = support.select(F.lit(0).alias("model"), "point", "alpha", *VECTOR)
-        if kernel.name == "linear" or self.support.count() > draws_needed(error):
-            self.support = materialize(condense(self.support, kernel, error))
-        entries = self.support.agg(F.sum(F.size("slots") + 1)).first()[0] or 0
-        context = support.sparkSession.sparkContext
-        self.shared = context.broadcast(self.support.toArrow()) if entries <= broadcast_entries else None
+def draws_needed(error: float) -> int:
+    """How many draws estimate a mean of values in [0, 1] to within ``error`` 99 times in 100, at the worst variance."""
+    return math.ceil((NORMAL_99_PERCENT * 0.5 / error) ** 2)
 
-    def meet(self, points: DataFrame, evaluate: Evaluate, schema: StructType | str) -> DataFrame:
-        """Call ``evaluate`` so that each point meets each support vector once."""
-        if self.shared is None:
-            return map_tiles(points.withColumn("model", F.lit(0)), self.support, evaluate, schema)
-        shared = self.shared
 
-        def evaluate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from evaluate(pa.Table.from_batches([batch]), shared.value).to_batches()
+def linear_weights(support: DataFrame) -> DataFrame:
+    """``(model, slot, weight)``: the sum of alpha times vector."""
+    entries = support.select("model", "alpha", F.inline(F.arrays_zip(*VECTOR)).alias("slot", "value"))
+    return entries.groupBy("model", "slot").agg(F.sum(F.col("alpha") * F.col("value")).alias("weight"))
 
-        return points.mapInArrow(evaluate_batches, schema)
 
-    def sums(self, points: DataFrame) -> DataFrame:
-        """Replace each point's vector by its ``kernel_sum``. The other columns must identify it."""
-        sums = self.meet(points, *_summing(points, self.kernel))
-        return _added_up(sums) if self.shared is None else sums
+def _pooled(support: DataFrame, pools: int) -> DataFrame:
+    """Deal a large model's vectors into pools. One of each, drawn in proportion to alpha, carries the pool's weight."""
+    sized = lookup(support, materialize(support.groupBy("model").count()), ["model"])
+    pool = F.when(F.col("count") <= pools, F.col("point")).otherwise(F.pmod(F.xxhash64("point"), F.lit(pools)))
+    uniform = (F.hash("point").cast("double") + 2**31 + 0.5) / 2**32
+    drawn = F.max_by(F.struct("point", *VECTOR), F.struct(F.ln(uniform) / F.abs("alpha"), "point"))
+    pooled = sized.groupBy("model", F.signum("alpha"), pool).agg(F.sum("alpha").alias("alpha"), drawn.alias("drawn"))
+    return pooled.select("model", "alpha", "drawn.*")

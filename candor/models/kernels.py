@@ -12,6 +12,9 @@ from candor.models.sparse import DotIndex, SparseRows
 KERNEL_NAMES = ("sigmoid", "linear", "rbf")
 CELLS_PER_STRIP = 1 << 20
 
+# exp() is as good as 0 here, and many times slower where its result underflows.
+LOWEST_EXPONENT = -300.0
+
 
 @dataclass(frozen=True)
 class Kernel:
@@ -25,6 +28,9 @@ class Kernel:
         if self.name not in KERNEL_NAMES:
             raise ValueError(f"kernel must be one of {', '.join(KERNEL_NAMES)}, not {self.name!r}")
 
+    def __str__(self) -> str:
+        return self.name
+
     def strips(self, rows: SparseRows, support: SparseRows) -> Iterator[np.ndarray]:
         """The kernel matrix, a few of ``rows`` at a time, with a column for each vector of ``support``."""
         index, support_norms = DotIndex(support), support.squared_norms()
@@ -37,8 +43,10 @@ class Kernel:
                 values += self.coef0
                 np.tanh(values, out=values)
             elif self.name == "rbf":
-                distances = strip.squared_norms()[:, None] + support_norms - 2 * values
-                values = np.exp(-self.gamma * np.nan_to_num(distances, nan=np.inf).clip(0))
+                values *= 2 * self.gamma
+                values -= self.gamma * strip.squared_norms()[:, None]
+                values -= self.gamma * support_norms
+                np.exp(np.fmin(np.fmax(values, LOWEST_EXPONENT, out=values), 0, out=values), out=values)
             yield values
 
     def matrix(self, rows: SparseRows) -> np.ndarray:

@@ -3,12 +3,16 @@
 Each model minimises ``a'Ka / 2`` with every alpha in [0, 1] and the alphas summing to nu times
 its number of rows (Schoelkopf et al. 2001).
 
-A model's rows are dealt into blocks of bounded size, and each block is solved by itself. That
-settles every model that fits one block. The others go through sweeps: Spark computes their true
-kernel sums, deals the rows anew, and each block proposes a change against those sums. As all blocks
-move at once, each treats its own curvature as ``stiffness`` times greater (Ma et al. 2015); the
-stiffness follows the curvature seen in the last sweep (Duenner et al. 2018), and a line search
-keeps every sweep downhill. A handful of sweeps is usual.
+1. A model's rows are dealt into blocks of bounded size, and each block is solved by itself. That
+   settles every model that fits one block.
+2. Spark computes the true kernel sums of the other models. Most rows now lie on the side of the
+   boundary that their alpha says. The few that don't are *contested*.
+3. A sweep deals only the contested rows into blocks. Each block proposes a change against the true
+   sums, and Spark brings the sums of all rows up to date. One or two sweeps are usual.
+
+As all blocks of a sweep move at once, each treats its own curvature as ``stiffness`` times greater
+(Ma et al. 2015). The stiffness follows the curvature seen in the last sweep (Duenner et al. 2018),
+and a line search keeps every sweep downhill.
 """
 
 from __future__ import annotations
@@ -25,12 +29,12 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from candor.functions.scores import decision_value
 from candor.models.descent import propose, solve
-from candor.models.expansion import VECTOR, kernel_sums
+from candor.models.expansion import SIGMOID_ERROR, Expansion, as_one_model
 from candor.models.kernels import SIGMOID, Kernel
 from candor.operators.joins import lookup
 from candor.operators.ordering import rank_within
 from candor.session import task_count
-from candor.storage.scratch import materialize, scratch_folder, scratch_scope
+from candor.storage.scratch import materialize, scratch_folder
 from candor.storage.stages import Stages
 
 log = logging.getLogger(__name__)
@@ -54,7 +58,10 @@ NEGLIGIBLE_GAP = 1e-12
 
 @dataclass(frozen=True)
 class OneClassSVM:
+    """``error`` bounds how far the kernel sums of a very large sigmoid model may be off; with 0 they are exact."""
+
     kernel: Kernel = SIGMOID
+    error: float = SIGMOID_ERROR
     block_rows: int = BLOCK_ROWS
     max_sweeps: int = MAX_SWEEPS
 
@@ -66,61 +73,33 @@ class OneClassSVM:
         and a fit that is given the same folder again goes on after the last one.
         """
         stages = Stages(points.sparkSession, work or scratch_folder(points.sparkSession))
-        apart = stages.table("blocks", lambda: self._solve_apart(points))
-        parts, split = [apart.where(F.col("_blocks") == 1)], apart.where(F.col("_blocks") > 1)
-        if not split.isEmpty():
-            parts += self._sweep_until_settled(stages, split)
+        apart = stages.table("blocks", lambda: self._by_block(points, 0, solve, ["alpha", "kernel_sum"]))
+        split = apart.where(F.col("_blocks") > 1)
+        parts = [apart.where(F.col("_blocks") == 1), *([] if split.isEmpty() else self._settle(stages, split))]
         return reduce(DataFrame.union, (part.select(*points.columns, "alpha", "kernel_sum") for part in parts))
 
-    def _solve_apart(self, points: DataFrame) -> DataFrame:
-        sizes = points.groupBy("model").agg(F.ceil(F.count("*") / self.block_rows).alias("_blocks"))
-        return self._by_block(lookup(points, materialize(sizes), ["model"]), 0, solve, ["alpha", "kernel_sum"])
+    def expansion(self, solution: DataFrame) -> Expansion:
+        """The fitted models, ready to take the kernel sums of other points."""
+        return Expansion(solution.where(F.col("alpha") != 0), self.kernel, self.error)
 
-    def _sweep_until_settled(self, stages: Stages, split: DataFrame) -> list[DataFrame]:
-        """The split models' final rows. A model leaves the work as soon as it is settled."""
-        state, parts = stages.table("sweep-0", lambda: self._join_blocks(split)), []
+    def _settle(self, stages: Stages, split: DataFrame) -> list[DataFrame]:
+        """The final rows of the models that were split. A model leaves the work as soon as it is settled."""
+        state = stages.table("sweep-0", lambda: self.expansion(split).with_sums(split.drop("kernel_sum"), "kernel_sum"))
+        state = state.withColumn("_stiffness", F.sqrt("_blocks") if self.kernel.name == "rbf" else F.col("_blocks"))
+        state, settled = state.drop("_blocks"), []
         for sweep in range(1, self.max_sweeps + 1):
             unsettled = stages.table(f"unsettled-{sweep}", partial(self._unsettled, state))
             if unsettled.isEmpty():
                 break
-            parts.append(lookup(state, unsettled, ["model"], "left_anti"))
-            rest = lookup(state, unsettled, ["model"], "left_semi")
-            with scratch_scope():
-                state = stages.table(f"sweep-{sweep}", partial(self._sweep, rest, sweep))
+            settled.append(lookup(state, unsettled, ["model"], "left_anti"))
+            proposed = stages.table(f"sweep-{sweep}", partial(self._propose, state, unsettled, sweep))
+            state = _advance(proposed, stages.table(f"steps-{sweep}", partial(_line_search, proposed)))
         else:
             log.warning("some one-class models may not have settled within %d sweeps", self.max_sweeps)
-        return [*parts, state]
-
-    def _join_blocks(self, split: DataFrame) -> DataFrame:
-        """Replace each block's own kernel sums by those of the whole model."""
-        sums = kernel_sums(split.select("model", "point", *VECTOR), split, self.kernel)
-        stiffness = F.sqrt("_blocks") if self.kernel.name == "rbf" else F.col("_blocks").cast("double")
-        return split.drop("kernel_sum").join(sums, ["model", "point"]).withColumn("_stiffness", stiffness)
-
-    def _sweep(self, state: DataFrame, sweep: int) -> DataFrame:
-        change = F.col("_change")
-        proposed = materialize(self._by_block(state, sweep, propose, ["_change", "_own_effect"]))
-        moves = proposed.select(
-            "model", "point", "_change", "_own_effect", F.col("kernel_sum").alias("_gradient"), *VECTOR
-        )
-        effects = kernel_sums(moves, proposed.withColumn("alpha", change), self.kernel)
-        effects = materialize(effects.withColumnRenamed("kernel_sum", "_effect"))
-
-        slope, curvature, own = (F.sum(change * F.col(name)) for name in ("_gradient", "_effect", "_own_effect"))
-        steering = effects.groupBy("model").agg(
-            F.when((slope < 0) & (curvature > -slope), -slope / curvature).otherwise(1.0).alias("_step"),
-            F.try_divide(curvature, own).alias("_seen"),
-        )
-        moved = proposed.join(effects.select("model", "point", "_effect"), ["model", "point"])
-        updates = {
-            "alpha": _clip(F.col("alpha") + F.col("_step") * change, F.lit(0.0), F.lit(1.0)),
-            "kernel_sum": F.col("kernel_sum") + F.col("_step") * F.col("_effect"),
-            "_stiffness": _clip(F.col("_seen"), F.lit(1.0), F.col("_blocks")),
-        }
-        return lookup(moved, materialize(steering), ["model"]).withColumns(updates).select(*state.columns)
+        return [*settled, state]
 
     def _unsettled(self, state: DataFrame) -> DataFrame:
-        """The models that are not yet close enough to their optimum."""
+        """The models not yet close enough to their optimum, with the ``_low`` and ``_high`` end of the contest."""
         alpha, kernel_sum = F.col("alpha"), F.col("kernel_sum")
         total, objective = F.sum(alpha), F.sum(alpha * kernel_sum)
         violation = _highest_support() - _lowest_unfilled()
@@ -136,10 +115,21 @@ class OneClassSVM:
             score = kernel_sum - F.col("rho")
             gap = F.sum(F.greatest(alpha * score, (alpha - 1) * score))
             is_open = gap > LINEAR_DISTANCE**2 * objective + NEGLIGIBLE_GAP
-        return state.groupBy("model").agg(is_open.alias("is_open")).where("is_open").select("model")
+        ends = _lowest_unfilled(0).alias("_low"), _highest_support(0).alias("_high")
+        return state.groupBy("model").agg(is_open.alias("is_open"), *ends).where("is_open").drop("is_open")
+
+    def _propose(self, state: DataFrame, unsettled: DataFrame, sweep: int) -> DataFrame:
+        """The unsettled models' rows with the ``_change`` of their alphas and its ``_effect`` on their kernel sums."""
+        alpha, kernel_sum, moved = F.col("alpha"), F.col("kernel_sum"), ["_change", "_own_effect"]
+        rows = lookup(state, unsettled, ["model"], "inner")
+        is_contested = ((alpha > 0) & (kernel_sum >= F.col("_low"))) | ((alpha < 1) & (kernel_sum <= F.col("_high")))
+        moves = materialize(self._by_block(rows.where(is_contested), sweep, propose, moved).where("_change != 0"))
+        changed = rows.drop("_low", "_high").join(moves.select("model", "point", *moved), ["model", "point"], "left")
+        effects = self.expansion(moves.withColumn("alpha", F.col("_change")))
+        return effects.with_sums(changed.fillna(0.0, moved), "_effect")
 
     def _by_block(self, rows: DataFrame, deal: int, compute: Callable, names: list[str]) -> DataFrame:
-        """Deal each model's rows into its ``_blocks``, and add the columns that ``compute`` returns for each block."""
+        """Deal each model's rows into bounded ``_blocks``, and add the columns that ``compute`` returns for each."""
         kernel = self.kernel
 
         def run(block: pa.Table) -> pa.Table:
@@ -148,35 +138,54 @@ class OneClassSVM:
                 block = block.append_column(name, pa.array(values))
             return block
 
-        schema = StructType([*rows.schema, *(StructField(name, DoubleType()) for name in names)])
-        dealt = rows.withColumn("_block", F.pmod(F.xxhash64("point", F.lit(deal)), "_blocks"))
-        spread = dealt.repartition(task_count(rows.sparkSession), "model", "_block")
-        return spread.groupBy("model", "_block").applyInArrow(run, schema)
+        sizes = rows.groupBy("model").agg(F.ceil(F.count("*") / self.block_rows).alias("_blocks"))
+        sized = lookup(rows, materialize(sizes), ["model"])
+        dealt = sized.withColumn("_block", F.pmod(F.xxhash64("point", F.lit(deal)), "_blocks"))
+        blocks = dealt.repartition(task_count(rows.sparkSession), "model", "_block").groupBy("model", "_block")
+        return blocks.applyInArrow(run, StructType([*sized.schema, *(StructField(n, DoubleType()) for n in names)]))
+
+
+def _line_search(proposed: DataFrame) -> DataFrame:
+    """For each model, the ``_step`` along the proposed change that helps most, and the stiffness that was ``_seen``."""
+    slope, curvature, own = (F.sum(F.col("_change") * F.col(name)) for name in ("kernel_sum", "_effect", "_own_effect"))
+    return proposed.groupBy("model").agg(
+        F.when((slope < 0) & (curvature > -slope), -slope / curvature).otherwise(1.0).alias("_step"),
+        F.try_divide(curvature, own).alias("_seen"),
+    )
 
 
-def _clip(value: Column, low: Column, high: Column) -> Column:
-    return F.least(F.greatest(value, low), high)
+def _advance(proposed: DataFrame, steps: DataFrame) -> DataFrame:
+    """The rows after each model has taken its step."""
+    alpha = F.col("alpha") + F.col("_step") * F.col("_change")
+    updates = {
+        "alpha": F.least(F.greatest(alpha, F.lit(0.0)), F.lit(1.0)),
+        "kernel_sum": F.col("kernel_sum") + F.col("_step") * F.col("_effect"),
+        "_stiffness": F.greatest("_seen", F.lit(1.0)),
+    }
+    advanced = lookup(proposed, steps, ["model"]).withColumns(updates)
+    return advanced.drop("_change", "_own_effect", "_effect", "_step", "_seen")
 
 
-def _highest_support() -> Column:
-    return F.max(F.when(F.col("alpha") > AT_BOUND, F.col("kernel_sum")))
+def _highest_support(at_bound: float = AT_BOUND) -> Column:
+    return F.max(F.when(F.col("alpha") > at_bound, F.col("kernel_sum")))
 
 
-def _lowest_unfilled() -> Column:
-    return F.min(F.when(F.col("alpha") < 1 - AT_BOUND, F.col("kernel_sum")))
+def _lowest_unfilled(at_bound: float = AT_BOUND) -> Column:
+    return F.min(F.when(F.col("alpha") < 1 - at_bound, F.col("kernel_sum")))
 
 
 def as_points(vectors: DataFrame, point: str, model: str | None = None, nu: float = NU) -> DataFrame:
     """Add the columns that ``fit`` needs. Without a ``model`` column, all rows train one model."""
     if not 0 < nu <= 1:
         raise ValueError(f"nu must be above 0 and at most 1, not {nu}")
-    return vectors.withColumns({"model": F.col(model) if model else F.lit(0), "point": F.col(point), "nu": F.lit(float(nu))})
+    grouped = vectors.withColumn("model", F.col(model)) if model else as_one_model(vectors)
+    return grouped.withColumns({"point": F.col(point), "nu": F.lit(float(nu))})
 
 
 def boundary_offsets(solution: DataFrame) -> DataFrame:
     """``(model, rho)``: the kernel sum at which the support vectors end and the other rows begin."""
     high, low = _highest_support(), _lowest_unfilled()
-    return solution.groupBy("model").agg(F.coalesce((high + low) / 2, high, low).alias("rho"))
+    return materialize(solution.groupBy("model").agg(F.coalesce((high + low) / 2, high, low).alias("rho")))
 
 
 def quantile_offsets(solution: DataFrame) -> DataFrame:
@@ -184,7 +193,8 @@ def quantile_offsets(solution: DataFrame) -> DataFrame:
     place = F.ceil(F.max("nu").cast("decimal(10, 9)") * F.count("*")).cast("bigint") - 1
     wanted = solution.groupBy("model").agg(F.count("*").alias("training_rows"), place.alias("rank_no"))
     ranked = rank_within(solution.select("model", "point", "kernel_sum"), ["model"], ["kernel_sum", "point"])
-    return ranked.join(wanted, ["model", "rank_no"]).select("model", "training_rows", F.col("kernel_sum").alias("rho"))
+    found = ranked.join(wanted, ["model", "rank_no"])
+    return materialize(found.select("model", "training_rows", F.col("kernel_sum").alias("rho")))
 
 
 def with_scores(summed: DataFrame, offsets: DataFrame) -> DataFrame:

@@ -57,6 +57,11 @@ class SparseRows:
         entries = _ranges(self.starts[rows], lengths)
         return SparseRows(_starts(lengths), self.slots[entries], self.weights[entries])
 
+    def below(self, slot: int) -> SparseRows:
+        """The rows without their entries from ``slot`` on."""
+        kept = self.slots < slot
+        return SparseRows(_starts(kept)[self.starts], self.slots[kept], self.weights[kept])
+
     def squared_norms(self) -> np.ndarray:
         return np.bincount(self.owners(), self.weights**2, minlength=len(self))
 

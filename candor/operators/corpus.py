@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candor.operators.ordering import newest
-from candor.schemas import REVIEW_COLUMNS, require_review_columns
+from candor.schemas import NUMERIC_FEATURES, REVIEW_COLUMNS, require_review_columns
 
 LOAD_ORDER = ["loaded_at", "row_id"]
 DOCUMENT_KEY = ["is_training", "source_id", "page_offset", "block_no"]
@@ -25,7 +25,8 @@ def flagged(reviews: DataFrame, is_training: bool, source: str, *columns: str) -
 
 
 def request_corpus(request_reviews: DataFrame, training_reviews: DataFrame) -> DataFrame:
-    """The requests' reviews and the training lines, under ``DOCUMENT_KEY``. Nothing is merged."""
+    """What the features need of the requests' reviews and the training lines, under ``DOCUMENT_KEY``. Repeats stay."""
     place = ["page_offset", "block_no"]
-    training = training_reviews.withColumns({name: F.lit(0) for name in place})
-    return flagged(request_reviews, False, "request_id", *place).unionByName(flagged(training, True, "line_id", *place))
+    test = flagged(request_reviews, False, "request_id", *place)
+    training = flagged(training_reviews.withColumns(dict.fromkeys(place, F.lit(0))), True, "line_id", *place)
+    return test.unionByName(training).select(*DOCUMENT_KEY, "id", "review", *NUMERIC_FEATURES)

@@ -70,7 +70,9 @@ class FeatureSpace:
         """``(feature, divisor)``: the greatest absolute weight of each feature that is not always 0."""
         return self.entries(documents).groupBy("feature").agg(F.max(F.abs("weight")).alias("divisor"))
 
-    def attach(self, rows: DataFrame, table: DataFrame | None = None, on: str = "feature", how: str = "inner") -> DataFrame:
+    def attach(
+        self, rows: DataFrame, table: DataFrame | None = None, on: str = "feature", how: str = "inner"
+    ) -> DataFrame:
         """Join rows with ``features``, or with another table of at most one row per feature."""
         table = self.features if table is None else table
         return rows.join(F.broadcast(table), on, how) if self.is_small else lookup(rows, table, [on], how)
@@ -146,4 +148,5 @@ def _sparse_vectors(features: pa.Table, words: pa.Array, numerics: pa.Array) ->
 
     starts = pa.array(np.searchsorted(owner, np.arange(len(words) + 1)), pa.int32())
     columns = (pa.array(slots[slot], pa.int64()), pa.array(weights[weights != 0], pa.float64()))
-    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(starts, column) for column in columns], ["slots", "weights"])
+    lists = [pa.ListArray.from_arrays(starts, column) for column in columns]
+    return pa.StructArray.from_arrays(lists, ["slots", "weights"])

@@ -53,16 +53,21 @@ def announced_offsets(hotels: DataFrame) -> DataFrame:
     )
 
 
-def announced_pages(hotels: DataFrame, current_lists: DataFrame, pagers: DataFrame) -> DataFrame:
-    """Pair each row of ``hotels`` with its business's current list pages at the announced offsets."""
-    hotel_pages = current_lists.select(*pages.LIST_PAGE_KEY, "blocks")
-    paired = lookup(hotel_pages, with_last_offset(hotels, pagers), ["business_id"], "inner")
-    return paired.where(markup.is_announced(F.col("page_offset"), F.col("last_offset"))).drop("last_offset")
+def announced_pages(list_pages: DataFrame) -> DataFrame:
+    """The ``blocks`` of each hotel's current list pages at the offsets that its first page announces."""
+    current = pages.current_lists(list_pages).select(*pages.LIST_PAGE_KEY, "blocks")
+    is_announced = markup.is_announced(F.col("page_offset"), F.col("last_offset"))
+    return with_last_offset(current, pages.pagers(list_pages)).where(is_announced).drop("last_offset")
+
+
+def for_hotels(rows: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Pair each row of ``hotels``, such as a request, with the rows of its business."""
+    return lookup(rows, hotels, ["business_id"], "inner")
 
 
 def announced_blocks(hotels: DataFrame, list_pages: DataFrame) -> DataFrame:
     """Pair each row of ``hotels`` with the review blocks on its business's announced pages."""
-    return pages.block_rows(announced_pages(hotels, pages.current_lists(list_pages), pages.pagers(list_pages)))
+    return pages.block_rows(for_hotels(announced_pages(list_pages), hotels))
 
 
 def with_full_text(blocks: DataFrame, current_details: DataFrame) -> DataFrame:

@@ -25,6 +25,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.select(*own, *(name for name in joined.columns if name not in own and name != "_key_hash"))
 
 
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match some row of ``keys`` in all of its columns."""
+    return lookup(rows, keys.distinct(), keys.columns, "left_semi")
+
+
 def next_in_time(rows: DataFrame, events: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """A forward as-of join: add the ``value`` of the key's first event at or after each row's ``time``.
 

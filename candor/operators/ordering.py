@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candor.session import task_count
 from candor.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -19,17 +20,23 @@ Order = Sequence[Column | str]
 # The largest rank filter that Spark applies on the map side (spark.sql.optimizer.windowGroupLimitThreshold).
 MAP_SIDE_LIMIT = 1000
 
+# The first rows of a whole table are picked by at most this many tasks, and merged by one if they are this few.
+PICKERS = 64
+MERGE_LIMIT = 300_000
+
 _SLICE = ["_group", "_slice"]
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
-    """Each group's first ``k`` rows, with their ``rank_no`` from 0.
+    """Each group's first ``k`` rows, with their ``rank_no`` from 0. Without keys, all rows form one group.
 
-    Spark applies the rank filter in every map task too, so a task ships at most ``k`` rows per group.
+    While ``k`` is small, every task ships at most ``k`` rows per group. Beyond that, all rows are ranked.
     """
-    if k > MAP_SIDE_LIMIT:
+    if k > (MAP_SIDE_LIMIT if keys else MERGE_LIMIT):
         ranked = rank_within(rows, keys, order).where(F.col("rank_no") < k)
         return ranked.withColumn("rank_no", F.col("rank_no").cast("int"))
+    if not keys:
+        rows = rows.repartition(min(PICKERS, task_count(rows.sparkSession))).orderBy(*order).limit(k)
     numbered = rows.withColumn("rank_no", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col("rank_no") <= k).withColumn("rank_no", F.col("rank_no") - 1)
 

@@ -44,8 +44,13 @@ def parse_lists(list_pages: DataFrame) -> DataFrame:
 
 def block_rows(parsed_lists: DataFrame) -> DataFrame:
     """One row per review block: its page's columns, ``block_no``, the review's fields and ``is_cut``."""
-    blocks = parsed_lists.select("*", F.posexplode("blocks").alias("block_no", "block"))
-    return blocks.withColumns(markup.block_fields(F.col("block"))).drop("blocks", "block")
+    block = F.col("_block")
+    return (
+        parsed_lists.select("*", F.posexplode("blocks").alias("block_no", "_block"))
+        .withColumns({"_parts": markup.block_parts(block), "_date": markup.block_date(block)})
+        .withColumns(markup.block_fields(block, F.col("_parts"), F.col("_date")))
+        .drop("blocks", "_block", "_parts", "_date")
+    )
 
 
 def fetched_blocks(list_pages: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ SELECT
     try_cast(f[1] AS BIGINT) AS id, f[2] AS uid, try_cast(f[3] AS DOUBLE) AS rating,
     f[4] AS review_month, try_cast(f[5] AS INT) AS review_day, try_cast(f[6] AS INT) AS review_year,
     f[7] AS review, f[8] AS user_id, try_cast(f[9] AS DOUBLE) AS member_year, try_cast(f[10] AS DOUBLE) AS user_level,
-    try_cast(f[11] AS DOUBLE) AS excellent, try_cast(f[12] AS DOUBLE) AS very_good, try_cast(f[13] AS DOUBLE) AS average,
+    try_cast(f[11] AS DOUBLE) AS excellent, try_cast(f[12] AS DOUBLE) AS very_good,
+    try_cast(f[13] AS DOUBLE) AS average,
     try_cast(f[14] AS DOUBLE) AS poor, try_cast(f[15] AS DOUBLE) AS terrible,
     CASE
         WHEN line_no <= 1 THEN 'header'

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from candor.operators import terms
 from candor.operators.corpus import LOAD_ORDER, newest_rows
+from candor.session import side_by_side
 from candor.storage import folders
-from candor.storage.scratch import write_table
+from candor.storage.scratch import over_all_cores, write_table
 
 SCHEMAS = {
     "terms": "term string, total_count bigint, doc_count bigint",
@@ -39,9 +40,12 @@ class TermStatistics:
 
         def write(path: str) -> None:
             changes = write_table(self._changes(archive_rows), f"{path}/documents")
-            self._counts_after(changes, stop_words).write.parquet(f"{path}/terms")
+            counts = self._counts_after(over_all_cores(changes, f"{path}/documents"), stop_words)
             tally = [F.count_if("is_added").alias("added"), F.count_if(~F.col("is_added")).alias("replaced")]
-            changes.agg(F.lit(name).alias("load_name"), *tally).write.parquet(f"{path}/load")
+            record = changes.agg(F.lit(name).alias("load_name"), *tally)
+            side_by_side(
+                self.spark, lambda: counts.write.parquet(f"{path}/terms"), lambda: record.write.parquet(f"{path}/load")
+            )
 
         return folders.publish(self.spark, f"{self.folder}/{len(applied):06d}-{name}", write)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candor.functions import text
 from candor.operators.joins import lookup
-from candor.operators.ordering import rank_within
+from candor.operators.ordering import top_k
 from candor.storage.scratch import materialize
 
 VOCABULARY_SIZE = 262_144
@@ -36,7 +36,8 @@ def with_tokens(documents: DataFrame, stop_words: DataFrame, inline_limit: int =
     words = keyed.select("_document", F.posexplode(text.words(F.col("review"))).alias("position", "word"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
     tokens = lookup(words, unwanted, ["word"], "left_anti").groupBy("_document").agg(in_order.alias("tokens"))
-    return keyed.join(tokens, "_document", "left").withColumn("tokens", F.coalesce("tokens", F.array())).drop("_document")
+    joined = keyed.join(tokens, "_document", "left").drop("_document")
+    return joined.withColumn("tokens", F.coalesce("tokens", F.array()))
 
 
 def term_rows(tokenized: DataFrame, *columns: str) -> DataFrame:
@@ -52,7 +53,8 @@ def term_totals(tokenized: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def commonest(totals: DataFrame, size: int = VOCABULARY_SIZE, by: Sequence[str] = ()) -> DataFrame:
     """The ``size`` commonest terms with their ``slot``. Ties go by term, so partitioning never changes a slot."""
-    return rank_within(totals, by, [F.desc("total_count"), "term"], "slot").where(F.col("slot") < size)
+    ranked = top_k(totals, by, [F.desc("total_count"), "term"], size)
+    return ranked.withColumn("slot", F.col("rank_no").cast("bigint")).drop("rank_no")
 
 
 def with_idf(totals: DataFrame, documents: int) -> DataFrame:

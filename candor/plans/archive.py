@@ -53,13 +53,14 @@ def union_training_corpus(spark: SparkSession, data_dir: str, output: str | None
 def update_term_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the archive to the stored ``term_statistics`` quarter by quarter, taking back replaced reviews.
 
-    A quarter that an earlier run applied is skipped.
+    A quarter that an earlier run applied is skipped, unless it has gained rows since. It is then
+    applied again, which counts only the rows that are newer than the stored ones.
     """
     tables = Tables(spark, data_dir)
     statistics = TermStatistics(spark, f"{output_folder(spark, output)}/term_statistics")
     moment = F.unix_micros("loaded_at")
-    quarters = tables.scan("review_archive").groupBy(utc_quarter(F.col("loaded_at"))).agg(F.min(moment), F.max(moment))
-    for quarter, *span in sorted(quarters.collect()):
+    by_quarter = tables.scan("review_archive").groupBy(utc_quarter(F.col("loaded_at")))
+    for quarter, rows, *span in sorted(by_quarter.agg(F.count("*"), F.min(moment), F.max(moment)).collect()):
         in_quarter = F.col("loaded_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))
-        statistics.apply(quarter, tables["review_archive"].where(in_quarter), tables["stop_words"])
+        statistics.apply(f"{quarter}-{rows}", tables["review_archive"].where(in_quarter), tables["stop_words"])
     return statistics.current()

@@ -13,7 +13,7 @@ from candor.operators import harvest, pages
 from candor.operators.joins import lookup
 from candor.operators.ordering import number_as_read
 from candor.schemas import TABLE_SCHEMAS
-from candor.sources.site import Site
+from candor.sources.site import HttpSite, Site
 from candor.sources.tables import Tables
 from candor.storage.scratch import materialize, output_folder, write_table
 from candor.storage.stages import Stages
@@ -22,12 +22,13 @@ from candor.storage.stages import Stages
 def crawl(trust_requests: DataFrame, site: Site, output: str | None = None, first_fetch_id: int = 0) -> DataFrame:
     """Fetch the requested hotels' list pages, then the detail and profile pages that these call for.
 
-    Every page is fetched once, however many requests or reviews lead to it. The three fetch logs
-    land in ``output``, which the other jobs can read as a data folder, and a restart goes on
-    after the last finished one. Returns one row per fetch.
+    Every page is fetched once, however many requests or reviews lead to it. The requests and the
+    three fetch logs land in ``output``, which the other jobs can read as a data folder. A restart
+    goes on after the last finished log, for the same requests. Returns one row per fetch.
     """
     spark = trust_requests.sparkSession
     stages = Stages(spark, output_folder(spark, output))
+    requests = harvest.valid_requests(stages.table("trust_requests.parquet", lambda: trust_requests))
 
     def fetch(wanted: DataFrame, url_path: Column) -> DataFrame:
         return site(wanted.withColumn("url_path", url_path))
@@ -38,7 +39,6 @@ def crawl(trust_requests: DataFrame, site: Site, output: str | None = None, firs
         return numbered.withColumn("fetch_id", F.col("fetch_id") + first_fetch_id).select(*columns, "url_path")
 
     def fetch_lists() -> DataFrame:
-        requests = harvest.valid_requests(trust_requests)
         hotels = requests.groupBy("business_id").agg(F.max_by("location_id", "request_id").alias("location_id"))
         fronts = hotels.withColumn("page_offset", F.lit(0))
         first = stages.table("first_pages", lambda: fetch(fronts, addresses.list_path()))
@@ -67,6 +67,23 @@ def crawl(trust_requests: DataFrame, site: Site, output: str | None = None, firs
     return reduce(DataFrame.union, (log.select(F.lit(kind).alias("kind"), *outcome) for kind, log in logs.items()))
 
 
+def crawl_hotel_pages(
+    spark: SparkSession,
+    data_dir: str,
+    base_url: str,
+    output: str | None = None,
+    connections: int = HttpSite.connections,
+    proxy: str | None = None,
+    first_fetch_id: int = 0,
+) -> DataFrame:
+    """Fetch every requested hotel's pages from the site at ``base_url``, and land them as fetch logs in ``output``.
+
+    To add the logs to earlier ones, give a ``first_fetch_id`` above all of theirs. See ``crawl``.
+    """
+    site = HttpSite(base_url, connections, proxy=proxy)
+    return crawl(Tables(spark, data_dir)["trust_requests"], site, output, first_fetch_id)
+
+
 def _leads(list_pages: DataFrame) -> DataFrame:
     """What each review on a current list page points to: its detail page and its author's profile."""
     return pages.current_blocks(list_pages).select(
@@ -109,9 +126,8 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     requests = harvest.valid_requests(tables["trust_requests"])
-    pagers = materialize(pages.pagers(tables.scan("list_pages")))
     hotels = requests.select("business_id").distinct()
-    landed = harvest.announced_pages(hotels, pages.current_lists(tables["list_pages"]), pagers)
+    landed = harvest.for_hotels(harvest.announced_pages(tables["list_pages"]), hotels)
 
     lacks = {"cut": F.col("is_cut"), "without_text": F.col("review") == "", "without_profile": ~F.col("has_profile")}
     page_counts = landed.groupBy("business_id").agg(F.count("*").alias("pages_landed"))
@@ -124,7 +140,7 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             *(F.count_if(condition).alias(name) for name, condition in lacks.items()),
         )
     )
-    announced = harvest.with_last_offset(requests, pagers).select(
+    announced = harvest.with_last_offset(requests, pages.pagers(tables["list_pages"])).select(
         "request_id", "business_id", markup.page_count(F.col("last_offset")).alias("pages_announced")
     )
     return lookup(announced, page_counts.join(review_counts, "business_id", "left"), ["business_id"]).fillna(0)
@@ -141,11 +157,13 @@ def compact_landed_pages(spark: SparkSession, data_dir: str, output: str | None
         "detail": F.col("review_id").cast("string"),
         "profile": F.col("uid"),
     }
-    logs = (
-        tables.scan(f"{kind}_pages").select(F.lit(kind).alias("kind"), key.alias("page_key"), *pages.FETCH_ORDER, "html")
-        for kind, key in page_keys.items()
-    )
-    fetches, page = reduce(DataFrame.union, logs), ["kind", "page_key"]
+    page = ["kind", "page_key"]
+
+    def log(kind: str) -> DataFrame:
+        keyed = tables.scan(f"{kind}_pages").withColumns({"kind": F.lit(kind), "page_key": page_keys[kind]})
+        return keyed.select(*page, *pages.FETCH_ORDER, "html")
+
+    fetches = reduce(DataFrame.union, map(log, page_keys))
     attempts = (
         fetches.select(*page, "fetch_id", F.isnull("html").alias("failed"))
         .distinct()

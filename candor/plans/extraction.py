@@ -95,6 +95,24 @@ def extract_profiles(
     return write_table(profiles.select("uid", "fetch_id", *PROFILE_COLUMNS), f"{output_folder(spark, output)}/profiles")
 
 
+def find_misread_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the profile numbers that extraction gets wrong, with the ``extracted`` and the ``shown`` value.
+
+    The profile patterns pass over a count written ``(1,234)`` and can catch a label inside a
+    member's name. That hits the busiest authors most, and the counters feed the model unscaled.
+    """
+    page = F.col("page")
+    parsed = pages.cleaned(Tables(spark, data_dir)["profile_pages"]).withColumns(
+        {**markup.profile_fields(page), "on_page": markup.shown_profile_numbers(page)}
+    )
+    readings = (
+        F.struct(F.lit(name).alias("value_name"), F.col(name).alias("extracted"), F.col("on_page")[name].alias("shown"))
+        for name in ["user_level", *markup.HISTOGRAM_LABELS]
+    )
+    compared = pages.current(parsed, "uid").select("uid", "fetch_id", F.inline(F.array(*readings)))
+    return compared.where(F.col("extracted") != F.coalesce("shown", F.lit(0.0)))
+
+
 def enrich_reviews_at_crawl_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each crawled review the profile that its author had at the time, not the latest one.
 

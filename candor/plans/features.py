@@ -33,8 +33,8 @@ SKETCH_PRECISION = 14
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each archived review into words, count them and drop the stop words."""
     tables = Tables(spark, data_dir)
-    word_count = F.size(text.words(F.col("review"))).alias("word_count")
-    return terms.with_tokens(tables["review_archive"], tables["stop_words"]).select("row_id", "id", word_count, "tokens")
+    tokenized = terms.with_tokens(tables["review_archive"], tables["stop_words"])
+    return tokenized.select("row_id", "id", F.size(text.words(F.col("review"))).alias("word_count"), "tokens")
 
 
 def fit_vocabulary(
@@ -181,7 +181,8 @@ def approx_feature_width(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("location_id")
         .agg(estimate(F.col("term")).alias("distinct_terms"))
     )
-    return authors.join(widths, "location_id").select("location_id", "row_count", "distinct_terms", "distinct_reviewers")
+    towns = authors.join(widths, "location_id")
+    return towns.select("location_id", "row_count", "distinct_terms", "distinct_reviewers")
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candor.functions.dates import written_month
-from candor.functions.numbers import finite_or_null
+from candor.functions.markup import HISTOGRAM_LABELS
+from candor.functions.numbers import finite_or_null, finite_or_zero
 from candor.functions.scores import band, is_fake, prediction
 from candor.operators import scores, terms
 from candor.operators.corpus import newest_rows
@@ -124,6 +125,23 @@ def monthly_fake_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fake_share_by_review_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the share of fake verdicts across star ratings, and between complete and incomplete reviews.
+
+    A review whose detail or profile page never landed has a nearly empty vector, which a one-class
+    model finds unusual. This shows how many verdicts reflect such gaps and not the review itself.
+    """
+    tables = Tables(spark, data_dir)
+    kind = {
+        "rating": finite_or_null(F.col("rating")),
+        "has_text": F.coalesce(F.col("review") != "", F.lit(False)),
+        "has_history": F.greatest(*(finite_or_zero(F.col(name)) for name in HISTOGRAM_LABELS)) > 0,
+    }
+    # Reduced to flags first, so that no text is shuffled.
+    archive = tables.scan("review_archive").withColumns(kind)
+    return scores.scored_reviews(archive, tables["score_log"]).groupBy(*kind).agg(*_review_counts(), _fake_share())
+
+
 def band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the moves between bands when a later request scores a review again, to see how stable verdicts are."""
     per_request = scores.newest_scores(Tables(spark, data_dir)["score_log"], ["id", "request_id"])

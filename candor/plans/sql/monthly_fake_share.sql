@@ -1,6 +1,6 @@
 WITH months AS (
-    SELECT number, lower(unnest([strftime(make_date(2000, number, 1), '%B'), strftime(make_date(2000, number, 1), '%b')])) AS name
-    FROM range(1, 13) numbers(number)
+    SELECT number, lower(unnest([strftime(first_day, '%B'), strftime(first_day, '%b')])) AS name
+    FROM (SELECT number, make_date(2000, number, 1) AS first_day FROM range(1, 13) numbers(number))
 )
 SELECT
     business_id,

@@ -1,9 +1,16 @@
-"""A Spark session with the settings that the jobs run best under. Any other session gives the same results."""
+"""The Spark session, and how work is spread over it."""
 
 from __future__ import annotations
 
+import contextvars
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The jobs run best under these settings. Any other session gives the same results.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Adaptive execution splits the partitions of a hot join key and broadcasts by measured size.
@@ -14,6 +21,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Unlike the default encoding, this one has statistics by which a scan can skip old files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -29,3 +38,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose cost is computation, which adaptive execution cannot tell from its bytes."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions at the same time, so that a small one does not leave the cluster idle.
+
+    Returns their results in order. If one fails, the others finish before its error is raised.
+    """
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(max(len(targets), 1)) as pool:
+        running = [pool.submit(contextvars.copy_context().run, target) for target in targets]
+    return [action.result() for action in running]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from candor.functions.binding import once
 from candor.functions.numbers import DECIMAL, INTEGER, is_finite
-from candor.operators.joins import lookup
-from candor.sources.lines import read_lines, read_partitioned_lines
+from candor.operators.joins import among, lookup
+from candor.sources.lines import read_lines, read_partitioned_lines, write_partitioned_lines
 from candor.storage.scratch import materialize
 
 # The repetition is possessive because Java's matcher would otherwise recurse once per field.
@@ -40,9 +40,8 @@ def lay_out(lines: DataFrame, folder: str) -> None:
 
     A line feed inside a line is written as a carriage return, so that it stays one bad line.
     """
-    text = F.translate(F.coalesce("line_text", F.lit("")), "\n", "\r").alias("line_text")
-    placed = lines.select("request_id", "is_training", text).hint("rebalance", "request_id", "is_training")
-    placed.write.partitionBy("request_id", "is_training").text(folder)
+    text = F.translate(F.coalesce("line_text", F.lit("")), "\n", "\r")
+    write_partitioned_lines(lines.withColumn("line_text", text), folder, "request_id", "is_training")
 
 
 def read_laid_out(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,9 +106,10 @@ def line_counts(parsed: DataFrame) -> DataFrame:
 
 def scorable(parsed: DataFrame, counts: DataFrame) -> DataFrame:
     """The valid lines of the requests that, by their ``line_counts``, have both training and test lines."""
-    return lookup(accepted(parsed), counts.where("has_both").select("request_id"), ["request_id"], "left_semi")
+    return among(accepted(parsed), counts.where("has_both").select("request_id"))
 
 
 def as_vectors(valid: DataFrame) -> DataFrame:
     """The dense ``features`` as the ``slots`` and ``weights`` that the models take."""
-    return valid.withColumn("slots", F.sequence(F.lit(0), F.size("features") - 1)).withColumnRenamed("features", "weights")
+    slots = F.sequence(F.lit(0), F.size("features") - 1)
+    return valid.withColumn("slots", slots).withColumnRenamed("features", "weights")

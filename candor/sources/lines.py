@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candor.operators.ordering import number_as_read
+from candor.session import task_count
 from candor.storage import folders
 
 
@@ -15,6 +16,15 @@ def read_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFram
     return spark.read.schema("line_text string").text(path, lineSep=line_end)
 
 
+def write_partitioned_lines(lines: DataFrame, folder: str, *partitions: str) -> None:
+    """Write each row's ``line_text`` to the folder of its partition columns.
+
+    Range partitioning gives a small folder one file, and spreads a large one over as many tasks as it needs.
+    """
+    spread = lines.repartitionByRange(task_count(lines.sparkSession), *partitions, F.hash("line_text"))
+    spread.select(*partitions, "line_text").write.partitionBy(*partitions).text(folder)
+
+
 def read_partitioned_lines(spark: SparkSession, folder: str, partitions: str, pattern: str = "") -> DataFrame:
     """The lines below ``folder``, or below its part that matches ``pattern``, with typed partition columns."""
     schema = f"line_text string, {partitions}"

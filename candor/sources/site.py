@@ -9,6 +9,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from http import HTTPStatus
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,13 +52,13 @@ class HttpSite:
                 yield fetched.append_column("fetched_at", pa.array(fetched_at, pa.timestamp("us", "UTC")))
 
     def fetch(self, opener: urllib.request.OpenerDirector, path: str) -> str | None:
-        """One page. Timeouts and server errors are tried again after a longer pause; a refusal is final."""
+        """One page. Timeouts, throttling and server errors are tried again after a longer pause; a refusal is final."""
         for attempt in range(self.attempts):
             try:
                 with opener.open(self.base_url.rstrip("/") + path, timeout=self.timeout_seconds) as response:
                     return _decode(response.read(), response.headers.get_content_charset("utf-8"))
             except urllib.error.HTTPError as error:
-                if error.code < http.HTTPStatus.INTERNAL_SERVER_ERROR:
+                if error.code < HTTPStatus.INTERNAL_SERVER_ERROR and error.code != HTTPStatus.TOO_MANY_REQUESTS:
                     return None
             except (OSError, http.client.HTTPException):
                 continue

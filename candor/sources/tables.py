@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candor.schemas import TABLE_SCHEMAS
-from candor.storage import folders
+from candor.sources import training_files
+from candor.storage.scratch import over_all_cores
 
 # Tables whose rows cost far more to parse than to read.
 TEXT_TABLES = {"list_pages", "detail_pages", "profile_pages", "review_archive", "training_lines", "feature_lines"}
 
-# A Parquet row group, which only one task can read, holds up to this many bytes by default.
-ROW_GROUP_BYTES = 128 << 20
-SMALLEST_TASK_BYTES = 128 << 10
+
+class Request(NamedTuple):
+    """An order to rank the reviews of one hotel."""
+
+    location_id: int
+    business_id: int
+    request_id: int
 
 
 class Tables:
@@ -28,31 +35,34 @@ class Tables:
         self.supplied = supplied
 
     def __getitem__(self, name: str) -> DataFrame:
-        """The table. A text table with too few row groups to occupy every core is dealt out to them."""
+        """The table, ready to be parsed by every core."""
         table = self.scan(name)
-        if name in self.supplied or name not in TEXT_TABLES:
-            return table
-        size = folders.size_in_bytes(self.spark, self._path(name))
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // SMALLEST_TASK_BYTES)
-        return table.repartition(tasks) if tasks > 1 and size < cores * ROW_GROUP_BYTES else table
+        return over_all_cores(table, self.path(name)) if name in TEXT_TABLES - set(self.supplied) else table
 
     def scan(self, name: str) -> DataFrame:
         """The table as it lies, for work that parses none of its text."""
         if name in self.supplied:
             return self.supplied[name]
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
-    def for_request(self, location_id: int, business_id: int, request_id: int) -> Tables:
-        """The same inputs with one request in place of the open ones, and only that hotel's list pages."""
-        request = self.spark.createDataFrame(
-            [(request_id, location_id, business_id)], "request_id bigint, location_id bigint, business_id bigint"
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def for_request(self, request: Request | None) -> Tables:
+        """The same inputs with ``request``, if any, in place of the open ones, and only that hotel's list pages."""
+        if request is None:
+            return self
+        request = Request(*request)
+        order = self.spark.range(1, numPartitions=1).select(
+            *(F.lit(value).cast("bigint").alias(name) for name, value in request._asdict().items()),
+            F.current_timestamp().alias("requested_at"),
         )
-        narrowed = {
-            "trust_requests": request.withColumn("requested_at", F.current_timestamp()),
-            "list_pages": self["list_pages"].where(F.col("business_id") == business_id),
-        }
-        return Tables(self.spark, self.folder, **{**self.supplied, **narrowed})
+        hotel_pages = self["list_pages"].where(F.col("business_id") == request.business_id)
+        return self._supplying(trust_requests=order, list_pages=hotel_pages)
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def with_training_files(self, path: str | None) -> Tables:
+        """The same inputs with the files under ``path``, if any, as the training lines."""
+        return self._supplying(training_lines=training_files.read(self.spark, path)) if path else self
+
+    def _supplying(self, **tables: DataFrame) -> Tables:
+        return Tables(self.spark, self.folder, **{**self.supplied, **tables})

@@ -26,8 +26,8 @@ def write(reviews: DataFrame, folder: str) -> None:
     def field(name: str, kind: str) -> Column:
         return F.translate(name, "\t\r\n", "   ") if kind == "string" else finite_or_null(F.col(name))
 
-    fields = require_review_columns(reviews).select(*(field(*column).alias(column[0]) for column in REVIEW_TYPES.items()))
-    fields.write.csv(
+    fields = [field(name, kind).alias(name) for name, kind in REVIEW_TYPES.items()]
+    require_review_columns(reviews).select(*fields).write.csv(
         folder,
         sep="\t",
         header=True,

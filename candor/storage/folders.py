@@ -20,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, resolved = _resolve(spark, path)
+    return file_system.getFileStatus(resolved).isFile()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, resolved = _resolve(spark, path)
     return file_system.getContentSummary(resolved).getLength()

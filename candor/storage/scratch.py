@@ -9,10 +9,13 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from candor.storage import folders
 
+# A Parquet row group, which only one task can read, holds up to this many bytes by default.
+ROW_GROUP_BYTES = 128 << 20
+SMALLEST_TASK_BYTES = 128 << 10
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -29,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder for intermediate results. It lasts as long as the enclosing ``scratch_scope``, or the application."""
+    """A new folder for intermediate results. It lasts as long as the enclosing ``scratch_scope`` or the application."""
     folder = folders.TemporaryFolder(spark, shared_folder(spark))
     if scope := _scope.get():
         scope.callback(folder.remove)
@@ -49,18 +52,29 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output.rstrip("/") if output else f"{shared_folder(spark)}/candor-output-{uuid.uuid4().hex}"
 
 
+def over_all_cores(table: DataFrame, path: str) -> DataFrame:
+    """The table stored at ``path``, for work that costs far more per row than reading it.
+
+    A table with too few row groups to occupy every core is dealt out to them. A larger one is never shuffled.
+    """
+    spark = table.sparkSession
+    size, cores = folders.size_in_bytes(spark, path), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // SMALLEST_TASK_BYTES)
+    return table.repartition(tasks) if tasks > 1 and size < cores * ROW_GROUP_BYTES else table
+
+
 def write_table(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     rows.write.partitionBy(*partition_columns).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, and read that with their own schema or the given one.
+def materialize(rows: DataFrame, spread: bool = False) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read that; with ``spread``, ``over_all_cores``.
 
     Unlike a cache, the table outlives any executor, cuts the lineage, serves narrow reads
     by column and tells the optimizer its true size.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(schema or rows.schema).parquet(path)
+    table = write_table(rows, path)
+    return over_all_cores(table, path) if spread else table

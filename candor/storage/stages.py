@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from candor.storage import folders
+from candor.storage.scratch import over_all_cores, scratch_scope
 
 
 class Stages:
@@ -20,12 +21,16 @@ class Stages:
         return f"{self.folder}/{name}"
 
     def files(self, name: str, write: Callable[[str], None]) -> str:
-        """The stage's folder, which ``write`` fills unless it is finished already."""
-        folders.publish(self.spark, self.path(name), write)
+        """The stage's folder, which ``write`` fills unless it is finished already.
+
+        Scratch tables that ``write`` makes on the way are removed afterwards.
+        """
+        with scratch_scope():
+            folders.publish(self.spark, self.path(name), write)
         return self.path(name)
 
-    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stage's table, which ``build`` computes unless it is finished already."""
+    def table(self, name: str, build: Callable[[], DataFrame], spread: bool = False) -> DataFrame:
+        """The stage's table, which ``build`` computes unless it is finished; with ``spread``, ``over_all_cores``."""
         reader = self.spark.read
 
         def write(path: str) -> None:
@@ -33,4 +38,5 @@ class Stages:
             rows.write.parquet(path)
             reader.schema(rows.schema)
 
-        return reader.parquet(self.files(name, write))
+        table = reader.parquet(self.files(name, write))
+        return over_all_cores(table, self.path(name)) if spread else table

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candor.operators.joins import lookup
+from candor.operators.joins import among
 from candor.operators.ordering import newest
 from candor.storage import folders
 
+# Changes are merged into a new snapshot once there are this many and they have this share of its size.
+# Tying the rewrite to the size keeps the total work of a growing table linear.
 COMPACT_AFTER = 16
+COMPACT_SHARE = 0.25
 
 
 class Versions:
@@ -39,6 +42,9 @@ class Versions:
         paths = [self._path(number) for number in (self.numbers() if numbers is None else numbers)]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def size_in_bytes(self, numbers: Sequence[int]) -> int:
+        return sum(folders.size_in_bytes(self.spark, self._path(number)) for number in numbers)
+
     def latest(self, before: float = math.inf) -> DataFrame:
         """The rows of the last version, or of the last one before a number; none if there is no such version."""
         return self.read([number for number in self.numbers() if number < before][-1:])
@@ -61,28 +67,27 @@ class UpsertTable:
     def upsert(self, number: int, rows: DataFrame) -> bool:
         """Store a batch under its number, which must rise from batch to batch; returns whether it was new."""
         is_new = self.changes.add(number, rows.withColumn("_upsert", F.lit(number).cast("bigint")))
-        _, unmerged = self._live_versions()
-        if len(unmerged) >= COMPACT_AFTER:
-            self.snapshots.add(unmerged[-1], self._standing())
+        snapshot, unmerged = self._live_versions()
+        if unmerged and len(unmerged) % COMPACT_AFTER == 0:
+            if self.changes.size_in_bytes(unmerged) >= COMPACT_SHARE * self.snapshots.size_in_bytes(snapshot):
+                self.snapshots.add(unmerged[-1], self._standing())
         return is_new
 
     def batch(self, number: int) -> DataFrame:
         """The rows of one upsert."""
         return self.changes.read([number]).drop("_upsert")
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The standing rows; with ``among``, which holds some of the key columns, only those that match it."""
-        return self._standing(among).drop("_upsert")
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The standing rows; with ``matching``, which holds some of the key columns, only those found there."""
+        return self._standing(matching).drop("_upsert")
 
     def _live_versions(self) -> tuple[list[int], list[int]]:
         snapshot = self.snapshots.numbers()[-1:]
         return snapshot, [number for number in self.changes.numbers() if number > max(snapshot, default=-1)]
 
-    def _standing(self, among: DataFrame | None = None) -> DataFrame:
+    def _standing(self, matching: DataFrame | None = None) -> DataFrame:
         snapshot, unmerged = self._live_versions()
         rows = self.changes.read(unmerged)
         if snapshot:
             rows = rows.unionByName(self.snapshots.read(snapshot))
-        if among is not None:
-            rows = lookup(rows, among, among.columns, "left_semi")
-        return newest(rows, self.keys, self.order)
+        return newest(rows if matching is None else among(rows, matching), self.keys, self.order)

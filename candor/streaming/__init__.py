@@ -1,6 +1,7 @@
 """The streaming jobs.
 
-Each job is a class whose ``writer`` turns streams into a ``DataStreamWriter``, to be started with
-any trigger, and whose ``read`` returns the stored result. No job sets a watermark, because a row
-counts however late it comes. The ``stream_*`` functions replay a data folder's tables through a job.
+Each job is a ``StreamJob``: ``start`` follows the input tables as files land, ``catch_up`` handles
+what has landed and stops, and ``read`` returns the stored result. No job sets a watermark, because
+a row counts however late it comes. The ``stream_*`` functions catch a job up on a data folder; run
+again with the same ``output``, they handle only what is new.
 """

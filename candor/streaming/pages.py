@@ -4,19 +4,27 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from candor.functions import markup
 from candor.operators import harvest, pages
 from candor.operators.joins import lookup, next_in_time
-from candor.operators.ordering import carry_forward, rank_within
+from candor.operators.ordering import carry_forward, newest, rank_within
 from candor.schemas import BLOCK_COLUMNS, BLOCK_TYPES, PROFILE_COLUMNS, PROFILE_TYPES, ddl
 from candor.sources.tables import Tables
+from candor.storage.scratch import materialize
 from candor.streaming.runner import StreamJob
 
 DETAIL_WAIT = timedelta(hours=24)
+FETCH = "fetched_at timestamp, fetch_id bigint"
+
+
+def _earliest(batch: DataFrame) -> Column:
+    """The batch's first ``fetched_at`` as a constant, by which a scan can skip all older files."""
+    micros = batch.agg(F.min(F.unix_micros("fetched_at"))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
 class ReviewUpserts(StreamJob):
@@ -24,14 +32,14 @@ class ReviewUpserts(StreamJob):
 
     inputs = ["list_pages"]
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
+    def __init__(self, tables: Tables, folder: str | None = None):
+        super().__init__(tables, folder)
         types = {"id": "bigint", "fetch_id": "bigint", "business_id": "bigint", **BLOCK_TYPES, "fetches": "bigint"}
         self.reviews = self._table("reviews", ddl(types), ["id"])
 
     def writer(self, list_pages: DataFrame) -> DataStreamWriter:
         fetches = pages.distinct(pages.parse_lists(list_pages))
-        sightings = pages.block_rows(fetches.withColumn("ids", F.transform("blocks", markup.card_id)))
+        sightings = pages.block_rows(fetches.withColumn("ids", F.transform("blocks", markup.block_id)))
         sighting = F.struct("fetch_id", "business_id", *BLOCK_COLUMNS[1:])
         is_first_on_page = F.array_position("ids", F.col("id")) == F.col("block_no") + 1
         reviews = sightings.groupBy("id").agg(
@@ -52,9 +60,9 @@ class CrawlProgress(StreamJob):
 
     inputs = ["list_pages"]
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
-        tried = "business_id bigint, page_offset int, is_landed boolean, fetched_at timestamp, fetch_id bigint, last_offset int"
+    def __init__(self, tables: Tables, folder: str | None = None):
+        super().__init__(tables, folder)
+        tried = f"business_id bigint, page_offset int, is_landed boolean, {FETCH}, last_offset int"
         progress = "business_id bigint, pages_announced bigint, pages_landed bigint, next_offset int, is_ready boolean"
         self.tried = self._table("pages", tried, pages.LIST_PAGE_KEY, ["is_landed", *pages.FETCH_ORDER])
         self.progress = self._table("progress", progress, ["business_id"])
@@ -69,7 +77,7 @@ class CrawlProgress(StreamJob):
 
     def _recount(self, batch: DataFrame, number: int) -> None:
         """The first lacking page is the first page or follows a tried one, so the others need not be listed."""
-        tried = self.tried.read(batch.select("business_id").distinct())
+        tried = self.tried.read(batch.select("business_id"))
         offset, last = F.col("page_offset").cast("bigint"), F.col("last_offset")
         neighbours = [offset, F.col("is_landed"), offset + markup.PAGE_STEP, F.lit(False), offset * 0, F.lit(False)]
         candidates = (
@@ -96,21 +104,21 @@ class TextBackfill(StreamJob):
 
     A stream-stream join would need a watermark, and would pair every sighting of a review with
     every fetch of its detail page. Both streams go into one stored timeline instead, and each
-    batch matches anew the sightings that it could affect.
+    batch matches anew the sightings that it could affect, reading back only to a day before its oldest row.
     """
 
     inputs = ["list_pages", "detail_pages"]
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
-        timeline = "id bigint, fetched_at timestamp, fetch_id bigint, block_no int, detail_text string"
+    def __init__(self, tables: Tables, folder: str | None = None):
+        super().__init__(tables, folder)
+        timeline = f"id bigint, {FETCH}, block_no int, detail_text string"
         texts = "fetch_id bigint, block_no int, id bigint, detail_fetch_id bigint, review string"
-        self.timeline = self._table("timeline", timeline, ["id", "fetch_id", "block_no"])
+        self.timeline = self._table("timeline", timeline, ["id", *pages.FETCH_ORDER, "block_no"])
         self.texts = self._table("texts", texts, ["fetch_id", "block_no"])
 
     def writer(self, list_pages: DataFrame, detail_pages: DataFrame) -> DataStreamWriter:
         waiting = pages.block_rows(pages.parse_lists(list_pages)).where("is_cut")
-        offered = pages.parse_details(detail_pages).where(F.col("detail_text") != "").withColumnRenamed("review_id", "id")
+        offered = pages.parse_details(detail_pages).where("detail_text != ''").withColumnRenamed("review_id", "id")
         return self._upserting(waiting.unionByName(offered, allowMissingColumns=True), self.timeline, self._match)
 
     def read(self) -> DataFrame:
@@ -118,13 +126,16 @@ class TextBackfill(StreamJob):
 
     def _match(self, batch: DataFrame, number: int) -> None:
         moment, wait = F.unix_micros("fetched_at"), DETAIL_WAIT // timedelta(microseconds=1)
+        horizon = F.timestamp_micros(F.unix_micros(_earliest(batch)) - wait)
+        recent = self.timeline.read(batch.select("id")).where(F.col("fetched_at") >= horizon)
         spans = batch.groupBy("id").agg((F.min(moment) - wait).alias("since"), F.max(moment).alias("until"))
-        events = lookup(self.timeline.read(spans.select("id")), spans, ["id"]).where(moment >= F.col("since"))
-        waiting = events.where(F.isnotnull("block_no") & (moment <= F.col("until"))).drop("detail_text", "since", "until")
-        offered = events.where(F.isnull("block_no")).withColumn("detail", F.struct(moment.alias("at"), "fetch_id", "detail_text"))
+        waiting = lookup(recent.where(F.isnotnull("block_no")), spans, ["id"])
+        affected = waiting.where(moment.between(F.col("since"), F.col("until"))).drop("detail_text", "since", "until")
+        offer = F.struct(moment.alias("at"), "fetch_id", "detail_text")
+        offered = recent.where(F.isnull("block_no")).withColumn("detail", offer)
 
         detail = F.when(F.col("detail.at") - moment <= wait, F.col("detail"))
-        matched = next_in_time(waiting, offered, "id", "fetched_at", "detail").withColumns(
+        matched = next_in_time(affected, offered, "id", "fetched_at", "detail").withColumns(
             {"detail_fetch_id": detail["fetch_id"], "review": F.coalesce(detail["detail_text"], F.lit(""))}
         )
         self.texts.upsert(number, matched)
@@ -134,18 +145,17 @@ class ProfileHistory(StreamJob):
     """The versions of each author's profile, with a new one only where a value changed.
 
     Every fetch's values are stored, because a late fetch can split an old version. A batch rebuilds
-    the histories of the authors that it touches. No fetch can lower an author's number of versions,
-    so upserting by version number leaves nothing stale.
+    the histories of its authors from the version that was in force at its earliest fetch. No fetch
+    can lower an author's number of versions, so upserting by version number leaves nothing stale.
     """
 
     inputs = ["profile_pages"]
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
-        visits = f"uid string, fetched_at timestamp, fetch_id bigint, {ddl(PROFILE_TYPES)}"
-        history = f"uid string, version_no int, fetch_id bigint, valid_from timestamp, valid_to timestamp, {ddl(PROFILE_TYPES)}"
-        self.visits = self._table("visits", visits, ["uid", "fetch_id"])
-        self.history = self._table("history", history, ["uid", "version_no"])
+    def __init__(self, tables: Tables, folder: str | None = None):
+        super().__init__(tables, folder)
+        version = "uid string, version_no int, fetch_id bigint, valid_from timestamp, valid_to timestamp"
+        self.visits = self._table("visits", f"uid string, {FETCH}, {ddl(PROFILE_TYPES)}", ["uid", *pages.FETCH_ORDER])
+        self.history = self._table("history", f"{version}, {ddl(PROFILE_TYPES)}", ["uid", "version_no"])
 
     def writer(self, profile_pages: DataFrame) -> DataStreamWriter:
         return self._upserting(pages.parse_profiles(profile_pages), self.visits, self._rebuild_histories)
@@ -154,32 +164,38 @@ class ProfileHistory(StreamJob):
         return self.history.read()
 
     def _rebuild_histories(self, batch: DataFrame, number: int) -> None:
-        visits = self.visits.read(batch.select("uid").distinct())
+        authors, since = batch.select("uid"), _earliest(batch)
+        earlier = self.history.read(authors).where(F.col("valid_from") < since)
+        in_force = materialize(newest(earlier, ["uid"], ["version_no"]).withColumnRenamed("valid_from", "fetched_at"))
+        recent = self.visits.read(authors).where(F.col("fetched_at") >= since)
+        visits = recent.unionByName(in_force.select(*recent.columns))
+
         packed = visits.select("uid", *pages.FETCH_ORDER, F.struct(*PROFILE_COLUMNS).alias("profile"))
         compared = carry_forward(packed, ["uid"], pages.FETCH_ORDER, "profile", "before")
         openers = compared.where(~F.col("profile").eqNullSafe(F.col("before"))).drop("before")
-        versions = rank_within(openers, ["uid"], pages.FETCH_ORDER).select(
-            "uid", F.col("rank_no").cast("int").alias("version_no"), "fetch_id", F.col("fetched_at").alias("valid_from"), "profile.*"
-        )
-        ends = versions.select("uid", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to"))
-        self.history.upsert(number, versions.join(ends, ["uid", "version_no"], "left"))
+        ranked = rank_within(openers, ["uid"], pages.FETCH_ORDER)
+        numbered = lookup(ranked, in_force.select("uid", "version_no"), ["uid"])
+        version_no = (F.coalesce("version_no", F.lit(0)) + F.col("rank_no")).cast("int")
+        versions = numbered.withColumns({"version_no": version_no, "valid_from": F.col("fetched_at")})
+        ends = versions.select("uid", F.col("version_no") - 1, "valid_from").toDF("uid", "version_no", "valid_to")
+        self.history.upsert(number, versions.join(ends, ["uid", "version_no"], "left").select("*", "profile.*"))
 
 
 def stream_review_upserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Extract reviews from list pages as they land, and keep a table with the latest sighting of each."""
-    return ReviewUpserts(spark, output).replay(Tables(spark, data_dir))
+    return ReviewUpserts(Tables(spark, data_dir), output).catch_up()
 
 
 def stream_crawl_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track while pages land which hotels have all their announced list pages and are ready for scoring."""
-    return CrawlProgress(spark, output).replay(Tables(spark, data_dir))
+    return CrawlProgress(Tables(spark, data_dir), output).catch_up()
 
 
 def stream_backfill_texts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Match truncated reviews with the detail pages that land within a day, and show those that waited in vain."""
-    return TextBackfill(spark, output).replay(Tables(spark, data_dir))
+    return TextBackfill(Tables(spark, data_dir), output).catch_up()
 
 
 def stream_profile_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a history of each author's profile from the stream of profile pages."""
-    return ProfileHistory(spark, output).replay(Tables(spark, data_dir))
+    return ProfileHistory(Tables(spark, data_dir), output).catch_up()

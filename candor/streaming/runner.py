@@ -1,22 +1,26 @@
-"""Reading tables as streams, handling their batches exactly once, and replaying tables that are at rest."""
+"""Reading tables as streams, and handling each of their batches exactly once."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candor.schemas import TABLE_SCHEMAS
+from candor.session import side_by_side
 from candor.sources.tables import Tables
 from candor.storage import folders
-from candor.storage.scratch import output_folder, scratch_folder, scratch_scope
-from candor.storage.versions import UpsertTable
+from candor.storage.scratch import output_folder, over_all_cores, scratch_folder, scratch_scope
+from candor.storage.versions import UpsertTable, Versions
 
 Handler = Callable[[DataFrame, int], None]
 
-DELIVERIES = 3
+# A backlog is worked off in at least this many batches, and in more if they would exceed the size.
+BACKLOG_BATCHES = 3
 BYTES_PER_BATCH = 64 << 30
 
 
@@ -26,13 +30,8 @@ def read_stream(spark: SparkSession, folder: str, table: str, bytes_per_batch: i
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch).parquet(folder)
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Start from the checkpoint, handle everything that has landed, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
 class StreamJob:
-    """A job that keeps its checkpoint and its tables in one folder.
+    """A job that follows its ``inputs``, and keeps its checkpoint and its tables in one folder.
 
     After a stop, Spark hands over the unfinished batch again under the same number. Every table
     is written at most once per number, so no row is lost or doubled.
@@ -40,9 +39,10 @@ class StreamJob:
 
     inputs: Sequence[str]
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark = spark
-        self.folder = output_folder(spark, folder)
+    def __init__(self, tables: Tables, folder: str | None = None):
+        self.tables = tables
+        self.spark = tables.spark
+        self.folder = output_folder(tables.spark, folder)
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job over one stream for each of its ``inputs``, ready to start."""
@@ -52,25 +52,38 @@ class StreamJob:
         """The result as of the last finished batch."""
         raise NotImplementedError
 
-    def replay(self, tables: Tables, deliveries: int = DELIVERIES) -> DataFrame:
-        """Feed tables at rest to the job in order of arrival, stopping and restarting it after each delivery."""
-        outbox, landing = f"{self.folder}/outbox", f"{self.folder}/landing"
-        for name in self.inputs:
-            parcels = _with_delivery(tables, name, deliveries).write.partitionBy("delivery")
-            folders.publish(self.spark, f"{outbox}/{name}", parcels.parquet)
-            folders.create(self.spark, f"{landing}/{name}")
-
-        writer = self.writer(*(read_stream(self.spark, f"{landing}/{name}", name) for name in self.inputs))
-        for delivery in range(deliveries):
-            for parcel in (f"{name}/delivery={delivery}" for name in self.inputs):
-                if folders.exists(self.spark, f"{outbox}/{parcel}"):
-                    folders.move(self.spark, f"{outbox}/{parcel}", f"{landing}/{parcel}")
-            drain(writer)
+    def start(self, every: str = "1 minute") -> StreamingQuery:
+        """Keep handling the files that land in the input tables' folders, until the query is stopped."""
+        streams = (read_stream(self.spark, self.tables.path(name), name) for name in self.inputs)
+        return self.writer(*streams).trigger(processingTime=every).start()
+
+    def catch_up(self) -> DataFrame:
+        """Handle everything that has landed since the last run, stop, and return the result.
+
+        A table that is a folder is read where it lies. A single file cannot be streamed, so it is
+        replayed in order of arrival, with a stop and a restart after each part.
+        """
+        paths = {name: self.tables.path(name) for name in self.inputs}
+        single_files = [name for name, path in paths.items() if folders.is_file(self.spark, path)]
+        replays = side_by_side(self.spark, *(partial(_Replay, self.tables, name, self.folder) for name in single_files))
+        streams = {replay.name: replay.stream() for replay in replays}
+        for name in paths.keys() - streams.keys():
+            share = math.ceil((folders.size_in_bytes(self.spark, paths[name]) + 1) / BACKLOG_BATCHES)
+            streams[name] = read_stream(self.spark, paths[name], name, min(share, BYTES_PER_BATCH))
+
+        writer = self.writer(*(streams[name] for name in self.inputs)).trigger(availableNow=True)
+        for part in range(BACKLOG_BATCHES if replays else 1):
+            for replay in replays:
+                replay.deliver(part)
+            writer.start().awaitTermination()
         return self.read()
 
     def _table(self, name: str, schema: str, keys: Sequence[str], order: Sequence[str] = ()) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.folder}/{name}", schema, keys, order)
 
+    def _versions(self, name: str, schema: str) -> Versions:
+        return Versions(self.spark, f"{self.folder}/{name}", schema)
+
     def _upserting(self, stream: DataFrame, table: UpsertTable, then: Handler | None = None) -> DataStreamWriter:
         """Upsert each batch into ``table``, and pass the stored batch on to ``then``."""
 
@@ -89,7 +102,7 @@ class StreamJob:
         def handle(batch: DataFrame, number: int) -> None:
             path = f"{scratch_folder(self.spark)}/batch"
             batch.write.parquet(path)
-            then(self.spark.read.schema(batch.schema).parquet(path), number)
+            then(over_all_cores(self.spark.read.schema(batch.schema).parquet(path), path), number)
 
         return self._each_batch(stream, handle)
 
@@ -98,8 +111,25 @@ class StreamJob:
         return writer.foreachBatch(scratch_scope()(handle))
 
 
-def _with_delivery(tables: Tables, name: str, deliveries: int) -> DataFrame:
-    """Cut a table into about equal deliveries by its first column, which rises with arrival."""
-    arrival = tables.scan(name).columns[0]
-    cuts = tables.scan(name).approxQuantile(arrival, [part / deliveries for part in range(1, deliveries)], 0.01)
-    return tables[name].withColumn("delivery", sum(((F.col(arrival) > cut).cast("int") for cut in cuts), F.lit(0)))
+class _Replay:
+    """A single-file table, cut into parts by its first column, which rises with arrival, and landed part by part."""
+
+    def __init__(self, tables: Tables, name: str, folder: str):
+        self.spark, self.name = tables.spark, name
+        self.waiting, self.landed = f"{folder}/replay/waiting/{name}", f"{folder}/replay/landed/{name}"
+
+        def write_parts(path: str) -> None:
+            table = tables.scan(name)
+            arrival, shares = table.columns[0], [part / BACKLOG_BATCHES for part in range(1, BACKLOG_BATCHES)]
+            is_past = ((F.col(arrival) > cut).cast("int") for cut in table.approxQuantile(arrival, shares, 0.01))
+            tables[name].withColumn("part", sum(is_past, F.lit(0))).write.partitionBy("part").parquet(path)
+
+        folders.publish(self.spark, self.waiting, write_parts)
+        folders.create(self.spark, self.landed)
+
+    def stream(self) -> DataFrame:
+        return read_stream(self.spark, self.landed, self.name)
+
+    def deliver(self, part: int) -> None:
+        if folders.exists(self.spark, f"{self.waiting}/part={part}"):
+            folders.move(self.spark, f"{self.waiting}/part={part}", f"{self.landed}/part={part}")

@@ -9,17 +9,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from candor.functions.dates import utc_date
 from candor.functions.scores import band
 from candor.operators import scores
+from candor.operators.joins import among
 from candor.sources.tables import Tables
 from candor.streaming.runner import StreamJob
 
+REVIEW = ["business_id", "id"]
+
 
 class BandCounts(StreamJob):
     """Scores per UTC day and trust band. Spark's state drops repeated deliveries and carries the counts."""
 
     inputs = ["score_log"]
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
+    def __init__(self, tables: Tables, folder: str | None = None):
+        super().__init__(tables, folder)
         schema = "scored_on date, band string, scores bigint, lowest_score double, highest_score double"
         self.counts = self._table("counts", schema, ["scored_on", "band"])
 
@@ -27,7 +30,8 @@ class BandCounts(StreamJob):
         score = F.col("ranking_score")
         counts = (
             scores.distinct_scores(score_log)
-            .withColumns({"scored_on": utc_date(F.col("scored_at")), "band": F.coalesce(band(score), F.lit("unscored"))})
+            .withColumn("scored_on", utc_date(F.col("scored_at")))
+            .withColumn("band", F.coalesce(band(score), F.lit("unscored")))
             .groupBy("scored_on", "band")
             .agg(F.count("*").alias("scores"), F.min(score).alias("lowest_score"), F.max(score).alias("highest_score"))
         )
@@ -41,16 +45,17 @@ class TopFake(StreamJob):
     """Each hotel's ten most fake reviews.
 
     Every review's standing score is stored, because any of them may move up when a listed review
-    is scored again. A batch rebuilds only the lists of the hotels that it touches.
+    is scored again. Only then is a hotel's list rebuilt from all its reviews; otherwise the old list
+    and the batch's reviews are the only candidates.
     """
 
     inputs = ["score_log"]
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
+    def __init__(self, tables: Tables, folder: str | None = None):
+        super().__init__(tables, folder)
         standing = "business_id bigint, id bigint, ranking_score double, scored_at timestamp, score_id bigint"
         lists = "business_id bigint, entries array<struct<rank_no: int, id: bigint, ranking_score: double>>"
-        self.standing = self._table("standing_scores", standing, ["business_id", "id"], scores.SCORE_ORDER)
+        self.standing = self._table("standing_scores", standing, REVIEW, scores.SCORE_ORDER)
         self.lists = self._table("lists", lists, ["business_id"])
 
     def writer(self, score_log: DataFrame) -> DataStreamWriter:
@@ -60,8 +65,11 @@ class TopFake(StreamJob):
         return self.lists.read().select("business_id", F.inline("entries"))
 
     def _rebuild_lists(self, batch: DataFrame, number: int) -> None:
-        touched = batch.select("business_id").distinct()
-        listed = scores.most_fake(self.standing.read(touched), ["business_id"])
+        scored, touched = batch.select(*REVIEW), batch.select("business_id").distinct()
+        old = self.lists.read(touched).select("business_id", F.explode("entries.id").alias("id"))
+        shaken = among(old, scored).select("business_id")
+        candidates = self.standing.read(scored.union(old)).union(self.standing.read(shaken)).dropDuplicates(REVIEW)
+        listed = scores.most_fake(candidates, ["business_id"])
         entries = listed.select("business_id", F.struct("rank_no", "id", "ranking_score").alias("entry"))
         by_hotel = entries.unionByName(touched, allowMissingColumns=True).groupBy("business_id")
         self.lists.upsert(number, by_hotel.agg(F.sort_array(F.collect_list("entry")).alias("entries")))
@@ -69,9 +77,9 @@ class TopFake(StreamJob):
 
 def stream_band_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count scores per day and trust band while they stream in."""
-    return BandCounts(spark, output).replay(Tables(spark, data_dir))
+    return BandCounts(Tables(spark, data_dir), output).catch_up()
 
 
 def stream_top_fake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each hotel's ten most fake reviews current while scores and re-scores stream in."""
-    return TopFake(spark, output).replay(Tables(spark, data_dir))
+    return TopFake(Tables(spark, data_dir), output).catch_up()

@@ -9,11 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from candor.functions.scores import BANDS, band, is_fake
 from candor.models.trust_model import Scorer, TrustModel
 from candor.operators import harvest, pages, scores
+from candor.operators.joins import among
 from candor.schemas import TABLE_SCHEMAS, ddl
+from candor.session import side_by_side
 from candor.sources.tables import Tables
 from candor.storage import folders, reports
 from candor.storage.scratch import materialize
-from candor.storage.versions import Versions
 from candor.streaming.runner import StreamJob
 
 BAND_COLUMNS = {name.replace(" ", "_"): name for name in BANDS}
@@ -23,13 +24,18 @@ class BlockScorer:
     """Completes review blocks with their full texts and current profiles, and scores them."""
 
     def __init__(self, tables: Tables, model: TrustModel):
-        self.details = materialize(pages.current_details(tables["detail_pages"]))
-        self.profiles = materialize(pages.current_profiles(tables["profile_pages"]))
-        self.scorer = Scorer(model)
+        self.details, self.profiles, self.scorer = side_by_side(
+            tables.spark,
+            lambda: materialize(pages.current_details(tables["detail_pages"])),
+            lambda: materialize(pages.current_profiles(tables["profile_pages"])),
+            lambda: Scorer(model),
+        )
 
     def score(self, blocks: DataFrame, *columns: str) -> DataFrame:
-        reviews = harvest.with_profiles(harvest.with_full_text(blocks, self.details), self.profiles)
-        return self.scorer.score(reviews, *columns)
+        """The given columns and the score of each stored block. Only the pages that these need are shuffled."""
+        details = among(self.details, blocks.where("is_cut").select(F.col("id").alias("review_id")))
+        profiles = among(self.profiles, blocks.select(F.upper("uid").alias("uid")))
+        return self.scorer.score(harvest.with_profiles(harvest.with_full_text(blocks, details), profiles), *columns)
 
 
 class FakeAlerts(StreamJob):
@@ -38,9 +44,9 @@ class FakeAlerts(StreamJob):
     inputs = ["list_pages"]
 
     def __init__(self, tables: Tables, model: TrustModel, folder: str | None = None):
-        super().__init__(tables.spark, folder)
-        schema = "fetch_id bigint, block_no int, business_id bigint, id bigint, uid string, ranking_score double, band string"
-        self.alerts = Versions(self.spark, f"{self.folder}/alerts", schema)
+        super().__init__(tables, folder)
+        block = "fetch_id bigint, block_no int, business_id bigint, id bigint, uid string"
+        self.alerts = self._versions("alerts", f"{block}, ranking_score double, band string")
         self.scorer = BlockScorer(tables, model)
 
     def writer(self, list_pages: DataFrame) -> DataStreamWriter:
@@ -50,7 +56,8 @@ class FakeAlerts(StreamJob):
         return self.alerts.read()
 
     def _raise_alerts(self, blocks: DataFrame, number: int) -> None:
-        scored, score = self.scorer.score(blocks, "fetch_id", "block_no", "business_id", "id", "uid"), F.col("ranking_score")
+        scored = self.scorer.score(blocks, "fetch_id", "block_no", "business_id", "id", "uid")
+        score = F.col("ranking_score")
         self.alerts.add(number, scored.where(is_fake(score)).withColumn("band", band(score)))
 
 
@@ -60,14 +67,11 @@ class RequestService(StreamJob):
     inputs = ["trust_requests"]
 
     def __init__(self, tables: Tables, model: TrustModel, folder: str | None = None):
-        super().__init__(tables.spark, folder)
+        super().__init__(tables, folder)
         counts = dict.fromkeys(["request_id", "business_id", "reviews", *BAND_COLUMNS], "bigint")
-        invalid = f"{TABLE_SCHEMAS['trust_requests']}, reason string"
-        self.served = Versions(self.spark, f"{self.folder}/served", f"{ddl(counts)}, lowest_score double")
-        self.invalid = Versions(self.spark, f"{self.folder}/invalid_requests", invalid)
-        self.lists = materialize(pages.current_lists(tables["list_pages"]))
-        self.pagers = materialize(pages.pagers(tables.scan("list_pages")))
-        self.scorer = BlockScorer(tables, model)
+        self.served = self._versions("served", f"{ddl(counts)}, lowest_score double")
+        self.invalid = self._versions("invalid_requests", f"{TABLE_SCHEMAS['trust_requests']}, reason string")
+        self.reviews, self.scorer = side_by_side(self.spark, self._harvest_all_hotels, lambda: Scorer(model))
 
     def writer(self, trust_requests: DataFrame) -> DataStreamWriter:
         return self._handling(trust_requests.dropDuplicates(["request_id"]), self._serve)
@@ -75,31 +79,43 @@ class RequestService(StreamJob):
     def read(self) -> DataFrame:
         return self.served.read()
 
+    def _harvest_all_hotels(self) -> DataFrame:
+        """Every hotel's reviews, so that serving a batch takes one scan and no page is parsed or shuffled again."""
+        blocks = pages.block_rows(harvest.announced_pages(self.tables["list_pages"]))
+        return materialize(harvest.completed(blocks, self.tables), spread=True)
+
     def _serve(self, batch: DataFrame, number: int) -> None:
-        self.invalid.add(number, harvest.invalid_requests(batch))
         requests, place, score = harvest.valid_requests(batch), ["page_offset", "block_no"], F.col("ranking_score")
-        blocks = pages.block_rows(harvest.announced_pages(requests, self.lists, self.pagers))
-        scored = materialize(self.scorer.score(blocks, "request_id", "id", *place))
-
-        def write_reports(path: str) -> None:
-            reports.write(scores.ranked(scored, ["request_id"], place), requests, path)
-
-        folders.publish(self.spark, f"{self.folder}/reports/{number:010d}", write_reports)
+        scored = materialize(self.scorer.score(harvest.for_hotels(self.reviews, requests), "request_id", "id", *place))
         summaries = scored.groupBy("request_id").agg(
             F.count("*").alias("reviews"),
             *(F.count_if(band(score) == name).alias(column) for column, name in BAND_COLUMNS.items()),
             F.min(score).alias("lowest_score"),
         )
+
+        def write_reports(path: str) -> None:
+            reports.write(scores.ranked(scored, ["request_id"], place), requests, path)
+
+        side_by_side(
+            self.spark,
+            lambda: self.invalid.add(number, harvest.invalid_requests(batch)),
+            lambda: folders.publish(self.spark, f"{self.folder}/reports/{number:010d}", write_reports),
+        )
         self.served.add(number, requests.join(summaries, "request_id", "left").fillna(0, ["reviews", *BAND_COLUMNS]))
 
 
-def stream_fake_alerts(spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None) -> DataFrame:
+def stream_fake_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
     """Score reviews with the stored model as their pages land, and raise an alert for each that looks fake."""
-    tables = Tables(spark, data_dir)
-    return FakeAlerts(tables, TrustModel.read(spark, model or data_dir), output).replay(tables)
+    return FakeAlerts(Tables(spark, data_dir), TrustModel.read(spark, model or data_dir), output).catch_up()
+
 
+def stream_serve_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Answer requests as they come in: harvest the hotel's reviews, score them with the stored model and report.
 
-def stream_serve_requests(spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None) -> DataFrame:
-    """Answer requests as they come in: harvest the hotel's reviews, score them with the stored model and report."""
-    tables = Tables(spark, data_dir)
-    return RequestService(tables, TrustModel.read(spark, model or data_dir), output).replay(tables)
+    Returns one row per served request, with the number of its reviews in each band and its lowest score.
+    """
+    return RequestService(Tables(spark, data_dir), TrustModel.read(spark, model or data_dir), output).catch_up()

@@ -2,63 +2,70 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candor.models.blockwise_topics import TABLE_SCHEMA, BlockwiseLDA
-from candor.models.topics import top_words, write_words
+from candor.models.topics import ITERATIONS, TOPICS, TopicModel, topic_vectors, write_words
 from candor.operators import terms
-from candor.operators.joins import lookup
+from candor.session import side_by_side
 from candor.sources.tables import Tables
 from candor.storage import folders
 from candor.storage.scratch import materialize
 from candor.storage.versions import Versions
 from candor.streaming.runner import StreamJob
 
+# Passes over a batch once the topics have taken shape; only the first batch has to find them.
+UPDATE_ITERATIONS = 3
+
 
 class GrowingTopics(StreamJob):
     """Folds each batch into the term counts and the topics, and writes the topic words to ``lda/<batch>``.
 
-    No review is read twice: it is weighted by the idf known when it arrives. The vocabulary
-    changes from batch to batch, so the topics know a term by its hash and not by its rank.
+    No review is read again after its batch: it is weighted by the idf known when it arrives. The
+    vocabulary is chosen anew for every batch, and each term brings along what the topics drew from it.
+    Every version in ``topic_model`` is a whole model that ``review_topic_mix`` can use.
     """
 
     inputs = ["review_archive"]
 
-    def __init__(self, stop_words: DataFrame, folder: str | None = None, lda: BlockwiseLDA = BlockwiseLDA()):
-        super().__init__(stop_words.sparkSession, folder)
-        self.stop_words = stop_words
-        self.lda = lda
-        self.sizes = Versions(self.spark, f"{self.folder}/batch_sizes", "documents bigint")
-        self.totals = Versions(self.spark, f"{self.folder}/terms", "term string, total_count bigint, doc_count bigint")
-        self.topics = Versions(self.spark, f"{self.folder}/topics", TABLE_SCHEMA)
-        self.words = Versions(self.spark, f"{self.folder}/words", "topic int, rank_no int, term string, probability double")
+    def __init__(self, tables: Tables, folder: str | None = None, topics: int = TOPICS):
+        super().__init__(tables, folder)
+        self.topics = topics
+        self.sizes = self._versions("batch_sizes", "documents bigint")
+        self.totals = self._versions("terms", "term string, total_count bigint, doc_count bigint")
+        self.models = self._versions("topic_model", "term string, slot bigint, idf double, counts array<double>")
+        self.words = self._versions("words", "topic int, rank_no int, term string, probability double")
 
     def writer(self, review_archive: DataFrame) -> DataStreamWriter:
-        return self._handling(review_archive.select(F.col("row_id").alias("document"), "review"), self._learn)
+        return self._handling(review_archive.select("review"), self._learn)
 
     def read(self) -> DataFrame:
         return self.words.latest()
 
     def _learn(self, batch: DataFrame, number: int) -> None:
-        tokenized = terms.with_tokens(batch, self.stop_words)
+        vocabulary = self._vocabulary_after(batch, number)
+        known = TopicModel.over(vocabulary, self.models.latest(before=number), self.topics)
+        model = known.learn(topic_vectors(batch, vocabulary), UPDATE_ITERATIONS if known.counts.any() else ITERATIONS)
+        self._add_all(number, {self.models: model.table(), self.words: model.top_words()})
+        folders.publish(self.spark, f"{self.folder}/lda/{number:010d}", partial(write_words, self.words.latest()))
+
+    def _vocabulary_after(self, batch: DataFrame, number: int) -> DataFrame:
+        counted = terms.term_totals(terms.with_tokens(batch, self.tables["stop_words"]))
         sums = [F.sum(name).alias(name) for name in ("total_count", "doc_count")]
-        self.totals.add(number, self.totals.latest(before=number).union(terms.term_totals(tokenized)).groupBy("term").agg(*sums))
-        self.sizes.add(number, batch.agg(F.count("*").alias("documents")))
-        fitted = terms.with_idf(terms.commonest(self.totals.latest()), self.sizes.read().agg(F.sum("documents")).first()[0])
-        vocabulary = materialize(fitted.select("term", F.xxhash64("term").alias("slot"), "idf"))
-
-        entries = lookup(terms.term_rows(tokenized, "document"), vocabulary, ["term"], "inner").select(
-            F.lit(0).cast("bigint").alias("model"), "document", "slot", (F.col("term_count") * F.col("idf")).alias("weight")
-        )
-        known = self.topics.latest(before=number).join(vocabulary, "slot", "left_semi")
-        self.topics.add(number, self.lda.fit(entries, None if known.isEmpty() else known))
-        self.words.add(number, top_words(self.lda.probabilities(self.topics.latest().join(vocabulary, "slot"))))
-        folders.publish(self.spark, f"{self.folder}/lda/{number:010d}", lambda path: write_words(self.words.latest(), path))
-
-
-def stream_topic_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep five topics up to date while reviews stream in, and return their words after the last batch."""
-    tables = Tables(spark, data_dir)
-    return GrowingTopics(tables["stop_words"], output).replay(tables)
+        totals = self.totals.latest(before=number).unionByName(counted).groupBy("term").agg(*sums)
+        self._add_all(number, {self.totals: totals, self.sizes: batch.agg(F.count("*").alias("documents"))})
+        documents = self.sizes.read().agg(F.sum("documents")).first()[0]
+        return materialize(terms.with_idf(terms.commonest(self.totals.latest()), documents))
+
+    def _add_all(self, number: int, additions: dict[Versions, DataFrame]) -> None:
+        side_by_side(self.spark, *(partial(versions.add, number, rows) for versions, rows in additions.items()))
+
+
+def stream_topic_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, topics: int = TOPICS
+) -> DataFrame:
+    """Keep the topics up to date while reviews stream in, and return their words after the last batch."""
+    return GrowingTopics(Tables(spark, data_dir), output, topics).catch_up()

@@ -13,7 +13,7 @@ TOO_LONG = "9" * 20
 REVIEW_IDS = [*range(1, 40), 2**31 + 5, 2**53 + 1, 2**63 - 1]
 AUTHORS = ["AB12", "AB12", "AB12", "CD34", "EF56", "GH_78", "NOPAGE"]
 WORDS = "room pool staff bed view noise soup tram towel lobby The the it's don't ' CLEAN café l’hôtel <br/> 42".split()
-ODD_TEXTS = ["", " padded ", "tab\there", '"unpaired', "back\\slash\\", "\x00nul", "Ελληνικά 客房", "cr\rinside", " x"]
+ODD_TEXTS = ["", " padded ", "tab\there", '"unpaired', "back\\slash\\", "\x00nul", "Ελληνικά 客房", "cr\rinside", "\u2028x"]
 DATES = [
     MARCH_3,
     "",
@@ -31,6 +31,7 @@ PROFILES = [
     "<p>This profile is private.</p>",
     None,
 ]
+MODEL_TERMS = [("room", 0, 1.5), ("pool", 2, 2.0), ("bed", 2, 0.5), ("the", 3, 1.0), ("view", 5, 0.0)]
 
 
 def tables() -> dict[str, list[dict]]:
@@ -45,10 +46,7 @@ def tables() -> dict[str, list[dict]]:
         "feature_lines": _feature_lines(pick),
         "score_log": _score_log(pick),
         "stop_words": [{"word": word} for word in ("the", "THE", "It's", "", "café")],
-        "model_terms": [
-            {"term": term, "slot": slot, "idf": idf}
-            for term, slot, idf in [("room", 0, 1.5), ("pool", 2, 2.0), ("bed", 2, 0.5), ("the", 3, 1.0), ("view", 5, 0.0)]
-        ],
+        "model_terms": [{"term": term, "slot": slot, "idf": idf} for term, slot, idf in MODEL_TERMS],
         "model_vectors": _model_vectors(),
     }
 
@@ -84,7 +82,8 @@ def _list_pages(pick: random.Random) -> list[dict]:
     for _ in range(70):
         business = pick.choice([1, 1, 1, 2, 3, 4])
         html = list_page(*(odd_card() for _ in range(pick.randint(0, 10))), links=pagers[business])
-        fetches.append(fetch(business, pick.choice([0, 0, 10, 20, 40, 50, 15, -10]), html if pick.random() < 0.85 else None))
+        offset = pick.choice([0, 0, 10, 20, 40, 50, 15, -10])
+        fetches.append(fetch(business, offset, html if pick.random() < 0.85 else None))
     return _fetch_log(pick, fetches)
 
 
@@ -130,10 +129,10 @@ def _archive(pick: random.Random) -> list[dict]:
 def _training_lines(pick: random.Random) -> list[dict]:
     def line() -> str:
         counts = (str(pick.choice([0, 0, 0, 1, 2.5, "1e1", "", "-1"])) for _ in range(7))
-        fields = [pick.choice(["5", "005", "-5", *map(str, REVIEW_IDS)]), "ab12", str(pick.randint(1, 5)), "may", "5", ""]
-        fields += [_text(pick), "walker", *counts]
+        fields = [pick.choice(["5", "005", "-5", *map(str, REVIEW_IDS)]), "ab12", str(pick.randint(1, 5))]
+        fields += ["may", "5", "", _text(pick), "walker", *counts]
         if pick.random() < 0.25:
-            broken = ["", "4,5", "NaN", "1e999", " 4", "+4", "4.", "4d", "٤", "4 ", "3000000000", TOO_LONG]
+            broken = ["", "4,5", "NaN", "1e999", " 4", "+4", "4.", "4d", "٤", "4\u2028", "3000000000", TOO_LONG]
             fields[pick.choice([0, 2, 4, 14])] = pick.choice(broken)
         return "\t".join(fields)
 
@@ -152,7 +151,8 @@ def _feature_lines(pick: random.Random) -> list[dict]:
         values = (pick.choice(["0", "0.0", "0.0", "1", "2.5", "3e0", "1.5E-1", "-0.5"]) for _ in range(width))
         return "\t".join([str(pick.choice(REVIEW_IDS)), *values])
 
-    broken = [None, "", "7", "7\t", "7\tNaN\t1\t1\t1", "7\t1e999\t1\t1\t1", f"{TOO_LONG}\t1\t1\t1\t1", "7.0\t1\t1\t1\t1"]
+    broken = [None, "", "7", "7\t", "7\tNaN\t1\t1\t1", "7\t1e999\t1\t1\t1"]
+    broken += [f"{TOO_LONG}\t1\t1\t1\t1", "7.0\t1\t1\t1\t1"]
     lines = [(1, pick.random() < 0.7, line(4)) for _ in range(120)]
     lines += [(1, True, text) for text in [*broken, line(3), line(5), f"{line(4)}\n{line(4)}", f"{line(4)}\r"]]
     lines += [(2, side, line(width)) for side in (True, False) for width in (2, 3)]
@@ -176,7 +176,8 @@ def _score_log(pick: random.Random) -> list[dict]:
         for score_id in range(300)
     ]
     special = [(5, None), (6, 0.0), (6, -0.0), (7, -0.2)]
-    log += [{**log[0], "score_id": 300 + i, "request_id": request, "ranking_score": score} for i, (request, score) in enumerate(special)]
+    for i, (request, score) in enumerate(special):
+        log.append({**log[0], "score_id": 300 + i, "request_id": request, "ranking_score": score})
     return log + pick.sample(log, 40)
 
 

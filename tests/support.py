@@ -80,8 +80,8 @@ def _same(left, right) -> bool:
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """The same rows in any order, with floats equal up to the noise of summation."""
     assert len(actual) == len(expected)
-    ordered = (sorted(([row[name] for name in sorted(row)] for row in rows), key=_sort_key) for rows in (actual, expected))
-    for got, wanted in zip(*ordered):
+    values = ([[row[name] for name in sorted(row)] for row in rows] for rows in (actual, expected))
+    for got, wanted in zip(*(sorted(rows, key=_sort_key) for rows in values)):
         assert _same(got, wanted), f"{sorted(actual[0])}: {got} != {wanted}"
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candor.models import descent, expansion
-from candor.models.expansion import VECTOR, Expansion, condense, draws_needed, kernel_sums
+from candor.models.expansion import VECTOR, Expansion, condense, draws_needed
 from candor.models.kernels import KERNEL_NAMES, SIGMOID, Kernel
 from candor.models.one_class import OneClassSVM, as_points, boundary_offsets, quantile_offsets, with_scores
 from tests.brute_force import column, grouped, kernel, optimal_alphas, quantile_offset
@@ -39,7 +39,8 @@ def test_a_model_split_over_blocks_reaches_the_optimum_beside_small_ones(spark,
     result = grouped(rows_of(with_scores(solution, boundary_offsets(solution)).orderBy("point")), "model")
 
     for model, vectors in enumerate(models):
-        alpha, score, gram = column(result[model], "alpha"), column(result[model], "ranking_score"), kernel(name, vectors, vectors)
+        alpha, score = column(result[model], "alpha"), column(result[model], "ranking_score")
+        gram = kernel(name, vectors, vectors)
         assert alpha.min() >= 0 and alpha.max() <= 1 and alpha.sum() == pytest.approx(0.1 * len(vectors))
         assert column(result[model], "kernel_sum") == pytest.approx(gram @ alpha, abs=1e-6)
         if name == "sigmoid":
@@ -90,12 +91,9 @@ def test_sums_are_exact_in_many_tiles_and_by_broadcast(spark, monkeypatch, name)
     support = points.where("point < 12").withColumn("alpha", (F.col("point") - 3) / 10)
     exact = kernel(name, vectors, vectors[:12]) @ ((np.arange(12) - 3) / 10)
 
-    for sums in (
-        kernel_sums(points, support, Kernel(name)),
-        Expansion(support, Kernel(name)).sums(points.drop("model")),
-        Expansion(support, Kernel(name), broadcast_entries=0).sums(points.drop("model")),
-    ):
-        assert column(rows_of(sums.orderBy("point")), "kernel_sum") == pytest.approx(exact, abs=1e-9)
+    for model in (Expansion(support, Kernel(name)), Expansion(support, Kernel(name), broadcast_entries=0)):
+        for sums in (model.sums(points), model.with_sums(points, "kernel_sum")):
+            assert column(rows_of(sums.orderBy("point")), "kernel_sum") == pytest.approx(exact, abs=1e-9)
 
 
 def test_a_large_sigmoid_model_is_condensed_within_the_error(spark):
@@ -108,15 +106,13 @@ def test_a_large_sigmoid_model_is_condensed_within_the_error(spark):
     assert len(condensed) <= draws_needed(error) < len(vectors) / 5
     assert column(condensed, "alpha").sum() == pytest.approx(alpha.sum())
 
-    sums = Expansion(support, SIGMOID, error).sums(support.where("point < 500").select("point", *VECTOR))
+    sums = Expansion(support, SIGMOID, error).sums(support.where("point < 500").select("model", "point", *VECTOR))
     exact = kernel("sigmoid", vectors[:500], vectors) @ alpha
     assert np.abs(column(rows_of(sums.orderBy("point")), "kernel_sum") - exact).max() <= error * alpha.sum()
 
 
 def test_the_quantile_offset_is_not_thrown_by_binary_fractions(spark):
-    solution = spark.range(30).select(
-        F.lit(0).alias("model"), F.col("id").alias("point"), F.lit(0.1).alias("nu"), (F.col("id") + 1.0).alias("kernel_sum")
-    )
+    solution = as_points(spark.range(30), "id").withColumn("kernel_sum", F.col("id") + 1.0)
     assert quantile_offsets(solution).first().rho == 3.0
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from candor import definitions
-from candor.plans import end_to_end, scoring, stored_model
+from candor.plans import ranking_job, scoring, stored_model
 from tests import brute_force
 from tests.brute_force import archive_matrix, column, feature_requests, grouped, kernel, optimal_alphas, quantile_offset
 from tests.support import query, rows_of, run_sql, text_lines
@@ -20,7 +20,8 @@ def assert_optimal(training: list[dict], training_vectors: np.ndarray, tests: li
     assert alpha.min() >= 0 and alpha.max() <= 1
     assert alpha.sum() == pytest.approx(0.1 * len(training))
     assert (score[alpha < 0.99] >= -slack).all() and (score[alpha > 0.01] <= slack).all()
-    sums = kernel("sigmoid", np.vstack([training_vectors, test_vectors]), training_vectors[alpha > 0]) @ alpha[alpha > 0]
+    all_vectors = np.vstack([training_vectors, test_vectors])
+    sums = kernel("sigmoid", all_vectors, training_vectors[alpha > 0]) @ alpha[alpha > 0]
     assert np.ptp(sums - column(training + tests, "ranking_score")) < 1e-6
 
 
@@ -31,17 +32,19 @@ def assert_ranked(tests: list[dict], *ties: str):
 
 
 def test_feature_files_are_scored_by_an_optimal_model_per_request(spark, data_dir, tmp_path):
-    result = {row["line_id"]: row for row in rows_of(end_to_end.score_feature_files(spark, data_dir, str(tmp_path)))}
+    result = {row["line_id"]: row for row in rows_of(ranking_job.score_feature_files(spark, data_dir, str(tmp_path)))}
     complete = {request: sides for request, sides in feature_requests(data_dir).items() if all(sides)}
     assert set(result) == {line["line_id"] for training, tests in complete.values() for line in training + tests}
 
-    totals = {page["request_id"]: page["reviews"] for page in map(json.loads, text_lines(tmp_path / "total_testing_reviews"))}
+    report_pages = map(json.loads, text_lines(tmp_path / "total_testing_reviews"))
+    totals = {page["request_id"]: page["reviews"] for page in report_pages}
     for request, (training, tests) in complete.items():
         fitted, scored = ([result[line["line_id"]] for line in side] for side in (training, tests))
         assert_optimal(fitted, column(training, "features"), scored, column(tests, "features"))
         assert_ranked(scored, "id", "line_id")
         assert all(row["band"] is None and row["rank_no"] is None for row in fitted)
-        assert {rank: entry["id"] for rank, entry in totals[request].items()} == {str(row["rank_no"]): row["id"] for row in scored}
+        reported = {rank: entry["id"] for rank, entry in totals[request].items()}
+        assert reported == {str(row["rank_no"]): row["id"] for row in scored}
 
     every_request = {row["request_id"] for row in query(data_dir, "SELECT request_id FROM feature_lines")}
     unscored = rows_of(spark.read.parquet(str(tmp_path / "unscored_requests")))
@@ -52,7 +55,7 @@ def test_requested_reviews_are_ranked_by_one_optimal_model(spark, data_dir):
     def key(row: dict) -> tuple:
         return row["is_training"], row["source_id"], row["page_offset"], row["block_no"], row["id"]
 
-    result = rows_of(end_to_end.rank_review_trust(spark, data_dir))
+    result = rows_of(ranking_job.rank_review_trust(spark, data_dir))
     assert sorted(map(key, result)) == sorted(map(key, query(data_dir, "SELECT document.* FROM batch_documents")))
 
     entries = run_sql(data_dir, definitions.sql("build_review_features")).to_pylist()
@@ -69,15 +72,25 @@ def test_fitted_model_is_optimal_and_scores_other_reviews_from_storage(spark, da
     rows, vectors = archive_matrix(data_dir)
     vetted = column(rows, "is_training")
     fitted = rows_of(scoring.fit_trust_model(spark, data_dir, str(tmp_path)).orderBy("row_id"))
-    scored = rows_of(stored_model.score_with_stored_model(spark, data_dir, model=str(tmp_path / "model")).orderBy("row_id"))
-    assert_optimal(fitted, vectors[vetted], scored, vectors[~vetted])
+    scored = stored_model.score_with_stored_model(spark, data_dir, model=str(tmp_path / "model"))
+    assert_optimal(fitted, vectors[vetted], rows_of(scored.orderBy("row_id")), vectors[~vetted])
     sums = kernel("sigmoid", vectors[vetted], vectors[vetted]) @ column(fitted, "alpha")
     assert sums - column(fitted, "rho") == pytest.approx(column(fitted, "ranking_score"), abs=1e-6)
 
 
+def test_scaled_model_is_optimal_and_scales_the_reviews_that_it_scores(spark, data_dir, tmp_path):
+    rows, vectors = archive_matrix(data_dir)
+    divisors = np.abs(vectors).max(axis=0)
+    vectors, vetted = vectors / np.where(divisors, divisors, 1), column(rows, "is_training")
+    fitted = rows_of(scoring.fit_scaled_trust_model(spark, data_dir, str(tmp_path)).orderBy("row_id"))
+    scored = stored_model.score_with_stored_model(spark, data_dir, model=str(tmp_path / "model"))
+    assert_optimal(fitted, vectors[vetted], rows_of(scored.orderBy("row_id")), vectors[~vetted])
+
+
 def test_linear_weights_are_the_shortest_vector(spark, data_dir):
     result = grouped(rows_of(scoring.fit_one_class_linear(spark, data_dir).orderBy("slot")), "request_id")
-    trained = {request: column(training, "features") for request, (training, _) in feature_requests(data_dir).items() if training}
+    requests = feature_requests(data_dir)
+    trained = {request: column(training, "features") for request, (training, _) in requests.items() if training}
     assert set(result) == set(trained)
     for request, vectors in trained.items():
         best, found = optimal_alphas(vectors @ vectors.T) @ vectors, column(result[request], "weight")

@@ -16,7 +16,8 @@ from tests.support import query, rows_of
 def test_frequent_terms_are_all_found_and_barely_undercounted(spark, data_dir):
     exact = query(
         data_dir,
-        "SELECT is_training, term, sum(term_count)::BIGINT AS n FROM archive_tokens JOIN review_archive USING (row_id) GROUP BY ALL",
+        "SELECT is_training, term, sum(term_count)::BIGINT AS n "
+        "FROM archive_tokens JOIN review_archive USING (row_id) GROUP BY ALL",
     )
     result = grouped(rows_of(features.approx_frequent_terms(spark, data_dir)), "is_training")
     for side, rows in grouped(exact, "is_training").items():
@@ -35,7 +36,8 @@ def test_width_estimates_are_close(spark, data_dir):
         "count(DISTINCT lower(uid)) AS distinct_reviewers FROM review_archive LEFT JOIN archive_tokens USING (row_id) "
         "WHERE location_id IS NOT NULL GROUP BY 1 ORDER BY 1",
     )
-    for found, wanted in zip(rows_of(features.approx_feature_width(spark, data_dir).orderBy("location_id")), exact, strict=True):
+    result = rows_of(features.approx_feature_width(spark, data_dir).orderBy("location_id"))
+    for found, wanted in zip(result, exact, strict=True):
         assert (found["location_id"], found["row_count"]) == (wanted["location_id"], wanted["row_count"])
         assert found == pytest.approx(wanted, rel=0.05, abs=3)
 
@@ -56,7 +58,8 @@ def test_quantiles_are_scores_near_their_positions(spark, data_dir):
 def test_hashed_weights_count_documents_by_slot(spark, data_dir):
     result = rows_of(features.hashed_tfidf(spark, data_dir))
     counted = [(row["row_id"], row["term"], row["term_count"]) for row in result]
-    assert sorted(counted) == sorted(tuple(row.values()) for row in query(data_dir, "SELECT row_id, term, term_count FROM archive_tokens"))
+    tokens = query(data_dir, "SELECT row_id, term, term_count FROM archive_tokens")
+    assert sorted(counted) == sorted(tuple(row.values()) for row in tokens)
 
     placed = {(row["term"], row["slot"]) for row in result}
     assert len(placed) == len(dict(placed)) and all(0 <= slot < 262_144 for _, slot in placed)
