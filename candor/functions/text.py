@@ -22,9 +22,9 @@ def term_counts(tokens: Column) -> Column:
     """
 
     def runs(ordered: Column) -> Column:
-        run_ends = F.transform(ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i + 1)), i))
+        positions = F.sequence(F.lit(0), F.size(ordered))
         return let(
-            F.array_compact(run_ends),
+            F.filter(positions, lambda i: ~F.get(ordered, i).eqNullSafe(F.get(ordered, i + 1))),
             lambda ends: F.transform(
                 ends,
                 lambda end, i: F.struct(

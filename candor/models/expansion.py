@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from candor.models.kernels import Kernel
+from candor.models.pieces import by_piece
 from candor.models.sparse import SparseRows
 from candor.operators.joins import lookup
 from candor.session import task_count
@@ -60,10 +61,11 @@ class Expansion:
     ):
         self.kernel = kernel
         self.support = support.select("model", "point", "alpha", *VECTOR)
-        if kernel.name == "linear" or (error and self.support.count() > draws_needed(error)):
+        models, vectors, entries = _measure(self.support)
+        if kernel.name == "linear" or (kernel.name == "sigmoid" and error and vectors > draws_needed(error)):
             self.support = materialize(condense(self.support, kernel, error))
-        models, entries = self.support.agg(F.approx_count_distinct("model"), F.sum(F.size("slots") + 1)).first()
-        is_small = models <= BROADCAST_MODELS and (entries or 0) <= broadcast_entries
+            models, vectors, entries = _measure(self.support)
+        is_small = models <= BROADCAST_MODELS and vectors + entries <= broadcast_entries
         self._shared = support.sparkSession.sparkContext.broadcast(self.support.toArrow()) if is_small else None
 
     def sums(self, points: DataFrame) -> DataFrame:
@@ -103,17 +105,15 @@ class Expansion:
             F.ceil(F.greatest(F.count_if(~F.col("is_point")), F.lit(1)) / SUPPORT_PER_TILE).alias("_columns"),
         )
         grids = materialize(grids.where(F.col("_lines") > 0))
-        tile = ["model", "_line", "_column"]
 
         def tiled(rows: DataFrame, identity: Column, own: str, other: str) -> GroupedData:
+            """Each row gets one place along its ``own`` axis, and is repeated all along the ``other``."""
             placed = (
                 lookup(rows, grids, ["model"], "inner")
                 .withColumn(own, F.pmod(identity, f"{own}s"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
             )
-            # New aliases let both sides of the cogroup stem from one table.
-            aliased = placed.select(*(F.col(name).alias(name) for name in [*rows.columns, own, other]))
-            return aliased.repartition(tasks, *tile).groupBy(*tile)
+            return by_piece(placed, F.col("_line") * F.col("_columns") + F.col("_column"), rows.columns)
 
         lines = tiled(points, F.xxhash64(*points.drop(*VECTOR).columns), "_line", "_column")
         columns = tiled(self.support, F.hash("point"), "_column", "_line")
@@ -131,6 +131,12 @@ class Expansion:
         return evaluate, kept.toNullable().add(name, DoubleType())
 
 
+def _measure(support: DataFrame) -> tuple[int, int, int]:
+    """The numbers of models, vectors and entries."""
+    entries = F.coalesce(F.sum(F.size("slots")), F.lit(0))
+    return tuple(support.agg(F.approx_count_distinct("model"), F.count("*"), entries).first())
+
+
 def condense(support: DataFrame, kernel: Kernel, error: float) -> DataFrame:
     """Fewer support vectors with the same kernel sums, so that scoring a row does not get dearer as training grows.
 

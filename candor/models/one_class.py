@@ -31,10 +31,10 @@ from candor.functions.scores import decision_value
 from candor.models.descent import propose, solve
 from candor.models.expansion import SIGMOID_ERROR, Expansion, as_one_model
 from candor.models.kernels import SIGMOID, Kernel
+from candor.models.pieces import PLACEMENT, by_piece
 from candor.operators.joins import lookup
 from candor.operators.ordering import rank_within
-from candor.session import task_count
-from candor.storage.scratch import materialize, scratch_folder
+from candor.storage.scratch import materialize, over_all_cores, scratch_folder
 from candor.storage.stages import Stages
 
 log = logging.getLogger(__name__)
@@ -73,10 +73,13 @@ class OneClassSVM:
         and a fit that is given the same folder again goes on after the last one.
         """
         stages = Stages(points.sparkSession, work or scratch_folder(points.sparkSession))
-        apart = stages.table("blocks", lambda: self._by_block(points, 0, solve, ["alpha", "kernel_sum"]))
-        split = apart.where(F.col("_blocks") > 1)
-        parts = [apart.where(F.col("_blocks") == 1), *([] if split.isEmpty() else self._settle(stages, split))]
-        return reduce(DataFrame.union, (part.select(*points.columns, "alpha", "kernel_sum") for part in parts))
+        solved = ["alpha", "kernel_sum"]
+        apart = stages.table("blocks", lambda: self._by_block(points, 0, solve, solved))
+        if apart.where("_blocks > 1").isEmpty():
+            return apart.select(*points.columns, *solved)
+        split = over_all_cores(apart.where("_blocks > 1"), stages.path("blocks"))
+        parts = [apart.where("_blocks = 1"), *self._settle(stages, split)]
+        return materialize(reduce(DataFrame.union, (part.select(*points.columns, *solved) for part in parts)))
 
     def expansion(self, solution: DataFrame) -> Expansion:
         """The fitted models, ready to take the kernel sums of other points."""
@@ -133,16 +136,16 @@ class OneClassSVM:
         kernel = self.kernel
 
         def run(block: pa.Table) -> pa.Table:
-            block = block.drop_columns("_block").sort_by("point")
+            block = block.drop_columns(PLACEMENT).sort_by("point")
             for name, values in zip(names, compute(kernel, block)):
                 block = block.append_column(name, pa.array(values))
             return block
 
         sizes = rows.groupBy("model").agg(F.ceil(F.count("*") / self.block_rows).alias("_blocks"))
         sized = lookup(rows, materialize(sizes), ["model"])
-        dealt = sized.withColumn("_block", F.pmod(F.xxhash64("point", F.lit(deal)), "_blocks"))
-        blocks = dealt.repartition(task_count(rows.sparkSession), "model", "_block").groupBy("model", "_block")
-        return blocks.applyInArrow(run, StructType([*sized.schema, *(StructField(n, DoubleType()) for n in names)]))
+        blocks = by_piece(sized, F.pmod(F.xxhash64("point", F.lit(deal)), "_blocks"), sized.columns)
+        added = [StructField(name, DoubleType()) for name in names]
+        return blocks.applyInArrow(run, StructType([*sized.schema, *added]))
 
 
 def _line_search(proposed: DataFrame) -> DataFrame:

@@ -66,10 +66,6 @@ class FeatureSpace:
         factor = (F.col("factor") / F.col("divisor")).alias("factor")
         return replace(self, features=self.features.join(divisors, "feature").select("feature", "slot", factor))
 
-    def divisors(self, documents: DataFrame) -> DataFrame:
-        """``(feature, divisor)``: the greatest absolute weight of each feature that is not always 0."""
-        return self.entries(documents).groupBy("feature").agg(F.max(F.abs("weight")).alias("divisor"))
-
     def attach(
         self, rows: DataFrame, table: DataFrame | None = None, on: str = "feature", how: str = "inner"
     ) -> DataFrame:
@@ -118,6 +114,17 @@ class FeatureSpace:
         return vectorize
 
 
+def greatest_weights(vocabulary: DataFrame, documents: DataFrame) -> DataFrame:
+    """``(feature, divisor)``: the greatest absolute weight of each feature that is not always 0.
+
+    The vocabulary must have been fitted on the documents, so that their texts need not be read again.
+    """
+    of_terms = vocabulary.select("term", F.col("max_count") * F.col("idf"))
+    greatest = F.array(*(F.max(F.abs(finite_or_zero(F.col(name)))) for name in NUMERIC_FEATURES))
+    of_numerics = documents.agg(F.arrays_zip(F.lit(NUMERIC_NAMES), greatest).alias("pairs")).select(F.inline("pairs"))
+    return of_terms.union(of_numerics).toDF("feature", "divisor").where(F.col("divisor") > 0)
+
+
 def amounts(tokens: Column) -> Column:
     """A document's ``(feature, amount)`` pairs: the count of each distinct token, then the seven numerics."""
     parts = text.term_counts(tokens), F.arrays_zip(F.lit(NUMERIC_NAMES), _numerics())

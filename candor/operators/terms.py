@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candor.functions import text
@@ -45,10 +45,10 @@ def term_rows(tokenized: DataFrame, *columns: str) -> DataFrame:
     return tokenized.select(*columns, F.inline(text.term_counts(F.col("tokens"))))
 
 
-def term_totals(tokenized: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each term's ``total_count`` and ``doc_count``, in the whole corpus or in each group of it."""
+def term_totals(tokenized: DataFrame, by: Sequence[str] = (), *extras: Column) -> DataFrame:
+    """Each term's ``total_count``, ``doc_count`` and extra aggregates, in the whole corpus or in each group of it."""
     totals = [F.sum("term_count").alias("total_count"), F.count("*").alias("doc_count")]
-    return term_rows(tokenized, *by).groupBy(*by, "term").agg(*totals)
+    return term_rows(tokenized, *by).groupBy(*by, "term").agg(*totals, *extras)
 
 
 def commonest(totals: DataFrame, size: int = VOCABULARY_SIZE, by: Sequence[str] = ()) -> DataFrame:
@@ -62,6 +62,10 @@ def with_idf(totals: DataFrame, documents: int) -> DataFrame:
 
 
 def vocabulary(documents: DataFrame, stop_words: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """Fit ``(term, slot, total_count, doc_count, idf)``. Empty and repeated documents count."""
-    fitted = with_idf(commonest(term_totals(with_tokens(documents, stop_words)), size), documents.count())
-    return fitted.select("term", "slot", "total_count", "doc_count", "idf")
+    """Fit ``(term, slot, total_count, doc_count, idf, max_count)``. Empty and repeated documents count.
+
+    ``max_count`` is the most that a term occurs in one document.
+    """
+    totals = term_totals(with_tokens(documents, stop_words), (), F.max("term_count").alias("max_count"))
+    fitted = with_idf(commonest(totals, size), documents.count())
+    return fitted.select("term", "slot", "total_count", "doc_count", "idf", "max_count")

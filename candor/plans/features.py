@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from candor.functions import text
 from candor.operators import terms
 from candor.operators.corpus import newest_rows
-from candor.operators.features import FeatureSpace
+from candor.operators.features import FeatureSpace, greatest_weights
 from candor.operators.joins import lookup
 from candor.operators.ordering import top_k
 from candor.sources import feature_files
@@ -43,7 +43,7 @@ def fit_vocabulary(
     """Fit the ``vocabulary`` and its idf weights on vetted and unvetted reviews together, and store it."""
     tables = Tables(spark, data_dir)
     vocabulary = terms.vocabulary(tables["review_archive"], tables["stop_words"], vocabulary_size)
-    return write_table(vocabulary, f"{output_folder(spark, output)}/vocabulary")
+    return write_table(vocabulary.drop("max_count"), f"{output_folder(spark, output)}/vocabulary")
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str, vocabulary_size: int = terms.VOCABULARY_SIZE) -> DataFrame:
@@ -71,11 +71,12 @@ def assemble_features(spark: SparkSession, data_dir: str, output: str | None = N
 def scale_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Scale every feature to at most 1 in size, so that large counters don't saturate the kernel.
 
-    Writes the ``divisors``, for scaling later reviews in the same way.
+    Writes the ``vocabulary`` and the ``divisors``, for scaling later reviews in the same way.
     """
-    tables = Tables(spark, data_dir)
-    space = FeatureSpace.fit(tables["review_archive"], tables["stop_words"])
-    divisors = write_table(space.divisors(tables["review_archive"]), f"{output_folder(spark, output)}/divisors")
+    tables, output = Tables(spark, data_dir), output_folder(spark, output)
+    vocabulary = write_table(terms.vocabulary(tables["review_archive"], tables["stop_words"]), f"{output}/vocabulary")
+    divisors = write_table(greatest_weights(vocabulary, tables.scan("review_archive")), f"{output}/divisors")
+    space = FeatureSpace.of(vocabulary)
     entries = space.attach(space.entries(tables["review_archive"], "row_id"), divisors)
     return entries.select("row_id", "feature", (F.col("weight") / F.col("divisor")).alias("scaled"))
 

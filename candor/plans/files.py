@@ -12,6 +12,7 @@ from candor.operators.corpus import newest_rows
 from candor.operators.features import FeatureSpace
 from candor.operators.joins import lookup
 from candor.schemas import REVIEW_COLUMNS
+from candor.session import side_by_side
 from candor.sources import feature_files, training_files
 from candor.sources.tables import Tables
 from candor.storage import folders
@@ -36,8 +37,15 @@ def load_training_files(
         training_files.lay_out(Tables(spark, data_dir).scan("training_lines"), f"{output}/files")
         lines = training_files.read_laid_out(spark, f"{output}/files")
     parsed = training_files.parse(lines)
-    training_files.rejected(parsed).write.parquet(f"{output}/quarantine")
-    return write_table(training_files.accepted(parsed).select("file_name", *REVIEW_COLUMNS), f"{output}/training")
+    reviews = training_files.accepted(parsed).select("file_name", *REVIEW_COLUMNS)
+    return _load(reviews, f"{output}/training", training_files.rejected(parsed), f"{output}/quarantine")
+
+
+def _load(accepted: DataFrame, table: str, rejected: DataFrame, quarantine: str) -> DataFrame:
+    spark = accepted.sparkSession
+    folders.refuse_existing(spark, table, quarantine)
+    loaded, _ = side_by_side(spark, lambda: write_table(accepted, table), lambda: rejected.write.parquet(quarantine))
+    return loaded
 
 
 def audit_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +65,10 @@ def audit_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_training_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the archive's vetted reviews to ``training_files``, and return them as the feature job will read them."""
     folder = f"{output_folder(spark, output)}/training_files"
-    training_files.write(newest_rows(Tables(spark, data_dir).scan("review_archive")).where("is_training"), folder)
+    # An unvetted row can only displace an older row, so its text need not be shuffled.
+    archive = Tables(spark, data_dir).scan("review_archive")
+    lightened = archive.withColumn("review", F.when(F.col("is_training"), F.col("review")))
+    training_files.write(newest_rows(lightened).where("is_training"), folder)
     return training_files.accepted(training_files.parse(training_files.read(spark, folder))).select(*REVIEW_COLUMNS)
 
 
@@ -74,8 +85,8 @@ def load_feature_files(
         files = f"{output}/files"
         feature_files.lay_out(Tables(spark, data_dir).scan("feature_lines"), files)
     parsed = feature_files.parse(feature_files.read_laid_out(spark, files))
-    feature_files.rejected(parsed).write.parquet(f"{output}/quarantine")
-    return write_table(feature_files.accepted(parsed), f"{output}/vectors")
+    vectors = feature_files.accepted(parsed).select("request_id", "is_training", "id", "features")
+    return _load(vectors, f"{output}/vectors", feature_files.rejected(parsed), f"{output}/quarantine")
 
 
 def export_dense_features(
@@ -97,7 +108,8 @@ def export_dense_features(
         lines = feature_files.split_fields(feature_files.read(spark, folder))
         return lines.select(F.lit(is_training).alias("is_training"), "id", "features")
 
-    return export(True, training_folder).union(export(False, test_folder))
+    training, test = side_by_side(spark, lambda: export(True, training_folder), lambda: export(False, test_folder))
+    return training.union(test)
 
 
 def export_review_texts(

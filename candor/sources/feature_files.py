@@ -110,6 +110,6 @@ def scorable(parsed: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def as_vectors(valid: DataFrame) -> DataFrame:
-    """The dense ``features`` as the ``slots`` and ``weights`` that the models take."""
-    slots = F.sequence(F.lit(0), F.size("features") - 1)
-    return valid.withColumn("slots", slots).withColumnRenamed("features", "weights")
+    """The dense ``features`` as the non-zero ``slots`` and their ``weights``, which the models take."""
+    slots = F.filter(F.sequence(F.lit(0), F.size("features") - 1), lambda slot: F.get("features", slot) != 0)
+    return valid.withColumns({"slots": slots, "weights": F.array_remove("features", 0.0)}).drop("features")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candor.schemas import TABLE_SCHEMAS
 from candor.sources import training_files
+from candor.storage import folders
 from candor.storage.scratch import over_all_cores
 
 # Tables whose rows cost far more to parse than to read.
@@ -27,6 +29,7 @@ class Tables:
     """The tables of a data folder by name, as in ``tables["list_pages"]``.
 
     A keyword argument supplies that table as a DataFrame instead, for inputs that live elsewhere.
+    A folder without ``stop_words`` gets Spark's English list.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **supplied: DataFrame):
@@ -43,6 +46,9 @@ class Tables:
         """The table as it lies, for work that parses none of its text."""
         if name in self.supplied:
             return self.supplied[name]
+        if name == "stop_words" and not folders.exists(self.spark, self.path(name)):
+            english = StopWordsRemover.loadDefaultStopWords("english")
+            return self.spark.range(1, numPartitions=1).select(F.explode(F.lit(english)).alias("word"))
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
     def path(self, name: str) -> str:

@@ -13,7 +13,8 @@ TOO_LONG = "9" * 20
 REVIEW_IDS = [*range(1, 40), 2**31 + 5, 2**53 + 1, 2**63 - 1]
 AUTHORS = ["AB12", "AB12", "AB12", "CD34", "EF56", "GH_78", "NOPAGE"]
 WORDS = "room pool staff bed view noise soup tram towel lobby The the it's don't ' CLEAN café l’hôtel <br/> 42".split()
-ODD_TEXTS = ["", " padded ", "tab\there", '"unpaired', "back\\slash\\", "\x00nul", "Ελληνικά 客房", "cr\rinside", "\u2028x"]
+ODD_TEXTS = ["", " padded ", "tab\there", '"unpaired', "back\\slash\\", "\x00nul"]
+ODD_TEXTS += ["Ελληνικά 客房", "cr\rinside", "\u2028x"]
 DATES = [
     MARCH_3,
     "",

@@ -69,6 +69,11 @@ def test_the_vocabulary_is_cut_the_same_way_under_any_partitioning(tables, vocab
     assert_same_rows(rows_of(cut), rows_of(vocabulary.where(F.col("slot") < size)))
 
 
+def test_a_folder_without_stop_words_gets_the_english_list(spark, tmp_path):
+    review = spark.range(1).withColumn("review", F.lit("The room wasn't clean"))
+    assert terms.with_tokens(review, Tables(spark, str(tmp_path))["stop_words"]).first().tokens == ["room", "clean"]
+
+
 def test_a_table_with_wrong_review_columns_is_refused(tables):
     with pytest.raises(ValueError, match="uid should be string but is missing; rating should be double but is string"):
         require_review_columns(tables["review_archive"].drop("uid").withColumn("rating", F.lit("5")))
