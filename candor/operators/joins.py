@@ -37,5 +37,6 @@ def next_in_time(rows: DataFrame, events: DataFrame, key: str, time: str, value:
     null. Both sides are merged into one timeline, so no row is ever paired with every event of its key.
     """
     timeline = rows.unionByName(events.select(key, time, F.col(value).alias("_event")), allowMissingColumns=True)
-    backwards = [F.desc(time), F.desc_nulls_last("_event")]
+    # The hash lets even rows of one key and moment be cut into slices.
+    backwards = [F.desc(time), F.desc_nulls_last("_event"), F.hash(*rows.columns)]
     return carry_forward(timeline, [key], backwards, "_event", value).where(F.isnull("_event")).drop("_event")

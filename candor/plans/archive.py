@@ -34,7 +34,12 @@ def merge_reviews_into_archive(spark: SparkSession, data_dir: str, output: str |
 
 
 def refresh_archive_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Update the author columns of archived reviews from newer profile pages, into ``review_archive.parquet``."""
+    """Update the author columns of archived reviews from newer profile pages, into ``review_archive.parquet``.
+
+    Authors keep reviewing, so their counters go stale. A row is ``refreshed`` if its author's current
+    page was fetched after the row was loaded and shows anything at all. All other rows and columns stay
+    as they are.
+    """
     tables = Tables(spark, data_dir)
     refreshed = archive.refresh_profiles(tables.scan("review_archive"), pages.current_profiles(tables["profile_pages"]))
     stored = write_table(refreshed, f"{output_folder(spark, output)}/review_archive.parquet")
@@ -42,7 +47,12 @@ def refresh_archive_profiles(spark: SparkSession, data_dir: str, output: str | N
 
 
 def union_training_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stack the archive's unvetted reviews and the training files into one flagged table, ``corpus``."""
+    """Stack the archive's unvetted reviews and the training files into one flagged table, ``corpus``.
+
+    Both sides are checked against the fifteen review columns. ``source_id`` is the archive's ``row_id``
+    or the training ``line_id``. Nothing is merged or cleaned, so a review found on both sides appears
+    twice.
+    """
     tables = Tables(spark, data_dir)
     unvetted = tables.scan("review_archive").where(~F.col("is_training"))
     vetted = training_files.accepted(training_files.parse(tables["training_lines"]))

@@ -92,7 +92,11 @@ def _leads(list_pages: DataFrame) -> DataFrame:
 
 
 def plan_list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the address of every announced page of each request, as ``landed``, ``failed`` or ``missing``."""
+    """List the address of every announced page of each request, as ``landed``, ``failed`` or ``missing``.
+
+    This is the crawler's to-do list. A hotel's first page announces how many more there are, so until
+    it has landed it is the only one listed.
+    """
     tables = Tables(spark, data_dir)
     list_pages = tables.scan("list_pages")
     requests = harvest.with_last_offset(harvest.valid_requests(tables["trust_requests"]), pages.pagers(list_pages))
@@ -104,7 +108,11 @@ def plan_list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_lookup_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each detail and profile page that has yet to land, with the number of reviews waiting for it."""
+    """List each detail and profile page that has yet to land, with the number of reviews waiting for it.
+
+    A truncated review needs its detail page, and every review its author's profile. Each page is listed
+    once, so that the crawler can fetch those first that complete the most reviews.
+    """
     tables = Tables(spark, data_dir)
     leads = materialize(_leads(tables["list_pages"]))
 
@@ -170,5 +178,6 @@ def compact_landed_pages(spark: SparkSession, data_dir: str, output: str | None
         .groupBy(*page)
         .agg(F.count("*").alias("fetches"), F.count_if("failed").alias("failures"))
     )
-    copies = pages.current(pages.cleaned(fetches), *page).select(*page, "fetch_id", F.col("page").alias("cleaned"))
+    current = pages.current(pages.landed(fetches), *page)
+    copies = current.select(*page, "fetch_id", markup.cleaned(F.col("html")).alias("cleaned"))
     return write_table(attempts.join(copies, page, "left"), f"{output_folder(spark, output)}/pages", "kind")

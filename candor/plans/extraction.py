@@ -18,6 +18,10 @@ def harvest_reviews(spark: SparkSession, data_dir: str, output: str | None = Non
     """Turn each open request's list, detail and profile pages into the fifteen-column review table.
 
     Writes ``reviews``, and ``invalid_requests`` for those that lack a location or a business.
+
+    Returns one row per request and review on the pages that its hotel's first page announces. A review
+    that stands on two pages, or whose hotel was requested twice, appears twice. A missing detail or
+    profile page leaves '' and zeros, so no column is null.
     """
     tables, output = Tables(spark, data_dir), output_folder(spark, output)
     folders.refuse_existing(spark, f"{output}/reviews", f"{output}/invalid_requests")
@@ -26,13 +30,22 @@ def harvest_reviews(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def extract_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut every review, with author, rating, date and text, out of every fetched list page."""
+    """Cut every review, with author, rating, date and text, out of every fetched list page.
+
+    Every distinct fetch counts, current or not, which gives the history of what each page showed. A
+    truncated text is flagged ``is_cut`` and left empty, since half a text would distort the features.
+    """
     blocks = pages.fetched_blocks(Tables(spark, data_dir)["list_pages"])
     return blocks.select("fetch_id", "block_no", *BLOCK_COLUMNS, "is_cut")
 
 
 def extract_reviews_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the current list pages card by card, so that an incomplete review keeps its gaps as nulls."""
+    """Read the current list pages card by card, so that an incomplete review keeps its gaps as nulls.
+
+    The ordinary extraction lets a review without author, rating or text take that part from the next
+    review, which then disappears. Here no card can affect another, and ``is_complete`` marks the whole
+    ones.
+    """
     parsed = pages.cleaned(Tables(spark, data_dir)["list_pages"]).withColumn("cards", markup.cards(F.col("page")))
     return (
         pages.current(parsed, *pages.LIST_PAGE_KEY)
@@ -44,7 +57,12 @@ def extract_reviews_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the reviews found and lost on each fetched list page, to spot markup changes and robot checks."""
+    """Count the reviews found and lost on each fetched list page, to spot markup changes and robot checks.
+
+    ``cards`` counts the reviews that start on the page, ``blocks`` those that extraction yields and
+    ``lost`` the difference. Of the blocks, ``cut`` have a truncated text and ``undated`` no readable
+    date.
+    """
     parsed = pages.cleaned(Tables(spark, data_dir)["list_pages"]).withColumns(
         {"cards": markup.card_count(F.col("page")), "found": markup.review_blocks(F.col("page"))}
     )
@@ -61,7 +79,12 @@ def page_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_detail_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull each review's full text from its current detail page, and count the versions of it ever seen."""
+    """Pull each review's full text from its current detail page, and count the versions of it ever seen.
+
+    A page may show its review several times, as a teaser and in full; the last one counts, and
+    ``match_count`` says how many there were. More than one of ``text_versions`` means that the review
+    was edited.
+    """
     fetches = pages.parse_details(Tables(spark, data_dir)["detail_pages"])
     versions = fetches.groupBy("review_id", "detail_text").agg(
         F.max(F.struct(*pages.FETCH_ORDER, "match_count")).alias("fetch")
@@ -80,7 +103,12 @@ def extract_detail_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace truncated texts on the current list pages by the full ones, and say where each text came from."""
+    """Replace truncated texts on the current list pages by the full ones, and say where each text came from.
+
+    ``origin`` is ``list`` for a text that was whole and ``detail`` for one that was filled in. It is
+    ``no_page`` or ``no_text`` where the detail page has not landed or does not show the review; the
+    text is then empty.
+    """
     tables = Tables(spark, data_dir)
     blocks = pages.current_blocks(tables["list_pages"])
     filled = harvest.with_full_text(blocks, pages.current_details(tables["detail_pages"]))
@@ -90,7 +118,11 @@ def backfill_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_profiles(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of_year: int = markup.MEMBERSHIP_YEAR
 ) -> DataFrame:
-    """Build the ``profiles`` table: name, years of membership, level and rating histogram of each author."""
+    """Build the ``profiles`` table: name, years of membership, level and rating histogram of each author.
+
+    Each author's current profile page counts. A value that it does not show is '' or 0. Years of
+    membership are counted up to ``as_of_year``.
+    """
     profiles = pages.current_profiles(Tables(spark, data_dir)["profile_pages"], as_of_year)
     return write_table(profiles.select("uid", "fetch_id", *PROFILE_COLUMNS), f"{output_folder(spark, output)}/profiles")
 

@@ -31,7 +31,11 @@ SKETCH_PRECISION = 14
 
 
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each archived review into words, count them and drop the stop words."""
+    """Split each archived review into words, count them and drop the stop words.
+
+    A word is a run of the letters a to z and the apostrophe in the lower-cased text. ``word_count``
+    includes the stop words; ``tokens`` lists the others in text order, with repeats.
+    """
     tables = Tables(spark, data_dir)
     tokenized = terms.with_tokens(tables["review_archive"], tables["stop_words"])
     return tokenized.select("row_id", "id", F.size(text.words(F.col("review"))).alias("word_count"), "tokens")
@@ -40,14 +44,22 @@ def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_vocabulary(
     spark: SparkSession, data_dir: str, output: str | None = None, vocabulary_size: int = terms.VOCABULARY_SIZE
 ) -> DataFrame:
-    """Fit the ``vocabulary`` and its idf weights on vetted and unvetted reviews together, and store it."""
+    """Fit the ``vocabulary`` and its idf weights on vetted and unvetted reviews together, and store it.
+
+    The commonest terms take the slots from 0, with ties by term, so the same corpus always gives the
+    same slots. Every archive row is a document, also an empty or repeated one.
+    """
     tables = Tables(spark, data_dir)
     vocabulary = terms.vocabulary(tables["review_archive"], tables["stop_words"], vocabulary_size)
     return write_table(vocabulary.drop("max_count"), f"{output_folder(spark, output)}/vocabulary")
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str, vocabulary_size: int = terms.VOCABULARY_SIZE) -> DataFrame:
-    """Count every vocabulary term of every archived review, and weight it by TF-IDF."""
+    """Count every vocabulary term of every archived review, and weight it by TF-IDF.
+
+    The ``weight`` is ``term_count * ln((N + 1) / (df + 1))`` for a term found in ``df`` of the ``N``
+    archive rows. Nothing is normalised, and a term found in every row is listed with weight 0.
+    """
     tables = Tables(spark, data_dir)
     space = FeatureSpace.fit(tables["review_archive"], tables["stop_words"], vocabulary_size)
     counts = terms.term_rows(terms.with_words(tables["review_archive"]), "row_id").withColumn("feature", F.col("term"))
@@ -82,7 +94,12 @@ def scale_features(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def featurize_from_training(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Weight unvetted reviews with a ``vocabulary`` fitted on the vetted ones, and count the tokens that it lacks."""
+    """Weight unvetted reviews with a ``vocabulary`` fitted on the vetted ones, and count the tokens that it lacks.
+
+    Unlike a vocabulary fitted on all reviews, this makes each review's ``terms`` and ``weights``
+    independent of the other unvetted ones. Many ``unknown_tokens`` mean that the vetted reviews no
+    longer cover what guests write about.
+    """
     tables = Tables(spark, data_dir)
     archive, stop_words = tables["review_archive"], tables["stop_words"]
     fitted = terms.vocabulary(archive.where("is_training"), stop_words)
@@ -105,7 +122,11 @@ def featurize_from_training(spark: SparkSession, data_dir: str, output: str | No
 
 
 def business_keywords(spark: SparkSession, data_dir: str, keywords: int = KEYWORDS) -> DataFrame:
-    """Find the terms that weigh most in each hotel's reviews: their count there times their corpus-wide idf."""
+    """Find the terms that weigh most in each hotel's reviews: their count there times their corpus-wide idf.
+
+    Each review counts by its newest row. ``rank_no`` counts from 0 by descending weight, with ties by
+    term.
+    """
     tables = Tables(spark, data_dir)
     reviews = newest_rows(tables.scan("review_archive"))
     by_hotel = materialize(terms.term_totals(terms.with_tokens(reviews, tables["stop_words"]), ["business_id"]))
@@ -119,7 +140,11 @@ def business_keywords(spark: SparkSession, data_dir: str, keywords: int = KEYWOR
 
 
 def hashed_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight terms by TF-IDF in a fixed number of slots, without fitting a vocabulary."""
+    """Weight terms by TF-IDF in a fixed number of slots, without fitting a vocabulary.
+
+    A term's slot depends on the term alone, so vectors from different runs line up. Terms that share a
+    slot share its document count; a term alone in its slot has its exact TF-IDF.
+    """
 
     def slot_of(term: Column) -> Column:
         return F.pmod(F.xxhash64(term), F.lit(HASH_SLOTS))
@@ -163,7 +188,11 @@ def _frequent_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def approx_feature_width(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate for each town how many terms its vectors would have and how many profiles its crawl needs."""
+    """Estimate for each town how many terms its vectors would have and how many profiles its crawl needs.
+
+    The two counts come from HyperLogLog sketches, which are within a few percent and shuffle one small
+    sketch per town and task instead of every distinct term.
+    """
 
     def estimate(values: Column) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(values.isNotNull(), F.xxhash64(values)), SKETCH_PRECISION))
@@ -187,7 +216,11 @@ def approx_feature_width(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each request's test features with its training features, slot by slot, before trusting its scores."""
+    """Compare each request's test features with its training features, slot by slot, before trusting its scores.
+
+    Returns one row per slot of each request that has both kinds of line. ``test_outside`` counts the
+    test values beyond the range seen in training, where the model can only extrapolate.
+    """
     valid = feature_files.accepted(feature_files.parse(Tables(spark, data_dir)["feature_lines"]))
     values = valid.select("request_id", "is_training", F.posexplode("features").alias("slot", "value"))
     key, profile = ["request_id", "slot"], {"training_mean": F.avg, "training_min": F.min, "training_max": F.max}

@@ -49,7 +49,11 @@ def _load(accepted: DataFrame, table: str, rejected: DataFrame, quarantine: str)
 
 
 def audit_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each training file's good, repeated and bad lines by cause, to validate the files before a fit."""
+    """Count each training file's good, repeated and bad lines by cause, to validate the files before a fit.
+
+    Returns one row per file and ``verdict``, with the ``first_line_no`` at which to look. A valid line
+    is ``repeated_id`` if an earlier valid line of any file has the same review id.
+    """
     parsed = training_files.parse(Tables(spark, data_dir)["training_lines"])
     judged = materialize(parsed.select("file_name", "line_no", "line_id", "id", "verdict"))
     is_good = F.col("verdict") == "good"
@@ -63,7 +67,11 @@ def audit_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_training_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the archive's vetted reviews to ``training_files``, and return them as the feature job will read them."""
+    """Write the archive's vetted reviews to ``training_files``, and return them as the feature job will read them.
+
+    A review is written if its newest row is vetted. The format has no quoting, so tabs and line breaks
+    in texts become spaces, and empty strings and numbers that are not finite come back as null.
+    """
     folder = f"{output_folder(spark, output)}/training_files"
     # An unvetted row can only displace an older row, so its text need not be shuffled.
     archive = Tables(spark, data_dir).scan("review_archive")
@@ -96,7 +104,11 @@ def export_dense_features(
     run: str = "archive",
     vocabulary_size: int = DENSE_VOCABULARY_SIZE,
 ) -> DataFrame:
-    """Write the archive's features as dense files, ``<run>-training`` and ``<run>-test``, and read both back."""
+    """Write the archive's features as dense files, ``<run>-training`` and ``<run>-test``, and read both back.
+
+    Each line is a review's id and every value of its vector, zeros included. That is the format which
+    the scoring job reads, and the reason why the vocabulary is kept small here.
+    """
     tables, output = Tables(spark, data_dir), output_folder(spark, output)
     training_folder, test_folder = f"{output}/{run}-training", f"{output}/{run}-test"
     folders.refuse_existing(spark, training_folder, test_folder)

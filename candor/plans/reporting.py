@@ -29,23 +29,36 @@ def _fake_share() -> Column:
 
 
 def publish_trust_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write each request's three JSON reports from the score log, and return their entries as read back."""
+    """Write each request's three JSON reports from the score log, and return their entries as read back.
+
+    ``fake`` lists the ten lowest scores below 0, ``genuine`` the ten highest from 0 up, and ``total``
+    all of them from the best down, with missing scores last. Ties go to the lower review id.
+    """
     score_log, output = Tables(spark, data_dir)["score_log"], output_folder(spark, output)
     folders.refuse_existing(spark, *reports.paths(output))
-    logged = scores.distinct_scores(score_log).select("request_id", "id", "ranking_score")
-    reports.write(scores.ranked(logged, ["request_id"]), score_log.select("request_id").distinct(), output)
+    logged = scores.distinct_scores(score_log).select("request_id", "id", "ranking_score", "score_id")
+    ranking = scores.ranked(logged, ["request_id"], ["score_id"])
+    reports.write(ranking, score_log.select("request_id").distinct(), output)
     return reports.read(spark, output)
 
 
 def rate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every logged score its trust band, its fake flag and the model's label."""
+    """Give every logged score its trust band, its fake flag and the model's label.
+
+    A score of exactly 0 lies on the boundary: it is not fake, yet its ``prediction`` is -1. A missing
+    or non-finite score keeps its row, with nulls.
+    """
     score = F.col("ranking_score")
     logged = scores.distinct_scores(Tables(spark, data_dir)["score_log"]).select("score_id", "request_id", "id", score)
     return logged.withColumns({"band": band(score), "is_fake": is_fake(score), "prediction": prediction(score)})
 
 
 def inlier_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the share of reviews that each request's model accepted, and whether it gave them all one score."""
+    """Report the share of reviews that each request's model accepted, and whether it gave them all one score.
+
+    A model should accept about ``1 - nu`` of genuine reviews. ``is_flat`` reveals a saturated kernel,
+    whose ranking says nothing.
+    """
     score = F.col("ranking_score")
     scored, outliers = F.count(score), F.count_if(prediction(score) == -1)
     return (
@@ -62,7 +75,11 @@ def inlier_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_reviews_with_text(spark: SparkSession, data_dir: str, length: int = scores.LIST_LENGTH) -> DataFrame:
-    """Show each hotel's most fake and most genuine reviews, with their texts where the archive has them."""
+    """Show each hotel's most fake and most genuine reviews, with their texts where the archive has them.
+
+    Each review counts by its newest score, and shows the text of its newest archive row. This is the
+    list that a moderator reads.
+    """
     tables = Tables(spark, data_dir)
     listed = scores.extremes(scores.newest_scores(tables["score_log"]), ["business_id"], length)
     texts = newest_rows(tables.scan("review_archive")).select("id", "uid", "rating", "review")
@@ -72,7 +89,11 @@ def top_reviews_with_text(spark: SparkSession, data_dir: str, length: int = scor
 
 
 def rank_all_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Put the newest scores of all hotels' reviews into one ``ranking``, most trustworthy first, as JSON lines."""
+    """Put the newest scores of all hotels' reviews into one ``ranking``, most trustworthy first, as JSON lines.
+
+    ``rank_no`` counts from 0 without gaps, with ties to the lower review id. Reviews that never got a
+    finite score are left out.
+    """
     standing = scores.newest_scores(Tables(spark, data_dir)["score_log"]).select("id", "business_id", "ranking_score")
     ranking, path = scores.ranked(standing, []), f"{output_folder(spark, output)}/ranking"
     ranking.write.json(path)
@@ -80,7 +101,11 @@ def rank_all_reviews(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def business_trust_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the hotels of each town by their mean rating once the fake reviews are taken out."""
+    """Rank the hotels of each town by their mean rating once the fake reviews are taken out.
+
+    Reviews count by their newest archive row and newest score. A ``mean_rating`` well above the
+    ``genuine_rating`` suggests bought praise. Hotels without a genuine rating come last.
+    """
     tables, hotel = Tables(spark, data_dir), ["location_id", "business_id"]
     rating = finite_or_null(F.col("rating"))
     hotels = (
@@ -97,7 +122,11 @@ def business_trust_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviewer_trust(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each author's scores across hotels, to find accounts that keep writing fake reviews."""
+    """Sum up each author's scores across hotels, to find accounts that keep writing fake reviews.
+
+    Authors are compared in lower case. ``businesses_hit`` counts the hotels that got a fake review from
+    the author, and ``worst_id`` is the review to look at first.
+    """
     tables = Tables(spark, data_dir)
     worst = F.min(F.struct("ranking_score", "id"))
     return (
@@ -115,7 +144,10 @@ def reviewer_trust(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_fake_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each hotel's share of fake reviews by the month in which they were written, to reveal campaigns."""
+    """Follow each hotel's share of fake reviews by the month in which they were written, to reveal campaigns.
+
+    ``written_month`` is ``YYYY-MM``, or ``unknown`` where a review's month or year cannot be read.
+    """
     tables = Tables(spark, data_dir)
     return (
         scores.scored_reviews(tables.scan("review_archive"), tables["score_log"])
@@ -143,7 +175,11 @@ def fake_share_by_review_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the moves between bands when a later request scores a review again, to see how stable verdicts are."""
+    """Count the moves between bands when a later request scores a review again, to see how stable verdicts are.
+
+    Each request counts by its last score of the review. ``mean_shift`` is the mean distance between the
+    two scores of a move.
+    """
     per_request = scores.newest_scores(Tables(spark, data_dir)["score_log"], ["id", "request_id"])
     history = per_request.select("id", *scores.SCORE_ORDER, "ranking_score")
     earlier, later = F.col("earlier_score"), F.col("ranking_score")
@@ -156,7 +192,12 @@ def band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fake_leaning_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the words that are more common in fake reviews than in genuine ones, by their smoothed ``lift``."""
+    """Find the words that are more common in fake reviews than in genuine ones, by their smoothed ``lift``.
+
+    The lift is the share of fake reviews that hold a term over the share of genuine ones that do.
+    Adding one review with and one without the term to each side keeps rare terms from scoring
+    infinitely high.
+    """
     tables = Tables(spark, data_dir)
     reviews = scores.scored_reviews(tables.scan("review_archive"), tables["score_log"])
     counts = [F.count_if("is_fake").alias("fake_reviews"), F.count_if(~F.col("is_fake")).alias("genuine_reviews")]
@@ -172,7 +213,11 @@ def fake_leaning_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch each request's score distribution, to see whether the fixed band edges suit its scale."""
+    """Sketch each request's score distribution, to see whether the fixed band edges suit its scale.
+
+    Each ``quantile_score`` is one of the request's own scores, within a ten-thousandth of the scores
+    from its exact position.
+    """
     quantiles = F.percentile_approx("ranking_score", [percent / 100 for percent in PERCENTS], QUANTILE_ACCURACY)
     sketches = (
         scores.present_scores(Tables(spark, data_dir)["score_log"])

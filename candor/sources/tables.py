@@ -28,28 +28,31 @@ class Request(NamedTuple):
 class Tables:
     """The tables of a data folder by name, as in ``tables["list_pages"]``.
 
+    A table's files are listed once, so all passes of a job see the same rows even while more land.
     A keyword argument supplies that table as a DataFrame instead, for inputs that live elsewhere.
     A folder without ``stop_words`` gets Spark's English list.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **supplied: DataFrame):
         self.spark = spark
-        self.folder = folder
-        self.supplied = supplied
+        self.folder = folder.rstrip("/")
+        # Where the tables come from, for a restartable job to record.
+        self.origin: dict[str, object] = {"folder": self.folder}
+        self._scans = dict(supplied)
+        self._ready = dict(supplied)
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table, ready to be parsed by every core."""
-        table = self.scan(name)
-        return over_all_cores(table, self.path(name)) if name in TEXT_TABLES - set(self.supplied) else table
+        if name not in self._ready:
+            table = self.scan(name)
+            self._ready[name] = over_all_cores(table, self.path(name)) if name in TEXT_TABLES else table
+        return self._ready[name]
 
     def scan(self, name: str) -> DataFrame:
         """The table as it lies, for work that parses none of its text."""
-        if name in self.supplied:
-            return self.supplied[name]
-        if name == "stop_words" and not folders.exists(self.spark, self.path(name)):
-            english = StopWordsRemover.loadDefaultStopWords("english")
-            return self.spark.range(1, numPartitions=1).select(F.explode(F.lit(english)).alias("word"))
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        if name not in self._scans:
+            self._scans[name] = self._read(name)
+        return self._scans[name]
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -64,11 +67,21 @@ class Tables:
             F.current_timestamp().alias("requested_at"),
         )
         hotel_pages = self["list_pages"].where(F.col("business_id") == request.business_id)
-        return self._supplying(trust_requests=order, list_pages=hotel_pages)
+        return self._replacing({"request": request}, trust_requests=order, list_pages=hotel_pages)
 
     def with_training_files(self, path: str | None) -> Tables:
         """The same inputs with the files under ``path``, if any, as the training lines."""
-        return self._supplying(training_lines=training_files.read(self.spark, path)) if path else self
+        if path is None:
+            return self
+        return self._replacing({"training": path}, training_lines=training_files.read(self.spark, path))
 
-    def _supplying(self, **tables: DataFrame) -> Tables:
-        return Tables(self.spark, self.folder, **{**self.supplied, **tables})
+    def _replacing(self, origin: dict[str, object], **tables: DataFrame) -> Tables:
+        replaced = Tables(self.spark, self.folder, **{**self._ready, **tables})
+        replaced.origin = {**self.origin, **origin}
+        return replaced
+
+    def _read(self, name: str) -> DataFrame:
+        if name == "stop_words" and not folders.exists(self.spark, self.path(name)):
+            english = StopWordsRemover.loadDefaultStopWords("english")
+            return self.spark.range(1, numPartitions=1).select(F.explode(F.lit(english)).alias("word"))
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,19 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(resolved)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text to a new file."""
+    file_system, resolved = _resolve(spark, path)
+    with closing(file_system.create(resolved, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    file_system, resolved = _resolve(spark, path)
+    with closing(file_system.open(resolved)) as stream:
+        return stream.readAllBytes().decode()
+
+
 class TemporaryFolder:
     """A new, uniquely named folder in ``parent``. It is removed when the application ends, or earlier on request."""
 

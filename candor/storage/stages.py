@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from candor.storage import folders
 from candor.storage.scratch import over_all_cores, scratch_scope
 
+log = logging.getLogger(__name__)
+
 
 class Stages:
-    """The named results of one job in one folder. Use a new folder when the job's inputs change."""
+    """The named results of one job in one folder. Use a new folder when the rows of the job's inputs change.
+
+    The ``settings`` of the first run are recorded. A run with other settings is refused, because
+    it would build on stages that do not belong to it.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, **settings: object):
         self.spark = spark
         self.folder = folder
+        if settings:
+            self._require_settings(json.dumps(settings, default=repr, sort_keys=True))
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -26,7 +36,8 @@ class Stages:
         Scratch tables that ``write`` makes on the way are removed afterwards.
         """
         with scratch_scope():
-            folders.publish(self.spark, self.path(name), write)
+            is_new = folders.publish(self.spark, self.path(name), write)
+        log.info("%s %s", "finished" if is_new else "reusing", self.path(name))
         return self.path(name)
 
     def table(self, name: str, build: Callable[[], DataFrame], spread: bool = False) -> DataFrame:
@@ -40,3 +51,10 @@ class Stages:
 
         table = reader.parquet(self.files(name, write))
         return over_all_cores(table, self.path(name)) if spread else table
+
+    def _require_settings(self, wanted: str) -> None:
+        path = self.path("_settings.json")
+        folders.publish(self.spark, path, lambda pending: folders.write_note(self.spark, pending, wanted))
+        recorded = folders.read_note(self.spark, path)
+        if recorded != wanted:
+            raise ValueError(f"{self.folder} was started with {recorded}; use a new folder for {wanted}")

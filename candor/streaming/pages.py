@@ -182,20 +182,36 @@ class ProfileHistory(StreamJob):
 
 
 def stream_review_upserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Extract reviews from list pages as they land, and keep a table with the latest sighting of each."""
+    """Extract reviews from list pages as they land, and keep a table with the latest sighting of each.
+
+    A sighting is later if its page was fetched later, whenever it arrives. ``fetches`` counts the
+    distinct fetches that showed the review.
+    """
     return ReviewUpserts(Tables(spark, data_dir), output).catch_up()
 
 
 def stream_crawl_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Track while pages land which hotels have all their announced list pages and are ready for scoring."""
+    """Track while pages land which hotels have all their announced list pages and are ready for scoring.
+
+    Returns one row per hotel seen. ``next_offset`` is the first page still lacking. A newer first page
+    can raise or lower the number of pages announced, so a hotel can stop being ready.
+    """
     return CrawlProgress(Tables(spark, data_dir), output).catch_up()
 
 
 def stream_backfill_texts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Match truncated reviews with the detail pages that land within a day, and show those that waited in vain."""
+    """Match truncated reviews with the detail pages that land within a day, and show those that waited in vain.
+
+    Returns one row per truncated review of every list fetch. Without a text in time,
+    ``detail_fetch_id`` is null and ``review`` is empty.
+    """
     return TextBackfill(Tables(spark, data_dir), output).catch_up()
 
 
 def stream_profile_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep a history of each author's profile from the stream of profile pages."""
+    """Keep a history of each author's profile from the stream of profile pages.
+
+    Returns one row per version, which is valid from the fetch that first showed it until the next
+    version. A return to earlier values is a new version.
+    """
     return ProfileHistory(Tables(spark, data_dir), output).catch_up()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -30,7 +31,7 @@ def read_stream(spark: SparkSession, folder: str, table: str, bytes_per_batch: i
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch).parquet(folder)
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A job that follows its ``inputs``, and keeps its checkpoint and its tables in one folder.
 
     After a stop, Spark hands over the unfinished batch again under the same number. Every table
@@ -44,13 +45,13 @@ class StreamJob:
         self.spark = tables.spark
         self.folder = output_folder(tables.spark, folder)
 
+    @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job over one stream for each of its ``inputs``, ready to start."""
-        raise NotImplementedError
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
-        raise NotImplementedError
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep handling the files that land in the input tables' folders, until the query is stopped."""

@@ -76,10 +76,18 @@ class TopFake(StreamJob):
 
 
 def stream_band_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count scores per day and trust band while they stream in."""
+    """Count scores per day and trust band while they stream in.
+
+    A score counts once, for the UTC day on which it was made, however late or often it is delivered.
+    Missing scores have the band ``unscored``.
+    """
     return BandCounts(Tables(spark, data_dir), output).catch_up()
 
 
 def stream_top_fake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each hotel's ten most fake reviews current while scores and re-scores stream in."""
+    """Keep each hotel's ten most fake reviews current while scores and re-scores stream in.
+
+    A review stands by its newest finite score. When that turns genuine, it leaves the list and the next
+    review moves up.
+    """
     return TopFake(Tables(spark, data_dir), output).catch_up()

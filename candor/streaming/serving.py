@@ -107,7 +107,11 @@ class RequestService(StreamJob):
 def stream_fake_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:
-    """Score reviews with the stored model as their pages land, and raise an alert for each that looks fake."""
+    """Score reviews with the stored model as their pages land, and raise an alert for each that looks fake.
+
+    Alerts are appended to ``alerts``. A review that shows up in two fetches alerts twice; a fetch that
+    is delivered twice alerts once.
+    """
     return FakeAlerts(Tables(spark, data_dir), TrustModel.read(spark, model or data_dir), output).catch_up()
 
 

@@ -111,6 +111,18 @@ def test_a_large_sigmoid_model_is_condensed_within_the_error(spark):
     assert np.abs(column(rows_of(sums.orderBy("point")), "kernel_sum") - exact).max() <= error * alpha.sum()
 
 
+def test_a_fit_on_condensed_sums_is_optimal_within_the_error(spark):
+    vectors, error = review_like(6000), 0.08
+    solution = OneClassSVM(error=error, block_rows=1000).fit(as_points(as_frame(spark, vectors), "point"))
+    result = rows_of(with_scores(solution, boundary_offsets(solution)).orderBy("point"))
+    alpha = column(result, "alpha")
+    assert draws_needed(error) < (alpha > 0).sum() / 2 and alpha.sum() == pytest.approx(600)
+
+    exact_score = kernel("sigmoid", vectors, vectors[alpha > 0]) @ alpha[alpha > 0] - column(result, "rho")
+    assert np.abs(column(result, "ranking_score") - exact_score).max() <= error * 600
+    assert exact_score[alpha < 0.99].min() >= -error * 600 and exact_score[alpha > 0.01].max() <= error * 600
+
+
 def test_the_quantile_offset_is_not_thrown_by_binary_fractions(spark):
     solution = as_points(spark.range(30), "id").withColumn("kernel_sum", F.col("id") + 1.0)
     assert quantile_offsets(solution).first().rho == 3.0

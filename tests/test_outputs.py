@@ -74,6 +74,9 @@ def test_a_stopped_ranking_run_goes_on_without_redoing_finished_stages(spark, od
 
     finished = file_stamps(tmp_path)
     ranking_job.rank_review_trust(spark, odd_dir, str(tmp_path))
+    for other_settings in ({"nu": 0.2}, {"request": HOTEL}):
+        with pytest.raises(ValueError, match="use a new folder"):
+            ranking_job.rank_review_trust(spark, odd_dir, str(tmp_path), **other_settings)
     assert file_stamps(tmp_path) == finished
 
 
@@ -98,6 +101,10 @@ def test_reports_are_rank_keyed_objects_and_long_rankings_go_on_over_pages(spark
     assert total[7, 0]["0"] == {"id": 2**53 + 3, "ranking_score": 0.03, "rating": "trustable"}
     assert total[7, 1]["4"] == {"id": 2**53 + 4, "ranking_score": None, "rating": None}
 
+    reports.write_plain(spark, str(tmp_path), 7)
+    assert text_lines(tmp_path / "top_10_fake_reviews.json") == ["{}"]
+    assert json.loads("".join(text_lines(tmp_path / "total_testing_reviews.json"))) == {**total[7, 0], **total[7, 1]}
+
 
 def test_an_export_that_stops_inside_a_wave_ends_like_an_unbroken_one(spark, odd_dir, tmp_path, monkeypatch):
     partly = files.export_review_texts(spark, odd_dir, str(tmp_path), requests_per_wave=2, stop_after_waves=1).count()
