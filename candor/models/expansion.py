@@ -6,8 +6,8 @@ have an ``alpha`` and a ``point`` number that is unique within their model.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,12 @@ from candor.operators.joins import lookup
 from candor.session import task_count
 from candor.storage.scratch import materialize
 
-# What a task does with some points of one model and some of that model's support vectors.
+# What a task makes of some points of one model and some of its support vectors: any table, or their sums.
 Evaluate = Callable[[pa.Table, pa.Table], pa.Table]
+AddUp = Callable[[SparseRows, pa.Table], np.ndarray]
 
 VECTOR = ["slots", "weights"]
+SUPPORT = ["model", "point", "alpha", *VECTOR]
 
 # Support is broadcast up to these sizes.
 BROADCAST_ENTRIES = 4_000_000
@@ -38,10 +40,6 @@ POINTS_PER_TILE = 4_096
 TILE_GROWTH = 16
 SUPPORT_PER_TILE = 131_072
 
-# The error allowed in the kernel sums of a very large sigmoid model, as a share of the sum of the alphas.
-SIGMOID_ERROR = 0.007
-NORMAL_99_PERCENT = 2.576
-
 
 def as_one_model(vectors: DataFrame) -> DataFrame:
     """The vectors, all belonging to the same ``model``."""
@@ -53,20 +51,23 @@ class Expansion:
 
     Support that measures small enough is broadcast, and no point is shuffled. Otherwise points and
     support meet in bounded tiles. Either way, a pair of vectors never becomes a row.
-    ``error`` is that of ``condense``; with 0, all sums are exact.
     """
 
     def __init__(
-        self, support: DataFrame, kernel: Kernel, error: float = 0.0, broadcast_entries: int = BROADCAST_ENTRIES
+        self, support: DataFrame, add_up: AddUp, support_per_tile: int, broadcast_entries: int = BROADCAST_ENTRIES
     ):
-        self.kernel = kernel
-        self.support = support.select("model", "point", "alpha", *VECTOR)
-        models, vectors, entries = _measure(self.support)
-        if kernel.name == "linear" or (kernel.name == "sigmoid" and error and vectors > draws_needed(error)):
-            self.support = materialize(condense(self.support, kernel, error))
-            models, vectors, entries = _measure(self.support)
-        is_small = models <= BROADCAST_MODELS and vectors + entries <= broadcast_entries
-        self._shared = support.sparkSession.sparkContext.broadcast(self.support.toArrow()) if is_small else None
+        self.support = support
+        self._add_up = add_up
+        self._support_per_tile = support_per_tile
+        models, entries = support.agg(F.approx_count_distinct("model"), F.sum(F.size("slots") + 1)).first()
+        is_small = models <= BROADCAST_MODELS and (entries or 0) <= broadcast_entries
+        self._shared = support.sparkSession.sparkContext.broadcast(support.toArrow()) if is_small else None
+
+    @classmethod
+    def exact(cls, support: DataFrame, kernel: Kernel, broadcast_entries: int = BROADCAST_ENTRIES) -> Expansion:
+        """Exact sums. The support of a linear model is added up to one vector first, which changes no sum."""
+        support = materialize(_as_one_vector(support)) if kernel.name == "linear" else support.select(*SUPPORT)
+        return cls(support, partial(exact_sums, kernel), SUPPORT_PER_TILE, broadcast_entries)
 
     def sums(self, points: DataFrame) -> DataFrame:
         """Replace each point's vector by its ``kernel_sum``. The other columns must identify it."""
@@ -102,7 +103,7 @@ class Expansion:
         tasks = task_count(points.sparkSession)
         grids = sides.groupBy("model").agg(
             F.ceil(F.least(small_tiles, F.greatest(small_tiles / TILE_GROWTH, F.lit(4 * tasks)))).alias("_lines"),
-            F.ceil(F.greatest(F.count_if(~F.col("is_point")), F.lit(1)) / SUPPORT_PER_TILE).alias("_columns"),
+            F.ceil(F.greatest(F.count_if(~F.col("is_point")), F.lit(1)) / self._support_per_tile).alias("_columns"),
         )
         grids = materialize(grids.where(F.col("_lines") > 0))
 
@@ -121,42 +122,17 @@ class Expansion:
 
     def _summing(self, kept: StructType, name: str) -> tuple[Evaluate, StructType]:
         """The function that returns the ``kept`` columns of its points and their sums, and its schema."""
-        kernel, columns = self.kernel, kept.names
+        add_up, columns = self._add_up, kept.names
 
         def evaluate(points: pa.Table, support: pa.Table) -> pa.Table:
-            vectors = SparseRows.from_arrow(points), SparseRows.from_arrow(support)
-            sums = kernel.sums(*vectors, np.asarray(support["alpha"]))
+            sums = add_up(SparseRows.from_arrow(points), support)
             return points.select(columns).append_column(name, pa.array(sums))
 
         return evaluate, kept.toNullable().add(name, DoubleType())
 
 
-def _measure(support: DataFrame) -> tuple[int, int, int]:
-    """The numbers of models, vectors and entries."""
-    entries = F.coalesce(F.sum(F.size("slots")), F.lit(0))
-    return tuple(support.agg(F.approx_count_distinct("model"), F.count("*"), entries).first())
-
-
-def condense(support: DataFrame, kernel: Kernel, error: float) -> DataFrame:
-    """Fewer support vectors with the same kernel sums, so that scoring a row does not get dearer as training grows.
-
-    A linear model adds up to one vector exactly. A sigmoid model stays exact up to
-    ``draws_needed(error)`` vectors, and always with an error of 0; beyond that, its sums are off by
-    at most ``error`` times the sum of the alphas. Radial sums hinge on a few near neighbours
-    each, so those models are always kept whole.
-    """
-    if kernel.name == "linear":
-        entries = F.sort_array(F.collect_list(F.struct("slot", "weight")))
-        vector = [entries["slot"].alias("slots"), entries["weight"].alias("weights")]
-        by_model = linear_weights(support).groupBy("model")
-        return by_model.agg(F.lit(0).cast("bigint").alias("point"), F.lit(1.0).alias("alpha"), *vector)
-    support = support.where(F.col("alpha") != 0).select("model", "point", "alpha", *VECTOR)
-    return _pooled(support, draws_needed(error)) if kernel.name == "sigmoid" and error else support
-
-
-def draws_needed(error: float) -> int:
-    """How many draws estimate a mean of values in [0, 1] to within ``error`` 99 times in 100, at the worst variance."""
-    return math.ceil((NORMAL_99_PERCENT * 0.5 / error) ** 2)
+def exact_sums(kernel: Kernel, points: SparseRows, support: pa.Table) -> np.ndarray:
+    return kernel.sums(points, SparseRows.from_arrow(support), np.asarray(support["alpha"]))
 
 
 def linear_weights(support: DataFrame) -> DataFrame:
@@ -165,11 +141,8 @@ def linear_weights(support: DataFrame) -> DataFrame:
     return entries.groupBy("model", "slot").agg(F.sum(F.col("alpha") * F.col("value")).alias("weight"))
 
 
-def _pooled(support: DataFrame, pools: int) -> DataFrame:
-    """Deal a large model's vectors into pools. One of each, drawn in proportion to alpha, carries the pool's weight."""
-    sized = lookup(support, materialize(support.groupBy("model").count()), ["model"])
-    pool = F.when(F.col("count") <= pools, F.col("point")).otherwise(F.pmod(F.xxhash64("point"), F.lit(pools)))
-    uniform = (F.hash("point").cast("double") + 2**31 + 0.5) / 2**32
-    drawn = F.max_by(F.struct("point", *VECTOR), F.struct(F.ln(uniform) / F.abs("alpha"), "point"))
-    pooled = sized.groupBy("model", F.signum("alpha"), pool).agg(F.sum("alpha").alias("alpha"), drawn.alias("drawn"))
-    return pooled.select("model", "alpha", "drawn.*")
+def _as_one_vector(support: DataFrame) -> DataFrame:
+    """Each model's ``linear_weights`` as its only support vector. The vocabulary bounds its length."""
+    entries = F.sort_array(F.collect_list(F.struct("slot", "weight")))
+    vector = [entries["slot"].alias("slots"), entries["weight"].alias("weights")]
+    return linear_weights(support).groupBy("model").agg(F.lit(0).alias("point"), F.lit(1.0).alias("alpha"), *vector)

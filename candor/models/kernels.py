@@ -10,7 +10,10 @@ import numpy as np
 from candor.models.sparse import DotIndex, SparseRows
 
 KERNEL_NAMES = ("sigmoid", "linear", "rbf")
+
+# Strips of the kernel matrix are kept small, and not so wide that they become too flat for a fast matrix product.
 CELLS_PER_STRIP = 1 << 20
+COLUMNS_PER_STRIP = 4_096
 
 # exp() is as good as 0 here, and many times slower where its result underflows.
 LOWEST_EXPONENT = -300.0
@@ -54,11 +57,13 @@ class Kernel:
 
     def sums(self, rows: SparseRows, support: SparseRows, alpha: np.ndarray) -> np.ndarray:
         """For each row, the sum over ``support`` of alpha times the kernel."""
-        used = np.flatnonzero(alpha)
-        support, alpha = support.take(used), alpha[used]
+        used, sums = np.flatnonzero(alpha), np.zeros(len(rows))
         if self.name == "linear":
-            support, alpha = support.weighted_sum(alpha), np.ones(1)
-        return np.concatenate([np.zeros(0), *(strip @ alpha for strip in self.strips(rows, support))])
+            support, alpha, used = support.take(used).weighted_sum(alpha[used]), np.ones(1), np.arange(1)
+        for start in range(0, len(used), COLUMNS_PER_STRIP):
+            part = used[start : start + COLUMNS_PER_STRIP]
+            sums += np.concatenate([[], *(strip @ alpha[part] for strip in self.strips(rows, support.take(part)))])
+        return sums
 
 
 SIGMOID, LINEAR, RBF = (Kernel(name) for name in KERNEL_NAMES)

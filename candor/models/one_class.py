@@ -29,7 +29,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from candor.functions.scores import decision_value
 from candor.models.descent import propose, solve
-from candor.models.expansion import SIGMOID_ERROR, Expansion, as_one_model
+from candor.models.estimation import SIGMOID_ERROR, Estimation, expansion_within
+from candor.models.expansion import Expansion, as_one_model
 from candor.models.kernels import SIGMOID, Kernel
 from candor.models.pieces import PLACEMENT, by_piece
 from candor.operators.joins import lookup
@@ -81,9 +82,9 @@ class OneClassSVM:
         parts = [apart.where("_blocks = 1"), *self._settle(stages, split)]
         return materialize(reduce(DataFrame.union, (part.select(*points.columns, *solved) for part in parts)))
 
-    def expansion(self, solution: DataFrame) -> Expansion:
+    def expansion(self, solution: DataFrame) -> Expansion | Estimation:
         """The fitted models, ready to take the kernel sums of other points."""
-        return Expansion(solution.where(F.col("alpha") != 0), self.kernel, self.error)
+        return expansion_within(solution.where(F.col("alpha") != 0), self.kernel, self.error)
 
     def _settle(self, stages: Stages, split: DataFrame) -> list[DataFrame]:
         """The final rows of the models that were split. A model leaves the work as soon as it is settled."""

@@ -93,9 +93,10 @@ def completed(blocks: DataFrame, tables: Tables) -> DataFrame:
 
 
 def request_texts(requests: DataFrame, tables: Tables) -> DataFrame:
-    """``(request_id, id, review)`` for every review of the requests, without reading any profile."""
+    """The place, ``id`` and full ``review`` of every review of the requests, without reading any profile."""
     blocks = announced_blocks(requests, tables["list_pages"])
-    return with_full_text(blocks, pages.current_details(tables["detail_pages"])).select("request_id", "id", "review")
+    texts = with_full_text(blocks, pages.current_details(tables["detail_pages"]))
+    return texts.select("request_id", "page_offset", "block_no", "id", "review")
 
 
 def request_reviews(tables: Tables) -> DataFrame:

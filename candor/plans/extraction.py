@@ -157,7 +157,7 @@ def enrich_reviews_at_crawl_time(spark: SparkSession, data_dir: str) -> DataFram
         *block_columns, "fetched_at", F.upper("uid").alias("author")
     )
     visits = materialize(
-        pages.parse_profiles(tables["profile_pages"]).select(
+        pages.distinct(pages.parse_profiles(tables["profile_pages"])).select(
             F.col("uid").alias("author"),
             *pages.FETCH_ORDER,
             F.struct(F.col("fetch_id").alias("profile_fetch_id"), *PROFILE_COLUMNS).alias("profile"),

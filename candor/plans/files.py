@@ -55,12 +55,12 @@ def audit_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
     is ``repeated_id`` if an earlier valid line of any file has the same review id.
     """
     parsed = training_files.parse(Tables(spark, data_dir)["training_lines"])
-    judged = materialize(parsed.select("file_name", "line_no", "line_id", "id", "verdict"))
+    checked = materialize(parsed.select("file_name", "line_no", "line_id", "id", "verdict"))
     is_good = F.col("verdict") == "good"
-    first_uses = judged.where(is_good).groupBy("id").agg(F.min("line_id").alias("first_use"))
+    first_uses = checked.where(is_good).groupBy("id").agg(F.min("line_id").alias("first_use"))
     verdict = F.when(is_good & (F.col("line_id") > F.col("first_use")), "repeated_id").otherwise(F.col("verdict"))
     return (
-        lookup(judged, first_uses, ["id"])
+        lookup(checked, first_uses, ["id"])
         .groupBy("file_name", verdict.alias("verdict"))
         .agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no"))
     )

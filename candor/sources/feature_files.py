@@ -80,8 +80,8 @@ def parse(lines: DataFrame) -> DataFrame:
         .when(F.col("line_text") != "", "malformed")
         .otherwise("blank")
     )
-    judged = lookup(measured, materialize(widths), ["request_id"]).withColumn("verdict", verdict)
-    return judged.drop("_width", "_expected")
+    checked = lookup(measured, materialize(widths), ["request_id"]).withColumn("verdict", verdict)
+    return checked.drop("_width", "_expected")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -19,9 +19,10 @@ def read_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFram
 def write_partitioned_lines(lines: DataFrame, folder: str, *partitions: str) -> None:
     """Write each row's ``line_text`` to the folder of its partition columns.
 
-    Range partitioning gives a small folder one file, and spreads a large one over as many tasks as it needs.
+    Range partitioning gives a small folder one file, and spreads a large one over as many tasks as it
+    needs. Any further columns serve to tell equal lines apart for that.
     """
-    spread = lines.repartitionByRange(task_count(lines.sparkSession), *partitions, F.hash("line_text"))
+    spread = lines.repartitionByRange(task_count(lines.sparkSession), *partitions, F.hash(*lines.columns))
     spread.select(*partitions, "line_text").write.partitionBy(*partitions).text(folder)
 
 

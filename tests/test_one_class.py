@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candor.models import descent, expansion
-from candor.models.expansion import VECTOR, Expansion, condense, draws_needed
+from candor.models.estimation import expansion_within, head_length
+from candor.models.expansion import Expansion
 from candor.models.kernels import KERNEL_NAMES, SIGMOID, Kernel
 from candor.models.one_class import OneClassSVM, as_points, boundary_offsets, quantile_offsets, with_scores
 from tests.brute_force import column, grouped, kernel, optimal_alphas, quantile_offset
@@ -91,36 +92,48 @@ def test_sums_are_exact_in_many_tiles_and_by_broadcast(spark, monkeypatch, name)
     support = points.where("point < 12").withColumn("alpha", (F.col("point") - 3) / 10)
     exact = kernel(name, vectors, vectors[:12]) @ ((np.arange(12) - 3) / 10)
 
-    for model in (Expansion(support, Kernel(name)), Expansion(support, Kernel(name), broadcast_entries=0)):
+    for model in (Expansion.exact(support, Kernel(name)), Expansion.exact(support, Kernel(name), broadcast_entries=0)):
         for sums in (model.sums(points), model.with_sums(points, "kernel_sum")):
             assert column(rows_of(sums.orderBy("point")), "kernel_sum") == pytest.approx(exact, abs=1e-9)
 
 
-def test_a_large_sigmoid_model_is_condensed_within_the_error(spark):
-    vectors, error = review_like(6000), 0.04
-    alpha = np.where(vectors[:, -2] < 3, 1.0, 0.05)
+@pytest.mark.parametrize("broadcast_models", [2, 0])
+def test_a_large_sigmoid_model_is_summed_within_the_error_and_a_small_one_exactly(spark, monkeypatch, broadcast_models):
+    monkeypatch.setattr(expansion, "BROADCAST_MODELS", broadcast_models)
+    monkeypatch.setattr(expansion, "SUPPORT_PER_TILE", 1000)
+    large, small, error = review_like(30_000), review_like(300, 1), 0.04
+    alpha = np.where(large[:, -2] < 3, 1.0, 0.05)
     weights = spark.createDataFrame(list(enumerate(alpha.tolist())), "point bigint, alpha double")
-    support = as_frame(spark, vectors).join(weights, "point")
+    models = expansion_within(as_frame(spark, large, small).join(weights, "point"), SIGMOID, error)
+    assert models.head.support.count() < len(large) / 5
 
-    condensed = rows_of(condense(support, SIGMOID, error))
-    assert len(condensed) <= draws_needed(error) < len(vectors) / 5
-    assert column(condensed, "alpha").sum() == pytest.approx(alpha.sum())
+    sums = grouped(rows_of(models.sums(as_frame(spark, large[:500], small)).orderBy("point")), "model")
+    errors = column(sums[0], "kernel_sum") - kernel("sigmoid", large[:500], large) @ alpha
+    assert np.abs(errors).max() <= error * alpha.sum()
+    assert column(sums[1], "kernel_sum") == pytest.approx(kernel("sigmoid", small, small) @ alpha[:300])
 
-    sums = Expansion(support, SIGMOID, error).sums(support.where("point < 500").select("model", "point", *VECTOR))
-    exact = kernel("sigmoid", vectors[:500], vectors) @ alpha
-    assert np.abs(column(rows_of(sums.orderBy("point")), "kernel_sum") - exact).max() <= error * alpha.sum()
 
+def test_rows_that_the_head_cannot_pin_down_are_summed_exactly(spark):
+    vectors, error = np.random.default_rng(4).normal(size=(6000, 2)), 0.1
+    points = np.array([[0.01, 0.0], [500.0, 0.0], [0.0, -300.0]])
+    model = expansion_within(as_frame(spark, vectors).withColumn("alpha", F.lit(1.0)), SIGMOID, error)
+    for sums in (model.sums(as_frame(spark, points)), model.with_sums(as_frame(spark, points), "kernel_sum")):
+        errors = column(rows_of(sums.orderBy("point")), "kernel_sum") - kernel("sigmoid", points, vectors).sum(axis=1)
+        assert 1e-9 < abs(errors[0]) <= error * len(vectors)
+        assert errors[1:] == pytest.approx([0, 0], abs=1e-9)
 
-def test_a_fit_on_condensed_sums_is_optimal_within_the_error(spark):
-    vectors, error = review_like(6000), 0.08
+
+def test_a_fit_on_estimated_sums_is_optimal_within_the_error(spark):
+    vectors, error = review_like(32_000), 0.08
     solution = OneClassSVM(error=error, block_rows=1000).fit(as_points(as_frame(spark, vectors), "point"))
     result = rows_of(with_scores(solution, boundary_offsets(solution)).orderBy("point"))
-    alpha = column(result, "alpha")
-    assert draws_needed(error) < (alpha > 0).sum() / 2 and alpha.sum() == pytest.approx(600)
+    alpha, allowed = column(result, "alpha"), error * 3200
+    assert head_length(error) < (alpha > 0).sum() / 2 and alpha.sum() == pytest.approx(3200)
 
-    exact_score = kernel("sigmoid", vectors, vectors[alpha > 0]) @ alpha[alpha > 0] - column(result, "rho")
-    assert np.abs(column(result, "ranking_score") - exact_score).max() <= error * 600
-    assert exact_score[alpha < 0.99].min() >= -error * 600 and exact_score[alpha > 0.01].max() <= error * 600
+    sums = [kernel("sigmoid", part, vectors[alpha > 0]) @ alpha[alpha > 0] for part in np.split(vectors, 16)]
+    exact_score = np.concatenate(sums) - column(result, "rho")
+    assert np.abs(column(result, "ranking_score") - exact_score).max() <= allowed
+    assert exact_score[alpha < 0.99].min() >= -allowed and exact_score[alpha > 0.01].max() <= allowed
 
 
 def test_the_quantile_offset_is_not_thrown_by_binary_fractions(spark):
