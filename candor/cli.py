@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
@@ -42,9 +43,15 @@ def build_parser() -> argparse.ArgumentParser:
         _add_job_options(command, job)
         command.add_argument("--result", help="write the job's result here as Parquet, instead of showing its start")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
+        command.add_argument("--conf", type=setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
     return parser
 
 
+def setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     hints = typing.get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
@@ -63,8 +70,13 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, result_path, master = (options.pop(name) for name in ("job", "result", "master"))
-    result = job(build_session(master), **options)
+    job, result_path, master, conf = (options.pop(name) for name in ("job", "result", "master", "conf"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("candor").setLevel(logging.INFO)
+    try:
+        result = job(build_session(master, dict(conf)), **options)
+    except FileExistsError as refusal:
+        raise SystemExit(f"candor: {refusal}") from refusal
     if result_path:
         result.write.parquet(result_path)
     else:

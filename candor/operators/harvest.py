@@ -53,11 +53,14 @@ def announced_offsets(hotels: DataFrame) -> DataFrame:
     )
 
 
-def announced_pages(list_pages: DataFrame) -> DataFrame:
-    """The ``blocks`` of each hotel's current list pages at the offsets that its first page announces."""
-    current = pages.current_lists(list_pages).select(*pages.LIST_PAGE_KEY, "blocks")
-    is_announced = markup.is_announced(F.col("page_offset"), F.col("last_offset"))
-    return with_last_offset(current, pages.pagers(list_pages)).where(is_announced).drop("last_offset")
+def announced_pages(hotel_pages: DataFrame, pagers: DataFrame) -> DataFrame:
+    """Pair each page with every row of ``pagers`` whose ``last_offset`` announces it.
+
+    The join is an outer one so that Spark never broadcasts the pages, which are far larger than
+    their compressed files suggest.
+    """
+    is_announced = markup.is_announced(F.col("page_offset"), F.coalesce("last_offset", F.lit(-1)))
+    return lookup(hotel_pages, pagers, ["business_id"]).where(is_announced).drop("last_offset")
 
 
 def for_hotels(rows: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -65,9 +68,15 @@ def for_hotels(rows: DataFrame, hotels: DataFrame) -> DataFrame:
     return lookup(rows, hotels, ["business_id"], "inner")
 
 
-def announced_blocks(hotels: DataFrame, list_pages: DataFrame) -> DataFrame:
-    """Pair each row of ``hotels`` with the review blocks on its business's announced pages."""
-    return pages.block_rows(for_hotels(announced_pages(list_pages), hotels))
+def announced_blocks(list_pages: DataFrame, hotels: DataFrame | None = None) -> DataFrame:
+    """The review blocks on the current list pages that each hotel's first page announces.
+
+    With ``hotels``, such as requests, each of these rows is paired with the blocks of its business.
+    The small tables are joined first, so the pages take part in a single join.
+    """
+    pagers = pages.pagers(list_pages)
+    current = pages.current_lists(list_pages).select(*pages.LIST_PAGE_KEY, "blocks")
+    return pages.block_rows(announced_pages(current, pagers if hotels is None else for_hotels(pagers, hotels)))
 
 
 def with_full_text(blocks: DataFrame, current_details: DataFrame) -> DataFrame:
@@ -94,12 +103,12 @@ def completed(blocks: DataFrame, tables: Tables) -> DataFrame:
 
 def request_texts(requests: DataFrame, tables: Tables) -> DataFrame:
     """The place, ``id`` and full ``review`` of every review of the requests, without reading any profile."""
-    blocks = announced_blocks(requests, tables["list_pages"])
+    blocks = announced_blocks(tables["list_pages"], requests)
     texts = with_full_text(blocks, pages.current_details(tables["detail_pages"]))
     return texts.select("request_id", "page_offset", "block_no", "id", "review")
 
 
 def request_reviews(tables: Tables) -> DataFrame:
     """The fifteen review columns for every review of every valid request. Repeats stay."""
-    blocks = announced_blocks(valid_requests(tables["trust_requests"]), tables["list_pages"])
+    blocks = announced_blocks(tables["list_pages"], valid_requests(tables["trust_requests"]))
     return completed(blocks, tables).select("request_id", *pages.LIST_PAGE_KEY, "block_no", *REVIEW_COLUMNS)

@@ -39,7 +39,7 @@ def current(parsed: DataFrame, *page_key: str) -> DataFrame:
 
 def parse_lists(list_pages: DataFrame) -> DataFrame:
     """Each landed list fetch with the array of its review ``blocks``."""
-    return cleaned(list_pages).withColumn("blocks", markup.review_blocks(F.col("page"))).drop("page")
+    return cleaned(list_pages).withColumn("blocks", once(markup.review_blocks(F.col("page")))).drop("page")
 
 
 def block_rows(parsed_lists: DataFrame) -> DataFrame:

@@ -134,13 +134,14 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     requests = harvest.valid_requests(tables["trust_requests"])
-    hotels = requests.select("business_id").distinct()
-    landed = harvest.for_hotels(harvest.announced_pages(tables["list_pages"]), hotels)
+    pagers = pages.pagers(tables["list_pages"])
+    landed = pages.landed(tables.scan("list_pages")).select(*pages.LIST_PAGE_KEY).distinct()
+    page_counts = harvest.announced_pages(landed, pagers).groupBy("business_id").agg(F.count("*").alias("pages_landed"))
 
+    blocks = harvest.announced_blocks(tables["list_pages"], requests.select("business_id").distinct())
     lacks = {"cut": F.col("is_cut"), "without_text": F.col("review") == "", "without_profile": ~F.col("has_profile")}
-    page_counts = landed.groupBy("business_id").agg(F.count("*").alias("pages_landed"))
     review_counts = (
-        harvest.completed(pages.block_rows(landed), tables)
+        harvest.completed(blocks, tables)
         .groupBy("business_id")
         .agg(
             F.count("*").alias("reviews"),
@@ -148,7 +149,7 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             *(F.count_if(condition).alias(name) for name, condition in lacks.items()),
         )
     )
-    announced = harvest.with_last_offset(requests, pages.pagers(tables["list_pages"])).select(
+    announced = harvest.with_last_offset(requests, pagers).select(
         "request_id", "business_id", markup.page_count(F.col("last_offset")).alias("pages_announced")
     )
     return lookup(announced, page_counts.join(review_counts, "business_id", "left"), ["business_id"]).fillna(0)

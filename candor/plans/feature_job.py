@@ -90,13 +90,20 @@ def build_review_features(
 
 
 def discover_topic_words(
-    spark: SparkSession, data_dir: str, output: str | None = None, run: str = DEFAULT_RUN
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run: str = DEFAULT_RUN,
+    request: Request | None = None,
+    training: str | None = None,
 ) -> DataFrame:
     """The topic branch alone: landed pages and training files in, twenty words for each topic in ``<run>-lda``.
 
-    Topics depend on the texts only, so no profile page is read.
+    Topics depend on the texts only, so no profile page is read. The options are those of
+    ``build_review_features``. Returns each listed word with its ``probability`` in its topic.
     """
-    tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output)}/{run}-lda"
+    tables = Tables(spark, data_dir).for_request(request).with_training_files(training)
+    folder = f"{output_folder(spark, output)}/{run}-lda"
     folders.refuse_existing(spark, folder)
     requested = harvest.request_texts(harvest.valid_requests(tables["trust_requests"]), tables)
     vetted = training_files.accepted(training_files.parse(tables["training_lines"]))

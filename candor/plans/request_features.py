@@ -40,7 +40,7 @@ def run_request_feature_job(tables: Tables, output: str) -> DataFrame:
         return write_table(counts, f"{output}/training_doc_counts"), documents.count()
 
     def harvest_hotels() -> DataFrame:
-        blocks = harvest.announced_blocks(requests.select("business_id").distinct(), tables["list_pages"])
+        blocks = harvest.announced_blocks(tables["list_pages"], requests.select("business_id").distinct())
         return materialize(with_amounts(harvest.completed(blocks, tables), "business_id", *PLACE), spread=True)
 
     (training_counts, training_size), reviews = side_by_side(tables.spark, count_training, harvest_hotels)

@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # The jobs run best under these settings. Any other session gives the same results.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -30,14 +32,20 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies.
+
+    A local session gets one shuffle partition per core, unless their number is set.
+    """
     builder = SparkSession.builder.appName("candor").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get(SHUFFLE_PARTITIONS, None):
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose cost is computation, which adaptive execution cannot tell from its bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:

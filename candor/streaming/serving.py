@@ -81,7 +81,7 @@ class RequestService(StreamJob):
 
     def _harvest_all_hotels(self) -> DataFrame:
         """Every hotel's reviews, so that serving a batch takes one scan and no page is parsed or shuffled again."""
-        blocks = pages.block_rows(harvest.announced_pages(self.tables["list_pages"]))
+        blocks = harvest.announced_blocks(self.tables["list_pages"])
         return materialize(harvest.completed(blocks, self.tables), spread=True)
 
     def _serve(self, batch: DataFrame, number: int) -> None:

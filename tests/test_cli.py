@@ -11,12 +11,12 @@ from tests.support import assert_as_defined
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
 
 def options(command: str) -> dict:
     parsed = vars(cli.build_parser().parse_args(command.split()))
-    return {name: value for name, value in parsed.items() if name not in ("job", "result", "master", "data_dir")}
+    return {name: value for name, value in parsed.items() if value and name not in ("job", "data_dir")}
 
 
 def test_help_lists_every_job():
@@ -28,6 +28,7 @@ def test_options_are_typed_by_the_function_and_keep_its_defaults():
     assert options("rank_review_trust data --nu 0.2 --kernel rbf") == {"nu": 0.2, "kernel": RBF}
     assert options("build_review_features data --dense --request 7 1 3") == {"dense": True, "request": [7, 1, 3]}
     assert options("cross_validate_one_class data --kernels linear rbf") == {"kernels": [LINEAR, RBF]}
+    assert options("rate_reviews data --conf a=b=c --conf d=1") == {"conf": [("a", "b=c"), ("d", "1")]}
 
 
 @pytest.mark.parametrize("command", ["", "no_such_job data", "crawl_hotel_pages data", "fit_trust_model d --kernel x"])
@@ -41,3 +42,9 @@ def test_a_result_is_shown_or_written(spark, odd_dir, tmp_path, capsys):
     assert "is_flat" in capsys.readouterr().out
     cli.main(["inlier_rate", odd_dir, "--result", str(tmp_path / "rates")])
     assert_as_defined(spark.read.parquet(str(tmp_path / "rates")), "inlier_rate", odd_dir)
+
+
+def test_an_existing_output_ends_the_run_with_a_message(odd_dir, tmp_path):
+    (tmp_path / "reviews").mkdir()
+    with pytest.raises(SystemExit, match="refusing to overwrite"):
+        cli.main(["harvest_reviews", odd_dir, "--output", str(tmp_path)])

@@ -54,3 +54,9 @@ def test_scoring_with_a_stored_model_shuffles_nothing(spark, odd_dir):
     plan = executed_plan(Scorer(TrustModel.read(spark, odd_dir)).score(unvetted, "row_id"))
     assert "Exchange" not in plan and "uid" not in columns_read(plan, "review_archive")
     assert re.search(r"PushedFilters: \[.*EqualTo\(is_training", plan)
+
+
+def test_a_later_filter_does_not_make_a_page_be_parsed_again(spark, odd_dir):
+    parsed = pages.parse_lists(Tables(spark, odd_dir)["list_pages"])
+    plan = executed_plan(pages.block_rows(parsed).where("is_cut").select("block_no"))
+    assert plan.count("regexp_extract_all") == plan.count("lower(") == 1
