@@ -6,15 +6,18 @@ It lowers ``gradient . d + d'Kd / 2`` over changes ``d`` that sum to 0 and keep
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
 from candor.models.kernels import Kernel
 from candor.models.sparse import SparseRows
 
-# Rows whose kernel matrix is held at one time, and how often they are chosen anew at most.
+# Rows whose kernel matrix is held at one time. They are chosen anew until, at most, each pair of rows
+# could have met this many times.
 WORKING_SET = 1536
-MAX_WORKING_SETS = 200
+MAX_MEETINGS = 8
 STEPS_PER_ROW = 20
 PROBE_ROWS = 64
 NEWTON_EVERY = 50
@@ -65,8 +68,8 @@ def _descend(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The alphas and the gradient at the optimum, reached by solving one working set after another."""
     alpha, gradient = alpha.copy(), gradient.copy()
-    noise = FLOAT_NOISE * np.abs(gradient[alpha > 0]).max(initial=0)
-    for _ in range(MAX_WORKING_SETS):
+    noise = FLOAT_NOISE * np.abs(gradient[alpha > 0]).max(initial=1)
+    for _ in range(MAX_MEETINGS * math.ceil(len(rows) / WORKING_SET) ** 2):
         level = np.abs(gradient[alpha > 0])
         tolerance = max(precision * level.sum() / max(len(level), 1), noise)
         if _violation(alpha, gradient) <= tolerance:
@@ -91,7 +94,7 @@ def _pairwise_steps(matrix: np.ndarray, alpha: np.ndarray, gradient: np.ndarray,
     diagonal = matrix.diagonal().copy()
     for step in range(1, STEPS_PER_ROW * len(alpha) + NEWTON_EVERY):
         if step % NEWTON_EVERY == 0:
-            _newton_step(matrix, alpha, gradient)
+            _newton_steps(matrix, alpha, gradient)
         taker = np.where(alpha < 1, gradient, np.inf).argmin()
         slope = np.where(alpha > 0, gradient - gradient[taker], 0).clip(0)
         if not slope.max() > tolerance:
@@ -106,19 +109,26 @@ def _pairwise_steps(matrix: np.ndarray, alpha: np.ndarray, gradient: np.ndarray,
     return alpha
 
 
-def _newton_step(matrix: np.ndarray, alpha: np.ndarray, gradient: np.ndarray) -> None:
+def _newton_steps(matrix: np.ndarray, alpha: np.ndarray, gradient: np.ndarray) -> None:
     """Move all rows that are between their bounds at once, in place, if they are few.
 
-    Pairs alone zigzag for ever where features differ in scale by orders of magnitude.
+    Pairs alone zigzag for ever where features differ in scale by orders of magnitude. A step ends
+    where the first row reaches a bound, and the other rows then go on without it.
     """
     free = np.flatnonzero((alpha > 0) & (alpha < 1))
-    if not 2 < len(free) <= NEWTON_ROWS or not np.isfinite(matrix[free]).all():
+    if len(free) > NEWTON_ROWS or not np.isfinite(matrix[free]).all():
         return
-    centring = np.eye(len(free)) - 1 / len(free)
-    curvatures, axes = np.linalg.eigh(centring @ matrix[np.ix_(free, free)] @ centring)
-    upward = curvatures > FLOAT_NOISE * np.abs(matrix[free, free]).sum()
-    direction = -centring @ axes[:, upward] @ (gradient[free] @ centring @ axes[:, upward] / curvatures[upward])
-    room = np.where(direction > 0, 1 - alpha[free], alpha[free])
-    moved = np.clip(alpha[free] + direction / max(1.0, (np.abs(direction) / room).max()), 0, 1)
-    gradient += (moved - alpha[free]) @ matrix[free]
-    alpha[free] = moved
+    while len(free) > 2:
+        centring = np.eye(len(free)) - 1 / len(free)
+        curvatures, axes = np.linalg.eigh(centring @ matrix[np.ix_(free, free)] @ centring)
+        ridge = FLOAT_NOISE * (1 + np.abs(matrix[free, free]).sum())
+        direction = -centring @ (axes @ (gradient[free] @ centring @ axes / (np.abs(curvatures) + ridge)))
+        direction -= direction.mean()
+        overshoot = np.abs(direction) / np.where(direction > 0, 1 - alpha[free], alpha[free])
+        moved = np.clip(alpha[free] + direction / max(1.0, overshoot.max()), 0, 1)
+        first = overshoot.argmax()
+        if overshoot[first] >= 1:
+            moved[first] = direction[first] > 0
+        gradient += (moved - alpha[free]) @ matrix[free]
+        alpha[free] = moved
+        free = np.delete(free, first) if overshoot[first] >= 1 else []

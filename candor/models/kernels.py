@@ -18,6 +18,10 @@ COLUMNS_PER_STRIP = 4_096
 # exp() is as good as 0 here, and many times slower where its result underflows.
 LOWEST_EXPONENT = -300.0
 
+# Beyond this squared length, a distance below that share of it drowns in the rounding of the dot product.
+HUGE_NORM = 1e9
+DROWNED_SHARE = 1e-9
+
 
 @dataclass(frozen=True)
 class Kernel:
@@ -46,10 +50,9 @@ class Kernel:
                 values += self.coef0
                 np.tanh(values, out=values)
             elif self.name == "rbf":
-                values *= 2 * self.gamma
-                values -= self.gamma * strip.squared_norms()[:, None]
-                values -= self.gamma * support_norms
-                np.exp(np.fmin(np.fmax(values, LOWEST_EXPONENT, out=values), 0, out=values), out=values)
+                values = _distances(values, strip, support, support_norms)
+                values *= -self.gamma
+                np.exp(np.clip(values, LOWEST_EXPONENT, 0, out=values), out=values)
             yield values
 
     def matrix(self, rows: SparseRows) -> np.ndarray:
@@ -66,4 +69,16 @@ class Kernel:
         return sums
 
 
+def _distances(dots: np.ndarray, rows: SparseRows, support: SparseRows, support_norms: np.ndarray) -> np.ndarray:
+    """Turn dot products into squared distances, in place. Huge vectors that lie close together are subtracted."""
+    norms = rows.squared_norms()[:, None]
+    distances = np.multiply(dots, -2, out=dots)
+    distances += norms
+    distances += support_norms
+    if norms.max() > HUGE_NORM:
+        row, column = np.nonzero((norms > HUGE_NORM) & ~(distances > DROWNED_SHARE * norms))
+        distances[row, column] = rows.take(row).squared_distances(support.take(column))
+    return distances
+
+
 SIGMOID, LINEAR, RBF = (Kernel(name) for name in KERNEL_NAMES)

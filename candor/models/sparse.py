@@ -65,6 +65,14 @@ class SparseRows:
     def squared_norms(self) -> np.ndarray:
         return np.bincount(self.owners(), self.weights**2, minlength=len(self))
 
+    def squared_distances(self, others: SparseRows) -> np.ndarray:
+        """Between each row and the row of ``others`` at the same position."""
+        slots, column = np.unique(np.concatenate([self.slots, others.slots]), return_inverse=True)
+        owners = np.concatenate([self.owners(), others.owners()])
+        _, first, cell = np.unique(owners * len(slots) + column, return_index=True, return_inverse=True)
+        differences = np.bincount(cell, np.concatenate([self.weights, -others.weights]))
+        return np.bincount(owners[first], differences**2, minlength=len(self))
+
     def weighted_sum(self, factors: np.ndarray) -> SparseRows:
         """One row: the sum of all rows, each times its factor."""
         slots, column = np.unique(self.slots, return_inverse=True)

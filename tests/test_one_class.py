@@ -12,6 +12,7 @@ from candor.models.estimation import expansion_within, head_length
 from candor.models.expansion import Expansion
 from candor.models.kernels import KERNEL_NAMES, SIGMOID, Kernel
 from candor.models.one_class import OneClassSVM, as_points, boundary_offsets, quantile_offsets, with_scores
+from candor.models.sparse import SparseRows
 from tests.brute_force import column, grouped, kernel, optimal_alphas, quantile_offset
 from tests.support import file_stamps, rows_of
 
@@ -83,6 +84,12 @@ def test_features_around_the_origin_give_a_zero_weight_vector(spark):
     assert np.linalg.norm(alpha @ vectors) < 1e-6
 
 
+def test_radial_values_of_huge_vectors_keep_their_precision(spark):
+    vectors = np.array([[1.23456789e12, 0.1], [1.23456789e12, 2.3], [1e21, 0.0], [0.0, 1.0], [0.0, 0.0]])
+    rows = SparseRows.from_arrow(as_frame(spark, vectors).toArrow())
+    assert Kernel("rbf").matrix(rows) == pytest.approx(kernel("rbf", vectors, vectors))
+
+
 @pytest.mark.parametrize("name", KERNEL_NAMES)
 def test_sums_are_exact_in_many_tiles_and_by_broadcast(spark, monkeypatch, name):
     monkeypatch.setattr(expansion, "POINTS_PER_TILE", 40)
