@@ -20,10 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candor.models.expansion import SUPPORT, VECTOR, Expansion, exact_sums
+from candor.models.expansion import SUPPORT, Expansion, exact_sums
 from candor.models.kernels import Kernel
 from candor.models.sparse import SparseRows
 from candor.operators.joins import among, lookup
+from candor.schemas import VECTOR
 from candor.storage.scratch import materialize
 
 # The error allowed in a kernel sum, as a share of the sum of the alphas.

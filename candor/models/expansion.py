@@ -20,6 +20,7 @@ from candor.models.kernels import Kernel
 from candor.models.pieces import by_piece
 from candor.models.sparse import SparseRows
 from candor.operators.joins import lookup
+from candor.schemas import VECTOR
 from candor.session import task_count
 from candor.storage.scratch import materialize
 
@@ -27,7 +28,6 @@ from candor.storage.scratch import materialize
 Evaluate = Callable[[pa.Table, pa.Table], pa.Table]
 AddUp = Callable[[SparseRows, pa.Table], np.ndarray]
 
-VECTOR = ["slots", "weights"]
 SUPPORT = ["model", "point", "alpha", *VECTOR]
 
 # Support is broadcast up to these sizes.

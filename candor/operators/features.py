@@ -15,7 +15,7 @@ from candor.functions import text
 from candor.functions.numbers import finite_or_zero
 from candor.operators import terms
 from candor.operators.joins import lookup
-from candor.schemas import NUMERIC_FEATURES
+from candor.schemas import NUMERIC_FEATURES, VECTOR
 from candor.storage.scratch import materialize
 
 # The numerics are features like the terms, under names that no term can have.
@@ -156,4 +156,4 @@ def _sparse_vectors(features: pa.Table, words: pa.Array, numerics: pa.Array) ->
     starts = pa.array(np.searchsorted(owner, np.arange(len(words) + 1)), pa.int32())
     columns = (pa.array(slots[slot], pa.int64()), pa.array(weights[weights != 0], pa.float64()))
     lists = [pa.ListArray.from_arrays(starts, column) for column in columns]
-    return pa.StructArray.from_arrays(lists, ["slots", "weights"])
+    return pa.StructArray.from_arrays(lists, VECTOR)

@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.models.expansion import VECTOR
 from candor.models.topics import TopicModel, topic_vectors, write_words
 from candor.operators import harvest, terms
 from candor.operators.corpus import DOCUMENT_KEY, request_corpus
 from candor.operators.features import FeatureSpace
+from candor.schemas import VECTOR
 from candor.session import side_by_side
 from candor.sources import feature_files, training_files
 from candor.sources.tables import Request, Tables

@@ -38,6 +38,9 @@ REVIEW_COLUMNS = list(REVIEW_TYPES)
 # The numeric features, in the order in which they follow the terms in a feature vector.
 NUMERIC_FEATURES = ["rating", "member_year", "excellent", "very_good", "average", "poor", "terrible"]
 
+# A sparse feature vector: its non-zero slots in ascending order, and their values.
+VECTOR = ["slots", "weights"]
+
 
 def ddl(types: Mapping[str, str]) -> str:
     """The schema string for a mapping from column name to type."""
