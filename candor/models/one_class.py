@@ -178,12 +178,16 @@ def _lowest_unfilled(at_bound: float = AT_BOUND) -> Column:
     return F.min(F.when(F.col("alpha") < 1 - at_bound, F.col("kernel_sum")))
 
 
-def as_points(vectors: DataFrame, point: str, model: str | None = None, nu: float = NU) -> DataFrame:
-    """Add the columns that ``fit`` needs. Without a ``model`` column, all rows train one model."""
+def checked_nu(nu: float) -> float:
     if not 0 < nu <= 1:
         raise ValueError(f"nu must be above 0 and at most 1, not {nu}")
+    return float(nu)
+
+
+def as_points(vectors: DataFrame, point: str, model: str | None = None, nu: float = NU) -> DataFrame:
+    """Add the columns that ``fit`` needs. Without a ``model`` column, all rows train one model."""
     grouped = vectors.withColumn("model", F.col(model)) if model else as_one_model(vectors)
-    return grouped.withColumns({"point": F.col(point), "nu": F.lit(float(nu))})
+    return grouped.withColumns({"point": F.col(point), "nu": F.lit(checked_nu(nu))})
 
 
 def boundary_offsets(solution: DataFrame) -> DataFrame:

@@ -67,8 +67,8 @@ class TopFake(StreamJob):
     def _rebuild_lists(self, batch: DataFrame, number: int) -> None:
         scored, touched = batch.select(*REVIEW), batch.select("business_id").distinct()
         old = self.lists.read(touched).select("business_id", F.explode("entries.id").alias("id"))
-        shaken = among(old, scored).select("business_id")
-        candidates = self.standing.read(scored.union(old)).union(self.standing.read(shaken)).dropDuplicates(REVIEW)
+        rescored = among(old, scored).select("business_id")
+        candidates = self.standing.read(scored.union(old)).union(self.standing.read(rescored)).dropDuplicates(REVIEW)
         listed = scores.most_fake(candidates, ["business_id"])
         entries = listed.select("business_id", F.struct("rank_no", "id", "ranking_score").alias("entry"))
         by_hotel = entries.unionByName(touched, allowMissingColumns=True).groupBy("business_id")

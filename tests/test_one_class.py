@@ -13,6 +13,7 @@ from candor.models.expansion import Expansion
 from candor.models.kernels import KERNEL_NAMES, SIGMOID, Kernel
 from candor.models.one_class import OneClassSVM, as_points, boundary_offsets, quantile_offsets, with_scores
 from candor.models.sparse import SparseRows
+from candor.models.trust_model import TrustModel
 from tests.brute_force import column, grouped, kernel, optimal_alphas, quantile_offset
 from tests.support import file_stamps, rows_of
 
@@ -143,6 +144,16 @@ def test_a_fit_on_estimated_sums_is_optimal_within_the_error(spark):
     assert exact_score[alpha < 0.99].min() >= -allowed and exact_score[alpha > 0.01].max() <= allowed
 
 
+def test_a_stored_model_keeps_the_kernel_and_error_of_its_fit(spark, odd_dir, tmp_path):
+    given, svm = TrustModel.read(spark, odd_dir), OneClassSVM(Kernel("sigmoid", 0.2, -1), error=0.03)
+    solution = svm.fit(as_points(as_frame(spark, review_like(50)), "point"))
+    fitted = TrustModel.from_solution(given.vocabulary, solution, svm)
+    fitted.write(str(tmp_path))
+    stored = TrustModel.read(spark, str(tmp_path))
+    assert (stored.kernel, stored.error, stored.offset) == (svm.kernel, 0.03, fitted.offset)
+    assert (given.kernel, given.error, given.offset) == (SIGMOID, 0, 5)
+
+
 def test_the_quantile_offset_is_not_thrown_by_binary_fractions(spark):
     solution = as_points(spark.range(30), "id").withColumn("kernel_sum", F.col("id") + 1.0)
     assert quantile_offsets(solution).first().rho == 3.0
