@@ -16,6 +16,12 @@ def _resolve(spark: SparkSession, path: str):
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same on every machine."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.makeQualified(resolved).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, resolved = _resolve(spark, path)
     return file_system.exists(resolved)
@@ -31,6 +37,19 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(resolved).getLength()
 
 
+def fingerprint(spark: SparkSession, path: str) -> str | None:
+    """A short text that changes when a data file at or below ``path`` is added, removed or rewritten.
+
+    ``path`` may hold wildcards. If nothing matches it, there is no fingerprint.
+    """
+    file_system, resolved = _resolve(spark, path)
+    if not file_system.globStatus(resolved):
+        return None
+    listed = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    count, digest = listed.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+    return f"{count} files, {digest}"
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without the hidden ones; none if the folder is missing."""
     file_system, resolved = _resolve(spark, path)
