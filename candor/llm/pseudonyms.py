@@ -133,8 +133,6 @@ def _social_security(value: str, cipher: Feistel) -> str | None:
 def _phone(value: str, cipher: Feistel) -> str | None:
     """The start of the country code stays: one digit for the zones 1 and 7, else two."""
     digits = _symbols(value)
-    if not 8 <= len(digits) <= 15:
-        return None
     kept = 0 if value[0] != "+" else 1 if digits[0] in "17" else 2
     # A number that starts like an area code, with 2 to 9, gets one that does so too.
     national = _permuted(digits[kept:], cipher, "phone", lambda other: (other[0] < "2") == (digits[kept] < "2"))
@@ -191,7 +189,7 @@ FORMATS = (
     Format("email", r"(?<![A-Za-z0-9])[A-Za-z0-9][\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,16}[A-Za-z]{2,24}", _email),
     Format("iban", r"\b[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)\b", _iban),
     Format("phone", r"\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}\b", _phone),
-    Format("phone", r"\+[2-9]\d{0,2}(?:[ .-]?\(?\d{1,4}\)?){1,3}[ .-]?\d{2,4}\b", _phone),
+    Format("phone", r"\+[2-9](?:[ .()-]{0,2}\d){7,14}\b", _phone),
     Format("phone", r"\([2-9]\d\d\) ?\d{3}[ .-]\d{4}\b|" + _alone(r"[2-9]\d\d([.-])\d{3}\1\d{4}"), _phone),
     Format("card", _alone(r"\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"), _card),
     Format("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _social_security),
