@@ -123,8 +123,8 @@ def _template_index(files: DataFrame, templates: Sequence[tuple[str, str]], lice
 
 
 def _idf(licenses: int) -> Column:
-    """A term weighs the more, the fewer licences use it. One that none uses counts as one that only one does."""
-    return F.log1p(licenses / F.coalesce("users", F.lit(1)))
+    """A term weighs the more, the fewer licences use it. One that none uses tells as little as one that all do."""
+    return F.log1p(licenses / F.coalesce("users", F.lit(licenses)))
 
 
 def _statements(scanned: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
