@@ -35,7 +35,7 @@ class Banding(NamedTuple):
     def for_threshold(cls, threshold: float) -> Banding:
         """The longest bands, and so the fewest false candidates, that keep ``MISS_RATE`` within ``MAX_BINS``."""
         for width in range(32, 0, -1):
-            bands = math.ceil(math.log(MISS_RATE) / math.log(max(1 - threshold**width, MISS_RATE)))
+            bands = math.ceil(math.log(MISS_RATE) / math.log1p(-min(threshold**width, 1 - MISS_RATE / 2)))
             if bands * width <= MAX_BINS:
                 break
         return cls(bands, width)
