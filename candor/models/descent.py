@@ -2,6 +2,8 @@
 
 It lowers ``gradient . d + d'Kd / 2`` over changes ``d`` that sum to 0 and keep every alpha in
 [0, 1], by the pairwise steps of Fan, Chen and Lin (2005) and an occasional Newton step.
+
+A task only spends a bounded effort. Whether a model is finished is decided afterwards, on Spark.
 """
 
 from __future__ import annotations
@@ -23,20 +25,16 @@ PROBE_ROWS = 64
 NEWTON_EVERY = 50
 NEWTON_ROWS = 128
 
-# Descent ends when the violation is below a share of the support vectors' mean gradient. A block that is
-# only part of a model needs less, since the other blocks move as well and later sweeps refine the whole.
-SOLUTION_PRECISION = 1e-5
-PART_PRECISION = {"sigmoid": 1e-4, "linear": 1e-4, "rbf": 1e-2}
+# Descent ends when the violation is below this share of the support vectors' mean gradient.
+PRECISION = {"sigmoid": 1e-5, "linear": 1e-5, "poly": 1e-5, "rbf": 5e-5}
 FLOAT_NOISE = 1e-14
 
 
 def solve(kernel: Kernel, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The alphas and kernel sums of the block as a model of its own."""
     rows = SparseRows.from_arrow(block)
-    is_part = "_blocks" in block.column_names and block["_blocks"][0].as_py() > 1
-    precision = PART_PRECISION[kernel.name] if is_part else SOLUTION_PRECISION
     alpha = _starting_alpha(rows, kernel, round(np.asarray(block["nu"]).sum(), 9))
-    alpha, _ = _descend(rows, kernel, alpha, kernel.sums(rows, rows, alpha), precision)
+    alpha, _ = _descend(rows, kernel, alpha, kernel.sums(rows, rows, alpha))
     return alpha, kernel.sums(rows, rows, alpha)
 
 
@@ -45,7 +43,7 @@ def propose(kernel: Kernel, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     stiffness = np.minimum(np.asarray(block["_stiffness"]), np.asarray(block["_blocks"]))
     alpha, gradient = np.asarray(block["alpha"]), np.asarray(block["kernel_sum"]) / stiffness
     rows = SparseRows.from_arrow(block)
-    new_alpha, new_gradient = _descend(rows, kernel, alpha, gradient, PART_PRECISION[kernel.name])
+    new_alpha, new_gradient = _descend(rows, kernel, alpha, gradient)
     return new_alpha - alpha, new_gradient - gradient
 
 
@@ -64,14 +62,14 @@ def _violation(alpha: np.ndarray, gradient: np.ndarray) -> float:
 
 
 def _descend(
-    rows: SparseRows, kernel: Kernel, alpha: np.ndarray, gradient: np.ndarray, precision: float
+    rows: SparseRows, kernel: Kernel, alpha: np.ndarray, gradient: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The alphas and the gradient at the optimum, reached by solving one working set after another."""
     alpha, gradient = alpha.copy(), gradient.copy()
     noise = FLOAT_NOISE * np.abs(gradient[alpha > 0]).max(initial=1)
     for _ in range(MAX_MEETINGS * math.ceil(len(rows) / WORKING_SET) ** 2):
         level = np.abs(gradient[alpha > 0])
-        tolerance = max(precision * level.sum() / max(len(level), 1), noise)
+        tolerance = max(PRECISION[kernel.name] * level.sum() / max(len(level), 1), noise)
         if _violation(alpha, gradient) <= tolerance:
             break
         active = _working_set(alpha, gradient)

@@ -1,4 +1,4 @@
-"""Kernel sums of very large sigmoid models, to a stated error, at a cost that does not grow with the model.
+"""Sampled sigmoid kernel sums for the quick baseline. No fit and no stored model uses them.
 
 Exact sums cost the rows times the support vectors, and both grow with the data. But sigmoid values
 lie in [-1, 1], so a sum is pinned down long before its last term. The support is visited in a
@@ -44,7 +44,7 @@ LONGEST_HEAD = 500_000
 def expansion_within(support: DataFrame, kernel: Kernel, error: float) -> Expansion | Estimation:
     """The cheapest way to kernel sums that are off by at most ``error`` times the sum of the alphas' sizes.
 
-    Linear sums are cheap already, and radial ones hinge on a few near neighbours each; both are always exact.
+    Sums of any kernel but the sigmoid are always exact.
     """
     can_estimate = kernel.name == "sigmoid" and error > 0 and head_length(error) <= LONGEST_HEAD
     if can_estimate and support.count() > _exact_length(error):

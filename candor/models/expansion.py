@@ -65,9 +65,16 @@ class Expansion:
 
     @classmethod
     def exact(cls, support: DataFrame, kernel: Kernel, broadcast_entries: int = BROADCAST_ENTRIES) -> Expansion:
-        """Exact sums. The support of a linear model is added up to one vector first, which changes no sum."""
-        support = materialize(_as_one_vector(support)) if kernel.name == "linear" else support.select(*SUPPORT)
-        return cls(support, partial(exact_sums, kernel), SUPPORT_PER_TILE, broadcast_entries)
+        """Exact sums over all of the support. Equal vectors, and all of a linear model, are added up first."""
+        support = materialize(_as_one_vector(support)) if kernel.name == "linear" else _merged(support)
+        return cls.vector_by_vector(support, kernel, broadcast_entries)
+
+    @classmethod
+    def vector_by_vector(
+        cls, support: DataFrame, kernel: Kernel, broadcast_entries: int = BROADCAST_ENTRIES
+    ) -> Expansion:
+        """Exact sums, for callers of ``meet`` that need every support vector under its own number."""
+        return cls(support.select(*SUPPORT), partial(exact_sums, kernel), SUPPORT_PER_TILE, broadcast_entries)
 
     def sums(self, points: DataFrame) -> DataFrame:
         """Replace each point's vector by its ``kernel_sum``. The other columns must identify it."""
@@ -141,6 +148,11 @@ def linear_weights(support: DataFrame) -> DataFrame:
     return entries.groupBy("model", "slot").agg(F.sum(F.col("alpha") * F.col("value")).alias("weight"))
 
 
+def _merged(support: DataFrame) -> DataFrame:
+    """Reviews without text or history are alike, and outliers, so they repeat often among the support vectors."""
+    return support.groupBy("model", *VECTOR).agg(F.min("point").alias("point"), F.sum("alpha").alias("alpha"))
+
+
 def _as_one_vector(support: DataFrame) -> DataFrame:
     """Each model's ``linear_weights`` as its only support vector. The vocabulary bounds its length."""
     entries = F.sort_array(F.collect_list(F.struct("slot", "weight")))

@@ -9,7 +9,8 @@ import numpy as np
 
 from candor.models.sparse import DotIndex, SparseRows
 
-KERNEL_NAMES = ("sigmoid", "linear", "rbf")
+KERNEL_NAMES = ("sigmoid", "linear", "rbf", "poly")
+DEGREE = 3
 
 # Strips of the kernel matrix are kept small, and not so wide that they become too flat for a fast matrix product.
 CELLS_PER_STRIP = 1 << 20
@@ -25,7 +26,10 @@ DROWNED_SHARE = 1e-9
 
 @dataclass(frozen=True)
 class Kernel:
-    """``sigmoid``: tanh(gamma x.y + coef0). ``linear``: x.y. ``rbf``: exp(-gamma |x - y|^2)."""
+    """A similarity of two vectors x and y. With u = gamma x.y + coef0, it is one of these:
+
+    ``sigmoid``: tanh(u). ``poly``: u^3. ``linear``: x.y. ``rbf``: exp(-gamma |x - y|^2).
+    """
 
     name: str = "sigmoid"
     gamma: float = 0.1
@@ -49,6 +53,8 @@ class Kernel:
                 values *= self.gamma
                 values += self.coef0
                 np.tanh(values, out=values)
+            elif self.name == "poly":
+                values = (self.gamma * values + self.coef0) ** DEGREE
             elif self.name == "rbf":
                 values = _distances(values, strip, support, support_norms)
                 values *= -self.gamma
@@ -81,4 +87,4 @@ def _distances(dots: np.ndarray, rows: SparseRows, support: SparseRows, support_
     return distances
 
 
-SIGMOID, LINEAR, RBF = (Kernel(name) for name in KERNEL_NAMES)
+SIGMOID, LINEAR, RBF, POLY = (Kernel(name) for name in KERNEL_NAMES)

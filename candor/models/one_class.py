@@ -3,12 +3,12 @@
 Each model minimises ``a'Ka / 2`` with every alpha in [0, 1] and the alphas summing to nu times
 its number of rows (Schoelkopf et al. 2001).
 
-1. A model's rows are dealt into blocks of bounded size, and each block is solved by itself. That
-   settles every model that fits one block.
-2. Spark computes the true kernel sums of the other models. Most rows now lie on the side of the
-   boundary that their alpha says. The few that don't are *contested*.
-3. A sweep deals only the contested rows into blocks. Each block proposes a change against the true
-   sums, and Spark brings the sums of all rows up to date. One or two sweeps are usual.
+1. A model's rows are dealt into blocks of bounded size, and each block is solved by itself.
+2. Spark computes the exact kernel sums, and holds every model, large or small, against one stopping
+   rule. Most rows now lie on the side of the boundary that their alpha says. The few that don't
+   are *contested*.
+3. A sweep deals the contested rows of the unsettled models into blocks. Each block proposes a change
+   against the true sums, and Spark brings the sums of all rows up to date. One or two sweeps are usual.
 
 As all blocks of a sweep move at once, each treats its own curvature as ``stiffness`` times greater
 (Ma et al. 2015). The stiffness follows the curvature seen in the last sweep (Duenner et al. 2018),
@@ -17,7 +17,7 @@ and a line search keeps every sweep downhill.
 
 from __future__ import annotations
 
-import logging
+import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -29,17 +29,14 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from candor.functions.scores import decision_value
 from candor.models.descent import propose, solve
-from candor.models.estimation import SIGMOID_ERROR, Estimation, expansion_within
 from candor.models.expansion import Expansion, as_one_model
-from candor.models.kernels import SIGMOID, Kernel
+from candor.models.kernels import DEGREE, SIGMOID, Kernel
 from candor.models.pieces import PLACEMENT, by_piece
 from candor.operators.joins import lookup
-from candor.operators.ordering import rank_within
+from candor.operators.ordering import rank_within, top_k
 from candor.storage.scratch import materialize, over_all_cores, scratch_folder
 from candor.storage.stages import Stages
 
-log = logging.getLogger(__name__)
-
 # The share of training rows that may fall outside the boundary.
 NU = 0.1
 
@@ -49,20 +46,31 @@ MAX_SWEEPS = 60
 # An alpha this close to 0 or 1 counts as at its bound.
 AT_BOUND = 0.005
 
-# When sweeps end. Sigmoid: the optimality violation as a share of the alphas' sum. Radial: the same as a share
-# of the offset. Linear: the proven distance from the optimal weight vector, as a share of its length.
+# When a model is settled. Sigmoid: the optimality violation as a share of the alphas' sum. Radial: the same as a
+# share of the offset. Linear and polynomial: the proven distance from the optimal weight vector, as a share of
+# its length.
 SIGMOID_VIOLATION = 0.005
 RBF_VIOLATION = 0.05
 LINEAR_DISTANCE = 0.019
 NEGLIGIBLE_GAP = 1e-12
+# Where long vectors cancel out, doubles cannot resolve a gap below this share of their squared total length.
+ROUNDING = 1e-14
+
+
+class NotSettled(RuntimeError):
+    """A fit ran out of sweeps. Given the same folder and more ``max_sweeps``, it goes on where it was."""
 
 
 @dataclass(frozen=True)
 class OneClassSVM:
-    """``error`` bounds how far the kernel sums of a very large sigmoid model may be off; with 0 they are exact."""
+    """Every support vector counts in every kernel sum, so but for the linear kernel a fit costs rows times support.
+
+    ``max_training_rows`` bounds that cost: each model then learns from at most so many of its rows, picked
+    by a hash of their ``point``, and the others are left out of the result. By default all rows count.
+    """
 
     kernel: Kernel = SIGMOID
-    error: float = SIGMOID_ERROR
+    max_training_rows: int | None = None
     block_rows: int = BLOCK_ROWS
     max_sweeps: int = MAX_SWEEPS
 
@@ -71,36 +79,42 @@ class OneClassSVM:
 
         ``points`` needs ``model``, a ``point`` number that is unique within it, ``slots``, ``weights``
         and ``nu``, the row's contribution to the sum of the alphas. Every sweep is stored in ``work``,
-        and a fit that is given the same folder again goes on after the last one.
+        and a fit that is given the same folder again goes on after the last one. No unsettled model is
+        ever returned: after ``max_sweeps`` the fit raises ``NotSettled``.
         """
         stages = Stages(points.sparkSession, work or scratch_folder(points.sparkSession))
         solved = ["alpha", "kernel_sum"]
-        apart = stages.table("blocks", lambda: self._by_block(points, 0, solve, solved))
-        if apart.where("_blocks > 1").isEmpty():
-            return apart.select(*points.columns, *solved)
-        split = over_all_cores(apart.where("_blocks > 1"), stages.path("blocks"))
-        parts = [apart.where("_blocks = 1"), *self._settle(stages, split)]
-        return materialize(reduce(DataFrame.union, (part.select(*points.columns, *solved) for part in parts)))
-
-    def expansion(self, solution: DataFrame) -> Expansion | Estimation:
+        state = stages.table("blocks", lambda: self._by_block(self._training_rows(points), 0, solve, solved))
+        if not state.where("_blocks > 1").isEmpty():
+            split = over_all_cores(state.where("_blocks > 1"), stages.path("blocks")).drop("kernel_sum")
+            summed = stages.table("sweep-0", lambda: self.expansion(split).with_sums(split, "kernel_sum"))
+            state = state.where("_blocks = 1").unionByName(summed)
+        parts = [part.select(*points.columns, *solved) for part in self._settle(stages, state)]
+        return materialize(reduce(DataFrame.union, parts)) if len(parts) > 1 else parts[0]
+
+    def expansion(self, solution: DataFrame) -> Expansion:
         """The fitted models, ready to take the kernel sums of other points."""
-        return expansion_within(solution.where(F.col("alpha") != 0), self.kernel, self.error)
+        return Expansion.exact(solution.where(F.col("alpha") != 0), self.kernel)
 
-    def _settle(self, stages: Stages, split: DataFrame) -> list[DataFrame]:
-        """The final rows of the models that were split. A model leaves the work as soon as it is settled."""
-        state = stages.table("sweep-0", lambda: self.expansion(split).with_sums(split.drop("kernel_sum"), "kernel_sum"))
+    def _training_rows(self, points: DataFrame) -> DataFrame:
+        if self.max_training_rows is None:
+            return points
+        return top_k(points, ["model"], [F.xxhash64("point"), "point"], self.max_training_rows).drop("rank_no")
+
+    def _settle(self, stages: Stages, state: DataFrame) -> list[DataFrame]:
+        """The final rows of all models. A model leaves the work as soon as it is settled."""
         state = state.withColumn("_stiffness", F.sqrt("_blocks") if self.kernel.name == "rbf" else F.col("_blocks"))
         state, settled = state.drop("_blocks"), []
-        for sweep in range(1, self.max_sweeps + 1):
+        for sweep in itertools.count(1):
             unsettled = stages.table(f"unsettled-{sweep}", partial(self._unsettled, state))
             if unsettled.isEmpty():
-                break
+                return [*settled, state]
+            if sweep > self.max_sweeps:
+                examples = [row.model for row in unsettled.take(5)]
+                raise NotSettled(f"models such as {examples} need more than {self.max_sweeps} sweeps: {stages.folder}")
             settled.append(lookup(state, unsettled, ["model"], "left_anti"))
             proposed = stages.table(f"sweep-{sweep}", partial(self._propose, state, unsettled, sweep))
             state = _advance(proposed, stages.table(f"steps-{sweep}", partial(_line_search, proposed)))
-        else:
-            log.warning("some one-class models may not have settled within %d sweeps", self.max_sweeps)
-        return [*settled, state]
 
     def _unsettled(self, state: DataFrame) -> DataFrame:
         """The models not yet close enough to their optimum, with the ``_low`` and ``_high`` end of the contest."""
@@ -118,10 +132,18 @@ class OneClassSVM:
             state = lookup(state, state.groupBy("model").agg(level.alias("rho")), ["model"])
             score = kernel_sum - F.col("rho")
             gap = F.sum(F.greatest(alpha * score, (alpha - 1) * score))
-            is_open = gap > LINEAR_DISTANCE**2 * objective + NEGLIGIBLE_GAP
+            total_length = F.sum(F.when(alpha > 0, alpha * self._length()))
+            is_open = gap > LINEAR_DISTANCE**2 * objective + NEGLIGIBLE_GAP + ROUNDING * total_length**2
         ends = _lowest_unfilled(0).alias("_low"), _highest_support(0).alias("_high")
         return state.groupBy("model").agg(is_open.alias("is_open"), *ends).where("is_open").drop("is_open")
 
+    def _length(self) -> Column:
+        """The root of the linear or polynomial kernel of a row with itself."""
+        squared = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)
+        if self.kernel.name == "poly":
+            squared = F.abs(self.kernel.gamma * squared + self.kernel.coef0) ** DEGREE
+        return F.sqrt(squared)
+
     def _propose(self, state: DataFrame, unsettled: DataFrame, sweep: int) -> DataFrame:
         """The unsettled models' rows with the ``_change`` of their alphas and its ``_effect`` on their kernel sums."""
         alpha, kernel_sum, moved = F.col("alpha"), F.col("kernel_sum"), ["_change", "_own_effect"]

@@ -44,6 +44,8 @@ def feature_requests(data_dir: str) -> dict[int, tuple[list[dict], list[dict]]]:
 def kernel(name: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     if name == "rbf":
         return np.array([np.exp(-0.1 * ((right - row) ** 2).sum(axis=1)) for row in left])
+    if name == "poly":
+        return (0.1 * left @ right.T) ** 3
     return np.tanh(0.1 * left @ right.T) if name == "sigmoid" else left @ right.T
 
 

@@ -8,13 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candor.models import descent, expansion
-from candor.models.estimation import expansion_within, head_length
+from candor.models.estimation import expansion_within
 from candor.models.expansion import Expansion
-from candor.models.kernels import KERNEL_NAMES, SIGMOID, Kernel
-from candor.models.one_class import OneClassSVM, as_points, boundary_offsets, quantile_offsets, with_scores
+from candor.models.kernels import KERNEL_NAMES, LINEAR, SIGMOID, Kernel
+from candor.models.one_class import (
+    BLOCK_ROWS,
+    NotSettled,
+    OneClassSVM,
+    as_points,
+    boundary_offsets,
+    quantile_offsets,
+    with_scores,
+)
 from candor.models.sparse import SparseRows
-from candor.models.trust_model import TrustModel
-from tests.brute_force import column, grouped, kernel, optimal_alphas, quantile_offset
+from candor.models.trust_model import Scorer, TrustModel
+from tests.brute_force import band, column, grouped, kernel, optimal_alphas, quantile_offset
 from tests.support import file_stamps, rows_of
 
 
@@ -35,6 +43,16 @@ def as_frame(spark, *models: np.ndarray) -> DataFrame:
     return spark.createDataFrame(rows, "model bigint, point bigint, slots array<bigint>, weights array<double>")
 
 
+def assert_settled(result: list[dict], vectors: np.ndarray) -> None:
+    """The scores are those of a dense calculation, and the alphas are optimal to a quarter percent of their sum."""
+    alpha, slack = column(result, "alpha"), 0.00025 * len(vectors)
+    assert alpha.sum() == pytest.approx(0.1 * len(vectors))
+    sums = [kernel("sigmoid", part, vectors[alpha > 0]) @ alpha[alpha > 0] for part in np.array_split(vectors, 16)]
+    score = np.concatenate(sums) - column(result, "rho")
+    assert column(result, "ranking_score") == pytest.approx(score, abs=1e-6)
+    assert score[alpha < 0.99].min() >= -slack and score[alpha > 0.01].max() <= slack
+
+
 @pytest.mark.parametrize("name", KERNEL_NAMES)
 def test_a_model_split_over_blocks_reaches_the_optimum_beside_small_ones(spark, name):
     models = [review_like(1500), review_like(40, 1), review_like(1, 2), np.zeros((5, 3))]
@@ -52,15 +70,19 @@ def test_a_model_split_over_blocks_reaches_the_optimum_beside_small_ones(spark,
         elif name == "linear":
             best = optimal_alphas(gram) @ vectors
             assert np.linalg.norm(alpha @ vectors - best) <= 0.02 * np.linalg.norm(best)
+        elif name == "poly":
+            best = optimal_alphas(gram)
+            assert (alpha - best) @ gram @ (alpha - best) <= 0.02**2 * (best @ gram @ best)
         else:
             best, found = gram @ optimal_alphas(gram), gram @ alpha
             errors = (found - quantile_offset(found)) - (best - quantile_offset(best))
             assert np.sqrt(np.mean(errors**2)) <= 0.1 * quantile_offset(best)
 
 
-def test_a_stopped_fit_goes_on_after_its_last_sweep(spark, tmp_path):
+def test_a_fit_that_runs_out_of_sweeps_raises_and_goes_on_after_its_last_one(spark, tmp_path):
     points = as_points(as_frame(spark, review_like(1200)), "point", "model")
-    OneClassSVM(block_rows=400, max_sweeps=1).fit(points, str(tmp_path))
+    with pytest.raises(NotSettled):
+        OneClassSVM(block_rows=400, max_sweeps=0).fit(points, str(tmp_path))
     before = file_stamps(tmp_path)
 
     solution = OneClassSVM(block_rows=400).fit(points, str(tmp_path))
@@ -96,13 +118,14 @@ def test_sums_are_exact_in_many_tiles_and_by_broadcast(spark, monkeypatch, name)
     monkeypatch.setattr(expansion, "POINTS_PER_TILE", 40)
     monkeypatch.setattr(expansion, "SUPPORT_PER_TILE", 2)
     vectors = np.vstack([review_like(150), np.zeros(152)])
+    vectors[[5, 9]] = vectors[1]
     points = as_frame(spark, vectors)
     support = points.where("point < 12").withColumn("alpha", (F.col("point") - 3) / 10)
     exact = kernel(name, vectors, vectors[:12]) @ ((np.arange(12) - 3) / 10)
 
     for model in (Expansion.exact(support, Kernel(name)), Expansion.exact(support, Kernel(name), broadcast_entries=0)):
         for sums in (model.sums(points), model.with_sums(points, "kernel_sum")):
-            assert column(rows_of(sums.orderBy("point")), "kernel_sum") == pytest.approx(exact, abs=1e-9)
+            assert column(rows_of(sums.orderBy("point")), "kernel_sum") == pytest.approx(exact, rel=1e-14, abs=1e-9)
 
 
 @pytest.mark.parametrize("broadcast_models", [2, 0])
@@ -131,27 +154,65 @@ def test_rows_that_the_head_cannot_pin_down_are_summed_exactly(spark):
         assert errors[1:] == pytest.approx([0, 0], abs=1e-9)
 
 
-def test_a_fit_on_estimated_sums_is_optimal_within_the_error(spark):
-    vectors, error = review_like(32_000), 0.08
-    solution = OneClassSVM(error=error, block_rows=1000).fit(as_points(as_frame(spark, vectors), "point"))
-    result = rows_of(with_scores(solution, boundary_offsets(solution)).orderBy("point"))
-    alpha, allowed = column(result, "alpha"), error * 3200
-    assert head_length(error) < (alpha > 0).sum() / 2 and alpha.sum() == pytest.approx(3200)
+def test_a_fit_in_many_blocks_is_optimal_on_exact_sums(spark):
+    vectors = review_like(32_000)
+    solution = OneClassSVM(block_rows=1000).fit(as_points(as_frame(spark, vectors), "point"))
+    assert_settled(rows_of(with_scores(solution, boundary_offsets(solution)).orderBy("point")), vectors)
+
+
+def test_fits_just_within_and_just_beyond_one_block_meet_the_same_tolerance(spark):
+    models = [review_like(BLOCK_ROWS), review_like(BLOCK_ROWS + 1)]
+    solution = OneClassSVM().fit(as_points(as_frame(spark, *models), "point", "model"))
+    result = grouped(rows_of(with_scores(solution, boundary_offsets(solution)).orderBy("point")), "model")
+    for model, vectors in enumerate(models):
+        assert_settled(result[model], vectors)
 
-    sums = [kernel("sigmoid", part, vectors[alpha > 0]) @ alpha[alpha > 0] for part in np.split(vectors, 16)]
-    exact_score = np.concatenate(sums) - column(result, "rho")
-    assert np.abs(column(result, "ranking_score") - exact_score).max() <= allowed
-    assert exact_score[alpha < 0.99].min() >= -allowed and exact_score[alpha > 0.01].max() <= allowed
 
+def test_badly_scaled_linear_models_settle(spark):
+    random = np.random.default_rng(5)
 
-def test_a_stored_model_keeps_the_kernel_and_error_of_its_fit(spark, odd_dir, tmp_path):
-    given, svm = TrustModel.read(spark, odd_dir), OneClassSVM(Kernel("sigmoid", 0.2, -1), error=0.03)
+    def features() -> np.ndarray:
+        width = random.integers(2, 9)
+        shifted = random.normal(random.choice([0, 0, 1, 3], width), size=(random.integers(5, 300), width))
+        return shifted * 10.0 ** random.integers(-3, 5, width)
+
+    models = [features() for _ in range(150)]
+    result = grouped(rows_of(OneClassSVM(LINEAR).fit(as_points(as_frame(spark, *models), "point", "model"))), "model")
+    for model, vectors in enumerate(models):
+        alpha, vectors = column(result[model], "alpha"), vectors[column(result[model], "point")]
+        weights = alpha @ vectors
+        # The squared distance from the optimum is at most this gap to the best vertex.
+        gap = weights @ weights - np.sort(vectors @ weights) @ np.clip(alpha.sum() - np.arange(len(alpha)), 0, 1)
+        assert gap <= (0.02 * np.linalg.norm(weights) + 2e-7 * alpha @ np.linalg.norm(vectors, axis=1) + 1e-6) ** 2
+
+
+def test_every_vector_of_a_very_large_model_counts_in_every_score(spark, odd_dir):
+    support, reviews = review_like(40_000), review_like(300, 1)
+    support[:, -2] += np.linspace(0, 1, len(support)).round(5)
+    sums = kernel("sigmoid", reviews, support).sum(axis=1)
+    offset = float(np.sort(sums)[30] + 0.01)
+    weighted = as_frame(spark, support).withColumn("alpha", F.lit(1.0))
+    model = TrustModel(TrustModel.read(spark, odd_dir).vocabulary, weighted, offset)
+    found = column(rows_of(Scorer(model).score_vectors(as_frame(spark, reviews)).orderBy("point")), "ranking_score")
+    assert found == pytest.approx(sums - offset, abs=1e-6)
+    assert list(map(band, found)) == list(map(band, sums - offset))
+
+
+def test_the_bound_on_training_rows_picks_the_same_sample_however_they_are_partitioned(spark):
+    points = as_points(as_frame(spark, review_like(500), review_like(30, 1)), "point", "model")
+    first, second = (OneClassSVM(max_training_rows=100).fit(rows) for rows in (points, points.repartition(3)))
+    assert dict(first.groupBy("model").count().collect()) == {0: 100, 1: 30}
+    assert sorted(first.select("model", "point").collect()) == sorted(second.select("model", "point").collect())
+
+
+def test_a_stored_model_keeps_the_kernel_of_its_fit(spark, odd_dir, tmp_path):
+    given, svm = TrustModel.read(spark, odd_dir), OneClassSVM(Kernel("sigmoid", 0.2, -1))
     solution = svm.fit(as_points(as_frame(spark, review_like(50)), "point"))
     fitted = TrustModel.from_solution(given.vocabulary, solution, svm)
     fitted.write(str(tmp_path))
     stored = TrustModel.read(spark, str(tmp_path))
-    assert (stored.kernel, stored.error, stored.offset) == (svm.kernel, 0.03, fitted.offset)
-    assert (given.kernel, given.error, given.offset) == (SIGMOID, 0, 5)
+    assert (stored.kernel, stored.offset) == (svm.kernel, fitted.offset)
+    assert (given.kernel, given.offset) == (SIGMOID, 5)
 
 
 def test_the_quantile_offset_is_not_thrown_by_binary_fractions(spark):
