@@ -1,9 +1,9 @@
 """One topic model per group, each with its own vocabulary and idf, for any number of groups of any size.
 
 A group's documents are dealt into blocks of bounded size. Most groups fit one block, and are
-weighted and fitted after a single shuffle. A larger group's first block runs ahead, so that all
-agree on what each topic means. Its other blocks are then fitted side by side against the first
-one's topics, and what they draw is added up (streaming variational Bayes, Broderick et al. 2013).
+weighted and fitted after a single shuffle. The blocks of a larger group run each iteration side by
+side, and Spark adds up what they drew before the next. Both start from the same counts and take the
+same sums, so the size of the blocks does not change the topics.
 
 A fitted table has rows ``(model, term, counts, totals)``: the weight that each topic drew from the
 term, and the smoothed weight that it drew from all terms.
@@ -29,6 +29,7 @@ from candor.storage.scratch import materialize
 # Too few to spell out more distinct terms than a vocabulary may have, so a group of one block needs no cut.
 CHARACTERS_PER_BLOCK = 1_000_000
 BINS_PER_BLOCK = 4
+START_SPREAD = 0.2
 
 TABLE_SCHEMA = "model bigint, term string, counts array<double>, totals array<double>"
 
@@ -75,21 +76,27 @@ class GroupedLDA:
     def _fit_whole(self, documents: DataFrame) -> DataFrame:
         """The fitted rows that can enter a word list, for models of one block."""
         doc_count = F.count("*").over(Window.partitionBy("bin", "model", "term"))
-        return self._draw(_weighted(_in_bins(_entries(documents)).withColumn("doc_count", doc_count)), self.words)
+        entries = _weighted(_in_bins(_entries(documents)).withColumn("doc_count", doc_count))
+        return self._draw(entries.withColumn("counts", self._first_counts()), self.iterations, self.words)
 
     def _fit_split(self, documents: DataFrame) -> DataFrame:
         """The fitted table of models of several blocks."""
         key = ["model", "term"]
         vocabularies = terms.commonest(terms.term_totals(documents, ["model"]), by=["model"]).select(*key, "doc_count")
         entries = materialize(_weighted(lookup(_entries(documents), vocabularies, key, "inner")))
-        first = materialize(self._draw(_in_bins(entries.where("block = 0"))).drop("totals"))
-        guided = lookup(lookup(entries.where("block > 0"), first, key), self._totals(first), ["model"])
-        drawn = first.unionByName(self._draw(_in_bins(guided)).drop("totals"))
-        table = materialize(drawn.groupBy(*key).agg(self._sums().alias("counts")))
+        table = entries.select(*key).distinct().withColumn("counts", self._first_counts())
+        for _ in range(self.iterations):
+            guided = lookup(lookup(entries, table, key), self._totals(table), ["model"])
+            table = materialize(self._draw(_in_bins(guided), 1).groupBy(*key).agg(self._sums().alias("counts")))
         return lookup(table, self._totals(table), ["model"])
 
-    def _draw(self, binned: DataFrame, words: int | None = None) -> DataFrame:
-        settings = self.topics, self.prior, self.iterations, SEED, words
+    def _first_counts(self) -> Column:
+        """Almost even counts that depend only on the term, to set the topics apart at the start."""
+        noise = (F.xxhash64("term", F.lit(topic), F.lit(SEED)) / 2.0**63 for topic in range(self.topics))
+        return F.array(*(1 + START_SPREAD * draw for draw in noise))
+
+    def _draw(self, binned: DataFrame, iterations: int, words: int | None = None) -> DataFrame:
+        settings = self.topics, self.prior, iterations, words
         return binned.groupBy("bin").applyInArrow(lambda entries: fit_blocks(entries, *settings), TABLE_SCHEMA)
 
     def _sums(self, plus: float = 0.0) -> Column:

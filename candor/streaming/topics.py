@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candor.models.topics import ITERATIONS, TOPICS, TopicModel, topic_vectors, write_words
+from candor.models.topics import TOPICS, TopicModel, topic_vectors, write_words
 from candor.operators import terms
 from candor.session import side_by_side
 from candor.sources.tables import Tables
@@ -17,9 +17,6 @@ from candor.storage.scratch import materialize
 from candor.storage.versions import Versions
 from candor.streaming.runner import StreamJob
 
-# Passes over a batch once the topics have taken shape; only the first batch has to find them.
-UPDATE_ITERATIONS = 3
-
 
 class GrowingTopics(StreamJob):
     """Folds each batch into the term counts and the topics, and writes the topic words to ``lda/<batch>``.
@@ -48,7 +45,7 @@ class GrowingTopics(StreamJob):
     def _learn(self, batch: DataFrame, number: int) -> None:
         vocabulary = self._vocabulary_after(batch, number)
         known = TopicModel.over(vocabulary, self.models.latest(before=number), self.topics)
-        model = known.learn(topic_vectors(batch, vocabulary), UPDATE_ITERATIONS if known.counts.any() else ITERATIONS)
+        model = known.learn(topic_vectors(batch, vocabulary))
         self._add_all(number, {self.models: model.table(), self.words: model.top_words()})
         folders.publish(self.spark, f"{self.folder}/lda/{number:010d}", partial(write_words, self.words.latest()))
 
