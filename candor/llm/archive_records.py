@@ -53,7 +53,7 @@ def read_arc(path: str) -> Iterator[ArcRecord]:
         while line := stream.readline(_LONGEST_LINE):
             opens_file = line.startswith(b"filedesc:")
             if version is None and not opens_file:
-                raise ValueError(f"{path} does not start with an ARC version block")
+                raise ValueError(f"{path} does not start with the version block of ARC 1 or 2")
             # The first layout also takes the length from a header line of the second.
             header = ARC_HEADERS[1 if opens_file else version].fullmatch(line)
             date = header and _iso_date(header["date"].decode())
@@ -61,8 +61,8 @@ def read_arc(path: str) -> Iterator[ArcRecord]:
                 block = _read_up_to(stream, int(header["length"]))
                 if opens_file:
                     version = {b"1": 1, b"2": 2}.get(block.partition(b" ")[0])
-                url, ip, content_type = (header[name].decode(errors="replace") for name in ("url", "ip", "content_type"))
-                yield ArcRecord(offset, url, ip, date, content_type, block, len(block) < int(header["length"]), skipped)
+                url, ip, _, content_type, length = (field.decode(errors="replace") for field in header.groups())
+                yield ArcRecord(offset, url, ip, date, content_type, block, len(block) < int(length), skipped)
                 offset, skipped = offset + len(block), 0
             elif line.strip():
                 skipped += len(line)
@@ -120,6 +120,6 @@ def _read_up_to(stream: BinaryIO, length: int) -> bytes:
 def _iso_date(digits: str) -> str | None:
     """An ARC date, which is in UTC and may lack its seconds, as WARC spells it; None if there is no such time."""
     try:
-        return datetime(int(digits[:4]), *(int(digits[at : at + 2]) for at in range(4, len(digits), 2))).isoformat() + "Z"
+        return datetime(int(digits[:4]), *map(int, re.findall("..", digits[4:]))).isoformat() + "Z"
     except ValueError:
         return None

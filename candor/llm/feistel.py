@@ -35,7 +35,9 @@ class Feistel:
             if number < size:
                 return number
 
-    def permute_symbols(self, symbols: Sequence[Symbol], alphabets: Sequence[Sequence[Symbol]], tweak: str) -> list[Symbol]:
+    def permute_symbols(
+        self, symbols: Sequence[Symbol], alphabets: Sequence[Sequence[Symbol]], tweak: str
+    ) -> list[Symbol]:
         """The image of a sequence among all those whose every symbol comes from the alphabet of its place."""
         number = 0
         for symbol, alphabet in zip(symbols, alphabets):

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candor.functions.binding import let
@@ -93,11 +93,12 @@ def _passages(text: Column, is_license_file: Column) -> Column:
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """A row per word or pair of words in each ``text``, with its damped count ``tf``."""
+
+    def with_pairs(words: Column) -> Column:
+        return F.concat(words, F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1))))
+
     spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    terms = let(
-        F.regexp_extract_all(spelled, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0),
-        lambda words: F.concat(words, F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))),
-    )
+    terms = let(F.regexp_extract_all(spelled, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0), with_pairs)
     return (
         texts.select(*keys, F.explode(terms).alias("term"))
         .where(F.isnotnull("term"))
@@ -106,10 +107,10 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _template_index(files: DataFrame, templates: Sequence[tuple[str, str]], licenses: int) -> DataFrame:
+def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]], licenses: int) -> DataFrame:
     """Per ``term``: the number of licences that use it, and its weight in each template's unit vector."""
     rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in templates]
-    wordings = files.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.array(*rows)).alias("template", "row"))
+    wordings = spark.range(1, numPartitions=1).select(F.posexplode(F.array(*rows)).alias("template", "row"))
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weight = F.col("tf") * _idf(licenses)
     unit_weight = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
@@ -130,7 +131,7 @@ def _idf(licenses: int) -> Column:
 def _statements(scanned: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
     """The ``license`` that each ``notice``, a file's list of passages, states. Each passage is compared once."""
     licenses = len({name for name, _ in templates})
-    index = SideTable(_template_index(scanned, templates, licenses))
+    index = SideTable(_template_index(scanned.sparkSession, templates, licenses))
     passages = scanned.select("notice", F.explode("passages").alias("text")).withColumn("passage", F.xxhash64("text"))
     terms = _term_frequencies(passages.groupBy("passage").agg(F.min("text").alias("text")), "passage")
 

@@ -70,8 +70,8 @@ class ShingleSets(NamedTuple):
 
     def digests(self) -> pa.Array:
         """Sixteen bytes per set, equal for equal sets."""
-        bounds = offsets_of(self.sizes)
-        halves = [np.diff(np.append(np.uint64(0), np.cumsum(part))[bounds]) for part in (self.hashes, _mix(self.hashes))]
+        running = (np.append(np.uint64(0), np.cumsum(hashes)) for hashes in (self.hashes, _mix(self.hashes)))
+        halves = [np.diff(sums[offsets_of(self.sizes)]) for sums in running]
         return pa.array([row.tobytes() for row in np.column_stack(halves)], pa.binary())
 
     def signatures(self, bins: int) -> np.ndarray:

@@ -42,7 +42,7 @@ class Mix:
         self._plan = SideTable(_plan(self._sizes, weights, budget, max_epochs))
 
     def allocation(self) -> DataFrame:
-        """For every row: its ``size`` in words, its source's size and ``target``, its ``copies`` and words ``taken``."""
+        """Every row's ``size`` in words, its source's size and ``target``, its ``copies`` and the words ``taken``."""
         return self._plan.join_to(self._sizes, ["origin"], "inner").select(
             "doc_id",
             "size",

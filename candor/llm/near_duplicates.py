@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from candor.llm.batches import bounded, list_array, offsets_of, ranges
 from candor.llm.components import connected_components
 from candor.llm.minhash import Banding, ShingleSets
-from candor.llm.tables import SideTable, join_by_size, packed, texts_of
+from candor.llm.tables import SideTable, packed, texts_of
 from candor.operators.ordering import top_k
 from candor.storage.scratch import materialize, scratch_folder, scratch_scope, write_table
 

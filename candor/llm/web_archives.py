@@ -151,7 +151,8 @@ def _as_uri(url: str) -> str:
 
 
 def _as_warc(file: str, record: ArcRecord, original: dict | None) -> bytes:
-    fields = {"WARC-Type": record.warc_type, "WARC-Record-ID": _record_id(file, record.offset), "WARC-Date": record.date}
+    record_id = _record_id(file, record.offset)
+    fields = {"WARC-Type": record.warc_type, "WARC-Record-ID": record_id, "WARC-Date": record.date}
     if record.warc_type == "warcinfo":
         return warc_member({**fields, "Content-Type": "text/plain"}, record.block)
     headers, payload = split_http(record.block)

@@ -66,7 +66,8 @@ def test_odd_rows_and_odd_items(spark):
         (5, ITEM),
         (5, "clean under the same id"),
     ]
-    assert_as_brute_force(spark, rows, [(10, ITEM), (10, ITEM), (9, ITEM), (2, None), (3, " ..."), (None, prose(9005, 12))])
+    items = [(10, ITEM), (10, ITEM), (9, ITEM), (2, None), (3, " ..."), (None, prose(9005, 12))]
+    assert_as_brute_force(spark, rows, items)
 
 
 def test_only_contaminated_rows_are_dropped(spark):

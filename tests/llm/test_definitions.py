@@ -11,7 +11,10 @@ from tests.support import assert_same_rows, rows_of
 
 @pytest.mark.parametrize(
     ("job", "sql"),
-    [(jobs.report_contamination, definitions.CONTAMINATION), (jobs.group_near_duplicates, definitions.DUPLICATE_GROUPS)],
+    [
+        (jobs.report_contamination, definitions.CONTAMINATION),
+        (jobs.group_near_duplicates, definitions.DUPLICATE_GROUPS),
+    ],
     ids=["contamination", "duplicate groups"],
 )
 def test_a_job_returns_the_rows_of_its_sql(spark, sample_dir, job, sql):

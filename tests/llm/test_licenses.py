@@ -31,8 +31,8 @@ TREE = [
     ("a/old.py", comment(TEXTS["GPL-2.0"]) + CODE, "GPL-2.0", "a/old.py"),
     ("a/lib.py", comment(TEXTS["LGPL-3.0"]) + CODE, "LGPL-3.0", "a/lib.py"),
     ("a/tag.c", f"// SPDX-License-Identifier: MPL-2.0\n{CODE}", "MPL-2.0", "a/tag.c"),
-    ("a/vendor/COPYING.txt", f"All rights reserved.\n\n{TEXTS['BSD-3-Clause']}", "BSD-3-Clause", "a/vendor/COPYING.txt"),
-    ("a/vendor/x/y.py", "", "BSD-3-Clause", "a/vendor/COPYING.txt"),
+    ("a/vendor/COPYING", f"All rights reserved.\n\n{TEXTS['BSD-3-Clause']}", "BSD-3-Clause", "a/vendor/COPYING"),
+    ("a/vendor/x/y.py", "", "BSD-3-Clause", "a/vendor/COPYING"),
     ("a/vendored.py", CODE, "MIT", "a/LICENSE"),
     ("a/closed/LICENSE", "Ask our lawyers first.", "NOASSERTION", "a/closed/LICENSE"),
     ("a/closed/z.py", CODE, "NOASSERTION", "a/closed/LICENSE"),

@@ -15,7 +15,7 @@ def water_fill(sizes, weights, budget, max_epochs):
     while free:
         level = (budget * sum(sizes.values()) - sum(targets.values())) / sum(weights[source] for source in free)
         above = {source for source in free if weights[source] * level > max_epochs * sizes[source]}
-        targets |= {source: max_epochs * sizes[source] if above else weights[source] * level for source in above or free}
+        targets |= {source: min(max_epochs * sizes[source], weights[source] * level) for source in above or free}
         free -= set(targets)
     return targets
 
@@ -26,7 +26,7 @@ def assert_follows_the_recipe(allocation, rows):
         sizes[source] += len(spaced_words(text))
     in_order = sorted(sizes, key=lambda source: (source is None, source))
     targets = water_fill(sizes, dict(zip(in_order, itertools.cycle([5, 2, 1]))), 1.5, 2)
-    assert Counter((row.doc_id, row.size) for row in allocation) == Counter((r[0], len(spaced_words(r[1]))) for r in rows)
+    assert Counter(row[:2] for row in allocation) == Counter((row[0], len(spaced_words(row[1]))) for row in rows)
 
     by_source = defaultdict(list)
     for row in allocation:
@@ -63,7 +63,8 @@ def test_excess_cascades_and_the_seed_alone_picks_the_documents(spark, monkeypat
     docs = documents(spark, [(number, "one word", None, source) for number, source in enumerate(sources)])
 
     def allocate(docs, seed):
-        return sorted(Mix(docs, weights(spark, tiny=1, small=1, large=1, absent=9), 1, 2.5, seed).allocation().collect())
+        mix = Mix(docs, weights(spark, tiny=1, small=1, large=1, absent=9), 1, 2.5, seed)
+        return sorted(mix.allocation().collect())
 
     allocation, copies = allocate(docs, 1), Counter()
     for row in allocation:

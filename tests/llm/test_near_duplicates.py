@@ -49,7 +49,8 @@ def hard_rows():
     texts += [prose(4, 30)] * 100 + [prose(4, 30).upper().replace(" ", "\n "), "too short", "Too  short", "too"]
     # Exactly 17 of 20 shingles, and just under that.
     texts += [prose(5, 24), prose(5, 21), prose(6, 23), prose(6, 20)]
-    return [*zip(rng.sample(range(5000), len(texts)), texts), *odd_rows(), (None, prose(4, 30)), (9007, prose(9007, 25))]
+    ids = rng.sample(range(5000), len(texts))
+    return [*zip(ids, texts), *odd_rows(), (None, prose(4, 30)), (9007, prose(9007, 25))]
 
 
 @pytest.mark.parametrize(("block_shingles", "broadcast_bytes"), [(1 << 20, tables.BROADCAST_BYTES), (2_000, 0)])
@@ -65,7 +66,8 @@ def test_the_job_groups_the_sample(spark, sample_dir):
 
 
 def test_one_row_of_each_group_stays(spark):
-    docs = documents(spark, [*odd_rows(), (2, prose(1, 99)), (1, edited(prose(1, 99), 50)), (3, prose(1, 99)), (4, None)])
+    text = prose(1, 99)
+    docs = documents(spark, [*odd_rows(), (2, text), (1, edited(text, 50)), (3, text), (4, None)])
     kept = NearDuplicates().keep_one(docs)
     rows = kept.collect()
     assert kept.columns == docs.columns and set(rows) <= set(docs.collect())

@@ -78,8 +78,8 @@ def test_the_allow_list_suppresses_entropy_findings_only(spark):
 
 
 def test_odd_rows_and_empty_tables(spark):
-    scanned = scan_secrets(documents(spark, odd_rows()))
-    assert Counter((row.doc_id, len(row.findings)) for row in scanned.collect()) == Counter((r[0], 0) for r in odd_rows())
+    scanned = scan_secrets(documents(spark, odd_rows())).collect()
+    assert Counter((row.doc_id, len(row.findings)) for row in scanned) == Counter((r[0], 0) for r in odd_rows())
     assert scan_secrets(documents(spark, [])).count() == 0
 
 

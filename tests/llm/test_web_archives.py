@@ -66,7 +66,8 @@ def test_both_versions_convert_with_repeated_payloads_stored_once(spark, crawl,
         (original.record_id, original.payload_digest, HTTP.decode(), 0)
     }
     assert by_url["http://a.example/with%20space"].date == "2001-02-03T04:05:00Z"
-    assert by_url["http://b.example/long"].payload == bytes(20 << 20) and by_url["http://a.example/empty"].payload == b""
+    assert by_url["http://b.example/long"].payload == bytes(20 << 20)
+    assert by_url["http://a.example/empty"].payload == b""
     with pytest.raises(FileExistsError):
         convert_arc_files(spark, crawl, str(tmp_path))
 
