@@ -6,6 +6,7 @@ columns unchanged, extra ones included. An empty table passes through every stag
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from candor.llm.decontamination import drop_contaminated
 from candor.llm.language import LanguageModel
 from candor.llm.near_duplicates import NearDuplicates
 from candor.llm.tables import read_table
+from candor.session import build_session
 from candor.storage import folders
 from candor.storage.scratch import output_folder
 from candor.storage.stages import Stages
@@ -75,11 +77,19 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     Each stage's result is a Parquet table in ``output``, which the next stage reads, and the token files go to
     ``tokens`` there. A run that was stopped goes on after its last finished stage, unless the inputs changed.
     """
-    inputs = {name: folders.fingerprint(spark, f"{sf_dir}/{name}.parquet") for name in ("documents", "benchmark")}
-    stages = Stages(spark, output_folder(spark, output), **inputs)
+    inputs = folders.fingerprint(spark, f"{sf_dir}/documents.parquet", f"{sf_dir}/benchmark.parquet")
+    stages = Stages(spark, output_folder(spark, output), inputs=inputs)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = stages.table(name, partial(stage, spark, docs, sf_dir))
     name, last_stage = STAGES[-1]
     tokens = stages.files("tokens", partial(last_stage, spark, docs, sf_dir))
     return stages.table(name, partial(jobs.verify_tokens, spark, tokens))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to the token files of a training run.")
+    parser.add_argument("data_dir", help="the folder of the tables documents and benchmark")
+    parser.add_argument("output", help="the folder for the stages' tables and the token files")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output).show()
