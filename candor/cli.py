@@ -7,7 +7,7 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from candor import catalog
 from candor.models.kernels import Kernel
@@ -27,10 +27,10 @@ OPTION_STYLES = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="candor", description="Rank hotel reviews by how trustworthy they look.")
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="candor", description="Run one of Candor's Spark jobs on a folder of tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(catalog.jobs().items()):
+    for name, job in sorted((jobs or catalog.jobs()).items()):
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
@@ -68,8 +68,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, result_path, master, conf = (options.pop(name) for name in ("job", "result", "master", "conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("candor").setLevel(logging.INFO)

@@ -24,6 +24,12 @@ def flagged(reviews: DataFrame, is_training: bool, source: str, *columns: str) -
     )
 
 
+def requested_texts(corpus: DataFrame) -> DataFrame:
+    """The request, place, ``id`` and ``review`` of the unvetted documents of a ``request_corpus``."""
+    unvetted = corpus.where(~F.col("is_training"))
+    return unvetted.select(F.col("source_id").alias("request_id"), "page_offset", "block_no", "id", "review")
+
+
 def request_corpus(request_reviews: DataFrame, training_reviews: DataFrame) -> DataFrame:
     """What the features need of the requests' reviews and the training lines, under ``DOCUMENT_KEY``. Repeats stay."""
     place = ["page_offset", "block_no"]

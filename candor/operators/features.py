@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,7 +105,7 @@ class FeatureSpace:
     @cached_property
     def _vectorize(self):
         """A column function for whole vectors; Spark's own functions have no hash lookup within a row."""
-        shared = self.features.sparkSession.sparkContext.broadcast(self.features.toArrow().combine_chunks())
+        shared = self.features.sparkSession.sparkContext.broadcast(_Lookup.of(self.features.toArrow()))
 
         @F.arrow_udf("slots array<bigint>, weights array<double>")
         def vectorize(words: pa.Array, numerics: pa.Array) -> pa.Array:
@@ -135,11 +135,27 @@ def _numerics() -> Column:
     return F.array(*(finite_or_zero(F.col(name)) for name in NUMERIC_FEATURES))
 
 
-def _sparse_vectors(features: pa.Table, words: pa.Array, numerics: pa.Array) -> pa.StructArray:
+class _Lookup(NamedTuple):
+    """The features arranged for lookups. It is built once, and each worker unpacks it once."""
+
+    position: dict[str, int]
+    factor: np.ndarray
+    slots: np.ndarray
+    slot_of_feature: np.ndarray
+
+    @classmethod
+    def of(cls, features: pa.Table) -> _Lookup:
+        position = {name: place for place, name in enumerate(features["feature"].to_numpy())}
+        return cls(position, features["factor"].to_numpy(), *np.unique(features["slot"], return_inverse=True))
+
+
+def _sparse_vectors(features: _Lookup, words: pa.Array, numerics: pa.Array) -> pa.StructArray:
     """Look up a batch's words and numerics, and add up the weights of each document and slot."""
 
     def positions(names: pa.Array) -> np.ndarray:
-        return pc.index_in(names, features["feature"]).fill_null(-1).to_numpy()
+        distinct = names.dictionary_encode()
+        found = [features.position.get(name, -1) for name in distinct.dictionary.to_numpy(zero_copy_only=False)]
+        return np.array(found, np.int64)[distinct.indices.to_numpy()]
 
     documents = np.arange(len(words))
     word_owners = np.repeat(documents, words.value_lengths().to_numpy())
@@ -148,9 +164,9 @@ def _sparse_vectors(features: pa.Table, words: pa.Array, numerics: pa.Array) ->
     amount = np.concatenate([np.ones(len(word_owners)), numerics.flatten().to_numpy()])
     owner, amount, feature = (values[feature >= 0] for values in (owner, amount, feature))
 
-    slots, slot_of_feature = np.unique(features["slot"].to_numpy(), return_inverse=True)
-    cells, cell = np.unique(owner * len(slots) + slot_of_feature[feature], return_inverse=True)
-    weights = np.bincount(cell, amount * features["factor"].to_numpy()[feature], minlength=len(cells))
+    slots = features.slots
+    cells, cell = np.unique(owner * len(slots) + features.slot_of_feature[feature], return_inverse=True)
+    weights = np.bincount(cell, amount * features.factor[feature], minlength=len(cells))
     owner, slot = np.divmod(cells[weights != 0], max(len(slots), 1))
 
     starts = pa.array(np.searchsorted(owner, np.arange(len(words) + 1)), pa.int32())

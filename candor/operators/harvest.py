@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from candor.functions import markup
 from candor.operators import pages
-from candor.operators.joins import lookup
+from candor.operators.joins import among, lookup, narrowed
 from candor.schemas import PROFILE_COLUMNS, PROFILE_TYPES, REVIEW_COLUMNS
-from candor.session import task_count
+from candor.session import side_by_side, task_count
 from candor.sources.tables import Tables
+from candor.storage.scratch import materialize
 
 # What a review gets when its author's profile page is missing or shows nothing.
 EMPTY_PROFILE = {name: "" if kind == "string" else 0.0 for name, kind in PROFILE_TYPES.items()}
@@ -64,19 +65,37 @@ def announced_pages(hotel_pages: DataFrame, pagers: DataFrame) -> DataFrame:
 
 
 def for_hotels(rows: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Pair each row of ``hotels``, such as a request, with the rows of its business."""
-    return lookup(rows, hotels, ["business_id"], "inner")
+    """Pair each row of ``hotels``, such as a request, with the rows of its business.
+
+    Adaptive execution cannot see how often a row will be repeated. So the R requests of a hotel are cut into
+    about sqrt(R) groups, and a row's copies for the groups are dealt out to all tasks before they multiply.
+    """
+    groups = hotels.groupBy("business_id").agg(F.floor(F.sqrt(F.count("*"))).alias("_groups"))
+    own_group = F.pmod(F.xxhash64(*hotels.columns), "_groups").alias("_group")
+    grouped = lookup(hotels, groups, ["business_id"]).select(*hotels.columns, own_group)
+    every_group = F.explode(F.sequence(F.lit(0), F.col("_groups") - 1)).alias("_group")
+    copies = lookup(rows, groups, ["business_id"], "inner").select(*rows.columns, every_group)
+    return lookup(copies.repartition(task_count(rows.sparkSession)), grouped, ["business_id", "_group"], "inner")
 
 
-def announced_blocks(list_pages: DataFrame, hotels: DataFrame | None = None) -> DataFrame:
+def announced_blocks(list_pages: DataFrame, hotels: DataFrame) -> DataFrame:
     """The review blocks on the current list pages that each hotel's first page announces.
 
-    With ``hotels``, such as requests, each of these rows is paired with the blocks of its business.
+    A business counts once however many rows of ``hotels`` name it, and other businesses are not parsed.
     The small tables are joined first, so the pages take part in a single join.
     """
-    pagers = pages.pagers(list_pages)
+    hotels = hotels.select("business_id")
+    list_pages = narrowed(list_pages, hotels)
     current = pages.current_lists(list_pages).select(*pages.LIST_PAGE_KEY, "blocks")
-    return pages.block_rows(announced_pages(current, pagers if hotels is None else for_hotels(pagers, hotels)))
+    return pages.block_rows(announced_pages(current, among(pages.pagers(list_pages), hotels)))
+
+
+def wanted_details(blocks: DataFrame) -> DataFrame:
+    return blocks.where("is_cut").select(F.col("id").alias("review_id"))
+
+
+def wanted_profiles(blocks: DataFrame) -> DataFrame:
+    return blocks.select(F.upper("uid").alias("uid"))
 
 
 def with_full_text(blocks: DataFrame, current_details: DataFrame) -> DataFrame:
@@ -96,19 +115,32 @@ def with_profiles(blocks: DataFrame, current_profiles: DataFrame) -> DataFrame:
 
 
 def completed(blocks: DataFrame, tables: Tables) -> DataFrame:
-    """The blocks with full texts and current profile values. Neither lookup adds or drops a row."""
-    with_text = with_full_text(blocks, pages.current_details(tables["detail_pages"]))
-    return with_profiles(with_text, pages.current_profiles(tables["profile_pages"]))
+    """The blocks with full texts and current profile values. Neither lookup adds or drops a row.
+
+    The fetch logs are cut down to the pages that these blocks call for before any page is parsed.
+    """
+    blocks = materialize(blocks)
+    details, profiles = side_by_side(
+        tables.spark,
+        lambda: pages.current_details(narrowed(tables["detail_pages"], wanted_details(blocks))),
+        lambda: pages.current_profiles(narrowed(tables["profile_pages"], wanted_profiles(blocks))),
+    )
+    return with_profiles(with_full_text(blocks, details), profiles)
 
 
 def request_texts(requests: DataFrame, tables: Tables) -> DataFrame:
     """The place, ``id`` and full ``review`` of every review of the requests, without reading any profile."""
-    blocks = announced_blocks(tables["list_pages"], requests)
-    texts = with_full_text(blocks, pages.current_details(tables["detail_pages"]))
+    blocks = materialize(announced_blocks(tables["list_pages"], requests))
+    details = pages.current_details(narrowed(tables["detail_pages"], wanted_details(blocks)))
+    texts = for_hotels(with_full_text(blocks, details), requests.select("request_id", "business_id"))
     return texts.select("request_id", "page_offset", "block_no", "id", "review")
 
 
 def request_reviews(tables: Tables) -> DataFrame:
-    """The fifteen review columns for every review of every valid request. Repeats stay."""
-    blocks = announced_blocks(tables["list_pages"], valid_requests(tables["trust_requests"]))
-    return completed(blocks, tables).select("request_id", *pages.LIST_PAGE_KEY, "block_no", *REVIEW_COLUMNS)
+    """The fifteen review columns for every review of every valid request. Repeats stay.
+
+    Each hotel is completed once, and only then handed to its requests.
+    """
+    requests = valid_requests(tables["trust_requests"]).select("request_id", "business_id")
+    reviews = completed(announced_blocks(tables["list_pages"], requests), tables)
+    return for_hotels(reviews, requests).select("request_id", *pages.LIST_PAGE_KEY, "block_no", *REVIEW_COLUMNS)

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from candor.operators.ordering import carry_forward
 
+# Up to this many keys become a filter that a scan can skip files by. More are broadcast as at most so many hashes.
+LISTED_KEYS = 1_000
+KEY_HASHES = 1 << 22
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
@@ -30,6 +34,21 @@ def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys.distinct(), keys.columns, "left_semi")
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match the one column of ``keys``, and perhaps some others, without shuffling any row.
+
+    This goes before work that costs much per row, and the exact join comes after it.
+    """
+    (name,) = keys.columns
+    distinct = keys.dropna().distinct()
+    listed = distinct.limit(LISTED_KEYS + 1).toArrow()[name].to_pylist()
+    if len(listed) <= LISTED_KEYS:
+        return rows.where(F.col(name).isin(listed))
+    key_hash = F.pmod(F.xxhash64(name), F.lit(KEY_HASHES))
+    hashes = F.broadcast(keys.select(key_hash.alias("_key_hash")).distinct())
+    return rows.join(hashes, key_hash == F.col("_key_hash"), "left_semi")
+
+
 def next_in_time(rows: DataFrame, events: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """A forward as-of join: add the ``value`` of the key's first event at or after each row's ``time``.
 

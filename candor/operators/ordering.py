@@ -76,6 +76,18 @@ def carry_forward(rows: DataFrame, keys: Sequence[str], order: Order, value: str
     )
 
 
+def running_total(rows: DataFrame, order: Order, value: str, name: str) -> DataFrame:
+    """Add the sum of the integer ``value`` over all earlier rows in the given order, as column ``name``."""
+    sliced = _sorted_slices(rows, [], order)
+    totals = sliced.groupBy(*_SLICE).agg(F.sum(value).alias("_total"))
+    inherited = totals.select(*_SLICE, F.sum("_total").over(_earlier(["_group"], "_slice")).alias("_inherited"))
+    return (
+        sliced.withColumn("_own", F.sum(value).over(_earlier(_SLICE, "_position")))
+        .join(inherited, _SLICE)
+        .select(*rows.columns, (F.zeroifnull("_inherited") + F.zeroifnull("_own")).alias(name))
+    )
+
+
 def _earlier(keys: Sequence[str], order: str):
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 

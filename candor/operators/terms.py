@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -53,10 +54,19 @@ def term_totals(tokenized: DataFrame, by: Sequence[str] = (), *extras: Column) -
 
 def commonest(totals: DataFrame, size: int = VOCABULARY_SIZE, by: Sequence[str] = ()) -> DataFrame:
     """The ``size`` commonest terms with their ``slot``. Ties go by term, so partitioning never changes a slot."""
-    ranked = top_k(totals, by, [F.desc("total_count"), "term"], size)
+    ranked = top_k(totals if by else contenders(totals, size), by, [F.desc("total_count"), "term"], size)
     return ranked.withColumn("slot", F.col("rank_no").cast("bigint")).drop("rank_no")
 
 
+def contenders(totals: DataFrame, size: int) -> DataFrame:
+    """The terms at least as common as the ``size``-th. A histogram of the counts finds them without a sort."""
+    totals = materialize(totals)
+    histogram = totals.groupBy("total_count").count().orderBy(F.desc("total_count")).limit(size).toArrow()
+    terms_so_far = itertools.accumulate(histogram["count"].to_pylist())
+    enough = (count for count, terms in zip(histogram["total_count"].to_pylist(), terms_so_far) if terms >= size)
+    return totals.where(F.col("total_count") >= next(enough, 0))
+
+
 def with_idf(totals: DataFrame, documents: int) -> DataFrame:
     return totals.withColumn("idf", text.idf(F.lit(documents).cast("bigint"), F.col("doc_count")))
 

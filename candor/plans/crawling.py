@@ -6,82 +6,63 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from candor.functions import addresses, markup
 from candor.operators import harvest, pages
 from candor.operators.joins import lookup
-from candor.operators.ordering import number_as_read
-from candor.schemas import TABLE_SCHEMAS
-from candor.sources.site import HttpSite, Site
+from candor.session import side_by_side
+from candor.sources.crawler import DETAIL, LIST, PAGES_PER_WAVE, PROFILE, Crawler
+from candor.sources.site import CopiedSite, HttpSite
 from candor.sources.tables import Tables
 from candor.storage.scratch import materialize, output_folder, write_table
 from candor.storage.stages import Stages
 
+CRAWL_COLUMNS = ["url_path", "kind", "outcome", "html"]
 
-def crawl(trust_requests: DataFrame, site: Site, output: str | None = None, first_fetch_id: int = 0) -> DataFrame:
-    """Fetch the requested hotels' list pages, then the detail and profile pages that these call for.
 
-    Every page is fetched once, however many requests or reviews lead to it. The requests and the
-    three fetch logs land in ``output``, which the other jobs can read as a data folder. A restart
-    goes on after the last finished log, for the same requests. Returns one row per fetch.
+def crawl(tables: Tables, crawler: Crawler) -> DataFrame:
+    """Obtain the requested hotels' first pages, the pages that those announce, then details and profiles.
+
+    Returns one row per needed address with its ``kind``, its raw ``html``, and the ``outcome``: ``kept`` from the
+    fetch logs, ``fetched``, or ``failed``. Failed pages call for no others.
     """
-    spark = trust_requests.sparkSession
-    stages = Stages(spark, output_folder(spark, output))
-    requests = harvest.valid_requests(stages.table("trust_requests.parquet", lambda: trust_requests))
-
-    def fetch(wanted: DataFrame, url_path: Column) -> DataFrame:
-        return site(wanted.withColumn("url_path", url_path))
-
-    def as_log(table: str, fetches: DataFrame) -> DataFrame:
-        numbered = number_as_read(fetches, F.lit(0), F.spark_partition_id(), "fetch_id")
-        columns = StructType.fromDDL(TABLE_SCHEMAS[table]).names
-        return numbered.withColumn("fetch_id", F.col("fetch_id") + first_fetch_id).select(*columns, "url_path")
-
-    def fetch_lists() -> DataFrame:
-        hotels = requests.groupBy("business_id").agg(F.max_by("location_id", "request_id").alias("location_id"))
-        fronts = hotels.withColumn("page_offset", F.lit(0))
-        first = stages.table("first_pages", lambda: fetch(fronts, addresses.list_path()))
-        pagers = first.select("business_id", "location_id", markup.last_offset(F.col("html")).alias("last_offset"))
-        announced = harvest.announced_offsets(pagers)
-        later = fetch(announced.where(F.col("page_offset") > 0), addresses.list_path())
-        return as_log("list_pages", first.unionByName(later))
-
-    lists = stages.table("list_pages.parquet", fetch_lists)
-    leads = stages.table("leads", lambda: _leads(lists))
-
-    def fetch_details() -> DataFrame:
-        hotel = F.min(F.struct("business_id", "location_id")).alias("hotel")
-        wanted = leads.where("is_cut").groupBy("review_id").agg(hotel).select("review_id", "hotel.*")
-        return as_log("detail_pages", fetch(wanted, addresses.detail_path()))
-
-    def fetch_profiles() -> DataFrame:
-        return as_log("profile_pages", fetch(leads.select("uid").distinct(), addresses.profile_path()))
-
-    logs = {
-        "list": lists,
-        "detail": stages.table("detail_pages.parquet", fetch_details),
-        "profile": stages.table("profile_pages.parquet", fetch_profiles),
-    }
-    outcome = ["url_path", F.isnotnull("html").alias("is_landed"), F.length("html").alias("characters")]
-    return reduce(DataFrame.union, (log.select(F.lit(kind).alias("kind"), *outcome) for kind, log in logs.items()))
+    trust_requests = tables["trust_requests"]
+    stages = Stages(tables.spark, crawler.folder, inputs=tables.origin("trust_requests"))
+    side_by_side(
+        tables.spark,
+        lambda: stages.table("trust_requests.parquet", lambda: trust_requests),
+        lambda: stages.table("invalid_requests", lambda: harvest.invalid_requests(trust_requests)),
+    )
+    hotel = ["location_id", "business_id"]
+    first = crawler.obtain(LIST, harvest.valid_requests(trust_requests).withColumn("page_offset", F.lit(0)))
+    pagers = pages.landed(first).select(*hotel, markup.last_offset(F.col("html")).alias("last_offset"))
+    lists = first.unionByName(crawler.obtain(LIST, harvest.announced_offsets(pagers).where("page_offset > 0")))
+
+    blocks = materialize(pages.block_rows(pages.parse_lists(lists)).select(*hotel, "id", "uid", "is_cut"))
+    details = crawler.obtain(DETAIL, blocks.where("is_cut").withColumnRenamed("id", "review_id"))
+    profiles = crawler.obtain(PROFILE, harvest.wanted_profiles(blocks))
+    return reduce(DataFrame.union, (obtained.select(*CRAWL_COLUMNS) for obtained in (lists, details, profiles)))
 
 
 def crawl_hotel_pages(
     spark: SparkSession,
     data_dir: str,
-    base_url: str,
+    base_url: str | None = None,
     output: str | None = None,
     connections: int = HttpSite.connections,
     proxy: str | None = None,
-    first_fetch_id: int = 0,
+    pages_per_wave: int = PAGES_PER_WAVE,
+    retry_failed: bool = False,
 ) -> DataFrame:
-    """Fetch every requested hotel's pages from the site at ``base_url``, and land them as fetch logs in ``output``.
+    """Fetch the pages that the requested hotels still lack, and land every attempt as fetch logs in ``output``.
 
-    To add the logs to earlier ones, give a ``first_fetch_id`` above all of theirs. See ``crawl``.
+    Pages come from the site at ``base_url`` or, without one, from its copy in the table ``site_pages``. Those that
+    the data folder's fetch logs already have are kept. Run again on the same ``output``, the crawl goes on after
+    its last wave; with ``retry_failed`` it also asks again for the pages that failed. See ``crawl`` for the result.
     """
-    site = HttpSite(base_url, connections, proxy=proxy)
-    return crawl(Tables(spark, data_dir)["trust_requests"], site, output, first_fetch_id)
+    tables = Tables(spark, data_dir)
+    site = HttpSite(base_url, connections, proxy=proxy) if base_url else CopiedSite(tables["site_pages"])
+    return crawl(tables, Crawler(tables, site, output_folder(spark, output), pages_per_wave, retry_failed))
 
 
 def _leads(list_pages: DataFrame) -> DataFrame:

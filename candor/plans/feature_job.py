@@ -3,39 +3,56 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candor.models.topics import TopicModel, topic_vectors, write_words
 from candor.operators import harvest, terms
-from candor.operators.corpus import DOCUMENT_KEY, request_corpus
+from candor.operators.corpus import DOCUMENT_KEY, request_corpus, requested_texts
 from candor.operators.features import FeatureSpace
 from candor.schemas import VECTOR
 from candor.session import side_by_side
 from candor.sources import feature_files, training_files
 from candor.sources.tables import Request, Tables
 from candor.storage import folders
-from candor.storage.review_texts import review_line
+from candor.storage.review_texts import write_review_lines
 from candor.storage.scratch import materialize, output_folder, write_table
 
 DEFAULT_RUN = "batch"
 OUTPUTS = ["training", "test", "reviews", "lda", "vocabulary", "rejected"]
 
 
-def run_feature_job(tables: Tables, run: str, output: str, dense: bool = False) -> DataFrame:
+class Features(NamedTuple):
+    """What the feature job made: the documents, their feature space, and the vectors of both sides."""
+
+    corpus: DataFrame
+    space: FeatureSpace
+    training: DataFrame
+    test: DataFrame
+
+    def entries(self) -> DataFrame:
+        """One row per document and non-zero feature."""
+        entry = F.inline(F.arrays_zip(*VECTOR)).alias("slot", "weight")
+        entries = self.training.unionByName(self.test).select(*DOCUMENT_KEY, "id", entry)
+        return self.space.attach(entries, on="slot").select(*DOCUMENT_KEY, "id", "slot", "feature", "weight")
+
+
+def run_feature_job(
+    tables: Tables, run: str, output: str, dense: bool = False, texts_by_request: bool = False
+) -> Features:
     """Weight all requests' reviews and the training lines as one corpus, and find its topics.
 
     Writes these folders in ``output``, and fails before doing any work if one of them exists:
 
     - ``<run>-training`` and ``<run>-test``: tables of sparse vectors or, with ``dense``, the
       feature files that the scoring job reads
-    - ``<run>-reviews``: the test reviews as ``id<TAB>text`` lines
+    - ``<run>-reviews``: the test reviews as ``id<TAB>text`` lines; with ``texts_by_request``,
+      in a folder for each request
     - ``<run>-lda``: twenty words for each of five topics
     - ``<run>-vocabulary``: the slot and idf of each term
     - ``<run>-rejected``: the training lines that do not fit the review columns, with the reason
-
-    Returns one row per document and non-zero feature.
     """
     spark, path = tables.spark, {name: f"{output}/{run}-{name}" for name in OUTPUTS}
     folders.refuse_existing(spark, *path.values())
@@ -50,7 +67,7 @@ def run_feature_job(tables: Tables, run: str, output: str, dense: bool = False)
     vocabulary, _ = side_by_side(
         spark,
         lambda: write_table(terms.vocabulary(corpus, tables["stop_words"]), path["vocabulary"]),
-        lambda: corpus.where(~F.col("is_training")).select(review_line()).write.text(path["reviews"]),
+        lambda: write_review_lines(requested_texts(corpus), path["reviews"], texts_by_request),
     )
     space = FeatureSpace.of(vocabulary)
 
@@ -63,11 +80,8 @@ def run_feature_job(tables: Tables, run: str, output: str, dense: bool = False)
         return vectors
 
     training, test = side_by_side(spark, partial(write_vectors, "training"), partial(write_vectors, "test"))
-    written = training.unionByName(test)
-    write_words(TopicModel.blank(vocabulary).learn(written).top_words(), path["lda"])
-
-    entries = written.select(*DOCUMENT_KEY, "id", F.inline(F.arrays_zip(*VECTOR)).alias("slot", "weight"))
-    return space.attach(entries, on="slot").select(*DOCUMENT_KEY, "id", "slot", "feature", "weight")
+    write_words(TopicModel.blank(vocabulary).learn(training.unionByName(test)).top_words(), path["lda"])
+    return Features(corpus, space, training, test)
 
 
 def build_review_features(
@@ -78,15 +92,16 @@ def build_review_features(
     dense: bool = False,
     request: Request | None = None,
     training: str | None = None,
+    texts_by_request: bool = False,
 ) -> DataFrame:
     """The feature job: landed pages and training files in; features, review texts and topic words out.
 
     All open requests form one corpus; ``request`` names a single location, business and request in
     their place. ``training`` is a path or wildcard of training files to use in place of the
-    training lines. See ``run_feature_job`` for the outputs.
+    training lines. See ``run_feature_job`` for the outputs. Returns one row per document and non-zero feature.
     """
     tables = Tables(spark, data_dir).for_request(request).with_training_files(training)
-    return run_feature_job(tables, run, output_folder(spark, output), dense)
+    return run_feature_job(tables, run, output_folder(spark, output), dense, texts_by_request).entries()
 
 
 def discover_topic_words(

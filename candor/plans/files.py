@@ -14,6 +14,7 @@ from candor.operators.joins import lookup
 from candor.schemas import REVIEW_COLUMNS
 from candor.session import side_by_side
 from candor.sources import feature_files, training_files
+from candor.sources.lines import read_lines
 from candor.sources.tables import Tables
 from candor.storage import folders
 from candor.storage.review_texts import ReviewExport
@@ -117,7 +118,7 @@ def export_dense_features(
     def export(is_training: bool, folder: str) -> DataFrame:
         side = tables["review_archive"].where(F.col("is_training") == is_training)
         feature_files.write(space.vectors(side, "id"), space.width, folder)
-        lines = feature_files.split_fields(feature_files.read(spark, folder))
+        lines = feature_files.split_fields(read_lines(spark, folder))
         return lines.select(F.lit(is_training).alias("is_training"), "id", "features")
 
     training, test = side_by_side(spark, lambda: export(True, training_folder), lambda: export(False, test_folder))
@@ -137,13 +138,20 @@ def export_review_texts(
     ``stop_after_waves`` ends a run early, to spread a large export over several. Returns every
     line finished so far.
     """
-    tables, export = Tables(spark, data_dir), ReviewExport(spark, output_folder(spark, output))
+    export = ReviewExport(spark, output_folder(spark, output))
+    run_review_export(Tables(spark, data_dir), export, requests_per_wave, stop_after_waves)
+    return export.lines()
+
+
+def run_review_export(
+    tables: Tables, export: ReviewExport, requests_per_wave: int, stop_after_waves: int | None = None
+) -> None:
+    """Add the requests that ``export`` has not finished, wave by wave."""
     unfinished = harvest.valid_requests(tables["trust_requests"]).join(export.finished(), "request_id", "left_anti")
     waves = math.ceil(unfinished.count() / requests_per_wave)
     if waves:
         wave_of_request = F.pmod(F.xxhash64("request_id"), F.lit(waves))
         reviews = harvest.request_texts(unfinished, tables).withColumn("wave", wave_of_request)
-        reviews = write_table(reviews, f"{scratch_folder(spark)}/reviews", "wave")
+        reviews = write_table(reviews, f"{scratch_folder(tables.spark)}/reviews", "wave")
         for wave in range(waves)[:stop_after_waves]:
             export.add_wave(unfinished.where(wave_of_request == wave), reviews.where(F.col("wave") == wave))
-    return export.lines()

@@ -11,10 +11,11 @@ from candor.functions.numbers import finite_or_null, finite_or_zero
 from candor.functions.scores import band, is_fake, prediction
 from candor.operators import scores, terms
 from candor.operators.corpus import newest_rows
+from candor.operators.joins import lookup, narrowed
 from candor.operators.ordering import carry_forward, rank_within
 from candor.sources.tables import Tables
 from candor.storage import folders, reports
-from candor.storage.scratch import output_folder
+from candor.storage.scratch import materialize, output_folder
 
 PERCENTS = [1, 10, 25, 50, 75, 90, 99]
 QUANTILE_ACCURACY = 10_000
@@ -81,9 +82,12 @@ def top_reviews_with_text(spark: SparkSession, data_dir: str, length: int = scor
     list that a moderator reads.
     """
     tables = Tables(spark, data_dir)
+    archive = tables.scan("review_archive")
     listed = scores.extremes(scores.newest_scores(tables["score_log"]), ["business_id"], length)
-    texts = newest_rows(tables.scan("review_archive")).select("id", "uid", "rating", "review")
-    return listed.join(texts, "id", "left").select(
+    # The rows are picked by narrow columns, so that only their texts are shuffled.
+    listed = materialize(listed.join(newest_rows(archive).select("id", "row_id"), "id", "left"))
+    texts = narrowed(archive, listed.select("row_id")).select("row_id", "uid", "rating", "review")
+    return lookup(listed, texts, ["row_id"]).select(
         "business_id", "report", "rank_no", "id", "ranking_score", "uid", "rating", "review"
     )
 

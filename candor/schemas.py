@@ -56,6 +56,7 @@ TABLE_SCHEMAS = {
         "fetch_id bigint, location_id bigint, business_id bigint, review_id bigint, fetched_at timestamp, html string"
     ),
     "profile_pages": "fetch_id bigint, uid string, fetched_at timestamp, html string",
+    "site_pages": "copy_id bigint, url_path string, html string",
     "review_archive": (
         f"row_id bigint, location_id bigint, business_id bigint, {ddl(REVIEW_TYPES)}, "
         "is_training boolean, loaded_at timestamp"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candor.functions.binding import once
 from candor.functions.numbers import DECIMAL, INTEGER, is_finite
 from candor.operators.joins import among, lookup
+from candor.operators.ordering import number_as_read
 from candor.sources.lines import read_lines, read_partitioned_lines, write_partitioned_lines
 from candor.storage.scratch import materialize
 
@@ -15,10 +16,18 @@ from candor.storage.scratch import materialize
 WELL_FORMED = rf"\A{INTEGER}(?:\t{DECIMAL})++\z"
 
 
-def read(spark: SparkSession, path: str, request_id: int = 0) -> DataFrame:
-    """The files under a path or wildcard as one request's lines: ``line_id``, ``request_id`` and ``line_text``."""
-    origin = {"line_id": F.monotonically_increasing_id(), "request_id": F.lit(request_id).cast("bigint")}
-    return read_lines(spark, path).withColumns(origin)
+def read_pair(spark: SparkSession, training: str, test: str, request_id: int) -> DataFrame:
+    """One request's training and test files, each a path or wildcard, as a table of feature lines.
+
+    ``line_id`` counts from 0 through the training files and then the test files, in order of their names.
+    """
+
+    def side(path: str, is_training: bool) -> DataFrame:
+        piece = F.struct(F.lit(not is_training), "_metadata.file_path", "_metadata.file_block_start")
+        return read_lines(spark, path).withColumns({"is_training": F.lit(is_training), "_piece": piece})
+
+    lines = number_as_read(side(training, True).union(side(test, False)), F.lit(0), F.col("_piece"), "line_id")
+    return lines.select("line_id", F.lit(request_id).cast("bigint").alias("request_id"), "is_training", "line_text")
 
 
 def write(vectors: DataFrame, width: int, folder: str) -> None:

@@ -13,13 +13,29 @@ from http import HTTPStatus
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampType
 
+from candor.operators.joins import narrowed
+from candor.operators.ordering import newest
+
 Site = Callable[[DataFrame], DataFrame]
 
 PAGES_PER_BATCH = 100
 
 
+@dataclass(frozen=True)
+class CopiedSite:
+    """Answers from a copy of the site, ``(copy_id, url_path, html)``, with the last copy of each address or null."""
+
+    copies: DataFrame
+
+    def __call__(self, wanted: DataFrame) -> DataFrame:
+        answers = newest(narrowed(self.copies, wanted.select("url_path")), ["url_path"], ["copy_id"])
+        fetched = wanted.join(answers.select("url_path", "html"), "url_path", "left")
+        return fetched.withColumn("fetched_at", F.current_timestamp())
+
+
 @dataclass(frozen=True)
 class HttpSite:
     """Fetches pages from the executors, politely: ``connections`` tasks, each pausing after every request.

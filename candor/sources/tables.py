@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candor.schemas import TABLE_SCHEMAS
 from candor.sources import training_files
@@ -36,8 +37,8 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str, **supplied: DataFrame):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        # Where the tables come from, for a restartable job to record.
-        self.origin: dict[str, object] = {"folder": self.folder}
+        self.request: Request | None = None
+        self._paths: dict[str, str] = {}
         self._scans = dict(supplied)
         self._ready = dict(supplied)
 
@@ -55,7 +56,15 @@ class Tables:
         return self._scans[name]
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return self._paths.get(name, f"{self.folder}/{name}.parquet")
+
+    def has(self, name: str) -> bool:
+        return name in self._scans or folders.exists(self.spark, self.path(name))
+
+    def origin(self, *names: str) -> dict[str, object]:
+        """Where the named tables come from and which files they hold, for a restartable job to record."""
+        files = folders.fingerprint(self.spark, *map(self.path, names))
+        return {"folder": self.folder, "request": self.request, "files": files}
 
     def for_request(self, request: Request | None) -> Tables:
         """The same inputs with ``request``, if any, in place of the open ones, and only that hotel's list pages."""
@@ -67,21 +76,26 @@ class Tables:
             F.current_timestamp().alias("requested_at"),
         )
         hotel_pages = self["list_pages"].where(F.col("business_id") == request.business_id)
-        return self._replacing({"request": request}, trust_requests=order, list_pages=hotel_pages)
+        replaced = self._replacing(trust_requests=order, list_pages=hotel_pages)
+        replaced.request = request
+        return replaced
 
     def with_training_files(self, path: str | None) -> Tables:
         """The same inputs with the files under ``path``, if any, as the training lines."""
         if path is None:
             return self
-        return self._replacing({"training": path}, training_lines=training_files.read(self.spark, path))
+        replaced = self._replacing(training_lines=training_files.read(self.spark, path))
+        replaced._paths["training_lines"] = path
+        return replaced
 
-    def _replacing(self, origin: dict[str, object], **tables: DataFrame) -> Tables:
+    def _replacing(self, **tables: DataFrame) -> Tables:
         replaced = Tables(self.spark, self.folder, **{**self._ready, **tables})
-        replaced.origin = {**self.origin, **origin}
+        replaced.request, replaced._paths = self.request, dict(self._paths)
         return replaced
 
     def _read(self, name: str) -> DataFrame:
-        if name == "stop_words" and not folders.exists(self.spark, self.path(name)):
+        if name == "stop_words" and not self.has(name):
             english = StopWordsRemover.loadDefaultStopWords("english")
             return self.spark.range(1, numPartitions=1).select(F.explode(F.lit(english)).alias("word"))
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        schema = StructType.fromDDL(TABLE_SCHEMAS[name])
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)

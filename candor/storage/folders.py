@@ -37,15 +37,17 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(resolved).getLength()
 
 
-def fingerprint(spark: SparkSession, path: str) -> str | None:
-    """A short text that changes when a data file at or below ``path`` is added, removed or rewritten.
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when a data file at or below one of the paths is added, removed or rewritten.
 
-    ``path`` may hold wildcards. If nothing matches it, there is no fingerprint.
+    A path may hold wildcards, and need not exist.
     """
-    file_system, resolved = _resolve(spark, path)
-    if not file_system.globStatus(resolved):
-        return None
-    listed = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+
+    def matches(path: str) -> bool:
+        file_system, resolved = _resolve(spark, path)
+        return bool(file_system.globStatus(resolved))
+
+    listed = spark.read.format("binaryFile").load([*filter(matches, paths)], recursiveFileLookup=True)
     count, digest = listed.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
     return f"{count} files, {digest}"
 
@@ -77,6 +79,16 @@ def read_note(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def join_files(spark: SparkSession, folder: str, path: str) -> None:
+    """Stream the files of a folder, in order of name, into one new file."""
+    file_system, resolved = _resolve(spark, path)
+    with closing(file_system.create(resolved, False)) as target:
+        for name in children(spark, folder):
+            source_system, part = _resolve(spark, f"{folder}/{name}")
+            with closing(source_system.open(part)) as source:
+                source.transferTo(target)
+
+
 class TemporaryFolder:
     """A new, uniquely named folder in ``parent``. It is removed when the application ends, or earlier on request."""
 
@@ -110,12 +122,17 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> boo
     """Have ``write`` fill a hidden folder, then rename that folder to ``path``.
 
     ``path`` is therefore complete or absent, wherever a run stops, and a path that exists is
-    left alone. Returns whether ``write`` ran.
+    left alone. If ``write`` fails or is interrupted, what it wrote is removed. Returns whether it ran.
     """
     if exists(spark, path):
         return False
     parent, name = posixpath.split(path.rstrip("/"))
     pending = f"{parent}/_pending/{name}-{uuid.uuid4().hex}"
-    write(pending)
-    move(spark, pending, path)
+    try:
+        write(pending)
+        move(spark, pending, path)
+    except BaseException:
+        file_system, own = _resolve(spark, pending)
+        file_system.delete(own, True)
+        raise
     return True

@@ -15,10 +15,10 @@ log = logging.getLogger(__name__)
 
 
 class Stages:
-    """The named results of one job in one folder. Use a new folder when the rows of the job's inputs change.
+    """The named results of one job in one folder.
 
-    The ``settings`` of the first run are recorded. A run with other settings is refused, because
-    it would build on stages that do not belong to it.
+    The ``settings`` of the first run, among them a fingerprint of its inputs, are recorded. A run with other
+    settings is refused, because it would build on stages that do not belong to it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **settings: object):

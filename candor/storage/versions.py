@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candor.operators.joins import among
+from candor.operators.joins import among, narrowed
 from candor.operators.ordering import newest
 from candor.storage import folders
 
@@ -56,6 +56,9 @@ class UpsertTable:
     An upsert writes only its own rows, so it costs the size of the batch and not that of the
     table. Among a key's rows the greatest by ``order`` stands, and then the one upserted last.
     Repeating an upsert under the same number changes nothing.
+
+    Every file is sorted by key, and those of a snapshot hold separate ranges. A read for a few keys
+    therefore skips the other files and pages by their statistics.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], order: Sequence[str] = ()):
@@ -66,11 +69,12 @@ class UpsertTable:
 
     def upsert(self, number: int, rows: DataFrame) -> bool:
         """Store a batch under its number, which must rise from batch to batch; returns whether it was new."""
-        is_new = self.changes.add(number, rows.withColumn("_upsert", F.lit(number).cast("bigint")))
+        numbered = rows.withColumn("_upsert", F.lit(number).cast("bigint"))
+        is_new = self.changes.add(number, numbered.sortWithinPartitions(*self.keys))
         snapshot, unmerged = self._live_versions()
         if unmerged and len(unmerged) % COMPACT_AFTER == 0:
             if self.changes.size_in_bytes(unmerged) >= COMPACT_SHARE * self.snapshots.size_in_bytes(snapshot):
-                self.snapshots.add(unmerged[-1], self._standing())
+                self.snapshots.add(unmerged[-1], self._standing().orderBy(*self.keys))
         return is_new
 
     def batch(self, number: int) -> DataFrame:
@@ -78,7 +82,7 @@ class UpsertTable:
         return self.changes.read([number]).drop("_upsert")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The standing rows; with ``matching``, which holds some of the key columns, only those found there."""
+        """The standing rows; with ``matching``, which holds the leading key columns, only those found there."""
         return self._standing(matching).drop("_upsert")
 
     def _live_versions(self) -> tuple[list[int], list[int]]:
@@ -90,4 +94,6 @@ class UpsertTable:
         rows = self.changes.read(unmerged)
         if snapshot:
             rows = rows.unionByName(self.snapshots.read(snapshot))
-        return newest(rows if matching is None else among(rows, matching), self.keys, self.order)
+        if matching is not None:
+            rows = among(narrowed(rows, matching.select(self.keys[0])), matching)
+        return newest(rows, self.keys, self.order)

@@ -1,43 +1,79 @@
-"""Streams that score reviews with a stored model. The pages at rest are parsed once, when the job is set up."""
+"""Streams that score reviews with a stored model.
+
+The pages that they look up are kept parsed in the job's folder. A start parses only what has landed since
+the last one, and a batch reads only the pages that it needs.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from candor.functions import markup
 from candor.functions.scores import BANDS, band, is_fake
 from candor.models.trust_model import Scorer, TrustModel
 from candor.operators import harvest, pages, scores
-from candor.operators.joins import among
 from candor.schemas import TABLE_SCHEMAS, ddl
 from candor.session import side_by_side
 from candor.sources.tables import Tables
 from candor.storage import folders, reports
 from candor.storage.scratch import materialize
+from candor.storage.versions import UpsertTable
 from candor.streaming.runner import StreamJob
 
 BAND_COLUMNS = {name.replace(" ", "_"): name for name in BANDS}
 
 
+class ParsedLog(StreamJob):
+    """What the current fetch of each page in a fetch log shows, in a table that can be read by key."""
+
+    def __init__(self, tables: Tables, folder: str, log: str, parse: Callable[[DataFrame], DataFrame], keys: list[str]):
+        super().__init__(tables, f"{folder}/parsed/{log}")
+        self.inputs, self.parse = [log], parse
+        self.pages = self._table("pages", ddl(dict(parse(tables.scan(log)).dtypes)), keys, pages.FETCH_ORDER)
+
+    def writer(self, fetches: DataFrame) -> DataStreamWriter:
+        return self._upserting(self.parse(fetches), self.pages)
+
+    def read(self) -> DataFrame:
+        return self.pages.read()
+
+    def refreshed(self) -> UpsertTable:
+        """The table, after the files that landed since the last run have been parsed."""
+        (log,) = self.inputs
+        if folders.is_file(self.spark, self.tables.path(log)):
+            self.pages.upsert(0, self.parse(self.tables[log]))
+        else:
+            self.catch_up()
+        return self.pages
+
+
 class BlockScorer:
     """Completes review blocks with their full texts and current profiles, and scores them."""
 
-    def __init__(self, tables: Tables, model: TrustModel):
+    def __init__(self, tables: Tables, model: TrustModel, folder: str):
         self.details, self.profiles, self.scorer = side_by_side(
             tables.spark,
-            lambda: materialize(pages.current_details(tables["detail_pages"])),
-            lambda: materialize(pages.current_profiles(tables["profile_pages"])),
+            ParsedLog(tables, folder, "detail_pages", pages.parse_details, ["review_id"]).refreshed,
+            ParsedLog(tables, folder, "profile_pages", pages.parse_profiles, ["uid"]).refreshed,
             lambda: Scorer(model),
         )
 
     def score(self, blocks: DataFrame, *columns: str) -> DataFrame:
-        """The given columns and the score of each stored block. Only the pages that these need are shuffled."""
-        details = among(self.details, blocks.where("is_cut").select(F.col("id").alias("review_id")))
-        profiles = among(self.profiles, blocks.select(F.upper("uid").alias("uid")))
+        """The given columns and the score of each stored block. Only the pages that these need are read."""
+        details = self.details.read(harvest.wanted_details(blocks))
+        profiles = self.profiles.read(harvest.wanted_profiles(blocks))
         return self.scorer.score(harvest.with_profiles(harvest.with_full_text(blocks, details), profiles), *columns)
 
 
+def _lists_with_pagers(list_pages: DataFrame) -> DataFrame:
+    pager = F.when(F.col("page_offset") == 0, markup.last_offset(F.col("html")))
+    return pages.parse_lists(list_pages.withColumn("last_offset", pager))
+
+
 class FakeAlerts(StreamJob):
     """An alert for every fetched review that scores as fake. Spark's state drops fetches that are delivered again."""
 
@@ -47,7 +83,7 @@ class FakeAlerts(StreamJob):
         super().__init__(tables, folder)
         block = "fetch_id bigint, block_no int, business_id bigint, id bigint, uid string"
         self.alerts = self._versions("alerts", f"{block}, ranking_score double, band string")
-        self.scorer = BlockScorer(tables, model)
+        self.scorer = BlockScorer(tables, model, self.folder)
 
     def writer(self, list_pages: DataFrame) -> DataStreamWriter:
         return self._handling(pages.fetched_blocks(list_pages), self._raise_alerts)
@@ -71,7 +107,11 @@ class RequestService(StreamJob):
         counts = dict.fromkeys(["request_id", "business_id", "reviews", *BAND_COLUMNS], "bigint")
         self.served = self._versions("served", f"{ddl(counts)}, lowest_score double")
         self.invalid = self._versions("invalid_requests", f"{TABLE_SCHEMAS['trust_requests']}, reason string")
-        self.reviews, self.scorer = side_by_side(self.spark, self._harvest_all_hotels, lambda: Scorer(model))
+        self.lists, self.scorer = side_by_side(
+            self.spark,
+            ParsedLog(tables, self.folder, "list_pages", _lists_with_pagers, pages.LIST_PAGE_KEY).refreshed,
+            lambda: BlockScorer(tables, model, self.folder),
+        )
 
     def writer(self, trust_requests: DataFrame) -> DataStreamWriter:
         return self._handling(trust_requests.dropDuplicates(["request_id"]), self._serve)
@@ -79,14 +119,15 @@ class RequestService(StreamJob):
     def read(self) -> DataFrame:
         return self.served.read()
 
-    def _harvest_all_hotels(self) -> DataFrame:
-        """Every hotel's reviews, so that serving a batch takes one scan and no page is parsed or shuffled again."""
-        blocks = harvest.announced_blocks(self.tables["list_pages"])
-        return materialize(harvest.completed(blocks, self.tables), spread=True)
+    def _announced_blocks(self, requests: DataFrame) -> DataFrame:
+        current = self.lists.read(requests.select("business_id"))
+        pagers = current.where(F.col("page_offset") == 0).select("business_id", "last_offset")
+        return pages.block_rows(harvest.announced_pages(current.select(*pages.LIST_PAGE_KEY, "blocks"), pagers))
 
     def _serve(self, batch: DataFrame, number: int) -> None:
         requests, place, score = harvest.valid_requests(batch), ["page_offset", "block_no"], F.col("ranking_score")
-        scored = materialize(self.scorer.score(harvest.for_hotels(self.reviews, requests), "request_id", "id", *place))
+        by_hotel = self.scorer.score(materialize(self._announced_blocks(requests)), "business_id", "id", *place)
+        scored = materialize(harvest.for_hotels(by_hotel, requests).select("request_id", "id", *place, score))
         summaries = scored.groupBy("request_id").agg(
             F.count("*").alias("reviews"),
             *(F.count_if(band(score) == name).alias(column) for column, name in BAND_COLUMNS.items()),

@@ -49,6 +49,7 @@ def tables() -> dict[str, list[dict]]:
         "stop_words": [{"word": word} for word in ("the", "THE", "It's", "", "café")],
         "model_terms": [{"term": term, "slot": slot, "idf": idf} for term, slot, idf in MODEL_TERMS],
         "model_vectors": _model_vectors(),
+        "site_pages": _site_pages(),
     }
 
 
@@ -102,6 +103,23 @@ def _profile_pages(pick: random.Random) -> list[dict]:
     return _fetch_log(pick, [{"uid": pick.choice(authors), "html": pick.choice(PROFILES)} for _ in range(60)])
 
 
+def _site_pages() -> list[dict]:
+    copies = [
+        ("/Hotel_Review-g7-d99", list_page(card(500))),
+        ("/Hotel_Review-g7-d99", list_page(card(501, "NEW1", text="Cut..."), card(1, text="Cut..."), links=(10, 35))),
+        ("/Hotel_Review-g7-d99-or10", list_page(card(502, "new1", text="Cut..."), card(501, text="Cut..."))),
+        ("/Hotel_Review-g7-d99-or20", list_page(card(503, "LOST"))),
+        ("/Hotel_Review-g7-d99-or20", None),
+        ("/Hotel_Review-g7-d5", list_page(card(504, "NOPAGE"), links=(10,))),
+        ("/Hotel_Review-g7-d1", list_page(card(505))),
+        ("/Hotel_Review-g8-d1-or30", list_page(card(506, text="Cut..."))),
+        ("/ShowUserReviews-g7-d99-r501", detail_page((501, "In full"))),
+        ("/MemberOverlay?uid=NEW1", profile_page()),
+        ("/MemberOverlay?uid=nopage", profile_page()),
+    ]
+    return [{"copy_id": i, "url_path": path, "html": html} for i, (path, html) in enumerate(copies)]
+
+
 def _archive(pick: random.Random) -> list[dict]:
     def number() -> float | None:
         return pick.choice([0.0] * 12 + [1.0] * 4 + [2.0, -0.0, -1.0, 900.0, None, NAN, INF])

@@ -31,7 +31,7 @@ def test_options_are_typed_by_the_function_and_keep_its_defaults():
     assert options("rate_reviews data --conf a=b=c --conf d=1") == {"conf": [("a", "b=c"), ("d", "1")]}
 
 
-@pytest.mark.parametrize("command", ["", "no_such_job data", "crawl_hotel_pages data", "fit_trust_model d --kernel x"])
+@pytest.mark.parametrize("command", ["", "no_such_job data", "crawl_hotel_pages", "fit_trust_model d --kernel x"])
 def test_bad_commands_are_refused(command):
     with pytest.raises(SystemExit):
         options(command)

@@ -10,9 +10,11 @@ from email.message import Message
 import pytest
 
 from candor.plans import crawling, extraction
-from candor.sources.site import HttpSite
+from candor.sources.crawler import Crawler
+from candor.sources.site import CopiedSite, HttpSite
+from candor.sources.tables import Tables
 from tests.pages import card, detail_page, list_page, profile_page
-from tests.support import at, file_stamps, rows_of, write_tables
+from tests.support import assert_as_defined, at, file_stamps, rows_of, write_tables
 
 SITE = {
     "Hotel_Review-g7-d1": list_page(card(1, text="Cut..."), card(2), links=(10, 20)),
@@ -33,8 +35,8 @@ def test_a_crawl_fetches_each_page_once_and_lands_a_data_folder(spark, tmp_path)
 
     fetches = rows_of(crawling.crawl_hotel_pages(spark, data_dir, site.as_uri(), str(output)))
     dead_links = ["Hotel_Review-g7-d1-or20", "Hotel_Review-g7-d99", "MemberOverlay?uid=GONE"]
-    expected = [(f"/{path}", path in SITE) for path in [*SITE, *dead_links]]
-    assert sorted((row["url_path"], row["is_landed"]) for row in fetches) == sorted(expected)
+    expected = [(f"/{path}", "fetched" if path in SITE else "failed") for path in [*SITE, *dead_links]]
+    assert sorted((row["url_path"], row["outcome"]) for row in fetches) == sorted(expected)
 
     reviews = extraction.harvest_reviews(spark, str(output)).where("request_id = 2").orderBy("page_offset", "block_no")
     assert [(row["id"], row["review"], row["user_id"]) for row in rows_of(reviews)] == [
@@ -47,6 +49,35 @@ def test_a_crawl_fetches_each_page_once_and_lands_a_data_folder(spark, tmp_path)
     finished = file_stamps(output)
     crawling.crawl_hotel_pages(spark, data_dir, site.as_uri(), str(output))
     assert file_stamps(output) == finished
+    assert [row.request_id for row in spark.read.parquet(str(output / "invalid_requests")).collect()] == [4]
+
+    (site / "MemberOverlay?uid=GONE").write_text(profile_page(), "utf-8")
+    retried = crawling.crawl_hotel_pages(spark, data_dir, site.as_uri(), str(output), retry_failed=True)
+    assert sorted(row.url_path[1:] for row in retried.where("outcome = 'failed'").collect()) == dead_links[:2]
+
+
+def test_a_stopped_crawl_asks_for_each_owed_address_once(spark, odd_dir, tmp_path):
+    tables, waves = Tables(spark, odd_dir), []
+
+    def crawl(stop_after: int):
+        def site(wanted):
+            if len(waves) == stop_after:
+                raise InterruptedError
+            waves.append([row.url_path for row in wanted.collect()])
+            return CopiedSite(tables["site_pages"])(wanted)
+
+        return crawling.crawl(tables, Crawler(tables, site, str(tmp_path), pages_per_wave=3))
+
+    with pytest.raises(InterruptedError):
+        crawl(stop_after=2)
+    result = crawl(stop_after=99)
+    assert_as_defined(result, "crawl_hotel_pages", odd_dir)
+    asked = sorted(path for wave in waves for path in wave)
+    assert asked == sorted(row.url_path for row in result.where("outcome != 'kept'").collect())
+
+    logs = {name: Tables(spark, str(tmp_path))[name] for name in ("list_pages", "detail_pages", "profile_pages")}
+    new_ids = [log.select("fetch_id").subtract(tables[name].select("fetch_id")) for name, log in logs.items()]
+    assert sum(ids.count() for ids in new_ids) == sum(log.count() for log in logs.values()) == len(asked)
 
 
 class ScriptedOpener:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candor.operators import scores
 from candor.operators.term_statistics import TermStatistics
-from candor.plans import archive, extraction, feature_job, files, ranking_job, request_features
+from candor.plans import archive, extraction, feature_job, files, one_request, ranking_job, request_features
 from candor.schemas import REVIEW_COLUMNS
 from candor.sources.tables import Request, Tables
 from candor.storage import reports
@@ -36,8 +36,10 @@ def test_dense_features_of_one_request_are_what_the_scoring_job_reads(spark, odd
     assert (len(training), len(test)) == (len(query(odd_dir, "SELECT id FROM training_reviews")), len(reviews))
 
     paths = {side: str(tmp_path / f"r1-{side}") for side in ("training", "test")}
-    scored = rows_of(ranking_job.score_feature_files(spark, odd_dir, **paths).where("NOT is_training"))
-    assert Counter(row["id"] for row in scored) == Counter(row["id"] for row in reviews)
+    scored = rows_of(ranking_job.score_feature_files(spark, odd_dir, **paths).orderBy("line_id"))
+    assert Counter(row["id"] for row in scored if not row["is_training"]) == Counter(row["id"] for row in reviews)
+    ids_in_file_order = [int(line.split()[0]) for line in training + test]
+    assert [(row["line_id"], row["id"]) for row in scored] == list(enumerate(ids_in_file_order))
 
     before = file_stamps(tmp_path)
     with pytest.raises(FileExistsError):
@@ -80,9 +82,47 @@ def test_a_stopped_ranking_run_goes_on_without_redoing_finished_stages(spark, od
     assert file_stamps(tmp_path) == finished
 
 
+def test_one_request_gets_bare_reports_and_a_restart_on_changed_inputs_is_refused(spark, tmp_path):
+    tables, output = odd_data.tables(), tmp_path / "run"
+    data_dir = write_tables(tmp_path / "data", **tables)
+    ranked = ranking_job.rank_review_trust(spark, data_dir, str(output), request=HOTEL, texts_by_request=True)
+    ids = {str(row.rank_no): row.id for row in ranked.where("NOT is_training").collect()}
+    report = json.loads((output / "reports/total_testing_reviews.json").read_text())
+    assert {rank: entry["id"] for rank, entry in report.items()} == ids
+    assert len(text_lines(output / "review_texts/request_id=1")) == len(ids)
+
+    write_tables(tmp_path / "data", **{**tables, "list_pages": tables["list_pages"][1:]})
+    with pytest.raises(ValueError, match="use a new folder"):
+        ranking_job.rank_review_trust(spark, data_dir, str(output), request=HOTEL, texts_by_request=True)
+
+
+def test_the_main_jobs_set_bad_lines_aside(spark, odd_dir, tmp_path):
+    def line_ids(name: str) -> list[dict]:
+        return rows_of(spark.read.parquet(str(tmp_path / name)).select("line_id"))
+
+    feature_job.build_review_features(spark, odd_dir, str(tmp_path))
+    ranking_job.rank_review_trust(spark, odd_dir, str(tmp_path))
+    bad = query(odd_dir, "SELECT line_id FROM parsed_training_lines WHERE verdict NOT IN ('good', 'header')")
+    assert_same_rows(line_ids("batch-rejected"), bad)
+    assert_same_rows(line_ids("invalid_training_lines"), bad)
+
+    ranking_job.score_feature_files(spark, odd_dir, str(tmp_path))
+    bad = query(odd_dir, "SELECT line_id FROM feature_lines EXCEPT SELECT line_id FROM valid_feature_lines")
+    assert_same_rows(line_ids("invalid_lines"), bad)
+
+
+def test_dense_features_are_never_overwritten(spark, odd_dir, tmp_path):
+    files.export_dense_features(spark, odd_dir, str(tmp_path))
+    written = file_stamps(tmp_path)
+    with pytest.raises(FileExistsError):
+        files.export_dense_features(spark, odd_dir, str(tmp_path))
+    assert file_stamps(tmp_path) == written
+
+
 def test_without_training_lines_nothing_is_ranked(spark, tmp_path):
     data_dir = write_tables(tmp_path, **{**odd_data.tables(), "training_lines": []})
     assert ranking_job.rank_review_trust(spark, data_dir).count() == 0
+    assert one_request.answer_one_request(spark, data_dir).count() == 0
 
 
 def test_reports_are_rank_keyed_objects_and_long_rankings_go_on_over_pages(spark, tmp_path):
@@ -102,8 +142,9 @@ def test_reports_are_rank_keyed_objects_and_long_rankings_go_on_over_pages(spark
     assert total[7, 1]["4"] == {"id": 2**53 + 4, "ranking_score": None, "rating": None}
 
     reports.write_plain(spark, str(tmp_path), 7)
-    assert text_lines(tmp_path / "top_10_fake_reviews.json") == ["{}"]
-    assert json.loads("".join(text_lines(tmp_path / "total_testing_reviews.json"))) == {**total[7, 0], **total[7, 1]}
+    assert json.loads((tmp_path / "top_10_fake_reviews.json").read_text()) == {}
+    assert json.loads((tmp_path / "total_testing_reviews.json").read_text()) == {**total[7, 0], **total[7, 1]}
+    assert [reports.read_plain(spark, path).count() for path in reports.plain_paths(str(tmp_path))] == [0, 4, 5]
 
 
 def test_an_export_that_stops_inside_a_wave_ends_like_an_unbroken_one(spark, odd_dir, tmp_path, monkeypatch):
@@ -112,6 +153,7 @@ def test_an_export_that_stops_inside_a_wave_ends_like_an_unbroken_one(spark, odd
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr("candor.storage.folders.move", stop)
         files.export_review_texts(spark, odd_dir, str(tmp_path))
+    assert file_stamps(tmp_path) == finished
 
     result = files.export_review_texts(spark, odd_dir, str(tmp_path))
     assert_as_defined(result, "export_review_texts", odd_dir)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from candor import catalog
 from candor.models.trust_model import Scorer, TrustModel
-from candor.operators import harvest, pages
+from candor.operators import harvest, joins, pages, terms
 from candor.sources.tables import Request, Tables
 from tests.support import executed_plan, settings
 
@@ -37,12 +38,41 @@ def test_pages_are_parsed_before_their_only_shuffle(spark, odd_dir, kind):
 
 
 def test_one_request_reads_only_its_hotels_list_pages(spark, odd_dir):
-    plan = executed_plan(harvest.request_reviews(Tables(spark, odd_dir).for_request(Request(7, 2, 9))))
+    tables = Tables(spark, odd_dir).for_request(Request(7, 2, 9))
+    plan = executed_plan(harvest.announced_blocks(tables["list_pages"], tables["trust_requests"]))
     scans = [line for line in plan.splitlines() if "list_pages.parquet" in line]
     assert scans and all("EqualTo(business_id,2)" in scan for scan in scans)
     assert any("EqualTo(page_offset,0)" in scan for scan in scans)
 
 
+@pytest.mark.parametrize(("log", "key"), [("detail_pages", "review_id"), ("profile_pages", "uid")])
+def test_one_request_pushes_the_keys_that_it_needs_into_the_scan(spark, odd_dir, log, key):
+    plan = executed_plan(harvest.request_reviews(Tables(spark, odd_dir).for_request(Request(7, 1, 9))))
+    assert re.search(rf"{log}\.parquet.*PushedFilters: \[[^R]*(In|EqualTo)\({key}", plan)
+
+
+def test_many_keys_cut_a_log_down_before_any_pattern_and_without_a_shuffle(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(joins, "LISTED_KEYS", 2)
+    wanted = joins.narrowed(Tables(spark, odd_dir)["detail_pages"], spark.range(1, 9).toDF("review_id"))
+    parsed = pages.parse_details(wanted)
+    after_join, before_join = executed_plan(parsed).split("BroadcastHashJoin")
+    assert "regexp_extract" in after_join and "regexp_extract" not in before_join and "Exchange" not in after_join
+    assert {1} <= {row.review_id for row in parsed.collect()} <= set(range(1, 9))
+
+
+def test_only_the_listed_reviews_texts_leave_the_archive_scan(spark, odd_dir):
+    plan = executed_plan(catalog.jobs()["top_reviews_with_text"](spark, odd_dir))
+    assert re.search(r"review_archive\.parquet.*PushedFilters: \[In\(row_id", plan)
+
+
+def test_rare_terms_are_dropped_before_the_vocabulary_is_ranked(spark):
+    count = F.floor(1000 / (F.col("id") + 1)) + 1
+    totals = spark.range(5000).select(F.format_string("t%04d", "id").alias("term"), count.alias("total_count"))
+    assert terms.contenders(totals, 95).count() == 100
+    vocabulary = terms.commonest(totals, 95).orderBy("slot")
+    assert [row.term for row in vocabulary.collect()] == [f"t{i:04}" for i in range(95)]
+
+
 @pytest.mark.parametrize("job", ["reviewer_trust", "monthly_fake_share"])
 def test_summaries_of_scores_never_read_the_texts(spark, odd_dir, job):
     read = columns_read(executed_plan(catalog.jobs()[job](spark, odd_dir)), "review_archive")

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from candor import definitions
-from candor.plans import ranking_job, scoring, stored_model
+from candor.models.kernels import POLY
+from candor.plans import one_request, ranking_job, scoring, stored_model
+from candor.sources.tables import Request
 from tests import brute_force
 from tests.brute_force import archive_matrix, column, feature_requests, grouped, kernel, optimal_alphas, quantile_offset
 from tests.support import query, rows_of, run_sql, text_lines
@@ -68,6 +70,57 @@ def test_requested_reviews_are_ranked_by_one_optimal_model(spark, data_dir):
         assert_ranked(tests, "id", "page_offset", "block_no")
 
 
+def answer_with_vectors(spark, data_dir: str, output, **options) -> list:
+    """The training rows of an answer and the vectors written for them, then the same for its reviews."""
+    answer = grouped(rows_of(one_request.answer_one_request(spark, data_dir, str(output), **options)), "is_training")
+    run = f"{output}/{answer[True][0]['request_id']}"
+    width, found = spark.read.parquet(f"{run}-vocabulary").count() + 7, []
+    for side, rows in (("training", answer[True]), ("test", answer[False])):
+        written = rows_of(spark.read.parquet(f"{run}-{side}").orderBy("source_id"))
+        vectors = np.array([np.bincount(np.array(row["slots"], int), row["weights"], width) for row in written])
+        found += [sorted(rows, key=lambda row: row["entry_no"]), vectors]
+    return found
+
+
+def test_the_longest_waiting_request_is_answered_with_all_its_files(spark, data_dir, tmp_path):
+    training, training_vectors, tests, test_vectors = answer_with_vectors(spark, data_dir, tmp_path)
+    sums = kernel("sigmoid", test_vectors, training_vectors) @ column(training, "alpha")
+    assert_optimal(training, training_vectors, tests, test_vectors[np.argsort(-sums)])
+    assert_ranked([{**row, "rank_no": row["entry_no"]} for row in tests], "id")
+    assert all(row["band"] is None and row["review"] is None for row in training)
+    lines = query(data_dir, "SELECT line_id, id FROM training_reviews ORDER BY line_id")
+    assert [(row["entry_no"], row["id"]) for row in training] == [(line["line_id"], line["id"]) for line in lines]
+
+    waiting = "FROM trust_requests SEMI JOIN valid_requests USING (request_id) ORDER BY requested_at, request_id"
+    request = query(data_dir, waiting)[0]["request_id"]
+    reviews = query(data_dir, f"SELECT id, review FROM request_reviews WHERE request_id = {request}")
+    expected, found = (sorted(f"{row['id']}\t{row['review']}" for row in rows) for rows in (reviews, tests))
+    assert found == sorted(text_lines(tmp_path / f"{request}-reviews")) == expected
+    assert len(text_lines(tmp_path / f"{request}-lda")) == 5 * 20
+
+    entries = [{"id": row["id"], "ranking_score": row["ranking_score"], "rating": row["band"]} for row in tests]
+    from_worst = sorted(entries, key=lambda entry: (entry["ranking_score"], entry["id"]))
+    for name, listed in {
+        "top_10_fake_reviews": [entry for entry in from_worst if entry["ranking_score"] < 0][:10],
+        "top_10_genuine_reviews": [entry for entry in entries if entry["ranking_score"] >= 0][:10],
+        "total_testing_reviews": entries,
+    }.items():
+        assert json.loads((tmp_path / f"{name}.json").read_text()) == {str(rank): e for rank, e in enumerate(listed)}
+    with pytest.raises(FileExistsError):
+        one_request.answer_one_request(spark, data_dir, str(tmp_path))
+
+
+def test_a_named_request_is_answered_with_the_polynomial_kernel(spark, odd_dir, tmp_path):
+    options = {"request": Request(7, 2, 77), "kernel": POLY, "nu": 0.2}
+    training, vectors, *_ = answer_with_vectors(spark, odd_dir, tmp_path, **options)
+    alpha, score = column(training, "alpha"), column(training, "ranking_score")
+    sums = kernel("poly", vectors, vectors) @ alpha
+    rho = np.median(sums - score)
+    assert training[0]["request_id"] == 77 and alpha.sum() == pytest.approx(0.2 * len(training))
+    assert score + rho == pytest.approx(sums)
+    assert score[alpha < 1].min() >= -1e-3 * rho and score[alpha > 0].max() <= 1e-3 * rho
+
+
 def test_fitted_model_is_optimal_and_scores_other_reviews_from_storage(spark, data_dir, tmp_path):
     rows, vectors = archive_matrix(data_dir)
     vetted = column(rows, "is_training")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import pyarrow as pa
@@ -95,6 +96,24 @@ def test_a_hot_key_is_split_even_when_joined_with_its_own_aggregate(spark):
         assert summary.agg(F.sum("rows")).first()[0] == 400_000
 
 
+def test_a_running_total_is_carried_across_tasks(frame, rows):
+    (ordered,) = in_order(rows, [])
+    totals = itertools.accumulate((row["value"] or 0 for row in ordered), initial=0)
+    found = ordering.running_total(frame, [F.desc("time"), "id"], "value", "before")
+    assert_same_rows(rows_of(found), [{**row, "before": total} for row, total in zip(ordered, totals)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_a_much_requested_hotel_is_repeated_by_many_tasks(spark, broadcast_bytes):
+    reviews, requests = (spark.range(400, numPartitions=1).withColumn("business_id", F.lit(1)) for _ in range(2))
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes, **uncoalesced}):
+        pairs = harvest.for_hotels(reviews, requests.withColumnRenamed("id", "request_id"))
+        found = pairs.select("id", "request_id", F.spark_partition_id().alias("task")).toPandas()
+    assert len(found) == len(found.drop_duplicates(["id", "request_id"])) == 400 * 400
+    assert found["task"].value_counts().max() < len(found) / 3
+
+
 def test_repeated_keys_never_repeat_the_rows_among_them(frame, rows):
     keys = frame.where("key = 'hot'").select("key")
     assert_same_rows(rows_of(among(frame, keys)), [row for row in rows if row["key"] == "hot"])

@@ -13,6 +13,7 @@ from candor.storage import folders, versions
 from candor.storage.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from candor.storage.stages import Stages
 from candor.storage.versions import UpsertTable
+from tests.support import file_stamps, rows_scanned, settings
 
 
 def test_a_write_that_stops_halfway_leaves_no_output(spark, tmp_path):
@@ -23,7 +24,7 @@ def test_a_write_that_stops_halfway_leaves_no_output(spark, tmp_path):
     target = str(tmp_path / "table")
     with pytest.raises(InterruptedError):
         folders.publish(spark, target, stop_halfway)
-    assert folders.children(spark, str(tmp_path)) == []
+    assert folders.children(spark, str(tmp_path)) == [] and not file_stamps(tmp_path)
 
     assert folders.publish(spark, target, spark.range(5).write.parquet)
     assert not folders.publish(spark, target, stop_halfway)
@@ -48,6 +49,24 @@ def test_upserts_keep_the_greatest_row_per_key_through_repeats_and_compaction(sp
     assert sorted(row.id for row in table.read(spark.range(3, 9)).collect()) == [3, 4]
 
 
+def test_a_read_for_one_key_skips_most_of_the_stored_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "COMPACT_AFTER", 2)
+    table = UpsertTable(spark, str(tmp_path), "id bigint", ["id"])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for number in range(3):
+            table.upsert(number, spark.range(number, 900_000, 3, 1).select((F.col("id") * 7919 % 900_000).alias("id")))
+        one_key = table.read(spark.range(123_456, 123_457))
+        assert one_key.count() == 1 and rows_scanned(one_key) < 900_000 / 10
+
+
+def test_a_fingerprint_changes_with_the_files(spark, tmp_path):
+    seen = [folders.fingerprint(spark, str(tmp_path / "table"))]
+    for mode in ("append", "append", "overwrite"):
+        spark.range(3).write.mode(mode).parquet(str(tmp_path / "table"))
+        seen.append(folders.fingerprint(spark, str(tmp_path / "table")))
+    assert len(set(seen)) == 4 and folders.fingerprint(spark, f"{tmp_path}/tab*") == seen[-1]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     lasting = Path(scratch_folder(spark))
     with scratch_scope():

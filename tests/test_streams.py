@@ -11,11 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from candor import catalog, definitions
 from candor.sources.tables import Tables
+from candor.storage import reports
 from candor.storage.versions import Versions
 from candor.streaming.scores import BandCounts
+from candor.streaming.serving import stream_serve_requests
 from candor.streaming.topics import stream_topic_model
 from tests import odd_data
-from tests.support import arrow_table, assert_as_defined, assert_same_rows, query, rows_of
+from tests.support import arrow_table, assert_as_defined, assert_same_rows, file_stamps, query, rows_of
 
 STREAMED_TABLES = {
     "stream_review_upserts": ["list_pages"],
@@ -79,6 +81,31 @@ def test_late_rows_repeats_and_a_stop_inside_a_batch_change_nothing(spark, odd_d
     assert_as_defined(job(spark, landing.land(2), output), name, odd_dir)
 
 
+def test_served_requests_are_reported_from_pages_that_are_parsed_once(spark, odd_dir, tmp_path):
+    landing, output = Landing(tmp_path / "in", ["trust_requests", "detail_pages"]), tmp_path / "out"
+    landing.parts["trust_requests"] = [[], [], odd_data.tables()["trust_requests"]]
+    stream_serve_requests(spark, landing.land(0), str(output))
+    parsed = output / "parsed/detail_pages/pages/changes"
+    parsed_first = file_stamps(parsed)
+    landing.land(1)
+    served = stream_serve_requests(spark, landing.land(2), str(output))
+    assert_as_defined(served, "stream_serve_requests", odd_dir)
+    landed = sum(row["html"] is not None for part in landing.parts["detail_pages"] for row in part)
+    assert parsed_first.items() < file_stamps(parsed).items() and spark.read.parquet(f"{parsed}/0*").count() == landed
+
+    invalid = spark.read.parquet(f"{output}/invalid_requests/0*").select("request_id", "reason")
+    assert sorted(map(tuple, invalid.collect())) == [(4, "no_location"), (5, "no_business")]
+    entries = reports.read(spark, f"{output}/reports/0*").orderBy("rank_no").collect()
+    for request in rows_of(served):
+        fake, genuine, total = (
+            [row["ranking_score"] for row in entries if row[:2] == (request["request_id"], name)]
+            for name in reports.REPORT_FOLDERS
+        )
+        assert len(total) == request["reviews"] and total == sorted(total, reverse=True)
+        assert fake == [score for score in total[::-1] if score < 0][:10]
+        assert genuine == [score for score in total if score >= 0][:10]
+
+
 def test_a_stopped_topic_stream_counts_every_review_once(spark, odd_dir, tmp_path, monkeypatch):
     landing, output = Landing(tmp_path / "in", ["review_archive"]), tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
