@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,10 @@ COMPACT_SHARE = 0.25
 
 
 class Versions:
-    """Numbered folders of one schema. Each appears whole or not at all, and is written once."""
+    """Numbered folders of one schema. Each appears whole or not at all, and is written once.
+
+    There is one writer, so the folder is listed once per run and not once per batch.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark = spark
@@ -31,11 +35,17 @@ class Versions:
         return f"{self.folder}/{number:010d}"
 
     def numbers(self) -> list[int]:
+        return self._numbers
+
+    @cached_property
+    def _numbers(self) -> list[int]:
         return [int(name) for name in folders.children(self.spark, self.folder)]
 
     def add(self, number: int, rows: DataFrame) -> bool:
         """Write a version unless it exists; returns whether it was written."""
-        return folders.publish(self.spark, self._path(number), rows.select(*self.schema.names).write.parquet)
+        is_new = folders.publish(self.spark, self._path(number), rows.select(*self.schema.names).write.parquet)
+        self._numbers = sorted({*self._numbers, number})
+        return is_new
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given versions, or of all."""

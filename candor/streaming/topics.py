@@ -31,7 +31,7 @@ class GrowingTopics(StreamJob):
     def __init__(self, tables: Tables, folder: str | None = None, topics: int = TOPICS):
         super().__init__(tables, folder)
         self.topics = topics
-        self.sizes = self._versions("batch_sizes", "documents bigint")
+        self.sizes = self._versions("corpus_sizes", "documents bigint")
         self.totals = self._versions("terms", "term string, total_count bigint, doc_count bigint")
         self.models = self._versions("topic_model", "term string, slot bigint, idf double, counts array<double>")
         self.words = self._versions("words", "topic int, rank_no int, term string, probability double")
@@ -53,8 +53,9 @@ class GrowingTopics(StreamJob):
         counted = terms.term_totals(terms.with_tokens(batch, self.tables["stop_words"]))
         sums = [F.sum(name).alias(name) for name in ("total_count", "doc_count")]
         totals = self.totals.latest(before=number).unionByName(counted).groupBy("term").agg(*sums)
-        self._add_all(number, {self.totals: totals, self.sizes: batch.agg(F.count("*").alias("documents"))})
-        documents = self.sizes.read().agg(F.sum("documents")).first()[0]
+        sizes = self.sizes.latest(before=number).union(batch.agg(F.count("*")))
+        self._add_all(number, {self.totals: totals, self.sizes: sizes.agg(F.sum("documents").alias("documents"))})
+        documents = self.sizes.latest().first()[0]
         return materialize(terms.with_idf(terms.commonest(self.totals.latest()), documents))
 
     def _add_all(self, number: int, additions: dict[Versions, DataFrame]) -> None:

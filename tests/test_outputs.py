@@ -97,18 +97,18 @@ def test_one_request_gets_bare_reports_and_a_restart_on_changed_inputs_is_refuse
 
 
 def test_the_main_jobs_set_bad_lines_aside(spark, odd_dir, tmp_path):
-    def line_ids(name: str) -> list[dict]:
-        return rows_of(spark.read.parquet(str(tmp_path / name)).select("line_id"))
+    def assert_set_aside(name: str, lines: list[dict]) -> None:
+        assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / name)).select(*lines[0])), lines)
 
     feature_job.build_review_features(spark, odd_dir, str(tmp_path))
     ranking_job.rank_review_trust(spark, odd_dir, str(tmp_path))
-    bad = query(odd_dir, "SELECT line_id FROM parsed_training_lines WHERE verdict NOT IN ('good', 'header')")
-    assert_same_rows(line_ids("batch-rejected"), bad)
-    assert_same_rows(line_ids("invalid_training_lines"), bad)
+    bad = query(odd_dir, "SELECT file_name, line_no FROM parsed_training_lines WHERE verdict NOT IN ('good', 'header')")
+    assert_set_aside("batch-rejected", bad)
+    assert_set_aside("invalid_training_lines", bad)
 
     ranking_job.score_feature_files(spark, odd_dir, str(tmp_path))
     bad = query(odd_dir, "SELECT line_id FROM feature_lines EXCEPT SELECT line_id FROM valid_feature_lines")
-    assert_same_rows(line_ids("invalid_lines"), bad)
+    assert_set_aside("invalid_lines", bad)
 
 
 def test_dense_features_are_never_overwritten(spark, odd_dir, tmp_path):
