@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 
 from candor.llm.batches import offsets_of, ranges
 
-REMEMBERED_PIECES = 1 << 20
+# About 100 MB.
+REMEMBERED_PIECES = 1 << 21
 
 # Brackets and bars are left out because the names of special tokens hold them.
 _CLOSING_MARKS = "!\"#$%&)*,.:;?"
@@ -27,24 +28,22 @@ _BYTE_KINDS[list(_CLOSING_MARKS.encode())] = _MARK
 class Encoder:
     """A tokenizer, given as its JSON, that encodes whole texts: no truncation, padding or added special tokens.
 
-    With ``by_piece``, texts are cut at white space and between a letter and a closing mark, and the
-    ids of the pieces are remembered. That is many times faster, and right if ``cuts_between_pieces``.
+    Where the tokenizer allows it, this goes ``by_piece``: texts are cut at white space and between a letter
+    and a closing mark, and the ids of the pieces are remembered. That is many times faster.
     """
 
-    def __init__(self, definition: str, by_piece: bool = False):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_piece = by_piece
         self._forget()
+        self.by_piece = self._cuts_between_pieces()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts among them."""
         return self._encode_pieces(texts) if self.by_piece else self._encode_whole(texts)
 
-    def cuts_between_pieces(self) -> bool:
+    def _cuts_between_pieces(self) -> bool:
         """Whether the tokenizer gives the same ids across every kind of cut, and no cut falls in an added token."""
         samples = [f"the{letter}{mark} {mark}a" for letter in string.ascii_letters for mark in _CLOSING_MARKS]
         samples += [f"{space}of{space}the{space * 3}1{space}2.{space}.é{space}" for space in string.whitespace]
@@ -53,6 +52,8 @@ class Encoder:
         return all(map(np.array_equal, self._encode_pieces(texts), self._encode_whole(texts)))
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         lists = []
         for start in range(0, len(texts), 1024):
             encodings = self.tokenizer.encode_batch_fast(texts[start : start + 1024].to_pylist(), False, False)
@@ -71,7 +72,10 @@ class Encoder:
         """Where distinct pieces stand among the remembered ones, after the new ones have been encoded."""
         if len(self._pieces) > REMEMBERED_PIECES:
             self._forget()
-        places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().copy()
+        # Looking the remembered pieces up among these builds the smaller hash table.
+        found = pc.index_in(self._pieces, pieces)
+        places = np.full(len(pieces), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         new = pieces.filter(places < 0)
         places[places < 0] = len(self._pieces) + np.arange(len(new))
         ids, offsets = self._encode_whole(new)

@@ -32,7 +32,7 @@ from candor.storage import folders
 # Stands for a null doc_id in the files.
 NO_ID = -(1 << 63)
 
-_TEXT_BYTES = 2 << 20
+_TEXT_BYTES = 4 << 20
 _READ_TOKENS = 1 << 20
 _SHARD = "name string, first_doc_id bigint, documents bigint, tokens bigint, id_bytes int"
 
@@ -52,17 +52,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     folders.refuse_existing(spark, f"{folder}/manifest")
     folders.create(spark, folder)
 
-    definition = Path(tokenizer_file).read_text("utf-8")
-    trial = Encoder(definition)
-    by_piece = trial.cuts_between_pieces()
-    id_bytes = 2 if max(end_id, *trial.tokenizer.get_vocab().values()) < 1 << 16 else 4
+    # A worker unpacks a broadcast once, so its encoder remembers pieces from task to task.
+    shared = spark.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text("utf-8")))
+    id_bytes = 2 if max(end_id, *shared.value.tokenizer.get_vocab().values()) < 1 << 16 else 4
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = bounded(batches, _TEXT_BYTES)
         first = next(slices, None)
         if first is None:
             return
-        encoder = Encoder(definition, by_piece)
         name, documents, tokens = f"shard-{uuid.uuid4().hex}", 0, 0
         with (
             files.create(f"{folder}/{name}.tokens") as token_file,
@@ -71,7 +69,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         ):
             offset_file.write(bytes(8))
             for batch in itertools.chain([first], slices):
-                ids, offsets = encoder.encode(batch["text"])
+                ids, offsets = shared.value.encode(batch["text"])
                 ends = tokens + offsets[1:] + np.arange(1, len(offsets))
                 token_file.write(np.insert(ids, offsets[1:], end_id).astype(f"<u{id_bytes}").tobytes())
                 offset_file.write(ends.astype("<u8").tobytes())

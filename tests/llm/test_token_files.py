@@ -24,7 +24,7 @@ FRAGMENTS = [*" \t\n\x0b\x1c\x85 '.,!<|>1̸́\0éΣİ😀", "it", "'s", "'ll",
 
 @pytest.fixture(scope="module")
 def encoder():
-    return encoding.Encoder(Path(WORD_BPE).read_text(), by_piece=True)
+    return encoding.Encoder(Path(WORD_BPE).read_text())
 
 
 @settings(max_examples=400, deadline=None)
@@ -42,15 +42,16 @@ def test_a_full_memory_starts_afresh(encoder, monkeypatch):
 
 
 def test_only_a_tokenizer_that_drops_spaces_is_cut(encoder):
-    assert encoder.cuts_between_pieces()
-    assert not encoding.Encoder(Path(BYTE_BPE).read_text()).cuts_between_pieces()
+    assert encoder.by_piece
+    assert not encoding.Encoder(Path(BYTE_BPE).read_text()).by_piece
 
 
 @pytest.mark.parametrize(("tokenizer_file", "end_id", "id_bytes"), [(WORD_BPE, 2, 2), (BYTE_BPE, 70_000, 4)])
 def test_the_files_hold_every_row_in_order(spark, tmp_path, tokenizer_file, end_id, id_bytes):
     rows = [*odd_rows(), *((1000 - number, prose(number, number % 40)) for number in range(200))]
     with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        shards = write_token_files(documents(spark, rows), str(tmp_path), tokenizer_file, end_id).sort("shard").collect()
+        manifest = write_token_files(documents(spark, rows), str(tmp_path), tokenizer_file, end_id)
+    shards = manifest.sort("shard").collect()
     read = read_token_files(spark, str(tmp_path)).sort("start").collect()
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
