@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from candor.functions.binding import let, once
 from candor.llm.expressions import SPACED_WORD, ascii_lower
 from candor.llm.tables import texts_of
+from candor.operators.joins import lookup
 
 FRACTION = 1 / 8
 SHINGLE_WORDS = 5
@@ -31,6 +32,18 @@ def fingerprint_documents(docs: DataFrame, fraction: float = FRACTION, shingle_w
     return texts_of(docs).select("doc_id", once(sketch).alias("fingerprint"))
 
 
+def containment_in_corpus(fingerprints: DataFrame, corpus: DataFrame) -> DataFrame:
+    """For each ``doc_id``, the estimated share of its shingles that occur anywhere in a corpus, as ``containment``.
+
+    Both tables come from ``fingerprint_documents``. The corpus's merged fingerprint stays a table of hashes, so it can
+    have any size. Rows with the same id count as one text, and one with an empty fingerprint gets null.
+    """
+    merged = corpus.select(F.explode("fingerprint").alias("hash")).distinct().withColumn("is_shared", F.lit(True))
+    own = fingerprints.select("doc_id", F.explode_outer("fingerprint").alias("hash")).distinct()
+    share = F.try_divide(F.count("is_shared"), F.count("hash"))
+    return lookup(own, merged, ["hash"]).groupBy("doc_id").agg(share.alias("containment"))
+
+
 def fingerprint(text: Column, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The distinct kept hashes of a text's word shingles, ascending. Case of A to Z and spacing do not count.
 

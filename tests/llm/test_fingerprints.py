@@ -5,7 +5,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from candor.llm.fingerprints import HASH_BITS, containment, fingerprint, fingerprint_documents, merge, resemblance
+from candor.llm.fingerprints import (
+    HASH_BITS,
+    containment,
+    containment_in_corpus,
+    fingerprint,
+    fingerprint_documents,
+    merge,
+    resemblance,
+)
 from tests.llm.corpus import documents, odd_rows, prose, runs_python, shingles
 
 
@@ -37,6 +45,14 @@ def test_merged_fingerprints_equal_that_of_the_whole(spark):
     assert evaluate(spark, lambda first, second, whole: merge(first, second) == whole, *texts)
 
 
+def test_a_patchwork_of_several_documents_is_contained_in_their_corpus(spark):
+    corpus = fingerprint_documents(documents(spark, [(seed, prose(seed, 1_000)) for seed in (1, 2, 2, 3)]))
+    rows = [(1, f"{prose(1, 900)} {prose(2, 900)}"), (2, prose(3, 900)), (2, prose(4, 900))]
+    rows += [(3, None), (None, prose(5, 99))]
+    found = dict(containment_in_corpus(fingerprint_documents(documents(spark, rows)), corpus).collect())
+    assert found == {1: pytest.approx(1, abs=0.02), 2: pytest.approx(0.5, abs=0.1), 3: None, None: 0}
+
+
 def test_empty_fingerprints_and_tables(spark):
     assert evaluate(spark, containment, None, "") == evaluate(spark, resemblance, None, "") == 1
     assert evaluate(spark, containment, "", prose(1, 200)) == evaluate(spark, containment, prose(1, 200), "") == 0
