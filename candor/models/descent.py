@@ -21,6 +21,7 @@ from candor.models.sparse import SparseRows
 WORKING_SET = 1536
 MAX_MEETINGS = 8
 STEPS_PER_ROW = 20
+FRESH_STARTS = 8
 PROBE_ROWS = 64
 NEWTON_EVERY = 50
 NEWTON_ROWS = 128
@@ -34,8 +35,14 @@ def solve(kernel: Kernel, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The alphas and kernel sums of the block as a model of its own."""
     rows = SparseRows.from_arrow(block)
     alpha = _starting_alpha(rows, kernel, round(np.asarray(block["nu"]).sum(), 9))
-    alpha, _ = _descend(rows, kernel, alpha, kernel.sums(rows, rows, alpha))
-    return alpha, kernel.sums(rows, rows, alpha)
+    sums = kernel.sums(rows, rows, alpha)
+    # A huge row that loses its weight leaves only rounding noise in the running sums, so they are taken afresh.
+    for _ in range(FRESH_STARTS):
+        before, (alpha, _) = alpha, _descend(rows, kernel, alpha, sums)
+        if np.array_equal(alpha, before):
+            break
+        sums = kernel.sums(rows, rows, alpha)
+    return alpha, sums
 
 
 def propose(kernel: Kernel, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -116,12 +123,14 @@ def _newton_steps(matrix: np.ndarray, alpha: np.ndarray, gradient: np.ndarray) -
     free = np.flatnonzero((alpha > 0) & (alpha < 1))
     if len(free) > NEWTON_ROWS or not np.isfinite(matrix[free]).all():
         return
+    lengths = np.sqrt(np.abs(matrix.diagonal()) + FLOAT_NOISE)
+    free = free[np.argsort(lengths[free], kind="stable")]
     while len(free) > 2:
-        centring = np.eye(len(free)) - 1 / len(free)
-        curvatures, axes = np.linalg.eigh(centring @ matrix[np.ix_(free, free)] @ centring)
-        ridge = FLOAT_NOISE * (1 + np.abs(matrix[free, free]).sum())
-        direction = -centring @ (axes @ (gradient[free] @ centring @ axes / (np.abs(curvatures) + ridge)))
-        direction -= direction.mean()
+        # Each other row trades with the shortest, in units of its own length, so that a huge row drowns no other.
+        trades = np.vstack([-np.ones(len(free) - 1), np.eye(len(free) - 1)]) / lengths[free[1:]]
+        curvatures, axes = np.linalg.eigh(trades.T @ matrix[np.ix_(free, free)] @ trades)
+        slopes = (gradient[free[1:]] - gradient[free[0]]) / lengths[free[1:]]
+        direction = -trades @ (axes @ (slopes @ axes / (np.abs(curvatures) + FLOAT_NOISE * len(free))))
         overshoot = np.abs(direction) / np.where(direction > 0, 1 - alpha[free], alpha[free])
         moved = np.clip(alpha[free] + direction / max(1.0, overshoot.max()), 0, 1)
         first = overshoot.argmax()

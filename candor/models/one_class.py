@@ -53,7 +53,7 @@ SIGMOID_VIOLATION = 0.005
 RBF_VIOLATION = 0.05
 LINEAR_DISTANCE = 0.019
 NEGLIGIBLE_GAP = 1e-12
-# Where long vectors cancel out, doubles cannot resolve a gap below this share of their squared total length.
+# Rounding can put a kernel sum off by this share of the row's length times the weighted lengths of the support.
 ROUNDING = 1e-14
 
 
@@ -129,11 +129,12 @@ class OneClassSVM:
             # For any offset, this duality gap bounds the squared distance from the optimal weight vector.
             freedom = alpha * (1 - alpha)
             level = F.coalesce(F.try_divide(F.sum(freedom * kernel_sum), F.sum(freedom)), _highest_support())
-            state = lookup(state, state.groupBy("model").agg(level.alias("rho")), ["model"])
-            score = kernel_sum - F.col("rho")
-            gap = F.sum(F.greatest(alpha * score, (alpha - 1) * score))
-            total_length = F.sum(F.when(alpha > 0, alpha * self._length()))
-            is_open = gap > LINEAR_DISTANCE**2 * objective + NEGLIGIBLE_GAP + ROUNDING * total_length**2
+            reach = F.sum(F.when(alpha > 0, alpha * self._length()))
+            state = lookup(state, state.groupBy("model").agg(level.alias("rho"), reach.alias("reach")), ["model"])
+            score, noise = kernel_sum - F.col("rho"), ROUNDING * F.col("reach") * self._length()
+            gap = F.sum(F.greatest(alpha * (score - noise), (alpha - 1) * (score + noise), F.lit(0.0)))
+            # So does the vector's own squared length, since the optimum is the shortest.
+            is_open = F.least(gap, F.abs(objective)) > LINEAR_DISTANCE**2 * objective + NEGLIGIBLE_GAP
         ends = _lowest_unfilled(0).alias("_low"), _highest_support(0).alias("_high")
         return state.groupBy("model").agg(is_open.alias("is_open"), *ends).where("is_open").drop("is_open")
 

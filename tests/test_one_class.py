@@ -186,6 +186,18 @@ def test_badly_scaled_linear_models_settle(spark):
         assert gap <= (0.02 * np.linalg.norm(weights) + 2e-7 * alpha @ np.linalg.norm(vectors, axis=1) + 1e-6) ** 2
 
 
+@pytest.mark.parametrize("huge", [-1e6, -1e12, -1e20])
+def test_one_huge_row_does_not_drown_the_others(spark, huge):
+    vectors = review_like(120)
+    vectors[0, 0] = huge
+    solution = OneClassSVM(LINEAR).fit(as_points(as_frame(spark, vectors), "point"))
+    found = column(rows_of(solution.orderBy("point")), "alpha") @ vectors
+    # A trace of the huge row cancels the first slot for free, so the optimum is that of the other slots.
+    rest = vectors[1:, 1:]
+    best = np.append(0, optimal_alphas(rest @ rest.T, 12 / 119) @ rest)
+    assert np.linalg.norm(found - best) <= 0.02 * np.linalg.norm(best)
+
+
 def test_every_vector_of_a_very_large_model_counts_in_every_score(spark, odd_dir):
     support, reviews = review_like(40_000), review_like(300, 1)
     support[:, -2] += np.linspace(0, 1, len(support)).round(5)
