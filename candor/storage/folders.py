@@ -49,7 +49,7 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
 
     listed = spark.read.format("binaryFile").load([*filter(matches, paths)], recursiveFileLookup=True)
     count, digest = listed.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
-    return f"{count} files, {digest}"
+    return f"{count}-files-{digest}"
 
 
 def children(spark: SparkSession, path: str) -> list[str]:

@@ -31,7 +31,10 @@ class ParsedLog(StreamJob):
     """What the current fetch of each page in a fetch log shows, in a table that can be read by key."""
 
     def __init__(self, tables: Tables, folder: str, log: str, parse: Callable[[DataFrame], DataFrame], keys: list[str]):
-        super().__init__(tables, f"{folder}/parsed/{log}")
+        # A single file cannot grow, but it can be replaced, and is then parsed into a table of its own.
+        self.is_file = folders.is_file(tables.spark, tables.path(log))
+        edition = f"-{folders.fingerprint(tables.spark, tables.path(log))}" if self.is_file else ""
+        super().__init__(tables, f"{folder}/parsed/{log}{edition}")
         self.inputs, self.parse = [log], parse
         self.pages = self._table("pages", ddl(dict(parse(tables.scan(log)).dtypes)), keys, pages.FETCH_ORDER)
 
@@ -44,10 +47,10 @@ class ParsedLog(StreamJob):
     def refreshed(self) -> UpsertTable:
         """The table, after the files that landed since the last run have been parsed."""
         (log,) = self.inputs
-        if folders.is_file(self.spark, self.tables.path(log)):
-            self.pages.upsert(0, self.parse(self.tables[log]))
-        else:
+        if not self.is_file:
             self.catch_up()
+        elif not self.pages.changes.numbers():
+            self.pages.upsert(0, self.parse(self.tables[log]))
         return self.pages
 
 
