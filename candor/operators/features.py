@@ -105,11 +105,12 @@ class FeatureSpace:
     @cached_property
     def _vectorize(self):
         """A column function for whole vectors; Spark's own functions have no hash lookup within a row."""
-        shared = self.features.sparkSession.sparkContext.broadcast(_Lookup.of(self.features.toArrow()))
+        # A broadcast must hold plain values, as it does not carry this package's classes along.
+        shared = self.features.sparkSession.sparkContext.broadcast(tuple(_Lookup.of(self.features.toArrow())))
 
         @F.arrow_udf("slots array<bigint>, weights array<double>")
         def vectorize(words: pa.Array, numerics: pa.Array) -> pa.Array:
-            return _sparse_vectors(shared.value, words, numerics)
+            return _sparse_vectors(_Lookup(*shared.value), words, numerics)
 
         return vectorize
 

@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
+            # Keeps the working folder off the workers' path, to show that they need no copy of the package.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # Far from UTC, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
