@@ -29,7 +29,7 @@ from candor.storage.scratch import materialize, scratch_folder, scratch_scope, w
 
 _TEXT_BYTES = 2 << 20
 # A node weighs its shingles and this share of a block besides, which bounds the nodes of a block too.
-_BLOCK_NODES = 1024
+_BLOCK_NODES = 256
 _LINKS = pa.schema({"high": pa.int64(), "low": pa.int64()})
 
 
