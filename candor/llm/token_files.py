@@ -52,9 +52,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     folders.refuse_existing(spark, f"{folder}/manifest")
     folders.create(spark, folder)
 
-    # A worker unpacks a broadcast once, so its encoder remembers pieces from task to task.
-    shared = spark.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text("utf-8")))
-    id_bytes = 2 if max(end_id, *shared.value.tokenizer.get_vocab().values()) < 1 << 16 else 4
+    definition = Path(tokenizer_file).read_text("utf-8")
+    id_bytes = 2 if max(end_id, *Encoder(definition).tokenizer.get_vocab().values()) < 1 << 16 else 4
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def own_encoder() -> Encoder:
+        """A worker unpacks a broadcast once, so the encoder kept in it remembers pieces from task to task."""
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = bounded(batches, _TEXT_BYTES)
@@ -69,7 +75,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         ):
             offset_file.write(bytes(8))
             for batch in itertools.chain([first], slices):
-                ids, offsets = shared.value.encode(batch["text"])
+                ids, offsets = own_encoder().encode(batch["text"])
                 ends = tokens + offsets[1:] + np.arange(1, len(offsets))
                 token_file.write(np.insert(ids, offsets[1:], end_id).astype(f"<u{id_bytes}").tobytes())
                 offset_file.write(ends.astype("<u8").tobytes())
