@@ -7,6 +7,19 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3_900_000
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python at most ``BATCH_BYTES`` at a time, unless its owner chose a size.
+
+    Ten thousand documents, Spark's default, take tens of megabytes, and both sides hold several copies of them.
+    """
+    if not spark.conf.get(_BATCH_SETTING, None):
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def bounded(batches: Iterable[pa.RecordBatch], text_bytes: int, rows: int = 4096) -> Iterator[pa.RecordBatch]:
@@ -19,6 +32,8 @@ def bounded(batches: Iterable[pa.RecordBatch], text_bytes: int, rows: int = 4096
             count = max(1, min(fitting, rows))
             yield batch.slice(start, count)
             start += count
+    # Workers live on from task to task, and Arrow would keep its freed memory all that time.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

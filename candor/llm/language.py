@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candor.llm.batches import bounded
+from candor.llm.batches import bounded, prefer_small_batches
 from candor.llm.tables import packed, whole_text
 
 UNDETERMINED = "und"
@@ -28,7 +28,7 @@ MAX_LANGUAGES = 1024
 NOISE_DEVIATIONS = 3
 
 _BLOCK_BYTES, _BLOCK_ROWS = 1 << 20, 256
-_TRIGRAMS_AT_ONCE = 8192
+_TRIGRAMS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,7 @@ class LanguageModel:
         """
         if dimensions % 8:
             raise ValueError("dimensions must be a multiple of 8")
+        prefer_small_batches(docs.sparkSession)
 
         def sum_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = defaultdict(int)
@@ -135,8 +136,8 @@ def profiles(texts: list[str], dimensions: int, groups: np.ndarray | None = None
     for first in range(0, len(distinct.dictionary), _TRIGRAMS_AT_ONCE):
         part = slice(first, first + _TRIGRAMS_AT_ONCE)
         bits = np.bitwise_xor.reduce([np.roll(letter_bits, place, 1)[letters[place][part]] for place in range(3)])
-        inside = (columns >= part.start) & (columns < part.stop)
-        cells = (rows * len(bits) + (columns - first))[inside]
+        inside = np.flatnonzero((columns >= part.start) & (columns < part.stop))
+        cells = rows[inside] * len(bits) + (columns[inside] - first)
         counts = np.bincount(cells, minlength=len(sums) * len(bits)).reshape(len(sums), -1)
         # Single precision is twice as fast, and exact below 2 ** 24.
         exact = np.float32 if len(cells) < 1 << 24 else np.float64

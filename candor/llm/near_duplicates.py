@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candor.llm.batches import bounded, list_array, offsets_of, ranges
+from candor.llm.batches import bounded, list_array, offsets_of, prefer_small_batches, ranges
 from candor.llm.components import connected_components
 from candor.llm.minhash import Banding, ShingleSets
 from candor.llm.tables import SideTable, packed, texts_of
@@ -59,6 +59,7 @@ class NearDuplicates:
 
         A row is kept if it has that least id, or none. Other columns are ignored.
         """
+        prefer_small_batches(docs.sparkSession)
         result = f"{scratch_folder(docs.sparkSession)}/groups"
         texts = texts_of(docs)
         with scratch_scope():

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candor.llm import files
-from candor.llm.batches import bounded
+from candor.llm.batches import bounded, prefer_small_batches
 from candor.llm.encoding import Encoder
 from candor.llm.tables import texts_of
 from candor.storage import folders
@@ -32,7 +32,7 @@ from candor.storage import folders
 # Stands for a null doc_id in the files.
 NO_ID = -(1 << 63)
 
-_TEXT_BYTES = 4 << 20
+_TEXT_BYTES = 2 << 20
 _READ_TOKENS = 1 << 20
 _SHARD = "name string, first_doc_id bigint, documents bigint, tokens bigint, id_bytes int"
 
@@ -51,6 +51,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     folder = folders.qualified(spark, folder)
     folders.refuse_existing(spark, f"{folder}/manifest")
     folders.create(spark, folder)
+    prefer_small_batches(spark)
 
     definition = Path(tokenizer_file).read_text("utf-8")
     id_bytes = 2 if max(end_id, *Encoder(definition).tokenizer.get_vocab().values()) < 1 << 16 else 4
