@@ -18,6 +18,7 @@ REMEMBERED_PIECES = 1 << 21
 
 # Brackets and bars are left out because the names of special tokens hold them.
 _CLOSING_MARKS = "!\"#$%&)*,.:;?"
+_SEPARATOR = " \x01 "
 _SPACE, _LETTER, _MARK = 1, 2, 3
 _BYTE_KINDS = np.zeros(256, np.uint8)
 _BYTE_KINDS[list(string.whitespace.encode())] = _SPACE
@@ -55,12 +56,23 @@ class Encoder:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         lists = []
-        for start in range(0, len(texts), 1024):
-            encodings = self.tokenizer.encode_batch_fast(texts[start : start + 1024].to_pylist(), False, False)
+        for start in range(0, len(texts), 32):
+            encodings = self.tokenizer.encode_batch_fast(texts[start : start + 32].to_pylist(), False, False)
             lists += [encoding.ids for encoding in encodings]
         lengths = np.fromiter(map(len, lists), np.int64)
         return np.fromiter(itertools.chain.from_iterable(lists), np.uint32), offsets_of(lengths)
 
+    def _encode_joined(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode_whole``, but faster: many pieces go into one text, with a separator to part their ids by."""
+        words = pieces.to_numpy(zero_copy_only=False)
+        texts = [_SEPARATOR.join(words[start : start + 256]) + _SEPARATOR for start in range(0, len(words), 256)]
+        ids, _ = self._encode_whole(pa.array(texts, pa.string()))
+        separator = self.tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+        ends = np.flatnonzero(np.isin(ids, separator))
+        if len(separator) != 1 or len(ends) != len(pieces):
+            return self._encode_whole(pieces)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
     def _encode_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pieces, first_pieces = _cut(texts)
         distinct = pieces.dictionary_encode()
@@ -78,7 +90,7 @@ class Encoder:
         places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         new = pieces.filter(places < 0)
         places[places < 0] = len(self._pieces) + np.arange(len(new))
-        ids, offsets = self._encode_whole(new)
+        ids, offsets = self._encode_joined(new)
         self._pieces = pa.concat_arrays([self._pieces, new])
         self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)])
         self._ids = np.concatenate([self._ids, ids])

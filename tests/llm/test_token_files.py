@@ -19,7 +19,8 @@ from tests.llm.corpus import documents, odd_rows, prose, sample_rows
 
 WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-FRAGMENTS = [*" \t\n\x0b\x1c\x85 '.,!<|>1̸́\0éΣİ😀", "it", "'s", "'ll", "A", "<|endoftext|>", "가", "ᆨ"]
+# Kinds of white space, marks, combining characters, contractions and a special token.
+FRAGMENTS = [*" \t\n\x0b\x1c\x85\xa0'.,!<|>1\u0338\u0301\u1100\u1161\0\1éΣİ😀A", "it", "'s", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
