@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,9 +13,9 @@ from candor.llm.tables import SideTable, join_by_size, packed, whole_text
 from candor.operators.ordering import rank_within
 from candor.storage.scratch import materialize
 
-# A document's draw has 62 bits. The upper twelve are its stratum.
 _DRAW_BITS = 62
-_STRATUM_SHIFT = _DRAW_BITS - 12
+# Strata of draws by the bits that they leave open: a whole source, a 256th, a 65,536th, and a single draw.
+_STRATUM_BITS = (_DRAW_BITS, _DRAW_BITS - 8, _DRAW_BITS - 16, 0)
 
 
 class Mix:
@@ -116,26 +117,19 @@ def _water_level(sources: DataFrame, cap: Column, words: float) -> float:
 def _cutoffs(sizes: DataFrame, rests: DataFrame, source_bytes: int) -> DataFrame:
     """Per source, the draw below which its documents hold ``rest`` words, as nearly as whole documents can.
 
-    Totals per stratum show in which stratum the cutoff lies. Only that 4,096th of a source is sorted.
+    Totals per stratum show in which stratum the words are used up. Only that one is divided further, until the
+    strata are single draws. The deciding document is taken if more than half of it is wanted.
     """
-
-    def words_before(order: str) -> Column:
-        return F.sum("words").over(Window.partitionBy("origin").orderBy(order)) - F.col("words")
-
-    drawn = sizes.withColumn("stratum", F.shiftright("draw", _STRATUM_SHIFT))
-    strata = drawn.groupBy("origin", "stratum").agg(F.sum("size").alias("words"))
-    deciding = (
-        join_by_size(strata, rests.where("rest > 0"), source_bytes, ["origin"], "inner")
-        .withColumn("rest", F.col("rest") - words_before("stratum"))
-        .where("rest >= 0 AND rest < words")
-        .drop("words")
-    )
-    first_left_out = F.min(F.when(F.col("middle") >= F.col("rest"), F.col("draw")))
-    return (
-        join_by_size(drawn, deciding, source_bytes, ["origin", "stratum"], "inner")
-        .groupBy("origin", "stratum", "rest", "draw")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("middle", words_before("draw") + F.col("words") / 2)
-        .groupBy("origin")
-        .agg(F.coalesce(first_left_out, F.shiftleft(F.max("stratum") + 1, _STRATUM_SHIFT)).alias("cutoff"))
-    )
+    words_before = F.sum("words").over(Window.partitionBy("origin").orderBy("stratum")) - F.col("words")
+    deciding = rests.where("rest > 0").withColumn("stratum", F.lit(0).cast("bigint"))
+    for coarse, fine in itertools.pairwise(_STRATUM_BITS):
+        placed = sizes.withColumn("stratum", F.shiftright("draw", coarse))
+        deciding = (
+            join_by_size(placed, deciding.drop("words"), source_bytes, ["origin", "stratum"], "inner")
+            .groupBy("origin", "rest", F.shiftright("draw", fine).alias("stratum"))
+            .agg(F.sum("size").alias("words"))
+            .withColumn("rest", F.col("rest") - words_before)
+            .where("rest >= 0 AND rest < words")
+        )
+    is_taken = (F.col("rest") > F.col("words") / 2).cast("int")
+    return deciding.select("origin", (F.col("stratum") + is_taken).alias("cutoff"))
