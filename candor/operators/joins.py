@@ -35,7 +35,7 @@ def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match the one column of ``keys``, and perhaps some others, without shuffling any row.
+    """The rows that match the one integer or string column of ``keys``, and perhaps others, without shuffling any.
 
     This goes before work that costs much per row, and the exact join comes after it.
     """
@@ -43,7 +43,9 @@ def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     distinct = keys.dropna().distinct()
     listed = distinct.limit(LISTED_KEYS + 1).toArrow()[name].to_pylist()
     if len(listed) <= LISTED_KEYS:
-        return rows.where(F.col(name).isin(listed))
+        # One SQL text is much faster to build than a literal column for every key.
+        literals = (f"CAST(X'{key.encode().hex()}' AS STRING)" if isinstance(key, str) else f"{key}L" for key in listed)
+        return rows.where(f"`{name}` IN ({', '.join(literals)})" if listed else "false")
     key_hash = F.pmod(F.xxhash64(name), F.lit(KEY_HASHES))
     hashes = F.broadcast(keys.select(key_hash.alias("_key_hash")).distinct())
     return rows.join(hashes, key_hash == F.col("_key_hash"), "left_semi")
