@@ -46,9 +46,9 @@ def read_arc(path: str) -> Iterator[ArcRecord]:
     """The records of an ARC file, version blocks included. Each is as long as its header line declares.
 
     A version block says how the header lines after it are laid out. After a damaged header line, reading
-    goes on at the next sound one.
+    goes on at the next sound one. A file that breaks off, compressed or not, ends with a truncated record.
     """
-    with io.BufferedReader(files.open_stream(path), 1 << 16) as stream:
+    with io.BufferedReader(files.open_salvaged(path), 1 << 16) as stream:
         version, offset, skipped = None, 0, 0
         while line := stream.readline(_LONGEST_LINE):
             opens_file = line.startswith(b"filedesc:")

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import posixpath
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
 
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+# What follows a gzip member is copied once per member, so the steps are short.
+_GZIP_STEP = 1 << 14
+
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a path as Spark spells it."""
@@ -31,6 +37,39 @@ def open_stream(path: str) -> pa.NativeFile:
     return file_system.open_input_stream(name)
 
 
+def open_salvaged(path: str) -> pa.NativeFile | io.RawIOBase:
+    """Like ``open_stream``, but a ``.gz`` file that breaks off gives all it still holds instead of an error."""
+    file_system, name = locate(path)
+    stored = file_system.open_input_stream(name, compression=None, buffer_size=1 << 20)
+    return _GzipMembers(stored) if name.endswith(".gz") else stored
+
+
+class _GzipMembers(io.RawIOBase):
+    """The contents of consecutive gzip members, as far as they go. One with a wrong checksum raises ``zlib.error``."""
+
+    def __init__(self, stored: pa.NativeFile):
+        self._stored = stored
+        self._member = zlib.decompressobj(_GZIP_FORMAT)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while True:
+            waiting = self._member.unconsumed_tail
+            if self._member.eof:
+                waiting, self._member = self._member.unused_data, zlib.decompressobj(_GZIP_FORMAT)
+            compressed = waiting or self._stored.read(_GZIP_STEP)
+            content = self._member.decompress(compressed, len(buffer))
+            if content or not compressed:
+                buffer[: len(content)] = content
+                return len(content)
+
+    def close(self) -> None:
+        self._stored.close()
+        super().close()
+
+
 @contextmanager
 def create(path: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name and rename at the end, so that a lost task leaves no torn file at ``path``."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
+import zlib
 from collections import Counter
 
 import pytest
@@ -91,6 +93,34 @@ def test_damage_in_an_arc_file_is_skipped_or_marked(tmp_path):
         list(read_arc(str(tmp_path / "other.arc")))
 
 
+@pytest.mark.parametrize("member_per_record", [True, False])
+def test_a_compressed_file_gives_what_it_holds_wherever_it_breaks_off(tmp_path, member_per_record):
+    blocks = [HTTP + random.Random(size).randbytes(size) + bytes(size) for size in (0, 300, 100_000, 50)]
+    records = arc(2, *(("http://a.example/", "20010101000000", block) for block in blocks))
+    whole = b"".join(map(gzip.compress, records)) if member_per_record else gzip.compress(b"".join(records))
+    for end in [*range(0, len(whole), 997), len(whole) - 3, len(whole)]:
+        (tmp_path / "torn.arc.gz").write_bytes(whole[:end])
+        found = list(read_arc(str(tmp_path / "torn.arc.gz")))[1:]
+        assert all(block.startswith(record.block) for record, block in zip(found, blocks))
+        assert all(record.is_truncated == (record.block != block) for record, block in zip(found, blocks))
+        assert sum(len(record.block) for record in found) >= end - 2_000
+    assert [record.block for record in found] == blocks
+
+    (tmp_path / "altered.arc.gz").write_bytes(whole[:50_000] + bytes([whole[50_000] ^ 1]) + whole[50_001:])
+    with pytest.raises(zlib.error):
+        list(read_arc(str(tmp_path / "altered.arc.gz")))
+
+
+def test_a_download_that_broke_off_is_converted_and_marked(spark, tmp_path):
+    block = HTTP + random.Random(0).randbytes(5_000)
+    records = arc(1, *((f"http://a.example/{n}", "20010101000000", block) for n in range(2)))
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc" / "torn.arc.gz").write_bytes(b"".join(map(gzip.compress, records))[:-1_000])
+    (converted,) = convert_arc_files(spark, str(tmp_path / "arc"), str(tmp_path / "warc")).collect()
+    found = [(fields["warc-type"], "warc-truncated" in fields) for fields, _ in read_warc(converted.warc_file)]
+    assert found == [("warcinfo", False), ("response", False), ("response", True)]
+
+
 def test_an_altered_warc_record_is_refused(tmp_path):
     record = gzip.decompress(warc_member({"WARC-Type": "resource"}, b"payload"))
     (tmp_path / "altered.warc").write_bytes(record.replace(b"payload", b"PAYLOAD"))
