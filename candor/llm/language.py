@@ -3,6 +3,10 @@
 Every letter has a random vector of plus and minus ones. A trigram's vector is the product of its
 letters' vectors, each rotated by its place, and a text's profile is the sum of its trigrams' vectors.
 A language's prototype is the sum of its texts' profiles, so learning is one distributed sum of integers.
+
+A profile's length per trigram, its concentration, is high for a short or repetitive text. A text drawn from a
+language has a cosine of about the language's concentration over its own. One that stays far below that is in
+another language, even if it shares the alphabet and so some trigrams.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ import hashlib
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +31,34 @@ DIMENSIONS = 2048
 MAX_LANGUAGES = 1024
 # Unrelated profiles have cosines around 0, with a standard deviation of 1 / sqrt(dimensions).
 NOISE_DEVIATIONS = 3
+# The share of its expected cosine that a long text must reach. Other languages of the same alphabet reach about a
+# quarter. For a text of n distinct trigrams the share varies by about 1 / sqrt(n).
+MIN_FIT = 0.5
 
 _BLOCK_BYTES, _BLOCK_ROWS = 1 << 20, 256
 _TRIGRAMS_AT_ONCE = 2048
 
 
+class Profiles(NamedTuple):
+    """Rows of summed trigram vectors, with how many ``trigrams`` went into each and how many were ``distinct``."""
+
+    sums: np.ndarray
+    trigrams: np.ndarray
+    distinct: np.ndarray
+
+    def plausible_cosines(self, language_concentrations: np.ndarray) -> np.ndarray:
+        """The least cosine at which each text can pass for a language of the given concentration."""
+        expected = np.minimum(language_concentrations * self.trigrams / _lengths(self.sums), 1)
+        return expected * (MIN_FIT - NOISE_DEVIATIONS / np.sqrt(np.maximum(self.distinct, 1)))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages in ascending order, and a prototype of length 1 for each."""
+    """Languages in ascending order, and for each a prototype of length 1 and its concentration."""
 
     languages: list[str]
     prototypes: np.ndarray
+    concentrations: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguageModel:
@@ -53,7 +75,9 @@ class LanguageModel:
             for batch in bounded(batches, _BLOCK_BYTES):
                 labels = batch["lang"].dictionary_encode()
                 bundled = profiles(batch["text"].to_pylist(), dimensions, labels.indices.to_numpy())
-                for language, profile in zip(labels.dictionary.to_pylist(), bundled):
+                # The number of trigrams is summed along, as one more position.
+                counted = np.column_stack([bundled.sums, bundled.trigrams])
+                for language, profile in zip(labels.dictionary.to_pylist(), counted):
                     sums[language] += profile.astype(np.int64)
             if sums:
                 yield pa.record_batch({"lang": list(sums), "profile": list(sums.values())})
@@ -73,13 +97,16 @@ class LanguageModel:
         if learned.num_rows > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
         known = {row["lang"]: row["profile"] for row in learned.sort_by("lang").to_pylist() if any(row["profile"])}
-        return cls(list(known), _normalized(np.array(list(known.values()), float).reshape(-1, dimensions)))
+        totals = np.array(list(known.values()), float).reshape(-1, dimensions + 1)
+        sums, trigrams = totals[:, :-1], totals[:, -1]
+        return cls(list(known), _normalized(sums), _lengths(sums) / trigrams)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, the nearest language ``lang_pred``, and its cosine, at least 0, as ``score``.
 
+        ``plausible_score`` is the least that a text of this length and variety scores if it is in that language.
         The whole text decides, and nothing else, so repeated rows and null ids get their result like any other.
-        A null text or one without letters is ``und`` with score 0, as is every text if no language was learned.
+        A null text or one without letters is ``und`` with scores of 0, as is every text if no language was learned.
         Of tied languages the first wins. An empty table gives no rows. Other columns are ignored.
         """
         return docs.select("doc_id", self.nearest(whole_text()).alias("nearest")).select("doc_id", "nearest.*")
@@ -89,38 +116,43 @@ class LanguageModel:
     ) -> DataFrame:
         """The rows that ``identify`` puts in one of ``languages`` with ``min_score``, with all their columns.
 
-        By default every learned language is wanted, and a score must stand out from chance. Null texts and texts
-        without letters always go. A model that knows no language has no grounds to reject any other.
+        By default every learned language is wanted, and a score must stand out from chance and be plausible.
+        So a long text in an unlearned language goes, while short and repetitive texts and mixes of a few learned
+        languages stay. Null texts and texts without letters always go. A model that knows no language has no
+        grounds to reject any other.
         """
         if not self.languages:
             return docs.where(whole_text().rlike(r"\p{L}"))
-        if min_score is None:
-            min_score = NOISE_DEVIATIONS / self.prototypes.shape[1] ** 0.5
+        noise = NOISE_DEVIATIONS / self.prototypes.shape[1] ** 0.5
+        plausible = F.greatest(F.lit(noise), "nearest.plausible_score")
+        is_close = F.col("nearest.score") >= (plausible if min_score is None else min_score)
         is_wanted = F.col("nearest.lang_pred").isin(list(self.languages if languages is None else languages))
         judged = packed(docs, nearest=self.nearest(whole_text()))
-        return judged.where(is_wanted & (F.col("nearest.score") >= min_score)).select("row.*")
+        return judged.where(is_wanted & is_close).select("row.*")
 
     def nearest(self, text: Column) -> Column:
-        """A struct of ``lang_pred`` and ``score`` for a text that is not null."""
+        """A struct of ``lang_pred``, ``score`` and ``plausible_score`` for a text that is not null."""
         names = pa.array([UNDETERMINED, *self.languages])
-        prototypes = self.prototypes
+        prototypes, concentrations = self.prototypes, np.append(0, self.concentrations)
 
-        @F.arrow_udf("lang_pred string, score double")
+        @F.arrow_udf("lang_pred string, score double, plausible_score double")
         def nearest_prototype(texts: pa.Array) -> pa.Array:
-            places, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
+            places, scores, plausible = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]
             for block in bounded([pa.record_batch({"text": texts})], _BLOCK_BYTES, _BLOCK_ROWS):
-                bundled = _normalized(profiles(block["text"].to_pylist(), prototypes.shape[1]))
+                bundled = profiles(block["text"].to_pylist(), prototypes.shape[1])
                 # The first column, for "und", wins only where there is no letter or no language.
-                cosines = np.column_stack([np.where(bundled.any(axis=1), -2.0, 0.0), bundled @ prototypes.T])
+                cosines = np.column_stack([np.where(bundled.trigrams, -2, 0), _normalized(bundled.sums) @ prototypes.T])
                 places.append(cosines.argmax(axis=1))
-                scores.append(cosines.max(axis=1).clip(0, 1).round(9))
-            columns = [names.take(np.concatenate(places)), np.concatenate(scores)]
-            return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+                scores.append(cosines.max(axis=1))
+                plausible.append(bundled.plausible_cosines(concentrations[places[-1]]))
+            numbers = (np.concatenate(parts).clip(0, 1).round(9) for parts in (scores, plausible))
+            columns = [names.take(np.concatenate(places)), *numbers]
+            return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "plausible_score"])
 
         return nearest_prototype(text)
 
 
-def profiles(texts: list[str], dimensions: int, groups: np.ndarray | None = None) -> np.ndarray:
+def profiles(texts: list[str], dimensions: int, groups: np.ndarray | None = None) -> Profiles:
     """A row per text or, if ``groups`` numbers the texts from 0, per group: the sum of its trigram vectors."""
     groups = np.arange(len(texts)) if groups is None else groups.astype(np.int64)
     alphabet, trigrams, per_text = _trigrams(texts)
@@ -132,17 +164,18 @@ def profiles(texts: list[str], dimensions: int, groups: np.ndarray | None = None
     letter_bits = np.frombuffer(seeded, np.uint8).reshape(len(alphabet), -1)
     letters = np.unravel_index(distinct.dictionary.to_numpy(), (len(alphabet),) * 3)
 
-    sums = np.zeros((groups.max() + 1, dimensions))
+    sums, variety = np.zeros((groups.max() + 1, dimensions)), np.zeros(groups.max() + 1)
     for first in range(0, len(distinct.dictionary), _TRIGRAMS_AT_ONCE):
         part = slice(first, first + _TRIGRAMS_AT_ONCE)
         bits = np.bitwise_xor.reduce([np.roll(letter_bits, place, 1)[letters[place][part]] for place in range(3)])
         inside = np.flatnonzero((columns >= part.start) & (columns < part.stop))
         cells = rows[inside] * len(bits) + (columns[inside] - first)
         counts = np.bincount(cells, minlength=len(sums) * len(bits)).reshape(len(sums), -1)
+        variety += np.count_nonzero(counts, axis=1)
         # Single precision is twice as fast, and exact below 2 ** 24.
         exact = np.float32 if len(cells) < 1 << 24 else np.float64
         sums += counts.sum(axis=1, keepdims=True) - 2 * (counts.astype(exact) @ np.unpackbits(bits, 1).astype(exact))
-    return sums
+    return Profiles(sums, np.bincount(groups, per_text), variety)
 
 
 def _trigrams(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -171,6 +204,10 @@ def _trigrams(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     return alphabet.tolist(), numbers[opens[:-2]], np.maximum(lengths - 2, 0)
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """The lengths of rows of integers, with 1 for a row of zeros."""
+    return np.maximum(np.linalg.norm(vectors, axis=1), 1)
+
+
 def _normalized(vectors: np.ndarray) -> np.ndarray:
-    """Rows of integers scaled to length 1; a row of zeros stays."""
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+    return vectors / _lengths(vectors)[:, None]

@@ -40,13 +40,21 @@ def model(spark):
 @pytest.mark.parametrize("texts", [["", "A", "Ab, 12 cd!!", "...", "İß 語言😀x", LESSONS[0][1], " "], [""], ["?", "1"]])
 def test_profiles_are_sums_of_bound_letter_vectors(texts, monkeypatch):
     monkeypatch.setattr(language, "_TRIGRAMS_AT_ONCE", 16)
-    assert np.array_equal(language.profiles(texts, 64), [plain_profile(text, 64) for text in texts])
+    assert np.array_equal(language.profiles(texts, 64).sums, [plain_profile(text, 64) for text in texts])
+
+
+def test_trigrams_are_counted_by_text_and_by_group():
+    texts = ["", "A", "Ab, 12 ab!!", "..."]
+    assert language.profiles(texts, 64).trigrams.tolist() == [0, 1, 5, 0]
+    assert language.profiles(texts, 64).distinct.tolist() == [0, 1, 3, 0]
+    assert language.profiles(texts, 64, np.array([0, 1, 1, 0])).trigrams.tolist() == [0, 6]
 
 
 def test_the_model_does_not_depend_on_partitions(spark, model):
     other = LanguageModel.fit(documents(spark, LESSONS[::-1]).repartition(5))
     assert model.languages == other.languages == ["de", "en", "ru"]
     assert np.array_equal(model.prototypes, other.prototypes)
+    assert np.array_equal(model.concentrations, other.concentrations)
 
 
 def test_new_texts_get_the_nearest_language_whatever_their_label(spark, model):
@@ -62,7 +70,7 @@ def test_odd_rows_ties_and_empty_tables(spark, model):
     twins = documents(spark, [(1, "same words", "b"), (2, "same words", "a")])
     assert {row.lang_pred for row in LanguageModel.fit(twins).identify(twins).collect()} == {"a"}
     blank = LanguageModel.fit(documents(spark, []))
-    assert [tuple(row) for row in blank.identify(documents(spark, [(1, "words")])).collect()] == [(1, "und", 0)]
+    assert [tuple(row) for row in blank.identify(documents(spark, [(1, "words")])).collect()] == [(1, "und", 0, 0)]
     assert [row.doc_id for row in blank.keep_known(documents(spark, [(1, "words"), (2, "42")])).collect()] == [1]
     assert model.identify(documents(spark, [])).count() == 0
 
@@ -73,6 +81,18 @@ def test_unknown_and_unwanted_languages_are_rejected(spark, model):
     assert [row.doc_id for row in model.keep_known(docs, ["de"]).collect()] == [2]
 
 
+@pytest.mark.parametrize("unlearned", ["de", "es"])
+def test_an_unlearned_language_of_the_same_alphabet_goes_and_the_learned_ones_stay(spark, sample_dir, unlearned):
+    rows = [(row["doc_id"], row["text"], row["lang"]) for row in sample_rows(sample_dir)]
+    learned = [row for row in rows if row[2] != unlearned]
+    longest = max((text for _, text, _ in learned), key=len)
+    repetitive, mixed = (-1, longest[:60] * 500), (-2, " ".join(text for _, text, _ in learned[:200]))
+    model = LanguageModel.fit(documents(spark, learned))
+    kept = {row.doc_id for row in model.keep_known(documents(spark, [*rows, repetitive, mixed])).collect()}
+    assert {-1, -2} <= kept and np.mean([doc_id in kept for doc_id, _, _ in learned]) >= 0.995
+    assert np.mean([doc_id in kept for doc_id, text, lang in rows if lang == unlearned and len(text) > 500]) <= 0.1
+
+
 def test_held_out_documents_are_recognised(spark, sample_dir):
     labels = {row["doc_id"]: row["lang"] for row in sample_rows(sample_dir)}
     found = jobs.identify_languages(spark, sample_dir).collect()
