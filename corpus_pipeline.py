@@ -25,7 +25,8 @@ from candor.storage.stages import Stages
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those whose text resembles none of them.
 
-    Null texts and texts without letters go. A missing or wrong label is no reason to go, and repeats stay.
+    Null texts, texts without letters and texts in other languages go. A missing or wrong label is no reason
+    to go, and repeats stay.
     """
     return LanguageModel.fit(docs).keep_known(docs)
 
