@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from candor.llm.feistel import Feistel
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
+# The English months, and the days whose ordinal does not end in "th".
+MONTHS = "january february march april may june july august september october november december".split()
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _RESULT = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
@@ -30,8 +33,9 @@ def pseudonymize(docs: DataFrame, key: str, reverse: bool = False) -> DataFrame:
     """For every row: ``doc_id``, the ``text`` with pseudonyms, and their ``spans`` (``kind``, ``start``, ``end``).
 
     The kinds are those of ``FORMATS``. A value that fails its check, such as a card number with a wrong check
-    digit or an impossible date, is left alone. A pseudonym is as long as its value, so the positions (code
-    points from 0, the end exclusive) hold for both texts. With ``reverse`` the values are restored.
+    digit or an impossible date, is left alone. Positions are code points of the returned text, from 0, the end
+    exclusive. With ``reverse`` the values are restored. Only a date with a month's name or without leading zeros
+    can change its length; it is restored as the same day, though a zero or an abbreviation may differ.
 
     Each row is rewritten whole and by itself: repeated rows get equal results, a null id is handed on, a null or
     empty text stays as it is and has no spans, and an empty table gives no rows. Where matches overlap, the
@@ -53,12 +57,12 @@ def pseudonymize(docs: DataFrame, key: str, reverse: bool = False) -> DataFrame:
 
 
 def _rewrite(text: str, cipher: Feistel) -> dict:
-    replaced = sorted(_replacements(text, cipher))
-    parts, done = [], 0
-    for start, end, _, pseudonym in replaced:
+    parts, spans, done, written = [], [], 0, 0
+    for start, end, kind, pseudonym in sorted(_replacements(text, cipher)):
         parts += [text[done:start], pseudonym]
+        written += start - done + len(pseudonym)
+        spans.append({"kind": kind, "start": written - len(pseudonym), "end": written})
         done = end
-    spans = [{"kind": kind, "start": start, "end": end} for start, end, kind, _ in replaced]
     return {"text": "".join(parts) + text[done:], "spans": spans}
 
 
@@ -68,7 +72,7 @@ def _replacements(text: str, cipher: Feistel) -> Iterator[tuple[int, int, str, s
         for match in re.finditer(pattern, text, re.ASCII):
             start, end = match.span()
             if not any(taken[start:end]) and (pseudonym := pseudonym_of(match[0], cipher)):
-                taken[start:end] = b"\1" * len(pseudonym)
+                taken[start:end] = b"\1" * (end - start)
                 yield start, end, kind, pseudonym
 
 
@@ -150,24 +154,51 @@ def _ip_address(value: str, cipher: Feistel) -> str | None:
 
 def _date(value: str, cipher: Feistel) -> str | None:
     """Year, month and day; or with slashes month, day and year where that can be; or else day, month and year."""
-    first, second, third = map(int, re.split(r"\D", value))
-    if value[:4].isdigit():
-        layout, fields = "%Y%m%d", (first, second, third)
-    elif value[2] == "/" and first <= 12:
-        layout, fields = "%m%d%Y", (third, first, second)
+    separator = re.search(r"\D", value)[0]
+    numbers = value.split(separator)
+    if len(numbers[0]) == 4:
+        layout = "year", "month", "day"
+    elif separator == "/" and int(numbers[0]) <= 12:
+        layout = "month", "day", "year"
     else:
-        layout, fields = "%d%m%Y", (third, second, first)
+        layout = "day", "month", "year"
+    moved, width = _moved(cipher, **dict(zip(layout, map(int, numbers)))), min(map(len, numbers))
+    return moved and separator.join(str(getattr(moved, field)).zfill(width) for field in layout)
+
+
+def _spelled_date(value: str, cipher: Feistel) -> str | None:
+    """The order, the punctuation and the case stay, and so do an abbreviated month and an ordinal day."""
+    name = re.search(_MONTH, value)[0].lower()
+    day, year = re.findall(r"\d+", value)
+    moved = _moved(cipher, int(year), [month[:3] for month in MONTHS].index(name[:3]) + 1, int(day))
+    if not moved:
+        return None
+    new_parts = {
+        name: MONTHS[moved.month - 1][: None if name in MONTHS else 3],
+        day: str(moved.day).zfill(2 if day[0] == "0" else 1),
+        year: str(moved.year),
+        **dict.fromkeys(("st", "nd", "rd", "th"), _ORDINAL_ENDINGS.get(moved.day, "th")),
+    }
+
+    def replaced(part: re.Match) -> str:
+        new = new_parts.get(part[0].lower(), part[0])
+        return new.upper() if part[0].isupper() else new.title() if part[0].istitle() else new
+
+    return re.sub(r"\d+|[A-Za-z]+", replaced, value)
+
+
+def _moved(cipher: Feistel, year: int, month: int, day: int) -> date | None:
+    """The day that stands for the given one in every spelling; None if there is no such day."""
     try:
-        day = date(*fields)
+        moved = date(year, month, day)
     except ValueError:
         return None
     # Days up to the 12th stay among themselves, so that a pseudonym is read in the same order as its date.
-    moved = day
     while True:
         number = cipher.permute(moved.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date")
         moved = date.fromordinal(FIRST_DAY + number)
-        if (moved.day > 12) == (day.day > 12):
-            return _punctuated_like(value, moved.strftime(layout))
+        if (moved.day > 12) == (day > 12):
+            return moved
 
 
 class Format(NamedTuple):
@@ -184,6 +215,8 @@ def _alone(pattern: str) -> str:
 
 
 _YEAR = r"(?:19|20)\d\d"
+_MONTH = rf"(?i:{'|'.join([*MONTHS, *(month[:3] for month in MONTHS)])})\b"
+_DAY = r"\d\d?(?i:st|nd|rd|th)?"
 
 FORMATS = (
     Format("email", r"(?<![A-Za-z0-9])[A-Za-z0-9][\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,16}[A-Za-z]{2,24}", _email),
@@ -194,5 +227,6 @@ FORMATS = (
     Format("card", _alone(r"\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"), _card),
     Format("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _social_security),
     Format("ip", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
-    Format("date", rf"\b(?<!\d[./-])(?:{_YEAR}([./-])\d\d\1\d\d|\d\d([./-])\d\d\2{_YEAR})(?![.-]?\d)", _date),
+    Format("date", rf"\b(?<!\d[./-])(?:{_YEAR}([./-])\d\d?\1\d\d?|\d\d?([./-])\d\d?\2{_YEAR})(?![.-]?\d)", _date),
+    Format("date", _alone(rf"(?:{_MONTH}\.? {_DAY}|{_DAY}(?: of |[ -]){_MONTH}\.?)(?:,? |-){_YEAR}"), _spelled_date),
 )
