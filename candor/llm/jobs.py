@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.llm import secrets
+from candor.llm import fingerprints, licenses, secrets
 from candor.llm.decontamination import find_contamination
 from candor.llm.language import LanguageModel
 from candor.llm.mixing import Mix, repeating_weights
@@ -16,6 +16,7 @@ from candor.llm.near_duplicates import NearDuplicates
 from candor.llm.pseudonyms import pseudonymize
 from candor.llm.tables import read_table
 from candor.llm.token_files import read_token_files, write_token_files
+from candor.llm.web_archives import convert_arc_files
 from candor.storage.scratch import output_folder
 
 log = logging.getLogger(__name__)
@@ -123,3 +124,27 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
     predicted = LanguageModel.fit(docs.where(~held_out)).identify(docs)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def report_licenses(spark: SparkSession, data_dir: str, min_similarity: float = licenses.MIN_SIMILARITY) -> DataFrame:
+    """Name the licence that each file of a tree states or inherits.
+
+    The tree is the table ``files``, with ``doc_id``, ``path`` and ``text``.
+    """
+    return licenses.scan_licenses(read_table(spark, data_dir, "files"), min_similarity=min_similarity)
+
+
+def report_overlap(
+    spark: SparkSession, data_dir: str, corpus: str, fraction: float = fingerprints.FRACTION
+) -> DataFrame:
+    """Estimate how much of each document the documents of another data folder, ``corpus``, already hold."""
+    own, known = (
+        fingerprints.fingerprint_documents(read_table(spark, folder, "documents"), fraction)
+        for folder in (data_dir, corpus)
+    )
+    return fingerprints.containment_in_corpus(own, known)
+
+
+def convert_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Convert the ARC files below the data folder to WARC files in ``output``, and count the records of each."""
+    return convert_arc_files(spark, data_dir, output_folder(spark, output))
