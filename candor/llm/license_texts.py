@@ -19,16 +19,36 @@ NAMES = {
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC0-1.0": ["CC0 1.0 Universal", "Creative Commons Zero License"],
     "EPL-2.0": ["Eclipse Public License 2.0"],
+    "GFDL-1.2": ["GNU Free Documentation License Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License Version 1.3"],
+    "GPL-1.0": ["GNU General Public License version 1"],
     "GPL-2.0": ["GNU General Public License version 2", "GPL v2"],
     "GPL-3.0": ["GNU General Public License version 3", "GPL v3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License version 2.1", "LGPL v2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License version 3", "LGPL v3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License Version 1.1", "MPL 1.1"],
     "MPL-2.0": ["Mozilla Public License Version 2.0", "MPL 2.0"],
+    "PSF-2.0": ["Python Software Foundation License Version 2"],
     "Unlicense": ["Unlicense"],
 }
 
+# The first paragraph of each long licence whose title says more than its name.
+TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+}
+
 # The usual sentences around such a name.
 NOTICES = [
     "{}",
@@ -99,6 +119,7 @@ def templates() -> list[tuple[str, str]]:
     """Pairs of a licence and one of its wordings."""
     return [
         *TEXTS.items(),
+        *TITLES.items(),
         *((spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in NAMES),
         *((spdx_id, notice.format(name)) for spdx_id, names in NAMES.items() for name in names for notice in NOTICES),
     ]

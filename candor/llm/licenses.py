@@ -5,6 +5,7 @@ Built-in expressions only. Texts are read once, and only passages that speak of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,14 +17,20 @@ from candor.llm.tables import SideTable, whole_text
 from candor.storage.scratch import materialize
 
 MIN_SIMILARITY = 0.7
+# A vaguer title, such as "BSD License", leaves the decision to the text below it.
+TITLE_SIMILARITY = 0.9
 # SPDX's word for a licence file that matches no template.
 UNRECOGNISED = "NOASSERTION"
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
-CUES = "(?i)licen[sc]|copyright|rights reserved|public domain|(?:released|distributed) under|creative commons|cc[ -]by"
+CUES = (
+    "(?i)licen[sc]|copyright|rights reserved|public domain|(?:released|distributed) under"
+    r"|creative commons|cc[ -]by|cc0|gpl v|mpl \d"
+)
 
 # Where comment blocks, paragraphs and sentences end. A header can be any of the three.
-_PASSAGE_ENDS = [r"\n(?![ \t]*+(?:#|//|/?\*|--|;|%))", r"\n[ \t\r#/*;%-]*+\n", r"(?<=[.!?])\s+(?!\d)|\n"]
+_PARAGRAPH_END = r"\n[ \t\r#/*;%-]*+\n"
+_PASSAGE_ENDS = [r"\n(?![ \t]*+(?:#|//|/?\*|--|;|%))", _PARAGRAPH_END, r"(?<=[.!?])\s+(?!\d)|\n"]
 
 
 def scan_licenses(
@@ -35,7 +42,8 @@ def scan_licenses(
     the ``CUES``, are compared with the ``templates`` (pairs of licence and wording) by the cosine of their
     TF-IDF vectors. A passage states its nearest template's licence if that is ``min_similarity`` near. Of a
     file's statements the one that shares most wording counts, and a mere reservation of rights only if
-    there is no other. A file that states none inherits from the licence file in its nearest directory.
+    there is no other. But a licence file's title comes first, as the text below it may cite or bundle other
+    licences. A file that states none inherits from the licence file in its nearest directory.
 
     The result has ``doc_id``, ``path``, ``license``, ``similarity``, ``inherited``, and ``stated_in``, the path
     of the file whose words decided. All four are null where nothing applies. A licence file that matches no
@@ -53,7 +61,8 @@ def scan_licenses(
             path.alias("path"),
             is_license_file.alias("is_license_file"),
             _passages(whole_text(), is_license_file).alias("passages"),
-        ).withColumn("notice", F.when(F.size("passages") > 0, F.xxhash64("passages")))
+            F.when(is_license_file, _first_paragraph(whole_text())).alias("title"),
+        ).withColumn("notice", F.when(F.size("passages") > 0, F.xxhash64("passages", F.isnull("title"))))
     )
     statements = SideTable(_statements(scanned, templates or license_texts.templates(), min_similarity))
     stated = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
@@ -91,6 +100,10 @@ def _passages(text: Column, is_license_file: Column) -> Column:
     return F.array_distinct(F.when(is_license_file, F.array_append(parts, text)).otherwise(parts))
 
 
+def _first_paragraph(text: Column) -> Column:
+    return F.get(F.filter(F.split(text, _PARAGRAPH_END), lambda paragraph: paragraph.rlike(r"\p{L}")), 0)
+
+
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """A row per word or pair of words in each ``text``, with its damped count ``tf``."""
 
@@ -132,7 +145,9 @@ def _statements(scanned: DataFrame, templates: Sequence[tuple[str, str]], min_si
     """The ``license`` that each ``notice``, a file's list of passages, states. Each passage is compared once."""
     licenses = len({name for name, _ in templates})
     index = SideTable(_template_index(scanned.sparkSession, templates, licenses))
-    passages = scanned.select("notice", F.explode("passages").alias("text")).withColumn("passage", F.xxhash64("text"))
+    passages = scanned.withColumn("text", F.explode("passages")).select(
+        "notice", "text", F.xxhash64("text").alias("passage"), F.expr("text = title").alias("is_title")
+    )
     terms = _term_frequencies(passages.groupBy("passage").agg(F.min("text").alias("text")), "passage")
 
     weight = F.col("tf") * _idf(licenses)
@@ -148,7 +163,11 @@ def _statements(scanned: DataFrame, templates: Sequence[tuple[str, str]], min_si
         .agg(F.min(F.struct(-F.col("similarity"), "license", "similarity", "overlap")).alias("best"))
         .select("passage", "best.license", "best.similarity", "best.overlap")
     )
-    weakness = F.when(F.col("license") == license_texts.RESERVED, 0.0).otherwise(-F.col("overlap"))
+    weakness = (
+        F.when(F.col("license") == license_texts.RESERVED, 0.0)
+        .when(F.col("is_title") & (F.col("similarity") >= TITLE_SIMILARITY), -math.inf)
+        .otherwise(-F.col("overlap"))
+    )
     return (
         SideTable(nearest)
         .join_to(passages.drop("text"), ["passage"], "inner")

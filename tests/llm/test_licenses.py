@@ -15,6 +15,7 @@ from tests.llm.corpus import CLASHING, prose
 
 CODE = "def main():\n    return compute(1, 2)\n"
 REWORDED = "Our code is released under the MIT licence"
+BUNDLE = f"\n\n   GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nBundled parts:\n\n{TEXTS['BSD-3-Clause']}"
 
 
 def comment(text: str) -> str:
@@ -40,6 +41,10 @@ TREE = [
     ("b/LICENSE.md", TEXTS["BSD-2-Clause"], "BSD-2-Clause", "b/LICENSE.md"),
     ("b/LICENSE", TEXTS["BSD-2-Clause"], "BSD-2-Clause", "b/LICENSE"),
     ("b/tie.py", CODE, "BSD-2-Clause", "b/LICENSE"),
+    ("c/LICENSE", BUNDLE, "GPL-3.0", "c/LICENSE"),
+    ("d/LICENSE", f"BSD License\n\n{TEXTS['BSD-2-Clause']}", "BSD-2-Clause", "d/LICENSE"),
+    ("e/LICENSE", f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{prose(4, 300)}", "CC0-1.0", "e/LICENSE"),
+    ("older.c", f"// Licensed under the Mozilla Public License Version 1.1\n{CODE}", "MPL-1.1", "older.c"),
     ("long.txt", f"{prose(1, 60_000)}. Licensed under CC BY-NC 4.0. {prose(2, 50)}", "CC-BY-NC-4.0", "long.txt"),
     ("story.txt", "They lost their driving license under the bed.", None, None),
     ("page.txt", f"{prose(3, 40)}\nAll rights reserved.", RESERVED, "page.txt"),
