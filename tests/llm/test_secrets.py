@@ -23,7 +23,7 @@ def shaped_secrets(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", f"(?ia){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -44,6 +44,13 @@ def test_shapes_agree_with_plain_matching(spark):
     assert scan(spark, texts, classes=()) == [shaped_secrets(text) for text in texts]
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_counts_for_the_length(spark):
+    texts = ['😀 token = "' + "0a" * 12 + '"', "password=short"]
+    assert scan(spark, texts, classes=()) == [[("assign", 2, 35), ("hex", 11, 35)], []]
+    findings = scan_secrets(documents(spark, [(0, texts[0])]), classes=()).first().findings
+    assert [found.value_start for found in findings] == [11, 11]
+
+
 @pytest.mark.parametrize("alphabet", [own.alphabet for own in CLASSES])
 def test_incremental_entropy_equals_counting_every_window(spark, alphabet):
     rng = random.Random(2)
@@ -74,7 +81,7 @@ def test_the_allow_list_suppresses_entropy_findings_only(spark):
         "a1" * 11,
     ]
     assert scan(spark, harmless) == [[]] * len(harmless)
-    assert scan(spark, [RANDOM_KEY, f"token={RANDOM_KEY}"], allow_list=["^q7"]) == [[], [("assign", 6, 30)]]
+    assert scan(spark, [RANDOM_KEY, f"token={RANDOM_KEY}"], allow_list=["^q7"]) == [[], [("assign", 0, 30)]]
 
 
 def test_odd_rows_and_empty_tables(spark):
