@@ -2,6 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from operator import itemgetter
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,6 +19,9 @@ from candor.operators.ordering import number_as_read
 from candor.session import task_count
 from candor.storage import folders
 
+# How Spark spells a null in the name of a folder.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """The ``line_text`` of every line in a file, folder or wildcard."""
@@ -17,13 +29,44 @@ def read_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFram
 
 
 def write_partitioned_lines(lines: DataFrame, folder: str, *partitions: str) -> None:
-    """Write each row's ``line_text`` to the folder of its partition columns.
+    """Write each row's ``line_text`` to the folder of its partition columns, which are integers or booleans.
 
     Range partitioning gives a small folder one file, and spreads a large one over as many tasks as it
     needs. Any further columns serve to tell equal lines apart for that.
     """
     spread = lines.repartitionByRange(task_count(lines.sparkSession), *partitions, F.hash(*lines.columns))
-    spread.select(*partitions, "line_text").write.partitionBy(*partitions).text(folder)
+    spread = spread.select(*partitions, "line_text")
+    if folders.mounted(lines.sparkSession, folder):
+        folders.refuse_existing(lines.sparkSession, folder)
+        folders.publish(lines.sparkSession, folder, partial(_write_mounted, spread, partitions))
+    else:
+        spread.write.partitionBy(*partitions).text(folder)
+
+
+def _write_mounted(lines: DataFrame, partitions: tuple[str, ...], folder: str) -> None:
+    """Have the tasks write the folders that Spark's writer would.
+
+    On a mounted file system that writer can start several processes for each file, and the driver then moves
+    the folders one by one. Here a file is named after its partition, so a repeated task replaces its own files.
+    """
+    root = folders.mounted(lines.sparkSession, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for place, own_rows in itertools.groupby(rows, itemgetter(0)):
+            pending = Path(root, place, f"_pending-{uuid.uuid4().hex}")
+            pending.parent.mkdir(parents=True, exist_ok=True)
+            with pending.open("wb") as file:
+                file.writelines((line or b"") + b"\n" for _, line in own_rows)
+            pending.replace(pending.with_name(f"part-{TaskContext.get().partitionId():05d}.txt"))
+        yield from ()
+
+    levels = (F.concat(F.lit(f"{name}="), F.nvl(F.col(name).cast("string"), F.lit(NULL_FOLDER))) for name in partitions)
+    placed = lines.sortWithinPartitions(*partitions).select(
+        F.concat_ws("/", *levels).alias("place"), F.col("line_text").cast("binary")
+    )
+    placed.mapInArrow(write, "place string").write.format("noop").mode("append").save()
+    folders.write_note(lines.sparkSession, f"{folder}/_SUCCESS", "")
 
 
 def read_partitioned_lines(spark: SparkSession, folder: str, partitions: str, pattern: str = "") -> DataFrame:

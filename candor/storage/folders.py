@@ -22,6 +22,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(resolved).toString()
 
 
+def mounted(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the operating system spells it, or None if it lies in a store that is not mounted."""
+    file_system, resolved = _resolve(spark, path)
+    address = file_system.makeQualified(resolved).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, resolved = _resolve(spark, path)
     return file_system.exists(resolved)
