@@ -15,11 +15,14 @@ from candor.operators.corpus import newest_rows
 from candor.operators.features import FeatureSpace, greatest_weights
 from candor.operators.joins import lookup
 from candor.operators.ordering import top_k
+from candor.session import tasks_for
 from candor.sources import feature_files
 from candor.sources.tables import Tables
 from candor.storage.scratch import materialize, output_folder, write_table
 
 KEYWORDS = 20
+TEXT_BYTES_PER_TASK = 16 << 20
+WEIGHTS_PER_TASK = 500_000
 HASH_SLOTS = 262_144
 
 # A term is very frequent from this share of all tokens; its count may fall short by the second share.
@@ -125,16 +128,22 @@ def business_keywords(spark: SparkSession, data_dir: str, keywords: int = KEYWOR
     """Find the terms that weigh most in each hotel's reviews: their count there times their corpus-wide idf.
 
     Each review counts by its newest row. ``rank_no`` counts from 0 by descending weight, with ties by
-    term.
+    term. Texts and weights are dealt out by their measured size, so a larger archive makes more tasks.
     """
     tables = Tables(spark, data_dir)
-    reviews = newest_rows(tables.scan("review_archive"))
+    archive = tables.scan("review_archive")
+    by_id = archive.groupBy("id").agg(F.max(F.octet_length("review")).alias("bytes"))
+    documents, text_bytes = by_id.agg(F.count("*"), F.sum("bytes")).first()
+    reviews = newest_rows(archive).repartition(tasks_for(spark, text_bytes or 0, TEXT_BYTES_PER_TASK), "id")
     by_hotel = materialize(terms.term_totals(terms.with_tokens(reviews, tables["stop_words"]), ["business_id"]))
     doc_counts = by_hotel.groupBy("term").agg(F.sum("doc_count").alias("doc_count"))
-    idf = terms.with_idf(doc_counts, tables.scan("review_archive").select("id").distinct().count())
-    weights = lookup(by_hotel.where(F.isnotnull("business_id")), idf.select("term", "idf"), ["term"], "inner").select(
+    # A hash join holds only the terms of a task, where a merge join would sort all its rows.
+    idf = terms.with_idf(doc_counts, documents).select("term", "idf").hint("shuffle_hash")
+    weights = lookup(by_hotel.where(F.isnotnull("business_id")), idf, ["term"], "inner").select(
         "business_id", "term", (F.col("total_count") * F.col("idf")).alias("weight")
     )
+    # Ranges keep a small hotel in one task, which then passes on only its keywords, and split a large one.
+    weights = weights.repartitionByRange(tasks_for(spark, by_hotel.count(), WEIGHTS_PER_TASK), "business_id", "term")
     heaviest = top_k(weights, ["business_id"], [F.round("weight", 9).desc(), "term"], keywords)
     return heaviest.select("business_id", "rank_no", "term", "weight")
 
