@@ -7,10 +7,10 @@ hotel is counted once however often it was requested.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.functions import text
+from candor.functions import markup, text
 from candor.operators import features, harvest, terms
 from candor.operators.joins import lookup
 from candor.session import side_by_side
@@ -19,6 +19,10 @@ from candor.sources.tables import Request, Tables
 from candor.storage.scratch import materialize, output_folder, write_table
 
 PLACE = ["page_offset", "block_no", "id"]
+COUNTED = ["feature", "amount", "doc_count"]
+
+# The reviews on so many consecutive list pages of a hotel share one map of their features' document counts.
+PAGES_PER_MAP = 50
 
 
 def run_request_feature_job(tables: Tables, output: str) -> DataFrame:
@@ -41,24 +45,47 @@ def run_request_feature_job(tables: Tables, output: str) -> DataFrame:
 
     def harvest_hotels() -> DataFrame:
         blocks = harvest.announced_blocks(tables["list_pages"], requests.select("business_id").distinct())
-        return materialize(with_amounts(harvest.completed(blocks, tables), "business_id", *PLACE), spread=True)
+        reviews = materialize(with_amounts(harvest.completed(blocks, tables), "business_id", *PLACE))
+        return reviews.withColumn("run", F.floor(F.col("page_offset") / (PAGES_PER_MAP * markup.PAGE_STEP)))
 
     (training_counts, training_size), reviews = side_by_side(tables.spark, count_training, harvest_hotels)
 
     corpus_size = (F.coalesce("count", F.lit(0)) + training_size).alias("documents")
     sized = lookup(requests, reviews.groupBy("business_id").count(), ["business_id"])
-    amounts = reviews.select("business_id", *PLACE, F.inline("amounts"))
-    hotel_counts = amounts.groupBy("business_id", "feature").agg(F.count("*").alias("hotel_count"))
+    amounts = reviews.select("business_id", "run", F.inline("amounts"))
+    uses = F.count("*").alias("hotel_count"), F.collect_set("run").alias("runs")
     corpora, doc_counts = side_by_side(
         tables.spark,
         lambda: write_table(sized.select("request_id", "business_id", corpus_size), f"{output}/requests"),
-        lambda: write_table(lookup(hotel_counts, training_counts, ["feature"]), f"{output}/hotel_doc_counts"),
+        lambda: materialize(lookup(amounts.groupBy("business_id", "feature").agg(*uses), training_counts, ["feature"])),
+    )
+    doc_counts.drop("runs").write.parquet(f"{output}/hotel_doc_counts")
+
+    # A review stays one row through every shuffle, and becomes a row per feature only as it is written.
+    columns = ["request_id", *PLACE, "documents"]
+    requested = harvest.for_hotels(_with_doc_counts(reviews, doc_counts), corpora).select(*columns, *COUNTED)
+    by_request = requested.hint("rebalance", "request_id").sortWithinPartitions("request_id")
+    counted = by_request.select(*columns, F.inline_outer(F.arrays_zip(*COUNTED)).alias(*COUNTED))
+    return write_table(_weighted(counted, "request_id", *PLACE), f"{output}/test_features")
+
+
+def _with_doc_counts(reviews: DataFrame, doc_counts: DataFrame) -> DataFrame:
+    """Each review with the columns ``COUNTED`` as parallel arrays."""
+    run = ["business_id", "run"]
+    # A map is searched from its start, so the common features come first.
+    listed = (
+        doc_counts.select("business_id", F.explode("runs").alias("run"), "feature", _doc_count().alias("doc_count"))
+        .groupBy(*run)
+        .agg(F.sort_array(F.collect_list(F.struct("doc_count", "feature")), asc=False).alias("entries"))
     )
+    maps = listed.select(*run, F.map_from_arrays("entries.feature", "entries.doc_count").alias("doc_counts"))
+    amounts = (F.col("amounts")[name].alias(name) for name in ("feature", "amount"))
+    found = F.transform("amounts", lambda amount: F.col("doc_counts")[amount["feature"]])
+    return reviews.join(maps, run).select("business_id", *PLACE, *amounts, found.alias("doc_count"))
+
 
-    counted = lookup(amounts, doc_counts, ["business_id", "feature"])
-    weighted = _weighted(harvest.for_hotels(counted, corpora), "request_id", *PLACE)
-    by_request = weighted.hint("rebalance", "request_id").sortWithinPartitions("request_id")
-    return write_table(by_request, f"{output}/test_features")
+def _doc_count() -> Column:
+    return F.coalesce("training_count", F.lit(0)) + F.coalesce("hotel_count", F.lit(0))
 
 
 def training_features(spark: SparkSession, output: str, request_id: int) -> DataFrame:
@@ -71,12 +98,12 @@ def training_features(spark: SparkSession, output: str, request_id: int) -> Data
     doc_counts = training_counts.join(hotel_counts.drop("training_count"), "feature", "left")
     amounts = spark.read.parquet(f"{output}/training_documents").select("line_id", "id", F.inline("amounts"))
     counted = lookup(amounts, doc_counts, ["feature"]).withColumn("documents", F.lit(request.documents).cast("bigint"))
-    return _weighted(counted, "line_id", "id")
+    return _weighted(counted.withColumn("doc_count", _doc_count()), "line_id", "id")
 
 
 def _weighted(amounts: DataFrame, *columns: str) -> DataFrame:
-    """The non-zero weights, from amounts that carry their corpus's size and both of its document counts."""
-    idf = text.idf(F.col("documents"), F.coalesce("training_count", F.lit(0)) + F.coalesce("hotel_count", F.lit(0)))
+    """The non-zero weights, from amounts that carry their corpus's size and their ``doc_count`` in it."""
+    idf = text.idf(F.col("documents"), F.col("doc_count"))
     weight = F.col("amount") * F.when(F.col("feature").isin(features.NUMERIC_NAMES), 1.0).otherwise(idf)
     return amounts.select(*columns, "feature", weight.alias("weight")).where(F.col("weight") != 0)
 
