@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,9 +14,32 @@ from candor.functions.binding import let
 WORD = "[a-z']+"
 
 
+def lowered(text: Column) -> Column:
+    return F.lower(F.coalesce(text, F.lit("")))
+
+
 def words(text: Column) -> Column:
     """The runs of letters and apostrophes in the lower-cased text, in order; null has none."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
+    return F.regexp_extract_all(lowered(text), F.lit(WORD), 0)
+
+
+def words_in_batch(texts: pa.Array) -> pa.LargeListArray:
+    """The ``words`` of texts that are already ``lowered``, inside a task.
+
+    Handing a task each text whole costs far less than handing it each word. Words are ASCII, so in UTF-8
+    they are runs of bytes.
+    """
+    _, offsets, data = texts.buffers()
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    offsets = np.frombuffer(offsets, width, texts.offset + len(texts) + 1)[texts.offset :]
+    data, offsets = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+    in_word = np.array([bool(re.fullmatch(WORD, chr(byte))) for byte in range(256)])[data]
+    after_gap = np.concatenate([[True], ~in_word])
+    after_gap[offsets] = True
+    is_start, letters = in_word & after_gap[:-1], data[in_word]
+    bounds = np.append(np.flatnonzero(is_start[in_word]), len(letters))
+    found = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(letters))
+    return pa.LargeListArray.from_arrays(np.searchsorted(np.flatnonzero(is_start), offsets), found)
 
 
 def term_counts(tokens: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from candor.functions import text
 from candor.functions.numbers import finite_or_zero
+from candor.functions.text import words_in_batch
 from candor.operators import terms
 from candor.operators.joins import lookup
 from candor.schemas import NUMERIC_FEATURES, VECTOR
@@ -84,7 +85,7 @@ class FeatureSpace:
     def vectors(self, documents: DataFrame, *columns: str) -> DataFrame:
         """One row per document: the given columns, its non-zero ``slots`` in ascending order and their ``weights``."""
         if self.is_small:
-            vector = self._vectorize(text.words(F.col("review")), _numerics())
+            vector = self._vectorize(text.lowered(F.col("review")), _numerics())
             return self._inputs(documents).select(*columns, vector.alias("_vector")).select(*columns, "_vector.*")
 
         keyed = materialize(documents.withColumn("_document", F.monotonically_increasing_id()))
@@ -109,8 +110,8 @@ class FeatureSpace:
         shared = self.features.sparkSession.sparkContext.broadcast(tuple(_Lookup.of(self.features.toArrow())))
 
         @F.arrow_udf("slots array<bigint>, weights array<double>")
-        def vectorize(words: pa.Array, numerics: pa.Array) -> pa.Array:
-            return _sparse_vectors(_Lookup(*shared.value), words, numerics)
+        def vectorize(texts: pa.Array, numerics: pa.Array) -> pa.Array:
+            return _sparse_vectors(_Lookup(*shared.value), words_in_batch(texts), numerics)
 
         return vectorize
 
