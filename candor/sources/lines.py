@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from operator import itemgetter
 from pathlib import Path
@@ -22,6 +23,8 @@ from candor.storage import folders
 # How Spark spells a null in the name of a folder.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def read_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """The ``line_text`` of every line in a file, folder or wildcard."""
@@ -70,11 +73,30 @@ def _write_mounted(lines: DataFrame, partitions: tuple[str, ...], folder: str) -
 
 
 def read_partitioned_lines(spark: SparkSession, folder: str, partitions: str, pattern: str = "") -> DataFrame:
-    """The lines below ``folder``, or below its part that matches ``pattern``, with typed partition columns."""
+    """The lines below ``folder``, or below its part that matches ``pattern``, with typed partition columns.
+
+    Spark would start a task to list each folder and another for every few files, however small. Here as
+    many tasks list and read them as write them.
+    """
     schema = f"line_text string, {partitions}"
     if not folders.children(spark, folder):
         return read_lines(spark, folder).to(StructType.fromDDL(schema))
-    return spark.read.schema(schema).option("basePath", folder).text(f"{folder}/{pattern}", lineSep="\n")
+    with _listing_in_few_tasks(spark):
+        lines = spark.read.schema(schema).option("basePath", folder).text(f"{folder}/{pattern}", lineSep="\n")
+    return lines.coalesce(task_count(spark))
+
+
+@contextmanager
+def _listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Only the session can set the number of listing tasks. If it has chosen one, that stands."""
+    if spark.conf.get(LISTING_TASKS, None):
+        yield
+        return
+    spark.conf.set(LISTING_TASKS, task_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(LISTING_TASKS)
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from candor.session import task_count
 from candor.sources.lines import read_partitioned_lines, write_partitioned_lines
 from candor.storage import folders
 
@@ -28,3 +29,20 @@ def test_tasks_write_mounted_folders_that_read_like_those_of_any_store(spark, tm
     assert written("mounted 100%") == in_a_store and in_a_store.total() == 6
     with pytest.raises(FileExistsError):
         written("mounted 100%")
+
+
+def test_more_folders_make_no_more_tasks(spark, tmp_path):
+    requests, context, settings = 40 * task_count(spark), spark.sparkContext, spark.conf.getAll
+    lines = spark.range(requests).selectExpr("id AS request_id", "string(id) AS line_text")
+    write_partitioned_lines(lines, str(tmp_path / "many"), "request_id")
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        read = read_partitioned_lines(spark, str(tmp_path / "many"), "request_id bigint").collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    status = context.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup(tmp_path.name) for stage in status.getJobInfo(job).stageIds]
+    assert max(status.getStageInfo(stage).numTasks for stage in stages) <= task_count(spark)
+    assert Counter(map(tuple, read)) == Counter((str(request), request) for request in range(requests))
+    assert spark.conf.getAll == settings
