@@ -11,10 +11,9 @@ term, and the smoothed weight that it drew from all terms.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candor.functions import text
@@ -23,12 +22,13 @@ from candor.models.variational import fit_blocks
 from candor.operators import terms
 from candor.operators.joins import lookup
 from candor.operators.ordering import top_k
-from candor.session import task_count
+from candor.session import tasks_for
 from candor.storage.scratch import materialize
 
 # Too few to spell out more distinct terms than a vocabulary may have, so a group of one block needs no cut.
 CHARACTERS_PER_BLOCK = 1_000_000
-BINS_PER_BLOCK = 4
+# A task fits about this much text at once. Its few slowest documents cost the same however many others there are.
+CHARACTERS_PER_BIN = 2_000_000
 START_SPREAD = 0.2
 
 TABLE_SCHEMA = "model bigint, term string, counts array<double>, totals array<double>"
@@ -53,16 +53,18 @@ class GroupedLDA:
         characters = F.sum(F.length("review"))
         sizes = tokenized.groupBy("model").agg(F.count("*").alias("documents"), characters.alias("characters"))
         sizes = materialize(sizes.withColumn("blocks", F.ceil(F.col("characters") / self.characters_per_block)))
-        all_characters, most_blocks = (value or 0 for value in sizes.agg(F.sum("characters"), F.max("blocks")).first())
-        bins = BINS_PER_BLOCK * max(task_count(sizes.sparkSession), all_characters / self.characters_per_block)
+        measured = sizes.agg(F.sum("characters"), F.sum(F.when(F.col("blocks") > 1, F.col("blocks")))).first()
+        all_characters, split_blocks = (value or 0 for value in measured)
+        bins = tasks_for(sizes.sparkSession, all_characters, CHARACTERS_PER_BIN)
 
         blocked = lookup(tokenized, sizes, ["model"]).where("blocks > 0")
         blocked = blocked.withColumn("block", F.pmod(F.xxhash64("document"), "blocks"))
-        # Small blocks share a bin, so that NumPy gets long arrays to work on. The blocks of one model never do.
-        blocked = blocked.withColumn("bin", F.pmod(F.hash("model") + F.col("block"), F.lit(math.ceil(bins))))
-        fitted = self._fit_whole(blocked.where("blocks = 1"))
-        if most_blocks > 1:
-            fitted = fitted.unionByName(self._fit_split(blocked.where("blocks > 1")))
+        # Small blocks share a bin, so that NumPy gets long arrays to work on. Those of one model take turns.
+        blocked = blocked.withColumn("bin", F.pmod(F.hash("model") + F.col("block"), F.lit(bins)).cast("int"))
+        fitted = self._fit_whole(blocked.where("blocks = 1"), bins)
+        if split_blocks:
+            split_tasks = min(bins, split_blocks)
+            fitted = fitted.unionByName(self._fit_split(blocked.where("blocks > 1"), split_tasks))
 
         shares = F.zip_with("counts", "totals", lambda count, total: (count + self.prior) / total)
         spelled = fitted.select("model", "term", F.posexplode(shares).alias("topic", "probability"))
@@ -73,21 +75,25 @@ class GroupedLDA:
             .select("model", "topic", "rank_no", "term", "probability")
         )
 
-    def _fit_whole(self, documents: DataFrame) -> DataFrame:
+    def _fit_whole(self, documents: DataFrame, tasks: int) -> DataFrame:
         """The fitted rows that can enter a word list, for models of one block."""
-        doc_count = F.count("*").over(Window.partitionBy("bin", "model", "term"))
-        entries = _weighted(_in_bins(_entries(documents)).withColumn("doc_count", doc_count))
-        return self._draw(entries.withColumn("counts", self._first_counts()), self.iterations, self.words)
+        entries = _weighted(_in_bins(_entries(documents), tasks), F.count("*").over(_term_in_block()))
+        counts = F.when(F.col("is_first"), self._first_counts()).otherwise(_no_counts())
+        return self._draw(entries.withColumn("counts", counts), self.iterations, self.words)
 
-    def _fit_split(self, documents: DataFrame) -> DataFrame:
+    def _fit_split(self, documents: DataFrame, tasks: int) -> DataFrame:
         """The fitted table of models of several blocks."""
         key = ["model", "term"]
         vocabularies = terms.commonest(terms.term_totals(documents, ["model"]), by=["model"]).select(*key, "doc_count")
-        entries = materialize(_weighted(lookup(_entries(documents), vocabularies, key, "inner")))
-        table = entries.select(*key).distinct().withColumn("counts", self._first_counts())
+        known = _in_bins(lookup(_entries(documents), vocabularies, key, "inner"), tasks)
+        entries = materialize(_weighted(known, F.col("doc_count")))
+        firsts = entries.where("is_first")
+        others = entries.where(~F.col("is_first")).withColumns({"counts": _no_counts(), "totals": _no_counts()})
+        table = firsts.select(*key).distinct().withColumn("counts", self._first_counts())
         for _ in range(self.iterations):
-            guided = lookup(lookup(entries, table, key), self._totals(table), ["model"])
-            table = materialize(self._draw(_in_bins(guided), 1).groupBy(*key).agg(self._sums().alias("counts")))
+            guided = lookup(lookup(firsts, table, key), self._totals(table), ["model"])
+            drawn = self._draw(_in_bins(guided.unionByName(others), tasks), 1)
+            table = materialize(drawn.groupBy(*key).agg(self._sums().alias("counts")))
         return lookup(table, self._totals(table), ["model"])
 
     def _first_counts(self) -> Column:
@@ -110,10 +116,22 @@ def _entries(documents: DataFrame) -> DataFrame:
     return terms.term_rows(documents, "bin", "model", "block", "document", "documents")
 
 
-def _in_bins(entries: DataFrame) -> DataFrame:
-    return entries.repartition(task_count(entries.sparkSession), "bin")
+def _in_bins(entries: DataFrame, tasks: int) -> DataFrame:
+    """Bins go to the tasks in turn. Hashing them would give some tasks several and others none."""
+    return entries.repartitionById(tasks, "bin")
 
 
-def _weighted(entries: DataFrame) -> DataFrame:
-    weight = F.col("term_count") * text.idf(F.col("documents"), F.col("doc_count"))
-    return entries.select("bin", "model", "block", "document", "term", weight.alias("weight")).where("weight > 0")
+def _no_counts() -> Column:
+    """An empty list, as Spark is very slow to hand a task long runs of null lists."""
+    return F.array().cast("array<double>")
+
+
+def _term_in_block() -> WindowSpec:
+    return Window.partitionBy("term", "bin", "model", "block")
+
+
+def _weighted(entries: DataFrame, doc_count: Column) -> DataFrame:
+    """The entries that have a ``weight``. Only the one that ``is_first`` of its term and block needs the counts."""
+    weight = (F.col("term_count") * text.idf(F.col("documents"), doc_count)).alias("weight")
+    is_first = F.col("document").eqNullSafe(F.min("document").over(_term_in_block())).alias("is_first")
+    return entries.select("bin", "model", "block", "document", "term", weight, is_first).where("weight > 0")
