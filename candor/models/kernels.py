@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 
-from candor.models.sparse import DotIndex, SparseRows
+from candor.models.sparse import DotIndex, SparseRows, dot_patches
 
 KERNEL_NAMES = ("sigmoid", "linear", "rbf", "poly")
 DEGREE = 3
@@ -29,6 +30,14 @@ TANH_END = 20
 # The table is applied to so many values at a time, which stay in the processor's cache.
 CELLS_PER_RUN = 1 << 15
 
+# tanh(u) = 1 - 2 / (1 + 2^(u * TANH_EXPONENT)), which loses digits to cancellation where u is faint.
+TANH_EXPONENT = 2 / np.log(2)
+FAINT = 0.01
+# Greater powers of 2 and their reciprocals leave the normal range of a double, and take many times longer.
+HIGHEST_POWER = 900.0
+# Bounds the working copies of a long support.
+SUPPORT_AT_ONCE = 32_768
+
 
 @dataclass(frozen=True)
 class Kernel:
@@ -75,7 +84,37 @@ class Kernel:
 
         An ``alpha`` with a column for each of several models gives sums with such columns.
         """
-        used, sums = np.unique(alpha.nonzero()[0]), np.zeros((len(rows), *alpha.shape[1:]))
+        used = np.unique(alpha.nonzero()[0])
+        if self.name != "sigmoid" or len(used) <= COLUMNS_PER_STRIP:
+            return self._sums_in_strips(rows, support, alpha, used)
+        # No dot product of a row exceeds its reach. Rows of like reach share their patches.
+        reach = abs(self.gamma) * np.sqrt(rows.squared_norms()) * np.sqrt(support.squared_norms()[used].max())
+        order, sums = np.argsort(reach, kind="stable"), np.zeros((len(rows), *alpha.shape[1:]))
+        is_plain = (np.isfinite(reach) & (reach > FAINT))[order]
+        plain, others = order[is_plain], order[~is_plain]
+        plain_rows = rows.take(plain)
+        for part in np.array_split(used, math.ceil(len(used) / SUPPORT_AT_ONCE)):
+            sums[plain] += self._sigmoid_sums(plain_rows, support.take(part), alpha[part])
+        sums[others] = self._sums_in_strips(rows.take(others), support, alpha, used)
+        return sums
+
+    def _sigmoid_sums(self, rows: SparseRows, support: SparseRows, alpha: np.ndarray) -> np.ndarray:
+        """Exact up to rounding, at one power and one reciprocal for a pair. The rest of tanh is applied to the sums."""
+        scaled = replace(support, weights=support.weights * (self.gamma * TANH_EXPONENT))
+        row_lengths, support_lengths = np.sqrt(rows.squared_norms()), np.sqrt(scaled.squared_norms())
+        shift, shortfall = self.coef0 * TANH_EXPONENT, np.zeros((len(rows), *alpha.shape[1:]))
+        for lines, columns, values in dot_patches(scaled, rows):
+            if shift:
+                values += shift
+            if support_lengths[lines].max() * row_lengths[columns].max() + abs(shift) > HIGHEST_POWER:
+                values.clip(-HIGHEST_POWER, HIGHEST_POWER, out=values)
+            np.exp2(values, out=values)
+            values += 1
+            shortfall[columns] += np.reciprocal(values, out=values).T @ alpha[lines]
+        return alpha.sum(axis=0) - 2 * shortfall
+
+    def _sums_in_strips(self, rows: SparseRows, support: SparseRows, alpha: np.ndarray, used: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(rows), *alpha.shape[1:]))
         if self.name == "linear" and alpha.ndim == 1:
             support, alpha, used = support.take(used).weighted_sum(alpha[used]), np.ones(1), np.arange(1)
         # Only a long support pays for the table.

@@ -12,6 +12,13 @@ import pyarrow.compute as pc
 
 # A slot filled in at least this share of the rows is cheaper to multiply densely.
 DENSE_SHARE = 1 / 24
+# So is one that this share of the pairs have in common, where both sides are known beforehand.
+DENSE_PAIR_SHARE = 1 / 300
+
+# A patch of dot products stays in the processor's cache. Its posting lists are copied in chunks of a cache line.
+PATCH_LINES = 96
+PATCH_COLUMNS = 1_024
+POSTINGS_PER_CHUNK = 8
 
 
 def _starts(lengths: np.ndarray) -> np.ndarray:
@@ -69,6 +76,15 @@ class SparseRows:
         kept = self.slots < slot
         return SparseRows(_starts(kept)[self.starts], self.slots[kept], self.weights[kept])
 
+    def within(self, places: np.ndarray) -> SparseRows:
+        """The rows with only the slots at these places of ``distinct_slots``, numbered anew in that order."""
+        slots, place = self.distinct_slots
+        numbers = np.full(len(slots), -1)
+        numbers[places] = np.arange(len(places))
+        number = numbers[place]
+        kept = number >= 0
+        return SparseRows(_starts(kept)[self.starts], number[kept], self.weights[kept])
+
     def squared_norms(self) -> np.ndarray:
         return np.bincount(self.owners(), self.weights**2, minlength=len(self))
 
@@ -141,3 +157,50 @@ class DotIndex:
             values = rare_weights[rare].repeat(lengths[rare]) * self.posting_weights[postings]
             np.add.at(products.reshape(-1), cells, values)
             yield products
+
+
+def dot_patches(lines: SparseRows, columns: SparseRows) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """All dot products of two large blocks, as patches with their lines and columns. Each overwrites the last.
+
+    Unlike in a ``DotIndex``, the slots of both sides are matched once, and those on one side only cost nothing more.
+    """
+    (line_slots, line_places), (column_slots, column_places) = lines.distinct_slots, columns.distinct_slots
+    _, in_lines, in_columns = np.intersect1d(line_slots, column_slots, assume_unique=True, return_indices=True)
+    pairs = np.bincount(line_places)[in_lines] * np.bincount(column_places)[in_columns]
+    is_dense = pairs > DENSE_PAIR_SHARE * len(lines) * len(columns)
+    common, rare = lines.within(in_lines[is_dense]), lines.within(in_lines[~is_dense])
+    common_columns, rare_columns = columns.within(in_columns[is_dense]), columns.within(in_columns[~is_dense])
+    common_lines, rare_lines = common.owners() % PATCH_LINES, rare.owners() % PATCH_LINES
+
+    for left in range(0, len(columns), PATCH_COLUMNS):
+        part = np.arange(left, min(left + PATCH_COLUMNS, len(columns)))
+        block, space = common_columns.take(part), np.empty((PATCH_LINES, len(part)))
+        dense = _scatter(block.slots, block.owners(), block.weights, (is_dense.sum(), len(part)))
+        first_chunk, chunk_count, chunk_rows, chunk_weights = _postings(rare_columns.take(part), (~is_dense).sum())
+
+        for top in range(0, len(lines), PATCH_LINES):
+            bottom = min(top + PATCH_LINES, len(lines))
+            at, patch = slice(common.starts[top], common.starts[bottom]), space[: bottom - top]
+            filled = _scatter(common_lines[at], common.slots[at], common.weights[at], (len(patch), len(dense)))
+            np.matmul(filled, dense, out=patch)
+
+            at = slice(rare.starts[top], rare.starts[bottom])
+            counts = chunk_count[rare.slots[at]]
+            chunks, lengths = _ranges(first_chunk[rare.slots[at]], counts), counts * POSTINGS_PER_CHUNK
+            cells, values = chunk_rows.take(chunks, axis=0).ravel(), chunk_weights.take(chunks, axis=0).ravel()
+            cells += (rare_lines[at] * len(part)).repeat(lengths)
+            values *= rare.weights[at].repeat(lengths)
+            np.add.at(patch.reshape(-1), cells, values)
+            yield slice(top, bottom), slice(left, left + len(part)), patch
+
+
+def _postings(rows: SparseRows, slots: int) -> tuple[np.ndarray, ...]:
+    """Each slot's first chunk and number of chunks, and every chunk's rows and weights, padded with zeros."""
+    uses, by_slot = np.bincount(rows.slots, minlength=slots), np.argsort(rows.slots, kind="stable")
+    counts = -(-uses // POSTINGS_PER_CHUNK)
+    starts = _starts(counts)
+    places = _ranges(starts[:-1] * POSTINGS_PER_CHUNK, uses)
+    owners, weights = (np.zeros((starts[-1], POSTINGS_PER_CHUNK), kind) for kind in (np.int64, np.float64))
+    owners.put(places, rows.owners()[by_slot])
+    weights.put(places, rows.weights[by_slot])
+    return starts, counts, owners, weights
