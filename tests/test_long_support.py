@@ -7,6 +7,9 @@ import pytest
 
 from candor.models import kernels, sparse
 from candor.models.kernels import SIGMOID, Kernel
+from candor.plans.stored_model import update_trust_model
+from tests.brute_force import column, kernel
+from tests.support import rows_of, write_tables
 from tests.test_sparse import as_rows
 
 SUPPORT = kernels.COLUMNS_PER_STRIP + 500
@@ -50,3 +53,25 @@ def test_bounded_patches_hold_each_dot_product_once():
         assert patch.size <= sparse.PATCH_LINES * sparse.PATCH_COLUMNS
         products[down, across] += patch
     np.testing.assert_allclose(products, lines @ columns.T, rtol=0, atol=1e-12)
+
+
+def test_a_large_model_is_updated_and_scored_exactly_without_the_tanh_table(spark, monkeypatch, tmp_path):
+    tabulated = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(kernels, "tabulated_tanh", lambda: tabulated.add(1) or np.tanh)
+    old, ratings = np.random.default_rng(0).uniform(0.5, 2, (SUPPORT, 2)), range(1, 6)
+    entries = [[{"slot": slot, "weight": weight} for slot, weight in enumerate(vector)] for vector in old]
+    # These reviews are made up for the test.
+    lines = [f"{rating}\tab12\t{rating}\tmay\t5\t2015\tclean\twalker" + "\t0" * 7 for rating in ratings]
+    data_dir = write_tables(
+        tmp_path / "data",
+        model_terms=[{"term": "clean", "slot": 0, "idf": 1.0}],
+        model_vectors=[{"vector_id": i, "alpha": 1.0, "entries": vector} for i, vector in enumerate(entries)],
+        training_lines=[
+            {"line_id": i, "file_name": "new.tsv", "line_no": i, "line_text": line} for i, line in enumerate(lines, 2)
+        ],
+    )
+    result = rows_of(update_trust_model(spark, data_dir, str(tmp_path)).orderBy("origin", "source_id"))
+    points = np.vstack([old, [(1, rating) for rating in ratings]])
+    exact = kernel("sigmoid", points, points) @ column(result, "alpha") - column(result, "rho")
+    assert column(result, "ranking_score") == pytest.approx(exact, rel=0, abs=1e-10)
+    assert tabulated.value == 0
